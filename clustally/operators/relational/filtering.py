@@ -1,0 +1,14 @@
+"""Filtering on columns that are expensive to compute."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``where``, but the columns that ``condition`` uses are computed only once.
+
+    Spark pushes a filter below projections by copying their expressions into it, once for every
+    use. Generating one or no row instead keeps the test where it is written.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
