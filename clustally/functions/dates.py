@@ -17,9 +17,9 @@ def utc_date(epoch_seconds: str) -> str:
     return f"IF({is_dated(epoch_seconds)}, date_from_unix_date({days}), NULL)"
 
 
-def epoch_micros(timestamp_ntz: str) -> str:
-    """Microseconds since 1970 of a zoneless timestamp that means UTC."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {timestamp_ntz})"
+def utc_timestamp(epoch_seconds: str) -> str:
+    """A time for which :func:`is_dated` holds as a zoneless timestamp that means UTC."""
+    return f"timestampadd(SECOND, {epoch_seconds}, TIMESTAMP_NTZ'1970-01-01 00:00:00')"
 
 
 def hour_start(timestamp_ntz: str) -> str:

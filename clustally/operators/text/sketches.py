@@ -61,9 +61,9 @@ def frequent_words(docs: DataFrame, min_share: float = 0.001) -> DataFrame:
     buckets = summarize(
         words, "bucket", n_words="count(*)", sketch=f"approx_top_k_accumulate(word, {counters})"
     )
-    corpus = summarize(
-        buckets, n_words="sum(n_words)", sketch=f"approx_top_k_combine(sketch, {counters})"
-    )
+    # Without a grouping key, this aggregate fails on any partition that is empty.
+    merged = f"approx_top_k_combine(sketch, {counters})"
+    corpus = summarize(buckets, "'all' AS scope", n_words="sum(n_words)", sketch=merged)
     return (
         corpus.selectExpr("n_words", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
         .where(f"count >= {min_share!r}BD * n_words")

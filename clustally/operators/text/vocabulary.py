@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions.text import split_words
 from clustally.operators.relational.grouping import summarize
+from clustally.sources.workspace import small_table
 
 _STATISTICS = {
     "n_docs": "coalesce(sum(n_openings), 0)",
@@ -67,5 +68,8 @@ def corpus_stats_rollup(docs: DataFrame, *groups: str, drop_empty: bool = False)
             F.expr("sum(n_openings) AS n_openings"),
         )
     )
+    # The total has a row even if there are no documents.
+    total = small_table(docs.sparkSession, [(len(groups),)], "n_omitted int")
+    by_level = by_level.unionByName(total, allowMissingColumns=True)
     grains = ", ".join(f"'{name}'" for name in [*reversed(groups), "all"])
     return tally_statistics(by_level, f"get(array({grains}), n_omitted) AS grain", *groups)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.arguments import require_integers
-from clustally.functions.dates import SECONDS_PER_DAY, epoch_micros, is_dated, utc_date
+from clustally.functions.dates import SECONDS_PER_DAY, is_dated, utc_date, utc_timestamp
 from clustally.jobs.ingest import append_parsed
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import lookup
@@ -157,12 +157,12 @@ class DailyProductRatings(FeedJob):
         self._max_delay = max_delay
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        deadline_micros = f"(ts + {self._max_delay}) * 1000000"
+        deadline = utc_timestamp(f"ts + {self._max_delay}")
         return super().prepare(source).selectExpr(
             "*",
             f"""CASE WHEN ({IS_USABLE}) IS NOT TRUE THEN '{UNUSABLE}'
                      WHEN {is_dated("ts")} IS NOT TRUE THEN '{UNDATED}'
-                     WHEN {epoch_micros("received_at")} > {deadline_micros} THEN '{LATE}'
+                     WHEN received_at > {deadline} THEN '{LATE}'
                 END AS reason""",
         )
 
