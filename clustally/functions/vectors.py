@@ -6,17 +6,15 @@ and modest, the expressions are therefore written out coordinate by coordinate.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from clustally.functions.numbers import INFINITY, double
 
 # Longer sums make the generated Java methods too large for the JIT compiler.
 MAX_UNROLLED_DIMS = 16
 
-
-def vector(values: Iterable[float]) -> str:
-    """An array literal that reads back as exactly ``values``."""
-    return f"array({', '.join(map(double, values))})"
+# An array expression, or the coordinates of a constant vector.
+Vector = str | Sequence[float]
 
 
 def is_point(point: str, dims: int | None = None) -> str:
@@ -27,7 +25,7 @@ def is_point(point: str, dims: int | None = None) -> str:
     return f"coalesce({length} AND {finite}, false)"
 
 
-def dot(left: str, right: str, dims: int | None = None) -> str:
+def dot(left: str, right: Vector, dims: int | None = None) -> str:
     """The dot product of two vectors."""
     return _sum_of(lambda x, y: f"{x} * {y}", left, right, dims)
 
@@ -39,14 +37,20 @@ def sq_norm(point: str, dims: int | None = None) -> str:
     return f"aggregate({point}, 0D, (_total, _x) -> _total + _x * _x)"
 
 
-def sq_distance(left: str, right: str, dims: int | None = None) -> str:
+def sq_distance(left: str, right: Vector, dims: int | None = None) -> str:
     """The squared Euclidean distance, from differences, so it is exact far from the origin too."""
-    return _sum_of(sq_difference, left, right, dims)
+    return _sum_of(lambda x, y: f"({x} - {y}) * ({x} - {y})", left, right, dims)
+
+
+def index_of_least(array: str) -> str:
+    """The index, from 0, of the first least element. Nulls are skipped."""
+    return f"(int(array_position({array}, array_min({array}))) - 1)"
 
 
-def sq_difference(left: str, right: str) -> str:
-    """The squared difference of two numbers."""
-    return f"({left} - {right}) * ({left} - {right})"
+def null_at(array: str, index: str) -> str:
+    """The array with null at ``index``, counted from 0, or unchanged if that is negative."""
+    before, after = f"slice({array}, 1, {index})", f"slice({array}, {index} + 2, size({array}))"
+    return f"IF({index} < 0, {array}, concat({before}, array(NULL), {after}))"
 
 
 def collect_vector(dim: str, value: str) -> str:
@@ -63,9 +67,14 @@ def _can_unroll(dims: int | None) -> bool:
     return dims is not None and 0 < dims <= MAX_UNROLLED_DIMS
 
 
-def _sum_of(term: Callable[[str, str], str], left: str, right: str, dims: int | None) -> str:
+def _sum_of(term: Callable[[str, str], str], left: str, right: Vector, dims: int | None) -> str:
     if _can_unroll(dims):
-        terms = (term(f"get({left}, {i})", f"get({right}, {i})") for i in range(dims))
+        terms = (term(_coordinate(left, i), _coordinate(right, i)) for i in range(dims))
         return f"({' + '.join(terms)})"
-    terms = f"zip_with({left}, {right}, (_x, _y) -> {term('_x', '_y')})"
+    array = right if isinstance(right, str) else f"array({', '.join(map(double, right))})"
+    terms = f"zip_with({left}, {array}, (_x, _y) -> {term('_x', '_y')})"
     return f"aggregate({terms}, 0D, (_total, _term) -> _total + _term)"
+
+
+def _coordinate(vector: Vector, index: int) -> str:
+    return f"get({vector}, {index})" if isinstance(vector, str) else double(vector[index])

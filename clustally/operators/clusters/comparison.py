@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions.numbers import double
-from clustally.functions.vectors import silhouette_score
-from clustally.operators.clusters.distances import ClusterShapes, other_entries, own_entry
+from clustally.functions.vectors import index_of_least, null_at, silhouette_score
+from clustally.operators.clusters.distances import ClusterShapes, split_off_own
 from clustally.operators.clusters.silhouette import point_silhouettes
 from clustally.operators.relational.grouping import summarize
 
@@ -68,14 +68,30 @@ def cluster_merge_candidates(clustering: DataFrame) -> DataFrame:
     scored = point_silhouettes(clustering, shapes)
     n_points, total = scored.selectExpr("count(*)", "coalesce(sum(silhouette), 0D)").first()
 
+    def entry(index: str) -> str:
+        cluster = f"get(_clusters, {index})"
+        return f"struct(get(_distances, {index}) AS distance, {cluster}.cluster_id, {cluster}.n)"
+
+    measured = shapes.measure(
+        clustering,
+        shapes.with_distances,
+        _clusters="flatten(collect_list(_clusters))",
+        _distances="flatten(collect_list(_distances))",
+    )
     partners = (
-        shapes.gather(clustering, shapes.to_each_cluster())
-        .selectExpr(f"{own_entry('_found')} AS own", f"sort_array({other_entries('_found')}) AS others")
-        .selectExpr("*", "get(others, 0) AS next", "get(others, 1).distance AS runner_up")
-        .selectExpr("own", "next", "runner_up", "posexplode_outer(others) AS (position, partner)")
+        split_off_own(measured)
+        .selectExpr("*", f"{index_of_least('_others')} AS _next")
+        .selectExpr("*", f"array_min({null_at('_others', '_next')}) AS runner_up")
+        .selectExpr("*", "explode(sequence(0, size(_clusters) - 1)) AS _partner")
+        .where("_partner != _own")
+        .selectExpr(
+            *(f"{entry(f'_{role}')} AS {role}" for role in ("own", "next", "partner")),
+            "runner_up",
+            "_partner = _next AS is_next",
+        )
     )
     before = silhouette_score("own.distance", "next.distance")
-    with_own = silhouette_score(_blend("own", "partner"), "IF(position = 0, runner_up, next.distance)")
+    with_own = silhouette_score(_blend("own", "partner"), "IF(is_next, runner_up, next.distance)")
     with_next = silhouette_score("own.distance", f"least({_blend('next', 'partner')}, runner_up)")
     changes = partners.selectExpr(
         "partner.cluster_id AS partner_id",

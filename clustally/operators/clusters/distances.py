@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clustally.functions.vectors import sq_distance
+from clustally.functions import matrices
+from clustally.functions.vectors import index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.table import ClusterTable
-from clustally.operators.points.centers import Centers, with_own_and_neighbor
+from clustally.operators.points.centers import can_unroll, struct_array
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import quoted
 
@@ -27,37 +30,34 @@ class ClusterShapes(ClusterTable):
         """The shapes of a clustering's own clusters. Knowing ``dims`` only makes things faster."""
         return cls(cluster_moments(clustering, *groups), groups, dims)
 
+    @classmethod
+    def of_centers(cls, centers: DataFrame, *groups: str, dims: int | None = None) -> ClusterShapes:
+        """A table of ``center_id, center`` and optionally ``n`` as clusters without any spread."""
+        size = "n" if "n" in centers.columns else "0L AS n"
+        columns = ["center_id AS cluster_id", size, "center AS centroid", "0D AS variance"]
+        return cls(centers.selectExpr(*groups, *columns), groups, dims)
+
     def from_centroid(self, cluster: str) -> str:
         """The squared distance of ``point`` from the centroid of the struct ``cluster``."""
         return sq_distance("point", f"{cluster}.centroid", self.dims)
 
-    def to_each_cluster(self) -> str:
-        """An array of ``struct(distance, cluster_id, n)`` for the array ``_clusters``."""
-        distance = f"{self.from_centroid('c')} + c.variance AS distance"
-        return f"transform(_clusters, c -> struct({distance}, c.cluster_id AS cluster_id, c.n AS n))"
-
-
-def own_entry(entries: str) -> str:
-    """From an array of structs with a ``cluster_id``, the one of the point's own cluster."""
-    return f"get(filter({entries}, entry -> entry.cluster_id = cluster_id), 0)"
-
-
-def other_entries(entries: str) -> str:
-    """From an array of structs with a ``cluster_id``, those of all other clusters."""
-    return f"filter({entries}, entry -> entry.cluster_id != cluster_id)"
+    def with_distances(self, blocks: DataFrame) -> DataFrame:
+        """Add the array ``_distances``: the mean squared distance to each of ``_clusters``."""
+        if can_unroll(self.single_block_size, self.dims):
+            clusters = (f"get(_clusters, {index})" for index in range(self.single_block_size))
+            terms = (f"{self.from_centroid(cluster)} + {cluster}.variance" for cluster in clusters)
+            return blocks.selectExpr("*", f"array({', '.join(terms)}) AS _distances")
 
+        @F.arrow_udf("array<double>")
+        def mean_sq_distances(points: pa.Array, centroids: pa.Array, variances: pa.Array) -> pa.Array:
+            paired = points.take(variances.value_parent_indices())
+            squares = np.square(paired.flatten().to_numpy() - centroids.flatten().to_numpy())
+            distances = np.add.reduceat(squares, paired.offsets.to_numpy()[:-1])
+            bounds = variances.offsets.to_numpy()
+            return pa.ListArray.from_arrays(bounds - bounds[0], distances + variances.flatten())
 
-def own_and_least_other(points: DataFrame, clusters: ClusterTable, distances: str) -> DataFrame:
-    """Add ``_own`` and ``_other``: a point's own and least other entry of the array ``distances``."""
-
-    def pick(entries: str) -> tuple[str, str]:
-        return own_entry(entries), f"array_min({other_entries(entries)})"
-
-    # Each block passes on just two entries. The one-element array gives its distances a name.
-    shortlist = f"flatten(transform(array({distances}), block -> array({', '.join(pick('block'))})))"
-    own, other = pick("_found")
-    found = clusters.gather(points, shortlist)
-    return found.selectExpr(*quoted(points.columns), f"{own} AS _own", f"{other} AS _other")
+        inputs = map(F.expr, ["point", "flatten(_clusters.centroid)", "_clusters.variance"])
+        return blocks.withColumn("_distances", mean_sq_distances(*inputs))
 
 
 def cluster_distances(points: DataFrame, shapes: ClusterShapes) -> DataFrame:
@@ -72,30 +72,80 @@ def cluster_distances(points: DataFrame, shapes: ClusterShapes) -> DataFrame:
 
 
 def own_and_neighbor_distances(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
-    """Add ``a`` and ``cluster_size`` for the own cluster, ``b`` and ``neighbor_id`` for the next.
+    """Add ``cluster_size`` and ``a`` for the own cluster, ``b`` and ``neighbor_id`` for the next.
 
     ``a`` and ``b`` are mean squared distances. Of equally near clusters the least id is the
     neighbour; without another cluster, ``b`` and ``neighbor_id`` are null.
     """
-    kept = quoted(clustering.columns)
-    if shapes.rows is None or len(shapes.rows) < 2:
-        return own_and_least_other(clustering, shapes, shapes.to_each_cluster()).selectExpr(
-            *kept,
-            "_own.n AS cluster_size",
-            "_own.distance AS a",
-            "_other.distance AS b",
-            "_other.cluster_id AS neighbor_id",
+    if shapes.rows and len(shapes.rows) > 1 and not can_unroll(len(shapes.rows), shapes.dims):
+        return _own_and_neighbor_in_batches(clustering, shapes)
+    return own_and_neighbor(clustering, shapes, shapes.with_distances)
+
+
+def nearest_clusters(points: DataFrame, shapes: ClusterShapes) -> DataFrame:
+    """Add ``cluster_id``, the least id among the nearest clusters, and its ``mean_sq_dist``."""
+    unlabelled = points.selectExpr("*", "NULL AS cluster_id")
+    return own_and_neighbor(unlabelled, shapes, shapes.with_distances).selectExpr(
+        *quoted(points.columns), "neighbor_id AS cluster_id", "b AS mean_sq_dist"
+    )
+
+
+def own_and_neighbor(
+    clustering: DataFrame, clusters: ClusterTable, with_distances: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """:func:`own_and_neighbor_distances` for any way of measuring a point against a block."""
+
+    def pick(blocks: DataFrame) -> DataFrame:
+        return split_off_own(with_distances(blocks)).selectExpr(
+            "*",
+            "get(_clusters, _own).n AS cluster_size",
+            "get(_distances, _own) AS a",
+            "array_min(_others) AS b",
+            f"get(_clusters, {index_of_least('_others')}).cluster_id AS neighbor_id",
         )
-    ids, sizes, centroids, variances = zip(*shapes.rows)
-    centers = Centers.from_pairs(zip(ids, centroids))
-    label_type = clustering.schema["cluster_id"].dataType.simpleString()
-    return with_own_and_neighbor(clustering, centers, np.array(variances), np.array(sizes)).selectExpr(
-        *kept, "cluster_size", "a", "b", f"CAST(neighbor_id AS {label_type}) AS neighbor_id"
+
+    return clusters.measure(
+        clustering,
+        pick,
+        cluster_size="max(cluster_size)",
+        a="max(a)",
+        b="min(b)",
+        neighbor_id="min_by(neighbor_id, struct(b, neighbor_id)) FILTER (WHERE b IS NOT NULL)",
     )
 
 
+def split_off_own(measured: DataFrame) -> DataFrame:
+    """Add ``_own``, the own cluster's index in the block, and ``_distances`` without it as ``_others``."""
+    own = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0) - 1"
+    located = measured.selectExpr("*", f"{own} AS _own")
+    return located.selectExpr("*", f"{null_at('_distances', '_own')} AS _others")
+
+
 def cluster_radii(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
     """The shapes with ``radius``: the mean plain distance of a cluster's points from its centroid."""
     keys = [*shapes.groups, "cluster_id"]
     radius = f"avg(sqrt({shapes.from_centroid('own')}))"
     return shapes.frame.join(summarize(shapes.with_own(clustering), *keys, radius=radius), keys)
+
+
+def _own_and_neighbor_in_batches(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
+    """The collected shapes go to each task once, instead of being attached to every point."""
+    ids, sizes, centroids, variances = map(np.array, zip(*shapes.rows))
+    label_type = clustering.schema["cluster_id"].dataType.simpleString()
+
+    @F.arrow_udf(f"cluster_size bigint, a double, b double, neighbor_id {label_type}")
+    def measure(batch: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+        points, given = matrices.to_matrix(batch), cluster_ids.to_numpy()
+        labels = np.searchsorted(ids, given).clip(max=len(ids) - 1)
+        found = [
+            matrices.own_and_neighbor(
+                matrices.sq_distances(points[rows], centroids) + variances[:, None], labels[rows]
+            )
+            for rows in matrices.row_slices(len(points), len(ids))
+        ]
+        a, b, neighbors = map(np.concatenate, zip(*found))
+        unknown, neighbor_ids = ids[labels] != given, ids[neighbors].astype(given.dtype)
+        return struct_array(unknown, cluster_size=sizes[labels], a=a, b=b, neighbor_id=neighbor_ids)
+
+    measured = clustering.withColumn("_found", measure("point", "cluster_id"))
+    return measured.selectExpr(*quoted(clustering.columns), "_found.*")

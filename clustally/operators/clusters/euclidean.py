@@ -14,12 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions import matrices
-from clustally.functions.vectors import dot, silhouette_score, sq_distance, vector
-from clustally.operators.clusters.distances import (
-    ClusterShapes,
-    cluster_radii,
-    own_and_least_other,
-)
+from clustally.functions.vectors import dot, silhouette_score, sq_distance
+from clustally.operators.clusters.distances import ClusterShapes, cluster_radii, own_and_neighbor
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.table import ClusterTable
 from clustally.operators.relational.grouping import summarize
@@ -35,7 +31,7 @@ def approx_euclidean_silhouette(clustering: DataFrame, dims: int, seed: int) ->
     clustering = clustering.select("point", "cluster_id")
     cells = ClusterTable(_cells(clustering, dims, seed), max_collected=MAX_COLLECTED_CLUSTERS)
     if cells.rows is None or len(cells.rows) < 2:
-        measured = _measure_by_join(clustering, cells, dims)
+        measured = _measure_by_join(clustering, cells)
     else:
         measured = _measure_in_batches(clustering, cells)
     score = silhouette_score("a", "b")
@@ -49,7 +45,7 @@ def _cells(clustering: DataFrame, dims: int, seed: int) -> DataFrame:
     That part of its variance is the blur.
     """
     radii = ClusterTable(cluster_radii(clustering, ClusterShapes.of(clustering, dims=dims)))
-    planes = map(vector, np.random.default_rng(seed).normal(size=(N_PLANES, dims)))
+    planes = np.random.default_rng(seed).normal(size=(N_PLANES, dims))
     sector = " + ".join(
         f"IF({dot('point', plane, dims)} > {dot('own.centroid', plane, dims)}, {1 << bit}, 0)"
         for bit, plane in enumerate(planes)
@@ -67,13 +63,11 @@ def _cells(clustering: DataFrame, dims: int, seed: int) -> DataFrame:
     )
 
 
-def _measure_by_join(clustering: DataFrame, cells: ClusterTable, dims: int) -> DataFrame:
-    to_cell = f"sqrt({sq_distance('point', 'cell.centroid', dims)} + cell.blur)"
+def _measure_by_join(clustering: DataFrame, cells: ClusterTable) -> DataFrame:
+    to_cell = f"sqrt({sq_distance('point', 'cell.centroid')} + cell.blur)"
     mean = f"aggregate(c.cells, 0D, (total, cell) -> total + cell.n * {to_cell}) / c.n"
-    distances = f"transform(_clusters, c -> struct({mean} AS distance, c.cluster_id AS cluster_id))"
-    return own_and_least_other(clustering, cells, distances).selectExpr(
-        "cluster_id", "_own.distance AS a", "_other.distance AS b"
-    )
+    distances = f"transform(_clusters, c -> {mean}) AS _distances"
+    return own_and_neighbor(clustering, cells, lambda blocks: blocks.selectExpr("*", distances))
 
 
 def _measure_in_batches(clustering: DataFrame, cells: ClusterTable) -> DataFrame:

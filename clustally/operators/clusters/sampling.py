@@ -17,22 +17,38 @@ from clustally.operators.relational.ordering import top_per_group
 from clustally.operators.relational.skew import quoted
 
 
-def mark_sample(clustering: DataFrame, t: float, seed: int, portable: bool = False) -> DataFrame:
-    """Add ``keep_probability``, which is ``min(t / cluster size, 1)``, and the outcome ``in_sample``.
+class PoissonDraw:
+    """One draw for every point of a clustering, from which samples of any size follow.
 
-    A cluster's lowest draw is always kept, which matters only if its sample would be empty.
-    ``portable`` selects MD5 draws, which other engines can repeat.
+    A point is in the sample of size t with probability ``min(t / cluster size, 1)``. A cluster's
+    lowest draw is always kept, which matters only if its sample would be empty. ``portable``
+    selects MD5 draws, which other engines can repeat. The methods give expressions on ``rows``.
     """
+
+    def __init__(self, clustering: DataFrame, seed: int, portable: bool = False) -> None:
+        self._draw = (portable_draw if portable else uniform_draw)("point_id", seed)
+        # Only the short portable draws are likely ever to tie.
+        order = f"struct({self._draw}, point_id)" if portable else self._draw
+        sizes = summarize(clustering, "cluster_id", n="count(*)", lowest=f"min_by(point_id, {order})")
+        self.rows = ClusterTable(sizes).with_own(clustering)
+
+    def probability(self, t: str) -> str:
+        """A row's chance of being in the sample of size ``t``."""
+        return f"least({t} / own.n, 1D)"
+
+    def is_sampled(self, t: str) -> str:
+        """Whether a row is in the sample of size ``t``."""
+        return f"({self._draw} < {self.probability(t)} OR point_id = own.lowest)"
+
+
+def mark_sample(clustering: DataFrame, t: float, seed: int, portable: bool = False) -> DataFrame:
+    """Add a :class:`PoissonDraw`'s ``keep_probability`` and its outcome ``in_sample``."""
     require_positive(t=t)
-    draw = (portable_draw if portable else uniform_draw)("point_id", seed)
-    # Only the short portable draws are likely ever to tie.
-    order = f"struct({draw}, point_id)" if portable else draw
-    sizes = summarize(clustering, "cluster_id", n="count(*)", luckiest=f"min_by(point_id, {order})")
-    probability = f"least({double(t)} / own.n, 1D)"
-    return ClusterTable(sizes).with_own(clustering).selectExpr(
+    draw = PoissonDraw(clustering, seed, portable)
+    return draw.rows.selectExpr(
         *quoted(clustering.columns),
-        f"{probability} AS keep_probability",
-        f"{draw} < {probability} OR point_id = own.luckiest AS in_sample",
+        f"{draw.probability(double(t))} AS keep_probability",
+        f"{draw.is_sampled(double(t))} AS in_sample",
     )
 
 

@@ -7,21 +7,23 @@ clusters' moments and a second scores the points, so the work is linear in the n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from clustally.arguments import require_integers
+from clustally.functions.numbers import double
 from clustally.functions.vectors import is_point, silhouette_score
 from clustally.operators.clusters.distances import ClusterShapes, own_and_neighbor_distances
 from clustally.operators.clusters.moments import cluster_moments
-from clustally.operators.clusters.sampling import mark_sample
+from clustally.operators.clusters.sampling import PoissonDraw, mark_sample
 from clustally.operators.points.geometry import unit_vectors
 from clustally.operators.points.validation import IS_LABELLED, set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.medians import summarize_with_median
 from clustally.operators.relational.skew import lookup
+from clustally.sources.workspace import small_table
 
 # A point counts as misplaced below this score, which leaves room for rounding noise around 0.
 MISPLACED_BELOW = -1e-9
@@ -68,13 +70,7 @@ def silhouette_report(clustering: DataFrame, t: float, seed: int, portable: bool
 
     ``approx_full`` is the mean score of all points, ``exact_sample`` that of the sampled ones.
     """
-    return summarize(
-        sampled_silhouettes(clustering, t, seed, portable),
-        n_points="count(*)",
-        n_sample="count_if(in_sample)",
-        approx_full="avg(silhouette)",
-        exact_sample="avg(IF(in_sample, silhouette, NULL))",
-    )
+    return _report(sampled_silhouettes(clustering, t, seed, portable))
 
 
 def approx_silhouette(clustering: DataFrame, t: float, seed: int, portable: bool = False) -> DataFrame:
@@ -83,16 +79,27 @@ def approx_silhouette(clustering: DataFrame, t: float, seed: int, portable: bool
     return report.selectExpr("n_points", "approx_full AS silhouette")
 
 
-def silhouette_by_sample_size(clustering: DataFrame, sizes: Sequence[int], seed: int) -> DataFrame:
-    """For each ``t`` in ``sizes``, the estimate from a sample of that size beside the exact value."""
-    exact = F.lit(exact_silhouette(clustering).select("silhouette").first()[0]).cast("double")
-    reports = (
-        silhouette_report(clustering, t, seed).selectExpr(
-            f"{t:d} AS t", "n_points", "n_sample", "approx_full AS approx_silhouette"
-        )
-        for t in sizes
+def silhouette_by_sample_size(
+    clustering: DataFrame, sizes: Sequence[int], seed: int, dims: int | None = None
+) -> DataFrame:
+    """For each ``t`` in ``sizes``, the estimate from a sample of that size beside the exact value.
+
+    All sizes share the same three passes. The exact value is that of an unbounded sample.
+    """
+    require_integers(1, t=min(sizes, default=None))
+    draw = PoissonDraw(clustering.select("point_id", "point", "cluster_id"), seed)
+    every_size = ", ".join(map(double, [*set(sizes), math.inf]))
+    marked = draw.rows.selectExpr("*", f"explode(array({every_size})) AS t").selectExpr(
+        "point", "cluster_id", "t", f"{draw.is_sampled('t')} AS in_sample"
+    )
+    shapes = ClusterShapes.of(marked.where("in_sample"), "t", dims=dims)
+    *estimates, exact = sorted(_report(point_silhouettes(marked, shapes), "t").collect()) or [None]
+    rows = [(int(row.t), row.n_points, row.n_sample, row.approx_full, exact.approx_full) for row in estimates]
+    return small_table(
+        clustering.sparkSession,
+        rows or [(t, 0, 0, None, None) for t in sizes],
+        "t int, n_points bigint, n_sample bigint, approx_silhouette double, exact_silhouette double",
     )
-    return reduce(DataFrame.union, reports).withColumn("exact_silhouette", exact)
 
 
 def cluster_silhouette_profile(clustering: DataFrame) -> DataFrame:
@@ -152,3 +159,14 @@ def silhouette_by_set(points: DataFrame) -> DataFrame:
         "int(coalesce(n_clusters, 0)) AS n_clusters",
         "silhouette",
     )
+
+
+def _report(scored: DataFrame, *groups: str) -> DataFrame:
+    return summarize(
+        scored,
+        *groups,
+        n_points="count(*)",
+        n_sample="count_if(in_sample)",
+        approx_full="avg(silhouette)",
+        exact_sample="avg(IF(in_sample, silhouette, NULL))",
+    )

@@ -10,7 +10,7 @@ How many clusters there are depends on the data, so their number is checked firs
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,7 @@ class ClusterTable:
         self.groups = list(groups)
         self._clusters = clusters
         self._entry = f"struct({', '.join(c for c in clusters.columns if c not in self.groups)})"
+        self._block = f"sort_array(collect_list({self._entry}))"
         limit = min(max_collected or MAX_COLLECTED_CLUSTERS, MAX_COLLECTED_CLUSTERS)
         self.rows = None if groups else collect_at_most(clusters, limit)
         if self.rows:
@@ -61,36 +62,40 @@ class ClusterTable:
         return clustering.join(F.broadcast(entries), keys).select(*quoted(clustering.columns), "own")
 
     def with_blocks(self, points: DataFrame) -> DataFrame:
-        """Add the array ``_clusters``. A point is repeated if its clusters fill several blocks."""
+        """Add the array ``_clusters`` in order of id, repeating a point for each further block."""
         if self.rows is not None:
             text = json.dumps([row.asDict(recursive=True) for row in self.rows])
             schema = f"array<{self._clusters.schema.simpleString()}>"
             return points.withColumn("_clusters", F.from_json(F.lit(text), schema))
-        if self._fits_one_block:
-            blocks = summarize(
-                self.frame, *self.groups, _weight="sum(n)", _clusters=f"collect_list({self._entry})"
-            )
-            matched = lookup(points, blocks, self.groups, "_weight", _MAX_HOT_GROUPS)
-            return matched.where("_weight IS NOT NULL").drop("_weight")
-        return self._tiles(points).drop("_row")
-
-    def gather(self, points: DataFrame, expression: str) -> DataFrame:
-        """Add ``_found``: an array ``expression`` of ``_clusters``, concatenated over all blocks."""
+        if self.single_block_size is None:
+            return self._tiles(points).drop("_row")
+        blocks = summarize(self.frame, *self.groups, _weight="sum(n)", _clusters=self._block)
+        matched = lookup(points, blocks, self.groups, "_weight", _MAX_HOT_GROUPS)
+        return matched.where("_weight IS NOT NULL").drop("_weight")
+
+    def measure(
+        self, points: DataFrame, per_block: Callable[[DataFrame], DataFrame], /, **merges: str
+    ) -> DataFrame:
+        """Add the columns that ``per_block`` derives from ``_clusters``, with one row per point.
+
+        ``merges`` names those columns, each with the aggregate that combines it across blocks.
+        """
         kept = quoted(points.columns)
-        if self._fits_one_block:
-            return self.with_blocks(points).selectExpr(*kept, f"{expression} AS _found")
-        pieces = self._tiles(points).selectExpr(
-            "_row", f"struct({', '.join(kept)}) AS _point", f"{expression} AS _found"
-        )
-        joined = summarize(pieces, "_row", _point="first(_point)", _found="flatten(collect_list(_found))")
-        return joined.selectExpr("_point.*", "_found")
+        if self.single_block_size is not None:
+            return per_block(self.with_blocks(points)).selectExpr(*kept, *merges)
+        point = f"first(struct({', '.join(kept)}))"
+        merged = summarize(per_block(self._tiles(points)), "_row", _point=point, **merges)
+        return merged.selectExpr("_point.*", *merges)
 
     @cached_property
-    def _fits_one_block(self) -> bool:
+    def single_block_size(self) -> int | None:
+        """The most clusters that a point meets, or ``None`` if they need several blocks."""
         if not self.groups:
-            return self.rows is not None
+            return None if self.rows is None else len(self.rows)
         sizes = summarize(self.frame, *self.groups, n_clusters="count(*)")
-        return sizes.where(f"n_clusters > {CLUSTERS_PER_BLOCK}").isEmpty()
+        largest = sizes.orderBy(F.expr("-n_clusters")).first()
+        size = largest.n_clusters if largest else 0
+        return size if size <= CLUSTERS_PER_BLOCK else None
 
     def _tiles(self, points: DataFrame) -> DataFrame:
         """Pair every lane of points with every block of clusters of the same group."""
@@ -111,7 +116,7 @@ class ClusterTable:
             *keys,
             "_lanes",
             "pmod(hash(cluster_id), _blocks) AS _block",
-            _clusters=f"collect_list({self._entry})",
+            _clusters=self._block,
         ).selectExpr(*keys, "_block", "explode(sequence(0, _lanes - 1)) AS _lane", "_clusters")
         copies = lookup(numbered, layout, keys, "_weight").selectExpr(
             "*", "pmod(hash(_row), _lanes) AS _lane", "explode(sequence(0, _blocks - 1)) AS _block"

@@ -16,7 +16,7 @@ from clustally.arguments import require_integers
 from clustally.functions.matrices import nearest
 from clustally.functions.numbers import SCORE_DECIMALS, rounded_score
 from clustally.functions.vectors import is_point, sq_distance
-from clustally.operators.clusters.distances import ClusterShapes
+from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
 from clustally.operators.clusters.silhouette import point_silhouettes
 from clustally.operators.kmeans.batches import (
     Batch,
@@ -29,7 +29,7 @@ from clustally.operators.kmeans.batches import (
 from clustally.operators.points.validation import set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
-from clustally.operators.relational.skew import lookup
+from clustally.operators.relational.skew import lookup, shuffle_width
 from clustally.sources.workspace import materialize
 
 # No task holds much more than this many points or cells of a set.
@@ -85,27 +85,24 @@ def _cluster_small_sets(points: DataFrame, ks: Sequence[int], seed: int) -> Data
 def _cluster_large_sets(points: DataFrame, largest: int, ks: Sequence[int], seed: int) -> DataFrame:
     def fit(rows: pa.Table) -> pa.Table:
         _, batch = _in_id_order(rows)
-        models = [centers.tolist() for centers, _ in _fit_each_k(batch, ks, seed)]
-        return pa.table({"set_id": rows["set_id"][:1], "n": [batch.weights.sum()], "models": [models]})
-
-    sharded = points.selectExpr(
-        "point_id",
-        "set_id",
-        "point",
-        f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard",
-    )
-    sharded = materialize(_spread(sharded, "set_id", "shard"))
-    models = materialize(
-        _spread_groups(_condense(sharded, largest, seed), "set_id").applyInArrow(
-            fit, "set_id bigint, n double, models array<array<array<double>>>"
+        set_id = rows["set_id"][0].as_py()
+        return pa.Table.from_pylist(
+            [
+                {"set_id": set_id, "k": len(centers), "center_id": label, "center": center, "n": int(size)}
+                for centers, totals in _fit_each_k(batch, ks, seed)
+                for label, (center, size) in enumerate(zip(centers.tolist(), totals[:, 0]))
+            ]
         )
+
+    shard = f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard"
+    sharded = materialize(_spread(points.selectExpr("point_id", "set_id", "point", shard), "point_id"))
+    centers = _spread_groups(_condense(sharded, largest, seed), "set_id").applyInArrow(
+        fit, "set_id bigint, k bigint, center_id bigint, center array<double>, n bigint"
     )
-    distances = f"transform(centers, (center, label) -> struct({sq_distance('point', 'center')}, label AS label))"
-    trials = materialize(
-        lookup(sharded, models, ["set_id"], weight="n")
-        .selectExpr("point_id", "set_id", "point", "explode_outer(models) AS centers")
-        .selectExpr("point_id", "set_id", "point", "size(centers) AS k", f"array_min({distances}).label AS cluster_id")
-    )
+    # A set with few distinct points may have a smaller k than any that was asked for.
+    for_each_k = sharded.drop("shard").selectExpr("*", f"explode(sequence(1L, {max(ks)}L)) AS k")
+    labelled = nearest_clusters(for_each_k, ClusterShapes.of_centers(centers, "k", "set_id"))
+    trials = materialize(labelled.drop("mean_sq_dist"))
     scored = point_silhouettes(trials, ClusterShapes.of(trials, "k", "set_id"))
     scores = summarize(scored, "set_id", "k AS best_k", n="count(*)", silhouette="avg(silhouette)")
     order = ["silhouette IS NULL", f"-{rounded_score('silhouette')}", "best_k"]
@@ -113,7 +110,7 @@ def _cluster_large_sets(points: DataFrame, largest: int, ks: Sequence[int], seed
     return (
         lookup(trials, winners, ["set_id"], weight="n")
         .where("k = best_k")
-        .selectExpr("point_id", "set_id", "k", "cluster_id AS new_cluster", "silhouette")
+        .selectExpr("point_id", "set_id", "int(k) AS k", "int(cluster_id) AS new_cluster", "silhouette")
     )
 
 
@@ -160,9 +157,7 @@ def _in_id_order(rows: pa.Table) -> tuple[pa.Table, Batch]:
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores. Spark would size the tasks by bytes, not by work."""
-    spark = rows.sparkSession
-    width = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(width, *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:

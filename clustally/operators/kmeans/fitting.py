@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
 from clustally.functions.vectors import is_point
-from clustally.operators.clusters.distances import ClusterShapes
+from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.kmeans.lloyd import StopRule, fit_from
 from clustally.operators.kmeans.model import Model
@@ -48,21 +48,15 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int) -> DataFra
     """
     others = quoted([column for column in points.columns if column != "point"])
     masked = points.selectExpr(*others, f"IF({is_point('point', dims)}, point, NULL) AS point")
-    shapes = ClusterShapes(
-        centers.where(is_point("center", dims)).selectExpr(
-            "bigint(center_id) AS cluster_id", "0L AS n", "center AS centroid", "0D AS variance"
-        ),
-        dims=dims,
-    )
+    shapes = ClusterShapes.of_centers(centers.where(is_point("center", dims)), dims=dims)
     if shapes.rows is not None:
-        return with_nearest(masked, Centers.from_pairs((r.cluster_id, r.centroid) for r in shapes.rows))
-    nearest_in_block = f"IF(point IS NULL, NULL, array_min({shapes.to_each_cluster()}))"
-    return shapes.gather(masked, f"array({nearest_in_block})").selectExpr(
-        *others,
-        "point",
-        "array_min(_found).cluster_id AS center_id",
-        "array_min(_found).distance AS sq_dist",
+        collected = Centers.from_pairs((row.cluster_id, row.centroid) for row in shapes.rows)
+        return with_nearest(masked, collected)
+    packed = masked.where("point IS NOT NULL").selectExpr("point", "struct(*) AS _source")
+    assigned = nearest_clusters(packed, shapes).selectExpr(
+        "_source.*", "bigint(cluster_id) AS center_id", "mean_sq_dist AS sq_dist"
     )
+    return assigned.unionByName(masked.where("point IS NULL"), allowMissingColumns=True)
 
 
 def refine_clustering(points: DataFrame, dims: int, iterations: int) -> DataFrame:

@@ -17,7 +17,7 @@ from clustally.operators.kmeans.model import Model
 from clustally.operators.kmeans.passes import PointSet
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.operators.relational.grouping import summarize
-from clustally.sources.workspace import small_table
+from clustally.sources.workspace import materialize, small_table
 
 # Each drawing pass takes 2k candidates for k centres, and this many more to steady small k.
 SPARE_CANDIDATES = 48
@@ -95,7 +95,7 @@ def farthest_first_centers(points: DataFrame, k: int) -> DataFrame:
 
 def distinct_points(points: DataFrame) -> DataFrame:
     """``point, copies``: weighted points that make the passes cheap where points repeat a lot."""
-    return summarize(points, "point", copies="count(*)")
+    return materialize(summarize(points, "point", copies="count(*)"))
 
 
 def _priority(batch: Batch, salt: int, away_from: np.ndarray | None = None) -> np.ndarray:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions import matrices
-from clustally.functions.numbers import double
-from clustally.functions.vectors import is_point, sq_difference
+from clustally.functions.vectors import index_of_least, is_point, sq_distance
 from clustally.operators.relational.skew import quoted
 from clustally.sources.workspace import collect_at_most
 
-# Up to this many centres times dimensions are written out as expressions.
-MAX_UNROLLED_TERMS = 160
+# A centre costs a term per dimension and two more. Beyond this many terms the generated Java
+# method is too large for the JIT compiler, and runs about ten times slower.
+MAX_UNROLLED_TERMS = 56
 # A model travels with every task, so it may hold at most this many coordinates (32 MB).
 MAX_MODEL_VALUES = 1 << 22
 
@@ -75,18 +75,40 @@ class Centers:
         return Centers(self.ids[:k], self.coords[:k])
 
 
+def can_unroll(n_centers: int, dims: int | None) -> bool:
+    """Whether the distances to that many centres are worth writing out as expressions."""
+    return bool(n_centers and dims) and n_centers * (dims + 2) <= MAX_UNROLLED_TERMS
+
+
 def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
     """Add ``center_id``, the least id among the nearest centres, and ``sq_dist`` from it.
 
     Both are null for a null point, or if there is no centre.
     """
-    kept = quoted(points.columns)
     if not centers:
         return points.selectExpr("*", "bigint(NULL) AS center_id", "double(NULL) AS sq_dist")
-    if centers.coords.size <= MAX_UNROLLED_TERMS:
-        measured = _with_distances(points, centers, np.zeros(len(centers)))
-        return measured.selectExpr(*kept, *_least("_distances", centers, "center_id", "sq_dist"))
+    if can_unroll(len(centers), centers.dims):
+        return _nearest_by_expression(points, centers)
+    return _nearest_in_batches(points, centers)
+
+
+def struct_array(missing: np.ndarray, **fields: np.ndarray) -> pa.StructArray:
+    """The result of an Arrow UDF, with all fields null where ``missing`` is set."""
+    arrays = [pa.array(values, mask=missing) for values in fields.values()]
+    return pa.StructArray.from_arrays(arrays, names=list(fields))
+
 
+def _nearest_by_expression(points: DataFrame, centers: Centers) -> DataFrame:
+    distances = (sq_distance("point", center, centers.dims) for center in centers.coords)
+    ids = ", ".join(f"{center_id:d}L" for center_id in centers.ids)
+    return points.selectExpr("*", f"array({', '.join(distances)}) AS _distances").selectExpr(
+        *quoted(points.columns),
+        f"get(array({ids}), {index_of_least('_distances')}) AS center_id",
+        "array_min(_distances) AS sq_dist",
+    )
+
+
+def _nearest_in_batches(points: DataFrame, centers: Centers) -> DataFrame:
     ids, coords = np.array(centers.ids), centers.coords
 
     @F.arrow_udf("center_id bigint, sq_dist double")
@@ -96,82 +118,7 @@ def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
         if not missing.all():
             present = matrices.to_matrix(batch.drop_null())
             labels[~missing], distances[~missing] = matrices.nearest(present, coords)
-        return _struct_array(missing, center_id=ids[labels], sq_dist=distances)
-
-    return points.withColumn("_found", nearest_center("point")).selectExpr(*kept, "_found.*")
-
-
-def with_own_and_neighbor(
-    clustering: DataFrame, centers: Centers, offsets: np.ndarray, sizes: np.ndarray
-) -> DataFrame:
-    """Measure labelled points against two or more centres by squared distance plus an offset.
+        return struct_array(missing, center_id=ids[labels], sq_dist=distances)
 
-    Adds ``a``, the measure for the point's own centre, with its ``cluster_size``, and ``b``, the
-    least measure for another centre, with its ``neighbor_id``.
-    """
-    kept = quoted(clustering.columns)
-    if centers.coords.size <= MAX_UNROLLED_TERMS:
-        others = ", ".join(
-            f"IF(cluster_id = {center_id}L, NULL, _distances[{index}])"
-            for index, center_id in enumerate(centers.ids)
-        )
-        own = f"int(array_position({_integers(centers.ids)}, bigint(cluster_id))) - 1"
-        return (
-            _with_distances(clustering, centers, offsets)
-            .selectExpr("*", f"{own} AS _own", f"array({others}) AS _others")
-            .selectExpr(
-                *kept,
-                "get(_distances, _own) AS a",
-                f"get({_integers(sizes)}, _own) AS cluster_size",
-                *_least("_others", centers, "neighbor_id", "b"),
-            )
-        )
-
-    ids, coords = np.array(centers.ids), centers.coords
-
-    @F.arrow_udf("a double, cluster_size bigint, neighbor_id bigint, b double")
-    def own_and_neighbor(batch: pa.Array, cluster_ids: pa.Array) -> pa.Array:
-        points, given = matrices.to_matrix(batch), cluster_ids.to_numpy(zero_copy_only=False)
-        labels = np.searchsorted(ids, given).clip(max=len(ids) - 1)
-        found = [
-            matrices.own_and_neighbor(
-                matrices.sq_distances(points[rows], coords) + offsets[:, None], labels[rows]
-            )
-            for rows in matrices.row_slices(len(points), len(ids))
-        ]
-        a, b, neighbors = map(np.concatenate, zip(*found))
-        return _struct_array(
-            ids[labels] != given, a=a, cluster_size=sizes[labels], neighbor_id=ids[neighbors], b=b
-        )
-
-    measured = clustering.withColumn("_found", own_and_neighbor("point", "cluster_id"))
-    return measured.selectExpr(*kept, "_found.*")
-
-
-def _with_distances(points: DataFrame, centers: Centers, offsets: np.ndarray) -> DataFrame:
-    """Add the array ``_distances``. Coordinates that cannot be null keep the compiled code short."""
-    dims = range(centers.dims)
-    distances = ", ".join(
-        " + ".join([*(sq_difference(f"_x{dim}", double(center[dim])) for dim in dims), double(offset)])
-        for center, offset in zip(centers.coords, offsets)
-    )
-    return points.selectExpr(
-        "*", *(f"coalesce(get(point, {dim}), 0D) AS _x{dim}" for dim in dims)
-    ).selectExpr(*quoted(points.columns), f"IF(point IS NULL, NULL, array({distances})) AS _distances")
-
-
-def _least(distances: str, centers: Centers, id_name: str, distance_name: str) -> list[str]:
-    index = f"int(array_position({distances}, array_min({distances}))) - 1"
-    return [
-        f"get({_integers(centers.ids)}, {index}) AS {id_name}",
-        f"array_min({distances}) AS {distance_name}",
-    ]
-
-
-def _integers(values: Iterable[int]) -> str:
-    return f"array({', '.join(f'{value:d}L' for value in values)})"
-
-
-def _struct_array(missing: np.ndarray, **fields: np.ndarray) -> pa.StructArray:
-    arrays = [pa.array(values, mask=missing) for values in fields.values()]
-    return pa.StructArray.from_arrays(arrays, names=list(fields))
+    found = points.withColumn("_found", nearest_center("point"))
+    return found.selectExpr(*quoted(points.columns), "_found.*")

@@ -6,31 +6,26 @@ collected and written into the plan that then transforms the points without a sh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers
 from clustally.functions.numbers import double, exact_mean, exact_variance
-from clustally.functions.vectors import dot, sq_distance, sq_norm, vector
+from clustally.functions.vectors import Vector, dot, sq_distance, sq_norm
 from clustally.operators.relational.grouping import summarize
 
 
-def vector_products(
-    points: DataFrame, other: str | Sequence[float], dims: int | None = None
-) -> DataFrame:
+def vector_products(points: DataFrame, other: Vector, dims: int | None = None) -> DataFrame:
     """Add ``dot``, ``sq_norm`` and ``sq_dist`` against another column or a constant vector.
 
     All three are null for a null point.
     """
-    probe = other if isinstance(other, str) else vector(other)
     return points.selectExpr(
         "*",
-        f"{dot('point', probe, dims)} AS dot",
+        f"{dot('point', other, dims)} AS dot",
         f"{sq_norm('point', dims)} AS sq_norm",
-        f"{sq_distance('point', probe, dims)} AS sq_dist",
+        f"{sq_distance('point', other, dims)} AS sq_dist",
     )
 
 

@@ -7,11 +7,14 @@ is the usual case here: reviews meet their user's mean, words their document cou
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustally.operators.relational.grouping import summarize
+from clustally.sources.workspace import cached
 
 # A key is hot from this many rows on.
 HOT_ROWS = 50_000
@@ -19,6 +22,8 @@ HOT_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 # Where no counts are at hand, hot keys are spotted in a sample with this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+# Lanes go to tasks by hash, so it takes several lanes per task to load the tasks evenly.
+_LANES_PER_TASK = 4
 
 
 def hottest(table: DataFrame, weight: str, limit: int | None = None) -> DataFrame:
@@ -57,6 +62,8 @@ def lookup(
     estimated from a sample. Keys must not be null, and the last one must be a string or a number.
     """
     values = [column for column in table.columns if column not in keys]
+    # Both uses of the table see the same filters and columns, so Spark computes it only once.
+    table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     packed = f"struct({', '.join(values)})"
     if weight is not None:
         hot = hottest(table, weight, max_hot_keys)
@@ -75,6 +82,63 @@ def lookup(
     )
 
 
+class RepeatedJoin:
+    """Joins the same distinct ``rows`` to one per-key table after another, moving only the tables.
+
+    At the first join the rows are partitioned, sorted and cached until the ``with`` block ends.
+    The rows of a hot key are dealt into lanes, and a table's entry for it is copied to every lane.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows = rows
+        self._key = key
+        self._cleanup = ExitStack()
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cleanup.close()
+
+    def join(self, table: DataFrame, *columns: str) -> DataFrame:
+        """The rows whose key is in ``table``, with its ``columns``."""
+        entries = table.select(self._key, *columns)
+        if self._hot_keys:
+            entries = entries.withColumn("_lanes", self._lanes).selectExpr(
+                *entries.columns, "explode(sequence(0, _lanes - 1)) AS _lane"
+            )
+        return self._placed.join(entries.hint("merge"), self._on).drop("_lane")
+
+    @cached_property
+    def _hot_keys(self) -> list:
+        return [key for (key,) in spot_hot_keys(self._rows, [self._key]).collect()]
+
+    @cached_property
+    def _lanes(self) -> Column:
+        width = _LANES_PER_TASK * shuffle_width(self._rows.sparkSession)
+        return F.when(F.col(self._key).isin(self._hot_keys), width).otherwise(1)
+
+    @property
+    def _on(self) -> list[str]:
+        return [self._key, "_lane"] if self._hot_keys else [self._key]
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        rows = self._rows
+        if self._hot_keys:
+            rows = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), self._lanes))
+        placed = rows.repartition(*self._on).sortWithinPartitions(*self._on)
+        # Spark relies on the layout of a cache only in plans that are made after it is filled.
+        self._cleanup.enter_context(cached(placed)).count()
+        return placed
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions, but at least one for each core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def quoted(columns: Sequence[str]) -> list[str]:
     """Column names as expressions, whatever characters they hold."""
     return ["`{}`".format(column.replace("`", "``")) for column in columns]

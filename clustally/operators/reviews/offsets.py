@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers
 from clustally.functions.numbers import double, is_finite
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import hottest, lanes, lookup, quoted
+from clustally.operators.relational.skew import RepeatedJoin, lookup, quoted
 from clustally.operators.reviews.normalization import usable_reviews
-from clustally.sources.workspace import cached, materialize, small_table
+from clustally.sources.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 # Lineage is cut this often, which bounds both the plan and the work that a lost executor costs.
@@ -65,10 +62,11 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
     """
     require_integers(1, iterations=iterations)
     require_integers(0, damping=damping)
-    reviews = usable_reviews(reviews)
-    middle = (LOWEST_RATING + HIGHEST_RATING) / 2
-    mean = summarize(reviews, mean=f"coalesce(avg(rating), {middle}D)").first().mean
-    pairs = summarize(reviews, "user_id", "product_id", n="count(*)", total="sum(rating)")
+    pairs = materialize(
+        summarize(usable_reviews(reviews), "user_id", "product_id", n="count(*)", total="sum(rating)")
+    )
+    middle = double((LOWEST_RATING + HIGHEST_RATING) / 2)
+    mean = summarize(pairs, mean=f"coalesce(sum(total) / sum(n), {middle})").first().mean
 
     def solve(matched: DataFrame, key: str) -> DataFrame:
         unexplained = f"total - n * ({double(mean)} + rating_offset)"
@@ -80,18 +78,16 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
             rating_offset=f"sum({unexplained}) / (sum(n) + {damping})",
         )
 
-    with (
-        _prepared_join(pairs, "user_id") as with_user_offsets,
-        _prepared_join(pairs, "product_id") as with_product_offsets,
-    ):
-        matched = pairs.selectExpr("*", "0D AS rating_offset")
-        for remaining in reversed(range(iterations)):
-            users = solve(matched, "user_id")
-            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
-                users = materialize(users)
-            products = solve(with_user_offsets(users), "product_id")
-            matched = with_product_offsets(products)
-        return OffsetModel(mean, users, materialize(products))
+    with RepeatedJoin(pairs, "user_id") as by_user, RepeatedJoin(pairs, "product_id") as by_product:
+        users = solve(pairs.selectExpr("*", "0D AS rating_offset"), "user_id")
+        for iteration in range(1, iterations):
+            products = solve(by_user.join(users, "rating_offset"), "product_id")
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                products = materialize(products)
+            users = solve(by_product.join(products, "rating_offset"), "user_id")
+        users = materialize(users)
+        products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))
+    return OffsetModel(mean, users, products)
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
@@ -102,27 +98,3 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
         model_rmse="sqrt(avg(pow(predicted_rating - rating, 2)))",
         baseline_rmse="sqrt(avg(pow(baseline_rating - rating, 2)))",
     )
-
-
-@contextmanager
-def _prepared_join(pairs: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins ``pairs`` to offsets by ``key`` without moving ``pairs`` again.
-
-    The pairs are partitioned, sorted and cached once. Those of a hot key are dealt into lanes, and
-    its offset is copied to every lane.
-    """
-    sizes = hottest(summarize(pairs, key, n_reviews="sum(n)"), "n_reviews")
-    hot = sizes.collect()
-    on = [key, "lane"] if hot else [key]
-    if hot:
-        listed = F.broadcast(small_table(pairs.sparkSession, hot, sizes.schema))
-        lane = f"pmod(hash(user_id, product_id), {lanes('n_reviews')})"
-        pairs = pairs.join(listed, key, "left").selectExpr(*pairs.columns, f"{lane} AS lane")
-    every_lane = [f"explode(sequence(0, {lanes('n_reviews')} - 1)) AS lane"] if hot else []
-
-    with cached(pairs.repartition(*on).sortWithinPartitions(*on)) as placed:
-        # Spark reuses the layout of a cache only in plans that are made after it is filled.
-        placed.count()
-        yield lambda offsets: placed.join(
-            offsets.selectExpr(key, "rating_offset", *every_lane).hint("merge"), on
-        )

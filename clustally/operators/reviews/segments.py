@@ -43,7 +43,7 @@ def segment_users(reviews: DataFrame, ks: Sequence[int], max_iter: int, seed: in
     features = f"round(mean_rating, {HABIT_DECIMALS}), round(rating_spread, {HABIT_DECIMALS}), ln(n_reviews)"
     points = standardize_points(materialize(habits.selectExpr("*", f"array({features}) AS point")))
     # Most users have a few whole-star ratings, so there are far fewer distinct points than users.
-    trials = silhouette_sweep(materialize(distinct_points(points)), ks, max_iter, seed, weight="copies")
+    trials = silhouette_sweep(distinct_points(points), ks, max_iter, seed, weight="copies")
     best = best_k(trials)
     if best is None:
         outcome = ["0 AS segment_id", "1 AS k", "double(NULL) AS silhouette"]

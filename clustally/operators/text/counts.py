@@ -61,7 +61,8 @@ def word_length_distribution(counts: DataFrame) -> DataFrame:
 def doc_keywords(docs: DataFrame, top: int = 5) -> DataFrame:
     """Each document's ``top`` non-empty words by ``n * ln(documents / documents with the word)``."""
     terms = doc_term_counts(docs.select("doc_id", "text"), drop_empty=True)
-    spread = summarize(terms, "word", n_docs="count(*)")
+    different = f"explode(array_distinct({split_words('text', drop_empty=True)})) AS word"
+    spread = summarize(docs.selectExpr(different), "word", n_docs="count(*)")
     score = rounded_score(f"n * ln({docs.count()}D / n_docs)")
     scored = lookup(terms, spread, ["word"], weight="n_docs").selectExpr("*", f"{score} AS score")
     keywords = top_per_group(scored, "doc_id", ["-score", "word"], top)

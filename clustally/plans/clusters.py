@@ -15,7 +15,6 @@ from clustally.operators.clusters import (
 )
 from clustally.operators.points import validation
 from clustally.plans.inputs import (
-    EMBEDDING_DIMS,
     PICKUP_DIMS,
     SAMPLE_PER_CLUSTER,
     SEED,
@@ -88,7 +87,7 @@ def reproducible_silhouette_report(spark: SparkSession, data_dir: str) -> DataFr
 def approx_silhouette_by_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate at four sample sizes beside the exact value, to show what size is enough."""
     clustering = pickup_clustering(spark, data_dir)
-    return silhouette.silhouette_by_sample_size(clustering, (100, 500, 2000, 8000), SEED)
+    return silhouette.silhouette_by_sample_size(clustering, (100, 500, 2000, 8000), SEED, PICKUP_DIMS)
 
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +108,8 @@ def silhouette_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the embeddings' labels are separated under cosine distance."""
-    usable = validation.usable_points(embeddings(spark, data_dir), EMBEDDING_DIMS)
-    labelled = usable.where("label IS NOT NULL").selectExpr("point", "label AS cluster_id")
+    vectors = embeddings(spark, data_dir).where("label IS NOT NULL")
+    labelled = vectors.selectExpr("point", "label AS cluster_id")
     return silhouette.cosine_silhouettes(labelled).withColumnRenamed("cluster_id", "label")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clustally.functions.vectors import is_point
 from clustally.operators.points.centers import Centers
 from clustally.operators.points.validation import usable_clustering, usable_points
 from clustally.sources.lines import write_lines
@@ -40,9 +41,9 @@ def start_centers(spark: SparkSession, data_dir: str) -> Centers:
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All embeddings as ``vec_id, label, point``, in double precision."""
-    table = read_table(spark, data_dir, "embeddings")
-    return table.selectExpr("vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS point")
+    """The usable embeddings as ``vec_id, label, point``, in double precision."""
+    usable = read_table(spark, data_dir, "embeddings").where(is_point("embedding", EMBEDDING_DIMS))
+    return usable.selectExpr("vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS point")
 
 
 def restore_files(spark: SparkSession, data_dir: str, archive: str) -> str:

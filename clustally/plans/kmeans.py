@@ -8,9 +8,7 @@ from clustally.jobs.models import resumable_fit, resumable_sweep, save_model
 from clustally.operators.kmeans import by_set, divisive, fitting, seeding, selection
 from clustally.operators.kmeans.lloyd import StopRule
 from clustally.operators.points.centers import with_nearest
-from clustally.operators.points.validation import usable_points
 from clustally.plans.inputs import (
-    EMBEDDING_DIMS,
     FEATURE_DIMS,
     PICKUP_DIMS,
     SEED,
@@ -74,7 +72,7 @@ def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_k_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embeddings in the best of two to five clusters. The winner and its centres are saved."""
-    points = usable_points(embeddings(spark, data_dir), EMBEDDING_DIMS)
+    points = embeddings(spark, data_dir)
     centers = seeding.leading_points(points, "vec_id", count=5)
     best = selection.best_k(selection.sweep_from_centers(points, centers, range(2, 6), StopRule(3)))
     if best is None:

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from clustally.functions.vectors import is_point
 from clustally.operators.points import geometry
 from clustally.plans.inputs import EMBEDDING_DIMS, FEATURE_DIMS, embeddings, feature_points
+from clustally.sources.tables import read_table
 
 
 def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's norm, and its product with and distance from the first usable one."""
-    vectors, usable = embeddings(spark, data_dir), is_point("point", EMBEDDING_DIMS)
-    first = vectors.where(usable).orderBy("vec_id").first()
-    masked = vectors.selectExpr("vec_id", f"IF({usable}, point, NULL) AS point")
+    first = embeddings(spark, data_dir).orderBy("vec_id").first()
     probe = first.point if first else [0.0] * EMBEDDING_DIMS
-    return geometry.vector_products(masked, probe, EMBEDDING_DIMS).drop("point")
+    point = f"IF({is_point('embedding', EMBEDDING_DIMS)}, CAST(embedding AS ARRAY<DOUBLE>), NULL)"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{point} AS point")
+    return geometry.vector_products(vectors, probe, EMBEDDING_DIMS).drop("point")
 
 
 def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:

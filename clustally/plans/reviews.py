@@ -88,7 +88,7 @@ def rating_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected rating of every feed message, learnt from the history alone. Logs its error."""
-    model = offsets.fit_offsets(_reviews(spark, data_dir), iterations=2, damping=3)
+    model = offsets.fit_offsets(_reviews(spark, data_dir), iterations=1, damping=3)
     feed = read_table(spark, data_dir, "review_feed")
     messages = feed.select("message_id", "product_id", "user_id", "rating").distinct()
     predictions = materialize(model.predict(messages))

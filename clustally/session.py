@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative jobs run many short tasks; waiting for a local slot would leave executors idle.
     "spark.locality.wait": "0s",
+    # Iterations repeat the same stages, which can then share compiled and warmed-up classes.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One session per application needs no class loader of its own, which slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
