@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +17,17 @@ from clustally.jobs.scaling_study import scaling_study
 from clustally.jobs.score_clustering import score_clustering
 from clustally.jobs.word_stats import word_stats
 from clustally.plans.catalog import all_queries
+from clustally.plans.inputs import SEED
 from clustally.session import build_session
+from clustally.sources.lines import stream_lines
+from clustally.streaming.reviews import ReviewFileLoader
 
-DEFAULT_SEED = 42
+LOADERS = {
+    "reviews": ingest.ingest_reviews,
+    "documents": ingest.ingest_documents,
+    "points": ingest.ingest_points,
+    "clustered-points": ingest.ingest_clustered_points,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,27 +69,37 @@ def _scaling_study(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.format == "documents":
-        documents = ingest.ingest_documents(spark, args.path, args.output, args.partitions)
-        print(f"{documents.count()} documents in {args.output}")
-        return
-    load = {
-        "reviews": ingest.ingest_reviews,
-        "points": ingest.ingest_points,
-        "clustered-points": ingest.ingest_clustered_points,
-    }[args.format]
-    accepted, rejected = load(spark, args.path, args.output, args.partitions, args.strict)
-    print(f"{accepted.count()} accepted and {rejected.count()} rejected lines in {args.output}")
+    loaded = _call(LOADERS[args.format], args, spark, args.path, args.output, args.partitions)
+    if isinstance(loaded, ingest.Ingested):
+        print(f"{loaded.accepted.count()} accepted and {loaded.rejected.count()} rejected lines")
+    else:
+        print(f"{loaded.count()} documents")
+
+
+def _watch_reviews(spark: SparkSession, args: argparse.Namespace) -> None:
+    loader, lines = ReviewFileLoader(spark, args.output), stream_lines(spark, args.inbox)
+    if args.every:
+        loader.start(lines, args.every).awaitTermination()
+    else:
+        loader.catch_up(lines).show(truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_queries()[args.name](spark, args.data_dir)
+    result = _call(all_queries()[args.name], args, spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _call(function: Callable, args: argparse.Namespace, *positional: object) -> Any:
+    """Call ``function`` with those of the command's ``forwarded`` options that were given."""
+    given = {name: value for name in args.forwarded if (value := getattr(args, name)) is not None}
+    if unknown := given.keys() - inspect.signature(function).parameters.keys():
+        raise ValueError(f"--{min(unknown)} does not apply to {function.__name__}")
+    return function(*positional, **given)
+
+
 def _sweep_settings(args: argparse.Namespace) -> SweepSettings:
     return SweepSettings(args.kstart, args.h, args.iter, args.M, args.seed)
 
@@ -101,7 +121,7 @@ def _build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("h", type=int, help="how many values of k to try")
         subparser.add_argument("iter", type=int, help="the most k-means iterations per k")
         subparser.add_argument("M", type=int, help="expected size of the silhouette sample")
-        subparser.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        subparser.add_argument("--seed", type=int, default=SEED)
 
     rank = command("rank-products", _rank_products, "list the best products of review files")
     rank.add_argument("K", type=int, help="number of partitions")
@@ -117,7 +137,7 @@ def _build_parser() -> argparse.ArgumentParser:
     score.add_argument("path", help=path_help)
     score.add_argument("k", type=int, help="number of clusters")
     score.add_argument("t", type=int, help="expected sample size per cluster")
-    score.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    score.add_argument("--seed", type=int, default=SEED)
     score.add_argument("--output", help=output_help)
 
     sweep = command("choose-k", _choose_k, "find the number of clusters with the best silhouette")
@@ -131,16 +151,26 @@ def _build_parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help="folder of the table of all timings")
 
     load = command("ingest", _ingest, "load text files into a typed table")
-    load.add_argument("format", choices=["reviews", "documents", "points", "clustered-points"])
+    load.add_argument("format", choices=LOADERS)
     load.add_argument("path", help=path_help)
     load.add_argument("output", help=output_help)
-    load.add_argument("--partitions", type=int)
-    load.add_argument("--strict", action="store_true", help="fail on the first rejected line")
+    load.add_argument("--partitions", type=int, help="number of partitions")
+    load.add_argument("--strict", action="store_const", const=True, help="fail on a rejected line")
+    load.add_argument("--dims", type=int, help="the points' dimension, which saves a pass")
+    load.add_argument("--k", type=int, help="reject clusters outside 0..k-1")
+    load.set_defaults(forwarded=["strict", "dims", "k"])
+
+    watch = command("watch-reviews", _watch_reviews, "load each new review file of a folder once")
+    watch.add_argument("inbox", help="the folder in which review files appear")
+    watch.add_argument("output", help="folder for the tables and the checkpoint")
+    watch.add_argument("--every", help="keep running, and look at an interval such as '1 minute'")
 
     query = command("query", _query, "run a ready-made query on a folder of tables")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("data_dir")
+    query.add_argument("data_dir", help="the folder of tables")
     query.add_argument("--output", help="new folder for the result; without it, a preview is shown")
+    query.add_argument("--folder", help="where the query keeps its state; reuse it to resume")
+    query.set_defaults(forwarded=["folder"])
 
     command("list", None, "describe the ready-made queries")
     return parser

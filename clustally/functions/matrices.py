@@ -74,7 +74,7 @@ def _nearest_by_product(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def own_and_neighbor(
     distances: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From k-by-n distances, which it overwrites: a point's own, the least other, and whose it is."""
+    """Each point's own and least other distance, and whose that is. Overwrites ``distances``."""
     columns = np.arange(len(labels))
     own = distances[labels, columns]
     distances[labels, columns] = np.inf
@@ -83,7 +83,7 @@ def own_and_neighbor(
 
 
 def hashed_draws(coords: np.ndarray, salt: int) -> np.ndarray:
-    """A uniform number in (0, 1] for each point that depends only on its coordinates and the salt."""
+    """A uniform number in (0, 1] per point that depends only on its coordinates and the salt."""
     state = np.full(len(coords), salt, dtype=np.uint64)
     for column in coords.T:
         # The SplitMix64 mixing steps. Adding 0.0 makes -0.0 and 0.0 the same coordinate.

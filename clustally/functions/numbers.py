@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 
-# Plain ASCII numbers. Spark's own cast is too forgiving: it takes "4.0f", "0x1p2" and "NaN".
-DECIMAL_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-INTEGER_PATTERN = r"[+-]?+\d++"
+# Spark's casts also take "4.0f", "0x1p2" and "NaN". On text of only these characters they take
+# exactly the plain numbers, with optional sign, exponent and surrounding ASCII white space.
+DECIMAL_CHARACTERS = r"0-9.eE+\-\t-\r "
+INTEGER_CHARACTERS = r"0-9+\-\t-\r "
 
 INFINITY = "double('inf')"
 
@@ -29,19 +30,19 @@ def rounded_score(number: str) -> str:
     return f"round({number}, {SCORE_DECIMALS})"
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether all of ``text`` matches ``pattern``, apart from surrounding ASCII white space."""
-    return rf"{text} RLIKE r'^\s*+{pattern}\s*+\z'"
+def consists_of(text: str, characters: str) -> str:
+    """Whether ``text`` holds only characters of a regular expression's character class."""
+    return rf"{text} RLIKE r'^[{characters}]*+\z'"
 
 
 def parse_decimal(text: str) -> str:
     """The double that ``text`` spells, infinite if it is too large, or null if it is no number."""
-    return f"IF({matches(text, DECIMAL_PATTERN)}, try_cast({text} AS DOUBLE), NULL)"
+    return f"IF({consists_of(text, DECIMAL_CHARACTERS)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def parse_integer(text: str) -> str:
     """The 64-bit integer that ``text`` spells, or null."""
-    return f"IF({matches(text, INTEGER_PATTERN)}, try_cast({text} AS BIGINT), NULL)"
+    return f"IF({consists_of(text, INTEGER_CHARACTERS)}, try_cast({text} AS BIGINT), NULL)"
 
 
 def exact_mean(number: str) -> str:

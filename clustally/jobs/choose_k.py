@@ -15,7 +15,7 @@ from clustally.operators.kmeans.lloyd import StopRule, fit_from
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.kmeans.selection import Trial, best_k, score_sweep
-from clustally.sources.workspace import new_folder, small_table
+from clustally.workspace import new_folder, small_table
 
 
 @dataclass(frozen=True)

@@ -38,7 +38,11 @@ def ingest_documents(
 
 
 def ingest_reviews(
-    spark: SparkSession, source: str, target: str, partitions: int | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    target: str,
+    partitions: int | None = None,
+    strict: bool = False,
 ) -> Ingested:
     """Store review lines as ``product_id, user_id, rating, ts``."""
     parsed = formats.parse_reviews(read_lines(spark, source, partitions))

@@ -22,7 +22,9 @@ def upsert_latest_reviews(history: DataFrame, feed: DataFrame, folder: str) -> D
         start = history.selectExpr("*", "bigint(NULL) AS message_id", "int(NULL) AS batch_no")
         store.append(TABLE, latest_per_pair(usable_reviews(start)))
         store.commit()
-    merge_deliveries(store, TABLE, usable_reviews(feed), lambda rows: latest_per_pair(rows, "batch_no"))
+    merge_deliveries(
+        store, TABLE, usable_reviews(feed), lambda rows: latest_per_pair(rows, "batch_no")
+    )
     store.compact(TABLE, latest_per_pair)
     store.commit()
     return read_latest_reviews(store)
@@ -40,8 +42,17 @@ def latest_per_pair(reviews: DataFrame, *within: str) -> DataFrame:
     the result independent of repeats and of the order of the batches.
     """
     winners = summarize(
-        reviews, *within, "product_id", "user_id", winner="max(struct(ts, message_id, rating, batch_no))"
+        reviews,
+        *within,
+        "product_id",
+        "user_id",
+        winner="max(struct(ts, message_id, rating, batch_no))",
     )
     return winners.select(
-        "product_id", "user_id", "winner.rating", "winner.ts", "winner.message_id", "winner.batch_no"
+        "product_id",
+        "user_id",
+        "winner.rating",
+        "winner.ts",
+        "winner.message_id",
+        "winner.batch_no",
     )

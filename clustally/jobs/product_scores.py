@@ -98,7 +98,9 @@ def _score_changes(store: TableStore, unseen: DataFrame) -> DataFrame:
         rescored.join(before, "product_id", "left")
         .where("NOT (score <=> old_score)")
         .join(news, "product_id", "left")
-        .selectExpr("product_id", "old_score", "score AS new_score", "coalesce(n, 0) AS n_new_reviews")
+        .selectExpr(
+            "product_id", "old_score", "score AS new_score", "coalesce(n, 0) AS n_new_reviews"
+        )
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from clustally.arguments import require_integers
 from clustally.jobs.ingest import ingest_reviews
 from clustally.operators.reviews.ranking import best_products
-from clustally.sources.workspace import new_folder, small_table
+from clustally.workspace import new_folder, small_table
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,17 @@ class ProductRanking:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The ranking as a table."""
-        return small_table(spark, self.products, "place int, product_id string, max_norm_rating double")
+        return small_table(
+            spark, self.products, "place int, product_id string, max_norm_rating double"
+        )
 
 
 def rank_products(
-    spark: SparkSession, path: str, top: int, partitions: int | None = None, output: str | None = None
+    spark: SparkSession,
+    path: str,
+    top: int,
+    partitions: int | None = None,
+    output: str | None = None,
 ) -> ProductRanking:
     """Rank the products of the review files at ``path``.
 
@@ -46,4 +52,6 @@ def rank_products(
     require_integers(0, top=top)
     output = output or new_folder(spark, "rank-products")
     reviews = ingest_reviews(spark, path, output, partitions).accepted
-    return ProductRanking(path, top, partitions, output, sorted(best_products(reviews, top).collect()))
+    return ProductRanking(
+        path, top, partitions, output, sorted(best_products(reviews, top).collect())
+    )

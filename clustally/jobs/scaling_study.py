@@ -22,7 +22,7 @@ from clustally.operators.kmeans.selection import best_k, score_sweep
 from clustally.sources.formats import parse_points, skip_rejected
 from clustally.sources.lines import read_lines
 from clustally.sources.store import TableStore
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 _TIMINGS = (
     "executors int, cores int, partitions int, busy_cores int, n_points bigint, "

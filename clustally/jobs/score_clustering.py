@@ -12,7 +12,7 @@ from clustally.jobs.timing import Stopwatch
 from clustally.operators.clusters.distances import ClusterShapes
 from clustally.operators.clusters.sampling import mark_sample
 from clustally.operators.clusters.silhouette import point_silhouettes
-from clustally.sources.workspace import cached, new_folder, small_table
+from clustally.workspace import cached, new_folder, small_table
 
 
 @dataclass(frozen=True)
@@ -83,4 +83,6 @@ def score_clustering(
 
 
 def _count_and_mean_score(points: DataFrame, shapes: ClusterShapes) -> tuple[int, float | None]:
-    return tuple(point_silhouettes(points, shapes).selectExpr("count(*)", "avg(silhouette)").first())
+    return tuple(
+        point_silhouettes(points, shapes).selectExpr("count(*)", "avg(silhouette)").first()
+    )

@@ -8,7 +8,7 @@ from clustally.jobs.deliveries import merge_deliveries
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.text.vocabulary import word_tally
 from clustally.sources.store import TableStore
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 TABLE = "words"
 
@@ -24,7 +24,9 @@ def merge_documents(docs: DataFrame, folder: str) -> TableStore:
     merge_deliveries(store, "deliveries", docs, lambda rows: word_tally(rows, "batch_no"))
     if "deliveries" in store:
         # The word table cannot tell the deliveries apart, so their sizes are noted first.
-        sizes = summarize(store.read("deliveries"), "batch_no", n_docs="sum(n_openings)", n_words="sum(n)")
+        sizes = summarize(
+            store.read("deliveries"), "batch_no", n_docs="sum(n_openings)", n_words="sum(n)"
+        )
         store.state["sizes"] = sorted([*store.state.get("sizes", []), *map(list, sizes.collect())])
         store.replace(TABLE, read_words(store))
         store.drop("deliveries")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clustally.operators.text.vocabulary import corpus_stats
 from clustally.sources.formats import read_documents
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 
 @dataclass(frozen=True)

@@ -96,7 +96,8 @@ def cluster_merge_candidates(clustering: DataFrame) -> DataFrame:
     changes = partners.selectExpr(
         "partner.cluster_id AS partner_id",
         f"""stack(2, own.cluster_id, partner.distance, {with_own} - {before},
-                     next.cluster_id, NULL, {with_next} - {before}) AS (merged_id, distance, gain)""",
+                     next.cluster_id, NULL, {with_next} - {before})
+            AS (merged_id, distance, gain)""",
     )
     return summarize(
         changes.where("merged_id != partner_id"),

@@ -35,7 +35,7 @@ def cluster_representatives(clustering: DataFrame) -> DataFrame:
 def cluster_outliers(clustering: DataFrame, variances: float = 9.0) -> DataFrame:
     """The points whose squared distance from their centroid exceeds that many cluster variances.
 
-    ``nearest_cluster`` has the nearest centroid; if it is not the point's own, the label is suspect.
+    ``nearest_cluster`` has the nearest centroid; if that is another one, the label is suspect.
     """
     require_positive(variances=variances)
     shapes = ClusterShapes.of(clustering)
@@ -50,7 +50,8 @@ def cluster_outliers(clustering: DataFrame, variances: float = 9.0) -> DataFrame
         "cluster_id",
         "sq_dist",
         "try_divide(sq_dist, own.variance) AS variance_ratio",
-        "IF(b < a OR b = a AND neighbor_id < cluster_id, neighbor_id, cluster_id) AS nearest_cluster",
+        "IF(b < a OR b = a AND neighbor_id < cluster_id, neighbor_id, cluster_id) "
+        "AS nearest_cluster",
     )
 
 
@@ -93,7 +94,9 @@ def cluster_quality_indices(clustering: DataFrame) -> DataFrame:
     )
 
 
-def monthly_cluster_drift(clustering: DataFrame, time_col: str, dims: int | None = None) -> DataFrame:
+def monthly_cluster_drift(
+    clustering: DataFrame, time_col: str, dims: int | None = None
+) -> DataFrame:
     """``month_start, cluster_id, n, silhouette, centroid_shift``, scoring each month on its own.
 
     The shift is the plain distance from the cluster's centroid in its latest earlier month.

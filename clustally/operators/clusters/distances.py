@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions import matrices
+from clustally.functions.names import quoted
 from clustally.functions.vectors import index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.table import ClusterTable
 from clustally.operators.points.centers import can_unroll, struct_array
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import quoted
 
 
 class ClusterShapes(ClusterTable):
     """The size, centroid and variance of every cluster: all that squared distances depend on."""
 
-    def __init__(self, moments: DataFrame, groups: Sequence[str] = (), dims: int | None = None) -> None:
+    def __init__(
+        self, moments: DataFrame, groups: Sequence[str] = (), dims: int | None = None
+    ) -> None:
         super().__init__(moments.select(*groups, "cluster_id", "n", "centroid", "variance"), groups)
         self.dims = len(self.rows[0].centroid) if self.rows else dims
 
@@ -49,7 +51,9 @@ class ClusterShapes(ClusterTable):
             return blocks.selectExpr("*", f"array({', '.join(terms)}) AS _distances")
 
         @F.arrow_udf("array<double>")
-        def mean_sq_distances(points: pa.Array, centroids: pa.Array, variances: pa.Array) -> pa.Array:
+        def mean_sq_distances(
+            points: pa.Array, centroids: pa.Array, variances: pa.Array
+        ) -> pa.Array:
             paired = points.take(variances.value_parent_indices())
             squares = np.square(paired.flatten().to_numpy() - centroids.flatten().to_numpy())
             distances = np.add.reduceat(squares, paired.offsets.to_numpy()[:-1])
@@ -115,14 +119,14 @@ def own_and_neighbor(
 
 
 def split_off_own(measured: DataFrame) -> DataFrame:
-    """Add ``_own``, the own cluster's index in the block, and ``_distances`` without it as ``_others``."""
+    """Add ``_own``, the own cluster's index in the block, and ``_others``, all other distances."""
     own = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0) - 1"
     located = measured.selectExpr("*", f"{own} AS _own")
     return located.selectExpr("*", f"{null_at('_distances', '_own')} AS _others")
 
 
 def cluster_radii(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
-    """The shapes with ``radius``: the mean plain distance of a cluster's points from its centroid."""
+    """The shapes with ``radius``: the points' mean plain distance from their centroid."""
     keys = [*shapes.groups, "cluster_id"]
     radius = f"avg(sqrt({shapes.from_centroid('own')}))"
     return shapes.frame.join(summarize(shapes.with_own(clustering), *keys, radius=radius), keys)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers, require_positive
 from clustally.functions.draws import portable_draw, uniform_draw
+from clustally.functions.names import quoted
 from clustally.functions.numbers import double
 from clustally.operators.clusters.table import ClusterTable
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
-from clustally.operators.relational.skew import quoted
 
 
 class PoissonDraw:
@@ -29,7 +29,9 @@ class PoissonDraw:
         self._draw = (portable_draw if portable else uniform_draw)("point_id", seed)
         # Only the short portable draws are likely ever to tie.
         order = f"struct({self._draw}, point_id)" if portable else self._draw
-        sizes = summarize(clustering, "cluster_id", n="count(*)", lowest=f"min_by(point_id, {order})")
+        sizes = summarize(
+            clustering, "cluster_id", n="count(*)", lowest=f"min_by(point_id, {order})"
+        )
         self.rows = ClusterTable(sizes).with_own(clustering)
 
     def probability(self, t: str) -> str:

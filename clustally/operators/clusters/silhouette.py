@@ -23,7 +23,7 @@ from clustally.operators.points.validation import IS_LABELLED, set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.medians import summarize_with_median
 from clustally.operators.relational.skew import lookup
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 # A point counts as misplaced below this score, which leaves room for rounding noise around 0.
 MISPLACED_BELOW = -1e-9
@@ -60,12 +60,14 @@ def exact_silhouette(clustering: DataFrame) -> DataFrame:
 def sampled_silhouettes(
     clustering: DataFrame, t: float, seed: int, portable: bool = False
 ) -> DataFrame:
-    """Score every point against a sample of about ``t`` points per cluster, marked ``in_sample``."""
+    """Score every point against about ``t`` points per cluster, which are marked ``in_sample``."""
     marked = mark_sample(clustering, t, seed, portable)
     return point_silhouettes(marked, ClusterShapes.of(marked.where("in_sample")))
 
 
-def silhouette_report(clustering: DataFrame, t: float, seed: int, portable: bool = False) -> DataFrame:
+def silhouette_report(
+    clustering: DataFrame, t: float, seed: int, portable: bool = False
+) -> DataFrame:
     """One row of ``n_points, n_sample, approx_full, exact_sample``, all from the same sample.
 
     ``approx_full`` is the mean score of all points, ``exact_sample`` that of the sampled ones.
@@ -73,7 +75,9 @@ def silhouette_report(clustering: DataFrame, t: float, seed: int, portable: bool
     return _report(sampled_silhouettes(clustering, t, seed, portable))
 
 
-def approx_silhouette(clustering: DataFrame, t: float, seed: int, portable: bool = False) -> DataFrame:
+def approx_silhouette(
+    clustering: DataFrame, t: float, seed: int, portable: bool = False
+) -> DataFrame:
     """One row of ``n_points, silhouette``: the mean score of all points against a sample."""
     report = silhouette_report(clustering, t, seed, portable)
     return report.selectExpr("n_points", "approx_full AS silhouette")
@@ -94,11 +98,15 @@ def silhouette_by_sample_size(
     )
     shapes = ClusterShapes.of(marked.where("in_sample"), "t", dims=dims)
     *estimates, exact = sorted(_report(point_silhouettes(marked, shapes), "t").collect()) or [None]
-    rows = [(int(row.t), row.n_points, row.n_sample, row.approx_full, exact.approx_full) for row in estimates]
+    rows = [
+        (int(row.t), row.n_points, row.n_sample, row.approx_full, exact.approx_full)
+        for row in estimates
+    ]
     return small_table(
         clustering.sparkSession,
         rows or [(t, 0, 0, None, None) for t in sizes],
-        "t int, n_points bigint, n_sample bigint, approx_silhouette double, exact_silhouette double",
+        "t int, n_points bigint, n_sample bigint, "
+        "approx_silhouette double, exact_silhouette double",
     )
 
 

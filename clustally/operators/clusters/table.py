@@ -16,9 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import lanes, lookup, quoted
-from clustally.sources.workspace import collect_at_most, materialize, small_table
+from clustally.operators.relational.skew import lanes, lookup
+from clustally.workspace import collect_at_most, materialize, small_table
 
 MAX_COLLECTED_CLUSTERS = 4096
 CLUSTERS_PER_BLOCK = 128
@@ -59,7 +60,9 @@ class ClusterTable:
         entries = self.frame.selectExpr(*keys, "n AS _weight", f"{self._entry} AS own")
         if self.rows is None:
             return lookup(clustering, entries, keys, weight="_weight").drop("_weight")
-        return clustering.join(F.broadcast(entries), keys).select(*quoted(clustering.columns), "own")
+        return clustering.join(F.broadcast(entries), keys).select(
+            *quoted(clustering.columns), "own"
+        )
 
     def with_blocks(self, points: DataFrame) -> DataFrame:
         """Add the array ``_clusters`` in order of id, repeating a point for each further block."""

@@ -56,7 +56,7 @@ def cell_shapes(centers: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np
 
 
 def silhouette_total(batch: Batch, centers: np.ndarray, totals: np.ndarray) -> float:
-    """The summed scores of a batch against the two or more filled cells that ``totals`` describe."""
+    """The summed scores of a batch against the two or more filled cells in ``totals``."""
     labels, _ = nearest(batch.coords, centers)
     centroids, variances = cell_shapes(centers, totals)
     a, b, _ = own_and_neighbor(sq_distances(batch.coords, centroids) + variances[:, None], labels)
@@ -65,7 +65,7 @@ def silhouette_total(batch: Batch, centers: np.ndarray, totals: np.ndarray) -> f
 
 
 def spread_start(batch: Batch, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct points by greedy k-means++. Any leading rows are a valid smaller start."""
+    """Up to ``k`` distinct points by greedy k-means++. The first j are a valid start for j."""
     coords, weights = batch.coords, batch.weights
     picks = [random.choice(len(coords), p=weights / weights.sum())]
     gaps = sq_distances(coords, coords[picks])[0]

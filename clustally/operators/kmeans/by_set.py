@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from clustally.arguments import require_integers
 from clustally.functions.matrices import nearest
 from clustally.functions.numbers import SCORE_DECIMALS, rounded_score
-from clustally.functions.vectors import is_point, sq_distance
+from clustally.functions.vectors import is_point
 from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
 from clustally.operators.clusters.silhouette import point_silhouettes
 from clustally.operators.kmeans.batches import (
@@ -30,12 +30,13 @@ from clustally.operators.points.validation import set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
 from clustally.operators.relational.skew import lookup, shuffle_width
-from clustally.sources.workspace import materialize
+from clustally.workspace import materialize
 
 # No task holds much more than this many points or cells of a set.
 MAX_TASK_POINTS = 16_384
 CELLS_PER_SHARD = 64
 
+_MEMBER = ("point_id", "set_id", "point")
 _RESULT = "point_id bigint, set_id bigint, k int, new_cluster int, silhouette double"
 
 
@@ -48,69 +49,80 @@ def choose_k_by_set(points: DataFrame, ks: Sequence[int], seed: int) -> DataFram
     require_integers(2, k=min(ks, default=None))
     require_integers(0, seed=seed)
     sets = materialize(set_dimensions(points))
-    sound = points.where(is_point("point")).select("point_id", "set_id", "point")
+    sound = points.where(is_point("point")).select(*_MEMBER)
     used = lookup(sound, sets, ["set_id"], weight="n_points").where("size(point) = n_dims")
 
     labelled = _cluster_small_sets(used.where(f"n_points <= {MAX_TASK_POINTS}"), ks, seed)
     largest = sets.selectExpr("coalesce(max(n_points), 0)").first()[0]
-    if largest > MAX_TASK_POINTS:
-        large = used.where(f"n_points > {MAX_TASK_POINTS}")
-        labelled = labelled.unionByName(_cluster_large_sets(large, largest, ks, seed))
-    return labelled
+    if largest <= MAX_TASK_POINTS:
+        return labelled
+
+    shard = f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard"
+    large = used.where(f"n_points > {MAX_TASK_POINTS}").selectExpr(*_MEMBER, shard)
+    large = materialize(_spread(large, "point_id"))
+    centers = _fit_large_sets(_condense(large, largest, seed), ks, seed)
+    return labelled.unionByName(_label_by_best_model(large, centers, max(ks)))
 
 
 def _cluster_small_sets(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
     def cluster(rows: pa.Table) -> pa.Table:
         rows, batch = _in_id_order(rows)
-        best, best_score = batch.coords[:1], None
-        for centers, totals in _fit_each_k(batch, ks, seed):
-            if np.count_nonzero(totals[:, 0]) < 2:
-                continue
-            score = silhouette_total(batch, centers, totals) / len(rows)
-            if best_score is None or round(score, SCORE_DECIMALS) > round(best_score, SCORE_DECIMALS):
-                best, best_score = centers, score
+        scored = [
+            (silhouette_total(batch, centers, totals) / len(rows), centers)
+            for centers, totals in _fit_each_k(batch, ks, seed)
+            if np.count_nonzero(totals[:, 0]) > 1
+        ]
+        silhouette, centers = max(
+            scored, key=lambda fit: round(fit[0], SCORE_DECIMALS), default=(None, batch.coords[:1])
+        )
         return pa.table(
             {
                 "point_id": rows["point_id"],
                 "set_id": rows["set_id"],
-                "k": pa.repeat(pa.scalar(len(best), pa.int32()), len(rows)),
-                "new_cluster": nearest(batch.coords, best)[0].astype(np.int32),
-                "silhouette": pa.repeat(pa.scalar(best_score, pa.float64()), len(rows)),
+                "k": pa.repeat(pa.scalar(len(centers), pa.int32()), len(rows)),
+                "new_cluster": nearest(batch.coords, centers)[0].astype(np.int32),
+                "silhouette": pa.repeat(pa.scalar(silhouette, pa.float64()), len(rows)),
             }
         )
 
-    return _spread_groups(points.select("point_id", "set_id", "point"), "set_id").applyInArrow(cluster, _RESULT)
+    return _spread_groups(points.select(*_MEMBER), "set_id").applyInArrow(cluster, _RESULT)
+
 
+def _fit_large_sets(cells: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
+    """``set_id, k, center_id, center, n`` for every model of every condensed set."""
 
-def _cluster_large_sets(points: DataFrame, largest: int, ks: Sequence[int], seed: int) -> DataFrame:
     def fit(rows: pa.Table) -> pa.Table:
         _, batch = _in_id_order(rows)
-        set_id = rows["set_id"][0].as_py()
-        return pa.Table.from_pylist(
-            [
-                {"set_id": set_id, "k": len(centers), "center_id": label, "center": center, "n": int(size)}
-                for centers, totals in _fit_each_k(batch, ks, seed)
-                for label, (center, size) in enumerate(zip(centers.tolist(), totals[:, 0]))
-            ]
+        return pa.concat_tables(
+            pa.table(
+                {
+                    "set_id": rows["set_id"][: len(centers)],
+                    "k": np.full(len(centers), len(centers), dtype=np.int32),
+                    "center_id": np.arange(len(centers), dtype=np.int32),
+                    "center": centers.tolist(),
+                    "n": totals[:, 0].astype(np.int64),
+                }
+            )
+            for centers, totals in _fit_each_k(batch, ks, seed)
         )
 
-    shard = f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard"
-    sharded = materialize(_spread(points.selectExpr("point_id", "set_id", "point", shard), "point_id"))
-    centers = _spread_groups(_condense(sharded, largest, seed), "set_id").applyInArrow(
-        fit, "set_id bigint, k bigint, center_id bigint, center array<double>, n bigint"
-    )
+    schema = "set_id bigint, k int, center_id int, center array<double>, n bigint"
+    return _spread_groups(cells, "set_id").applyInArrow(fit, schema)
+
+
+def _label_by_best_model(points: DataFrame, centers: DataFrame, greatest_k: int) -> DataFrame:
     # A set with few distinct points may have a smaller k than any that was asked for.
-    for_each_k = sharded.drop("shard").selectExpr("*", f"explode(sequence(1L, {max(ks)}L)) AS k")
+    for_each_k = points.selectExpr(*_MEMBER, f"explode(sequence(1, {greatest_k})) AS k")
     labelled = nearest_clusters(for_each_k, ClusterShapes.of_centers(centers, "k", "set_id"))
     trials = materialize(labelled.drop("mean_sq_dist"))
     scored = point_silhouettes(trials, ClusterShapes.of(trials, "k", "set_id"))
     scores = summarize(scored, "set_id", "k AS best_k", n="count(*)", silhouette="avg(silhouette)")
-    order = ["silhouette IS NULL", f"-{rounded_score('silhouette')}", "best_k"]
-    winners = materialize(top_per_group(scores, "set_id", order, 1))
+    best_first = ["silhouette IS NULL", f"-{rounded_score('silhouette')}", "best_k"]
+    winners = materialize(top_per_group(scores, "set_id", best_first, 1))
     return (
         lookup(trials, winners, ["set_id"], weight="n")
         .where("k = best_k")
-        .selectExpr("point_id", "set_id", "int(k) AS k", "int(cluster_id) AS new_cluster", "silhouette")
+        .selectExpr("point_id", "set_id", "k", "cluster_id AS new_cluster", "silhouette")
     )
 
 
@@ -144,7 +156,9 @@ def _condense(sharded: DataFrame, largest: int, seed: int) -> DataFrame:
     return sharded
 
 
-def _fit_each_k(batch: Batch, ks: Sequence[int], seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _fit_each_k(
+    batch: Batch, ks: Sequence[int], seed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     start = spread_start(batch, max(ks), np.random.default_rng(seed))
     return (fit_batch(batch, start[:k]) for k in sorted({min(k, len(start)) for k in ks}))
 

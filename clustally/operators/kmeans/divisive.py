@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clustally.arguments import require_integers
 from clustally.functions.matrices import nearest
+from clustally.functions.names import quoted
 from clustally.operators.kmeans.batches import Batch, best_of_starts, cell_totals
 from clustally.operators.kmeans.model import Model
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, cell_batch
 from clustally.operators.points.centers import with_nearest
-from clustally.operators.relational.skew import quoted
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 DRAWS_PER_LEAF = 32
 TRIES_PER_SPLIT = 8

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
+from clustally.functions.names import quoted
 from clustally.functions.vectors import is_point
 from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
 from clustally.operators.clusters.moments import cluster_moments
@@ -14,7 +15,6 @@ from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.operators.points.validation import IS_LABELLED
-from clustally.operators.relational.skew import quoted
 
 # A seeded fit ends once a whole pass over the data lowers the error by less than this share.
 MIN_GAIN = 1e-3
@@ -62,12 +62,16 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int) -> DataFra
 def refine_clustering(points: DataFrame, dims: int, iterations: int) -> DataFrame:
     """Run k-means from a clustering's own centroids, labelling its unlabelled points on the way.
 
-    Gives ``point_id, old_cluster, new_cluster, sq_dist, moved``, or no rows if no point has a label.
+    Gives ``point_id, old_cluster, new_cluster, sq_dist, moved``; no rows if no point has a label.
     """
     moments = cluster_moments(points.where(IS_LABELLED))
-    start = Centers.from_table(moments.selectExpr("cluster_id AS center_id", "centroid AS center"), dims)
+    start = Centers.from_table(
+        moments.selectExpr("cluster_id AS center_id", "centroid AS center"), dims
+    )
     if start:
-        assigned = with_nearest(points, fit_from_centers(points, start, StopRule(iterations)).centers)
+        assigned = with_nearest(
+            points, fit_from_centers(points, start, StopRule(iterations)).centers
+        )
     else:
         assigned = with_nearest(points.where("false"), start)
     return assigned.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clustally.operators.kmeans.batches import cell_shapes
 from clustally.operators.points.centers import Centers
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,7 +50,9 @@ class Model:
         """``center_id, center, n, sq_error`` with one row per centre."""
         columns = (self.centers.coords, self.sizes, self.totals[:, 1])
         rows = zip(self.centers.ids, *(column.tolist() for column in columns))
-        return small_table(spark, rows, "center_id bigint, center array<double>, n bigint, sq_error double")
+        return small_table(
+            spark, rows, "center_id bigint, center array<double>, n bigint, sq_error double"
+        )
 
     def to_record(self) -> dict:
         """The model as plain values that survive JSON bit for bit."""

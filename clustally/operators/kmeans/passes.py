@@ -6,8 +6,10 @@ they are; many are first merged by Spark, so what is collected never grows with
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from clustally.operators.kmeans.batches import Batch
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
-from clustally.sources.workspace import cached
+from clustally.workspace import cached
 
 # The partial results of up to this many tasks are collected without a merging stage.
 MAX_COLLECTED_PARTIALS = 32
@@ -35,28 +37,30 @@ class PointSet:
         """The number of rows."""
         return self._rows.count()
 
-    def sum(self, measures: Sequence[Measure], shapes: Sequence[tuple[int, ...]]) -> list[np.ndarray]:
+    def sum(
+        self, measures: Sequence[Measure], shapes: Sequence[tuple[int, ...]]
+    ) -> list[np.ndarray]:
         """In one pass, add up each measure, an array of the given shape, over all batches."""
         if not measures:
             return []
+        *cuts, length = accumulate(map(math.prod, shapes))
 
         def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(bounds[-1])
+            totals = np.zeros(length)
             for batch in map(Batch.from_arrow, chunks):
                 totals += np.concatenate([np.ravel(measure(batch)) for measure in measures])
             yield pa.record_batch({"totals": [totals]})
 
-        bounds = np.cumsum([np.prod(shape, dtype=int) for shape in shapes])
         partials = self._rows.mapInArrow(fold, "totals array<double>")
+        overall = np.zeros(length)
         if self._merge_first:
             cells = partials.selectExpr("posexplode(totals) AS (position, total)")
-            merged = sorted(summarize(cells, "position", total="sum(total)").collect())
-            totals = np.array([row.total for row in merged])
+            for position, total in summarize(cells, "position", total="sum(total)").collect():
+                overall[position] = total
         else:
-            totals = sum((np.array(row.totals) for row in partials.collect()), np.zeros(bounds[-1]))
-        if not len(totals):
-            totals = np.zeros(bounds[-1])
-        return [part.reshape(shape) for part, shape in zip(np.split(totals, bounds[:-1]), shapes)]
+            for (totals,) in partials.collect():
+                overall += totals
+        return [part.reshape(shape) for part, shape in zip(np.split(overall, cuts), shapes)]
 
     def top(self, priorities: Sequence[Measure], count: int) -> list[np.ndarray]:
         """In one pass, find for each priority the ``count`` distinct points that rank highest.
@@ -68,8 +72,10 @@ class PointSet:
             leaders: dict[int, np.ndarray] = {}
             for batch in map(Batch.from_arrow, chunks):
                 for slot, priority in enumerate(priorities):
-                    entries = _highest(np.column_stack([priority(batch), batch.coords]), count)
-                    leaders[slot] = _highest(np.vstack([entries, leaders.get(slot, entries)]), count)
+                    entries = np.column_stack([priority(batch), batch.coords])
+                    if slot in leaders:
+                        entries = np.vstack([entries, leaders[slot]])
+                    leaders[slot] = _highest(entries, count)
             for slot, entries in leaders.items():
                 yield pa.record_batch({"slot": [slot] * len(entries), "entry": entries.tolist()})
 
@@ -90,7 +96,8 @@ def cached_points(
     points: DataFrame, weight: str | None = None, draw: str | None = None
 ) -> Iterator[PointSet]:
     """Keep just what the passes need in Spark's cache for the length of a block."""
-    extras = [f"double({value}) AS {name}" for name, value in (("weight", weight), ("draw", draw)) if value]
+    optional = {"weight": weight, "draw": draw}
+    extras = [f"double({value}) AS {name}" for name, value in optional.items() if value]
     with cached(points.selectExpr("point", *extras)) as rows:
         yield PointSet(rows)
 

@@ -17,7 +17,7 @@ from clustally.operators.kmeans.model import Model
 from clustally.operators.kmeans.passes import PointSet
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.operators.relational.grouping import summarize
-from clustally.sources.workspace import materialize, small_table
+from clustally.workspace import materialize, small_table
 
 # Each drawing pass takes 2k candidates for k centres, and this many more to steady small k.
 SPARE_CANDIDATES = 48
@@ -39,7 +39,8 @@ def candidate_cells(points: PointSet, seeds: Sequence[int], draws: int) -> dict[
     salts = [np.random.SeedSequence(seed).generate_state(2, np.uint64) for seed in seeds]
     even = points.top([partial(_priority, salt=salt) for salt, _ in salts], draws)
     far = points.top(
-        [partial(_priority, salt=salt, away_from=drawn) for (_, salt), drawn in zip(salts, even)], draws
+        [partial(_priority, salt=salt, away_from=drawn) for (_, salt), drawn in zip(salts, even)],
+        draws,
     )
     candidates = (Centers.numbered(np.unique(np.vstack(both), axis=0)) for both in zip(even, far))
     return measure(points, dict(zip(seeds, candidates)))
@@ -99,13 +100,13 @@ def distinct_points(points: DataFrame) -> DataFrame:
 
 
 def _priority(batch: Batch, salt: int, away_from: np.ndarray | None = None) -> np.ndarray:
-    """Priority sampling: the highest ``weight / draw`` are a sample in proportion to the weights."""
+    """Priority sampling: the highest ``weight / draw`` form a sample in proportion to weight."""
     pull = 1.0 if away_from is None else nearest(batch.coords, away_from)[1]
     return batch.weights * pull / hashed_draws(batch.coords, salt)
 
 
 def _certain_picks(leaders: list[Row], wanted: int) -> list[tuple[int, list[float], float]]:
-    """Pick among the leaders while the pick still beats the last leader, and so all other points."""
+    """Pick among the leaders while the pick still beats the last one, and so all other points."""
     ids = np.array([row.point_id for row in leaders])
     coords = np.array([row.point for row in leaders])
     gaps = np.array([row.sq_dist for row in leaders])

@@ -46,20 +46,24 @@ def model_silhouettes(
             for key, m in scorable.items()
         ]
         samples = points.sum(samplers, [whole.shape for whole in totals])
-        totals = [np.where(sample[:, :1] > 0, sample, whole) for sample, whole in zip(samples, totals)]
+        totals = [
+            np.where(sample[:, :1] > 0, sample, whole) for sample, whole in zip(samples, totals)
+        ]
 
     scorers = [
         partial(silhouette_total, centers=model.centers.coords, totals=basis)
         for model, basis in zip(scorable.values(), totals)
     ]
     sums = dict(zip(scorable, points.sum(scorers, [()] * len(scorers))))
-    return {key: float(sums[key]) / m.n_points if key in sums else None for key, m in models.items()}
+    return {
+        key: float(sums[key]) / m.n_points if key in sums else None for key, m in models.items()
+    }
 
 
 def sweep_from_centers(
     points: DataFrame, centers: Centers, ks: Iterable[int], stop: StopRule
 ) -> list[Trial]:
-    """Fit each of ``ks``, as far as ``centers`` reach, from the first k centres; score it exactly."""
+    """Fit and exactly score each of ``ks``, as far as ``centers`` reach, from the first k."""
     starts = {k: centers.first(k) for k in ks if k <= len(centers)}
     with cached_points(points) as point_set:
         return score_sweep(point_set, fit_from(point_set, starts, stop))
@@ -99,12 +103,14 @@ def silhouette_sweep(
 
 
 def best_k(trials: Iterable[Trial]) -> Trial | None:
-    """The trial with the highest silhouette, the smaller k on a tie, or ``None`` if none has one."""
+    """The trial with the highest silhouette, the smaller k on a tie; ``None`` if none has one."""
     scored = (trial for trial in trials if trial.silhouette is not None)
     return max(scored, key=lambda t: (round(t.silhouette, SCORE_DECIMALS), -t.k), default=None)
 
 
-def kmeans_restarts(points: DataFrame, k: int, max_iter: int, seeds: Sequence[int]) -> dict[int, Trial]:
+def kmeans_restarts(
+    points: DataFrame, k: int, max_iter: int, seeds: Sequence[int]
+) -> dict[int, Trial]:
     """An independent fit, with its exact silhouette, for each seed. All fits share their passes."""
     require_integers(2, k=k)
     require_integers(0, seed=min(seeds, default=None))

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions import matrices
+from clustally.functions.names import quoted
 from clustally.functions.vectors import index_of_least, is_point, sq_distance
-from clustally.operators.relational.skew import quoted
-from clustally.sources.workspace import collect_at_most
+from clustally.workspace import collect_at_most
 
 # A centre costs a term per dimension and two more. Beyond this many terms the generated Java
 # method is too large for the JIT compiler, and runs about ten times slower.

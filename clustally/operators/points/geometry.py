@@ -44,8 +44,8 @@ def standardize_points(points: DataFrame) -> DataFrame:
     """Rescale every dimension of ``point`` to mean 0 and variance 1, or to 0 if it is constant."""
     dimensions = _per_dimension(points, mean=exact_mean("x"), spread=f"sqrt({exact_variance('x')})")
     scores = [
-        f"(get(point, {row.dim}) - {double(row.mean)}) / {double(row.spread)}" if row.spread else "0D"
-        for row in dimensions
+        f"(get(point, {dim}) - {double(mean)}) / {double(spread)}" if spread else "0D"
+        for dim, mean, spread in dimensions
     ]
     return points.withColumn("point", F.expr(f"CAST(array({', '.join(scores)}) AS ARRAY<DOUBLE>)"))
 

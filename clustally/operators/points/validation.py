@@ -29,10 +29,13 @@ def usable_clustering(points: DataFrame, dims: int) -> DataFrame:
 
 
 def set_dimensions(points: DataFrame) -> DataFrame:
-    """For each ``set_id``: ``n_dims``, the commonest length of its sound points, and their number."""
+    """``set_id, n_dims, n_points``: the commonest length of sound points, and how many have it."""
     lengths = summarize(points, "set_id", f"{_LENGTH_IF_SOUND} AS dims", n="count(*)")
     return summarize(
-        lengths, "set_id", n_dims=_at_commonest("dims"), n_points=f"coalesce({_at_commonest('n')}, 0)"
+        lengths,
+        "set_id",
+        n_dims=_at_commonest("dims"),
+        n_points=f"coalesce({_at_commonest('n')}, 0)",
     )
 
 

@@ -9,22 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clustally.functions.numbers import is_finite
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import lookup
-from clustally.sources.workspace import materialize
+from clustally.workspace import materialize
 
 MAX_SORTED_VALUES = 100_000
 HISTOGRAM_BINS = 4096
 
 
 def summarize_with_median(rows: DataFrame, key: str, value: str, /, **measures: str) -> DataFrame:
-    """Like ``summarize``, plus the exact ``median`` of the finite or null column ``value``."""
+    """Like ``summarize``, plus the exact ``median`` of the finite numbers in column ``value``."""
+    rows = rows.selectExpr("*", f"IF({is_finite(value)}, {value}, NULL) AS _value")
     groups = materialize(
-        summarize(
-            rows, key, **measures, _n=f"count({value})", _lo=f"min({value})", _hi=f"max({value})"
-        )
+        summarize(rows, key, **measures, _n="count(_value)", _lo="min(_value)", _hi="max(_value)")
     )
-    values = rows.selectExpr(key, f"{value} AS value")
+    values = rows.selectExpr(key, "_value AS value")
     # The two middle values, which coincide in a group of odd size, are at the positions
     # lower_rank and upper_rank among the n_inside values from lo to hi.
     brackets = groups.selectExpr(
@@ -70,7 +70,7 @@ def _narrow(inside: DataFrame, key: str) -> DataFrame:
         "n_values",
         "lower_rank",
         "upper_rank",
-        f"floor((value - lo) / (hi - lo) * {HISTOGRAM_BINS}) AS bin",
+        f"floor(IF(value = hi, 1D, (value - lo) / (hi - lo)) * {HISTOGRAM_BINS}) AS bin",
         n="count(*)",
         bottom="min(value)",
         top="max(value)",

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers
+from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import lookup, quoted
-from clustally.sources.workspace import materialize
+from clustally.operators.relational.skew import lookup
+from clustally.workspace import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

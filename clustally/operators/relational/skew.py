@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustally.operators.relational.grouping import summarize
-from clustally.sources.workspace import cached
+from clustally.workspace import cached
 
 # A key is hot from this many rows on.
 HOT_ROWS = 50_000

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustally.functions.names import quoted
 from clustally.functions.numbers import is_finite
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import totals_before
-from clustally.operators.relational.skew import lookup, quoted, spot_hot_keys
-from clustally.sources.workspace import small_table
+from clustally.operators.relational.skew import lookup, spot_hot_keys
+from clustally.workspace import small_table
 
 IS_USABLE = f"product_id IS NOT NULL AND user_id IS NOT NULL AND {is_finite('rating')}"
 
@@ -67,7 +68,9 @@ def normalize_as_of(reviews: DataFrame) -> DataFrame:
     if hot_users:
         listed = F.broadcast(small_table(reviews.sparkSession, hot_users, hot.schema))
         ordinary = _earlier_by_window(timed.join(listed, "user_id", "left_anti"))
-        history = ordinary.unionByName(_earlier_by_range(timed.join(listed, "user_id", "left_semi")))
+        history = ordinary.unionByName(
+            _earlier_by_range(timed.join(listed, "user_id", "left_semi"))
+        )
     else:
         history = _earlier_by_window(timed)
     mean = "try_divide(earlier_total, n_earlier)"

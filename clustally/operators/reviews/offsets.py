@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
+from clustally.functions.names import quoted
 from clustally.functions.numbers import double, is_finite
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import RepeatedJoin, lookup, quoted
+from clustally.operators.relational.skew import RepeatedJoin, lookup
 from clustally.operators.reviews.normalization import usable_reviews
-from clustally.sources.workspace import materialize
+from clustally.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 # Lineage is cut this often, which bounds both the plan and the work that a lost executor costs.
@@ -63,7 +64,9 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
     require_integers(1, iterations=iterations)
     require_integers(0, damping=damping)
     pairs = materialize(
-        summarize(usable_reviews(reviews), "user_id", "product_id", n="count(*)", total="sum(rating)")
+        summarize(
+            usable_reviews(reviews), "user_id", "product_id", n="count(*)", total="sum(rating)"
+        )
     )
     middle = double((LOWEST_RATING + HIGHEST_RATING) / 2)
     mean = summarize(pairs, mean=f"coalesce(sum(total) / sum(n), {middle})").first().mean
@@ -91,7 +94,7 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
 
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
-    """``n_rated, model_rmse, baseline_rmse`` over the predictions whose true ``rating`` is known."""
+    """``n_rated, model_rmse, baseline_rmse`` over the predictions with a known ``rating``."""
     return summarize(
         predictions.where(is_finite("rating")),
         n_rated="count(*)",

@@ -10,7 +10,7 @@ from clustally.functions.numbers import rounded_score
 from clustally.operators.relational.grouping import summarize, summarize_salted
 from clustally.operators.relational.ordering import top_per_group, top_rows, with_ranks
 from clustally.operators.reviews.normalization import normalize_ratings
-from clustally.sources.workspace import materialize
+from clustally.workspace import materialize
 
 BEST_FIRST = ("-max_norm_rating", "product_id")
 
@@ -37,7 +37,7 @@ def max_norm_ratings(normalized: DataFrame, salt_buckets: int | None = None) ->
 
 
 def top_products(scores: DataFrame, top: int) -> DataFrame:
-    """``place, product_id, max_norm_rating`` of the ``top`` best scores; ties go to the least id."""
+    """``place, product_id, max_norm_rating`` of the ``top`` scores; ties go to the least id."""
     return top_rows(scores.select("product_id", "max_norm_rating"), BEST_FIRST, top)
 
 

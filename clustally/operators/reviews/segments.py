@@ -14,7 +14,7 @@ from clustally.operators.points.centers import with_nearest
 from clustally.operators.points.geometry import standardize_points
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.reviews.normalization import usable_reviews
-from clustally.sources.workspace import materialize
+from clustally.workspace import materialize
 
 # Habits are compared at this precision, so the order of summation cannot tell equal users apart.
 HABIT_DECIMALS = 12
@@ -40,7 +40,10 @@ def segment_users(reviews: DataFrame, ks: Sequence[int], max_iter: int, seed: in
         mean_rating="avg(rating)",
         rating_spread=f"sqrt({exact_variance('rating')})",
     )
-    features = f"round(mean_rating, {HABIT_DECIMALS}), round(rating_spread, {HABIT_DECIMALS}), ln(n_reviews)"
+    features = (
+        f"round(mean_rating, {HABIT_DECIMALS}), round(rating_spread, {HABIT_DECIMALS}), "
+        "ln(n_reviews)"
+    )
     points = standardize_points(materialize(habits.selectExpr("*", f"array({features}) AS point")))
     # Most users have a few whole-star ratings, so there are far fewer distinct points than users.
     trials = silhouette_sweep(distinct_points(points), ks, max_iter, seed, weight="copies")
@@ -49,5 +52,9 @@ def segment_users(reviews: DataFrame, ks: Sequence[int], max_iter: int, seed: in
         outcome = ["0 AS segment_id", "1 AS k", "double(NULL) AS silhouette"]
     else:
         points = with_nearest(points, best.model.centers)
-        outcome = ["int(center_id) AS segment_id", f"{best.k} AS k", f"{double(best.silhouette)} AS silhouette"]
+        outcome = [
+            "int(center_id) AS segment_id",
+            f"{best.k} AS k",
+            f"{double(best.silhouette)} AS silhouette",
+        ]
     return Segmentation(points.selectExpr(*habits.columns, *outcome), trials)

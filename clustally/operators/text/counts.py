@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clustally.functions.names import quoted
 from clustally.functions.numbers import rounded_score
 from clustally.functions.text import run_ends, run_lengths, split_words
 from clustally.operators.relational.grouping import summarize, summarize_salted
 from clustally.operators.relational.ordering import top_per_group, totals_before
-from clustally.operators.relational.skew import lookup, quoted
+from clustally.operators.relational.skew import lookup
 
 
 def doc_term_counts(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
@@ -59,7 +60,7 @@ def word_length_distribution(counts: DataFrame) -> DataFrame:
 
 
 def doc_keywords(docs: DataFrame, top: int = 5) -> DataFrame:
-    """Each document's ``top`` non-empty words by ``n * ln(documents / documents with the word)``."""
+    """Each document's ``top`` non-empty words by ``n * ln(documents / those with the word)``."""
     terms = doc_term_counts(docs.select("doc_id", "text"), drop_empty=True)
     different = f"explode(array_distinct({split_words('text', drop_empty=True)})) AS word"
     spread = summarize(docs.selectExpr(different), "word", n_docs="count(*)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
 from clustally.functions.text import split_words
-from clustally.sources.workspace import cached
+from clustally.workspace import cached
 
 # The fit ends once no centre turns by a cosine distance of more than this.
 TOLERANCE = 1e-3

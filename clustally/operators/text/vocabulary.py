@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions.text import split_words
 from clustally.operators.relational.grouping import summarize
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 _STATISTICS = {
     "n_docs": "coalesce(sum(n_openings), 0)",

@@ -1,6 +1,8 @@
 """Ready-made queries over a folder of tables.
 
 Each is a function ``(spark, data_dir) -> DataFrame`` that binds an operator or job to its tables
-and parameters. What a query stores goes to a new folder under ``spark.checkpoint.dir``. The
-``*_sql`` modules state the same results as plain DuckDB SQL, against which the queries are tested.
+and parameters. A query that stores tables, models or progress also takes a ``folder``: by default
+a new one under ``spark.checkpoint.dir``, or that of an earlier run in order to resume it.
+
+The ``*_sql`` modules state the same results as plain DuckDB SQL, to test the queries against.
 """

@@ -40,7 +40,13 @@ def cluster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", "posexplode(vec_sum) AS (dim, total)"
     )
     return per_dimension.selectExpr(
-        "cluster_id", "dim", "n", "total AS vec_sum", "centroid[dim] AS centroid", "sq_sum", "variance"
+        "cluster_id",
+        "dim",
+        "n",
+        "total AS vec_sum",
+        "centroid[dim] AS centroid",
+        "sq_sum",
+        "variance",
     )
 
 
@@ -70,12 +76,16 @@ def exact_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of all points, measured against about 200 points per cluster."""
-    return silhouette.approx_silhouette(pickup_clustering(spark, data_dir), SAMPLE_PER_CLUSTER, SEED)
+    return silhouette.approx_silhouette(
+        pickup_clustering(spark, data_dir), SAMPLE_PER_CLUSTER, SEED
+    )
 
 
 def silhouette_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated silhouette of all points beside the exact silhouette of the same sample."""
-    return silhouette.silhouette_report(pickup_clustering(spark, data_dir), SAMPLE_PER_CLUSTER, SEED)
+    return silhouette.silhouette_report(
+        pickup_clustering(spark, data_dir), SAMPLE_PER_CLUSTER, SEED
+    )
 
 
 def reproducible_silhouette_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +97,9 @@ def reproducible_silhouette_report(spark: SparkSession, data_dir: str) -> DataFr
 def approx_silhouette_by_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate at four sample sizes beside the exact value, to show what size is enough."""
     clustering = pickup_clustering(spark, data_dir)
-    return silhouette.silhouette_by_sample_size(clustering, (100, 500, 2000, 8000), SEED, PICKUP_DIMS)
+    return silhouette.silhouette_by_sample_size(
+        clustering, (100, 500, 2000, 8000), SEED, PICKUP_DIMS
+    )
 
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +109,7 @@ def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def cluster_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's mean, least and median score and its misplaced points, to find weak clusters."""
+    """Each cluster's mean, least and median score and its misplaced points, to find weak ones."""
     return silhouette.cluster_silhouette_profile(pickup_clustering(spark, data_dir))
 
 

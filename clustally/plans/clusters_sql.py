@@ -68,7 +68,8 @@ FROM members GROUP BY set_id, n_dims"""
 
 CLUSTER_SIZES = f"""
 WITH {CLUSTERING},
-ids AS (SELECT CAST(range AS INT) AS cluster_id FROM range(12) UNION SELECT cluster_id FROM clustering)
+ids AS (
+    SELECT CAST(range AS INT) AS cluster_id FROM range(12) UNION SELECT cluster_id FROM clustering)
 SELECT cluster_id, count(point_id) AS n, n / nullif(sum(n) OVER (), 0) AS point_share
 FROM ids LEFT JOIN clustering USING (cluster_id) GROUP BY cluster_id"""
 
@@ -138,7 +139,8 @@ WITH {CLUSTERING}
 SELECT cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n, point_id, point, mean_sq_dist
 FROM {_mean_distances("clustering", "p.cluster_id = q.cluster_id")}
 JOIN clustering USING (point_id, cluster_id)
-QUALIFY row_number() OVER (PARTITION BY cluster_id ORDER BY round(mean_sq_dist, 12), point_id) = 1"""
+WINDOW most_central AS (PARTITION BY cluster_id ORDER BY round(mean_sq_dist, 12), point_id)
+QUALIFY row_number() OVER most_central = 1"""
 
 CLUSTER_OUTLIERS = f"""
 WITH {_CENTRED}

@@ -20,7 +20,7 @@ from clustally.operators.reviews import audit
 from clustally.plans.inputs import SEED, TOP_PRODUCTS, restore_files
 from clustally.sources import formats
 from clustally.sources.tables import read_table
-from clustally.sources.workspace import new_folder
+from clustally.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,34 +57,41 @@ def choose_k_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.to_frame(spark)
 
 
-def sweep_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading, clustering and scoring times of that sweep on a quarter, half and all of the cores."""
+def sweep_scaling_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Reading, clustering and scoring times of the sweep on a quarter, half and all cores."""
+    folder = folder or new_folder(spark, "scaling-study")
     files = restore_files(spark, data_dir, "point_lines")
-    return scaling_study(spark, files, SWEEP, new_folder(spark, "scaling-study"))
+    return scaling_study(spark, files, SWEEP, folder)
 
 
-def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reviews(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The review files as a stored, typed table. Unreadable lines are quarantined."""
+    folder = folder or new_folder(spark, "reviews")
     files = restore_files(spark, data_dir, "review_lines")
-    return ingest.ingest_reviews(spark, files, new_folder(spark, "reviews")).accepted
+    return ingest.ingest_reviews(spark, files, folder).accepted
 
 
-def ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The text files as a stored table of documents, each with a new id and its file."""
+    folder = folder or new_folder(spark, "documents")
     files = restore_files(spark, data_dir, "corpus_lines")
-    return ingest.ingest_documents(spark, files, new_folder(spark, "documents"))
+    return ingest.ingest_documents(spark, files, folder)
 
 
-def ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_points(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The plain and gzip point files as a stored, typed table. Unreadable lines are quarantined."""
+    folder = folder or new_folder(spark, "points")
     files = restore_files(spark, data_dir, "point_lines")
-    return ingest.ingest_points(spark, files, new_folder(spark, "points")).accepted.select("point")
+    return ingest.ingest_points(spark, files, folder).accepted.select("point")
 
 
-def ingest_clustered_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_clustered_points(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The pickup files as a stored, typed table. Unreadable lines are quarantined."""
-    files, target = restore_files(spark, data_dir, "pickup_lines"), new_folder(spark, "clustering")
-    loaded = ingest.ingest_clustered_points(spark, files, target, k=CLUSTERS_IN_PICKUP_FILES)
+    folder = folder or new_folder(spark, "clustering")
+    files = restore_files(spark, data_dir, "pickup_lines")
+    loaded = ingest.ingest_clustered_points(spark, files, folder, k=CLUSTERS_IN_PICKUP_FILES)
     return loaded.accepted.select("point", "cluster_id")
 
 

@@ -11,7 +11,8 @@ _INTEGER = rf"{_SPACE}[+-]?[0-9]+{_SPACE}"
 
 def _decimal(text: str) -> str:
     value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value}) THEN {value} END"
+    readable = f"regexp_full_match({text}, '{_DECIMAL}') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def _integer(text: str) -> str:
@@ -22,7 +23,8 @@ def _of_commonest_dimension(parsed: str) -> str:
     return f"""
 WITH well_formed AS (FROM ({parsed}) WHERE {usable("point", "len(point)")})
 SELECT * FROM well_formed WHERE len(point) = (
-    SELECT len(point) AS dims FROM well_formed GROUP BY dims ORDER BY count(*) DESC, dims LIMIT 1)"""
+    SELECT len(point) AS dims FROM well_formed
+    GROUP BY dims ORDER BY count(*) DESC, dims LIMIT 1)"""
 
 
 PARSED_REVIEWS = f"""parsed AS (

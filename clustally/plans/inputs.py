@@ -9,7 +9,7 @@ from clustally.operators.points.centers import Centers
 from clustally.operators.points.validation import usable_clustering, usable_points
 from clustally.sources.lines import write_lines
 from clustally.sources.tables import read_table
-from clustally.sources.workspace import new_folder
+from clustally.workspace import new_folder
 
 SEED = 42
 TOP_PRODUCTS = 10

@@ -19,41 +19,47 @@ from clustally.plans.inputs import (
 )
 from clustally.sources.formats import write_clustered_points
 from clustally.sources.tables import read_table
-from clustally.sources.workspace import new_folder, small_table
+from clustally.workspace import new_folder, small_table
 
 UNTIL_SETTLED = StopRule(max_iter=10, max_shift=1e-4)
 
 
-def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_kmeans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Eight centres for the measurements from a seeded start. The model is saved for later use."""
+    folder = folder or new_folder(spark, "kmeans-model")
     points = feature_points(spark, data_dir, heavy=True)
     model = fitting.fit_kmeans(points, k=8, max_iter=20, seed=SEED)
-    save_model(spark, model, new_folder(spark, "kmeans-model"))
-    return model.to_frame(spark).selectExpr("int(center_id) AS cluster_id", "center", "n", "sq_error")
+    save_model(spark, model, folder)
+    return model.to_frame(spark).selectExpr(
+        "int(center_id) AS cluster_id", "center", "n", "sq_error"
+    )
 
 
-def kmeans_from_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_from_centers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """K-means from the given centres, with one row per coordinate. Every iteration is saved."""
+    folder = folder or new_folder(spark, "kmeans-iterations")
     points, start = feature_points(spark, data_dir), start_centers(spark, data_dir)
-    model = resumable_fit(points, start, UNTIL_SETTLED, new_folder(spark, "kmeans-iterations"))
+    model = resumable_fit(points, start, UNTIL_SETTLED, folder)
     return model.to_frame(spark).selectExpr(
         "center_id", "posexplode(center) AS (dim, coord)", "n", f"{model.iterations} AS n_rounds"
     )
 
 
-def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_clusters(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every measurement's nearest given centre. The clustering is also written as text files."""
+    folder = folder or new_folder(spark, "clustering")
     points = read_table(spark, data_dir, "feature_points")
     centers = read_table(spark, data_dir, "start_centers")
     assigned = fitting.assign_clusters(points, centers, FEATURE_DIMS)
-    write_clustered_points(assigned, new_folder(spark, "clustering"), label_col="center_id")
+    write_clustered_points(assigned, folder, label_col="center_id")
     return assigned.select("point_id", "center_id", "sq_dist")
 
 
-def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def silhouette_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Error and exact silhouette for k = 2..11 from the given centres. Every k is saved."""
+    folder = folder or new_folder(spark, "sweep")
     points, centers = feature_points(spark, data_dir, heavy=True), start_centers(spark, data_dir)
-    trials = resumable_sweep(points, centers, range(2, 12), UNTIL_SETTLED, new_folder(spark, "sweep"))
+    trials = resumable_sweep(points, centers, range(2, 12), UNTIL_SETTLED, folder)
     best = selection.best_k(trials)
     return small_table(
         spark,
@@ -65,31 +71,40 @@ def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The k of 2..11 whose seeded fit to the measurements has the highest sampled silhouette."""
     points = feature_points(spark, data_dir, heavy=True)
-    trials = selection.silhouette_sweep(points, range(2, 12), max_iter=10, seed=SEED, sample_size=2000)
+    trials = selection.silhouette_sweep(
+        points, range(2, 12), max_iter=10, seed=SEED, sample_size=2000
+    )
     best = selection.best_k(trials)
-    return small_table(spark, [(best.k, best.silhouette)] if best else [], "k int, silhouette double")
+    return small_table(
+        spark, [(best.k, best.silhouette)] if best else [], "k int, silhouette double"
+    )
 
 
-def best_k_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_k_clustering(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The embeddings in the best of two to five clusters. The winner and its centres are saved."""
+    folder = folder or new_folder(spark, "best-clustering")
     points = embeddings(spark, data_dir)
     centers = seeding.leading_points(points, "vec_id", count=5)
     best = selection.best_k(selection.sweep_from_centers(points, centers, range(2, 6), StopRule(3)))
     if best is None:
         return small_table(spark, [], "vec_id bigint, k int, cluster_id int, silhouette double")
     clustering = with_nearest(points, best.model.centers).selectExpr(
-        "vec_id", f"{best.k} AS k", "int(center_id) AS cluster_id", f"{best.silhouette!r}D AS silhouette"
+        "vec_id",
+        f"{best.k} AS k",
+        "int(center_id) AS cluster_id",
+        f"{best.silhouette!r}D AS silhouette",
     )
-    store = save_model(spark, best.model, new_folder(spark, "best-clustering"), clustering)
+    store = save_model(spark, best.model, folder, clustering)
     return store.read("assignments")
 
 
-def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+def kmeans_restarts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Five independent fits of five centres, to show how much runs vary. The best one is saved."""
+    folder = folder or new_folder(spark, "kmeans-model")
     points = feature_points(spark, data_dir, heavy=True)
     restarts = selection.kmeans_restarts(points, k=5, max_iter=20, seeds=range(1, 6))
     best = selection.best_seed(restarts)
-    save_model(spark, restarts[best].model, new_folder(spark, "kmeans-model"))
+    save_model(spark, restarts[best].model, folder)
     return small_table(
         spark,
         [
@@ -106,13 +121,14 @@ def farthest_first_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seeding.farthest_first_centers(feature_points(spark, data_dir), k=12)
 
 
-def fit_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_pickup_zones(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The town in 200 zones, smaller where pickups are dense. Every pickup's zone is saved."""
+    folder = folder or new_folder(spark, "pickup-zones")
     points = pickup_points(spark, data_dir)
     spots = seeding.distinct_points(points)
     model = fitting.fit_kmeans(spots, k=200, max_iter=20, seed=SEED, weight="copies")
     zones = with_nearest(points, model.centers).selectExpr("point_id", "int(center_id) AS zone_id")
-    save_model(spark, model, new_folder(spark, "pickup-zones"), zones)
+    save_model(spark, model, folder, zones)
     return model.to_frame(spark).selectExpr("int(center_id) AS zone_id", "center", "n", "sq_error")
 
 
@@ -126,9 +142,10 @@ def choose_k_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_set.choose_k_by_set(read_table(spark, data_dir, "clustered_sets"), range(2, 9), SEED)
 
 
-def divisive_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def divisive_clustering(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every measurement's leaf in a hierarchy of eight clusters. The tree is saved."""
+    folder = folder or new_folder(spark, "cluster-tree")
     points = feature_points(spark, data_dir, heavy=True)
     tree = divisive.divisive_clustering(points, k=8, seed=SEED)
-    tree.to_frame(spark).write.parquet(new_folder(spark, "cluster-tree"))
+    tree.to_frame(spark).write.parquet(folder)
     return tree.assign(points).select("point_id", "leaf_path")

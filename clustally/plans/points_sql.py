@@ -16,7 +16,8 @@ FEATURES = f"features AS (SELECT * FROM feature_points WHERE {usable('point', 12
 
 VECTOR_PRODUCTS = f"""
 WITH vectors AS (
-    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS x FROM embeddings WHERE {usable("embedding", 64)}),
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS x
+    FROM embeddings WHERE {usable("embedding", 64)}),
 products AS (
     SELECT vec_id, list_dot_product(x, y) AS dot, list_dot_product(x, x) AS sq_norm,
            {sq_distance("x", "y")} AS sq_dist

@@ -10,7 +10,7 @@ from clustally.jobs import latest_reviews, product_scores
 from clustally.operators.reviews import normalization, offsets, ranking, segments, support
 from clustally.plans.inputs import SEED, TOP_PRODUCTS
 from clustally.sources.tables import read_table
-from clustally.sources.workspace import materialize, new_folder
+from clustally.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -103,15 +103,21 @@ def segment_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.users
 
 
-def upsert_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_reviews(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each user's latest rating of each product, after merging the feed into a stored table."""
-    feed, folder = read_table(spark, data_dir, "review_feed"), new_folder(spark, "latest-reviews")
+    feed = read_table(spark, data_dir, "review_feed")
+    folder = folder or new_folder(spark, "latest-reviews")
     return latest_reviews.upsert_latest_reviews(_reviews(spark, data_dir), feed, folder)
 
 
-def refresh_product_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_product_scores(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The stored product scores that change when the feed is added to the history."""
-    feed, folder = read_table(spark, data_dir, "review_feed"), new_folder(spark, "product-scores")
+    feed = read_table(spark, data_dir, "review_feed")
+    folder = folder or new_folder(spark, "product-scores")
     return product_scores.refresh_product_scores(_reviews(spark, data_dir), feed, folder)
 
 

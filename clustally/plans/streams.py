@@ -14,7 +14,6 @@ from clustally.plans.inputs import (
 )
 from clustally.sources.lines import stream_lines
 from clustally.sources.tables import read_table, stream_table
-from clustally.sources.workspace import new_folder
 from clustally.streaming.clusters import ClusterAssigner, ClusterSampler, HourlyMoments
 from clustally.streaming.periods import IncrementalKMeans, SilhouetteMonitor
 from clustally.streaming.reviews import (
@@ -24,6 +23,7 @@ from clustally.streaming.reviews import (
     ReviewFileLoader,
 )
 from clustally.streaming.words import WordCounter
+from clustally.workspace import new_folder
 
 
 def stream_ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,40 +32,56 @@ def stream_ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_lines(spark, restore_files(spark, data_dir, "review_lines")))
 
 
-def stream_normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_normalize_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Every arriving review, normalized against its user's history."""
+    folder = folder or new_folder(spark, "rating-normalizer")
     history = read_table(spark, data_dir, "reviews")
-    job = RatingNormalizer(spark, new_folder(spark, "rating-normalizer"), history)
+    job = RatingNormalizer(spark, folder, history)
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))
 
 
-def stream_best_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_best_products(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The ten best products of the review feed, kept current as it arrives."""
-    job = ProductLeaderboard(spark, new_folder(spark, "leaderboard"), TOP_PRODUCTS)
+    folder = folder or new_folder(spark, "leaderboard")
+    job = ProductLeaderboard(spark, folder, TOP_PRODUCTS)
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))
 
 
-def stream_daily_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_product_ratings(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each product's ratings by day of writing, from the messages that came within a week."""
-    job = DailyProductRatings(spark, new_folder(spark, "daily-ratings"))
+    folder = folder or new_folder(spark, "daily-ratings")
+    job = DailyProductRatings(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "review_feed"))
 
 
-def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every word's occurrences, documents and latest delivery, kept current as documents arrive."""
-    job = WordCounter(spark, new_folder(spark, "word-counter"))
+    folder = folder or new_folder(spark, "word-counter")
+    job = WordCounter(spark, folder)
     return job.catch_up(stream_table(spark, data_dir, "corpus_lines"))
 
 
-def stream_assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assign_clusters(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each fixed centre's load and fit per period, as measurements arrive."""
-    job = ClusterAssigner(spark, new_folder(spark, "assigner"), start_centers(spark, data_dir))
+    folder = folder or new_folder(spark, "assigner")
+    job = ClusterAssigner(spark, folder, start_centers(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "feature_points"))
 
 
-def stream_cluster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_moments(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Each cluster's count, centroid and variance per hour, with late pickups in their own hour."""
-    job = HourlyMoments(spark, new_folder(spark, "hourly-moments"), PICKUP_DIMS, "picked_at")
+    folder = folder or new_folder(spark, "hourly-moments")
+    job = HourlyMoments(spark, folder, PICKUP_DIMS, "picked_at")
     return job.catch_up(stream_table(spark, data_dir, "pickups")).selectExpr(
         "hour_start",
         "cluster_id",
@@ -76,21 +92,28 @@ def stream_cluster_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_cluster_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A uniform sample of 200 pickups of every cluster, kept without knowing the clusters' sizes."""
-    job = ClusterSampler(spark, new_folder(spark, "sampler"), PICKUP_DIMS, SAMPLE_PER_CLUSTER, SEED)
+def stream_cluster_sample(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """A uniform sample of 200 pickups of every cluster, kept without knowing its size."""
+    folder = folder or new_folder(spark, "sampler")
+    job = ClusterSampler(spark, folder, PICKUP_DIMS, SAMPLE_PER_CLUSTER, SEED)
     return job.catch_up(stream_table(spark, data_dir, "pickups"))
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The given centres after one update per period, with one row per coordinate."""
-    job = IncrementalKMeans(spark, new_folder(spark, "kmeans-stream"), start_centers(spark, data_dir))
+    folder = folder or new_folder(spark, "kmeans-stream")
+    job = IncrementalKMeans(spark, folder, start_centers(spark, data_dir))
     job.start(stream_table(spark, data_dir, "feature_points")).awaitTermination()
     return job.close().selectExpr("center_id", "posexplode(center) AS (dim, coord)", "n")
 
 
-def stream_silhouette_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period's silhouette against all points so far, to notice when the centres stop fitting."""
-    job = SilhouetteMonitor(spark, new_folder(spark, "monitor"), start_centers(spark, data_dir))
+def stream_silhouette_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each period's silhouette against all points so far, to notice when centres stop fitting."""
+    folder = folder or new_folder(spark, "monitor")
+    job = SilhouetteMonitor(spark, folder, start_centers(spark, data_dir))
     job.start(stream_table(spark, data_dir, "feature_points")).awaitTermination()
     return job.close()

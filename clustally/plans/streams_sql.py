@@ -49,5 +49,6 @@ WITH {ASSIGNED},
 labelled AS (SELECT *, center_id AS cluster_id FROM assigned),
 scores AS {scored("labelled", "q.batch_no <= p.batch_no", "list_distance(p.point, q.point) ** 2")}
 SELECT batch_no, count(*) AS n_points,
-       CAST(sum(count(*)) OVER (ORDER BY batch_no) AS BIGINT) AS n_seen, avg(silhouette) AS silhouette
+       CAST(sum(count(*)) OVER (ORDER BY batch_no) AS BIGINT) AS n_seen,
+       avg(silhouette) AS silhouette
 FROM scores JOIN labelled USING (point_id) GROUP BY batch_no"""

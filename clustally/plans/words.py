@@ -9,7 +9,7 @@ from clustally.operators.text import counts, sketches, topics, vocabulary
 from clustally.plans.inputs import SEED
 from clustally.sources.store import TableStore
 from clustally.sources.tables import read_table
-from clustally.sources.workspace import new_folder
+from clustally.workspace import new_folder
 
 
 def doc_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,9 @@ def corpus_stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_frequency_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole vocabulary by frequency, with the share of the text covered up to each word."""
-    return counts.word_frequency_ranks(counts.word_counts(_corpus(spark, data_dir), drop_empty=True))
+    return counts.word_frequency_ranks(
+        counts.word_counts(_corpus(spark, data_dir), drop_empty=True)
+    )
 
 
 def word_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +65,22 @@ def doc_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.doc_keywords(_corpus(spark, data_dir), top=5)
 
 
-def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def vocabulary_growth(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The corpus statistics after each delivery is merged into a stored word table."""
-    store = growth.merge_documents(_corpus(spark, data_dir), new_folder(spark, "vocabulary"))
+    folder = folder or new_folder(spark, "vocabulary")
+    store = growth.merge_documents(_corpus(spark, data_dir), folder)
     return growth.vocabulary_growth(store)
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The estimated vocabulary of each file and, from their stored sketches, of the corpus."""
-    store = TableStore(spark, new_folder(spark, "vocabulary-sketches"))
-    stored = store.append("files", sketches.vocabulary_sketches(_corpus(spark, data_dir), "file_name"))
+    folder = folder or new_folder(spark, "vocabulary-sketches")
+    store = TableStore(spark, folder)
+    stored = store.append(
+        "files", sketches.vocabulary_sketches(_corpus(spark, data_dir), "file_name")
+    )
     store.commit()
     return sketches.vocabulary_estimates(stored, "file_name")
 

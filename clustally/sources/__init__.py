@@ -1 +1 @@
-"""Reading and writing: typed tables, text formats, stored results and shared scratch space."""
+"""Reading and writing: typed tables, text formats and stored results."""

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from clustally.arguments import require_optional_integers
 from clustally.functions.numbers import (
-    DECIMAL_PATTERN,
+    DECIMAL_CHARACTERS,
+    consists_of,
     is_finite,
-    matches,
     parse_decimal,
     parse_integer,
 )
 from clustally.functions.vectors import is_point
-from clustally.operators.relational.filtering import where_computed
 from clustally.sources.lines import read_lines
 
 DOCUMENT_COLUMNS = ("doc_id", "file_name", "text", "n_chars")
@@ -33,10 +32,6 @@ BAD_CLUSTER = "cluster is not an integer in range"
 WRONG_DIMENSION = "wrong number of coordinates"
 
 _MAX_CLUSTER_ID = 2**31 - 1
-# ASCII white space other than the space, which separates the coordinates of a point.
-_PADDING = r"[\t\n\x0B\f\r]*+"
-_SPACED_NUMBERS = f"{DECIMAL_PATTERN}(?:{_PADDING} {_PADDING}{DECIMAL_PATTERN})*+"
-_NUMBERS_THEN_LABEL = rf"(?:\s*+{DECIMAL_PATTERN}\s*+,)++[^,]*+"
 _WHITE_SPACE = r"' \t\n\r\u000B\u000C'"
 
 
@@ -74,7 +69,8 @@ def parse_points(lines: DataFrame, dims: int | None = None) -> DataFrame:
     Without ``dims``, an extra pass takes the commonest dimension of the well-formed lines.
     """
     fields = f"split(btrim(line, {_WHITE_SPACE}), ' ')"
-    point = f"IF({matches('line', _SPACED_NUMBERS)}, try_cast({fields} AS ARRAY<DOUBLE>), NULL)"
+    is_numeric = consists_of("line", DECIMAL_CHARACTERS)
+    point = f"IF({is_numeric}, try_cast({fields} AS ARRAY<DOUBLE>), NULL)"
     parsed = lines.selectExpr("*", f"{point} AS point").selectExpr(
         "*", f"IF({is_point('point')}, NULL, '{BAD_COORDINATE}') AS reason"
     )
@@ -84,24 +80,25 @@ def parse_points(lines: DataFrame, dims: int | None = None) -> DataFrame:
 def parse_clustered_points(
     lines: DataFrame, k: int | None = None, dims: int | None = None
 ) -> DataFrame:
-    """Parse ``x1,...,xd,cluster``, where the cluster is an integer from 0, and below ``k`` if given.
+    """Parse ``x1,...,xd,cluster``. The cluster is an integer from 0, and below ``k`` if given.
 
     Without ``dims``, an extra pass takes the commonest dimension of the well-formed lines.
     """
     require_optional_integers(1, k=k)
     greatest_id = _MAX_CLUSTER_ID if k is None else min(k - 1, _MAX_CLUSTER_ID)
+    is_numeric = consists_of("line", f"{DECIMAL_CHARACTERS},")
     coordinates = "try_cast(slice(_fields, 1, size(_fields) - 1) AS ARRAY<DOUBLE>)"
     typed = lines.selectExpr("*", "split(line, ',') AS _fields").selectExpr(
         *lines.columns,
-        f"IF({matches('line', _NUMBERS_THEN_LABEL)}, {coordinates}, NULL) AS point",
+        f"IF({is_numeric}, {coordinates}, NULL) AS point",
         f"try_cast({parse_integer('element_at(_fields, -1)')} AS INT) AS cluster_id",
     )
     parsed = typed.selectExpr(
         "*",
         f"""CASE WHEN NOT contains(line, ',') THEN '{TOO_FEW_FIELDS}'
-                 WHEN NOT {is_point("point")} THEN '{BAD_COORDINATE}'
                  WHEN (cluster_id >= 0 AND cluster_id <= {greatest_id}) IS NOT TRUE
-                 THEN '{BAD_CLUSTER}' END AS reason""",
+                 THEN '{BAD_CLUSTER}'
+                 WHEN NOT {is_point("point")} THEN '{BAD_COORDINATE}' END AS reason""",
     )
     return _reject_other_dimensions(parsed, dims)
 
@@ -109,12 +106,12 @@ def parse_clustered_points(
 def fail_on_rejected(parsed: DataFrame) -> DataFrame:
     """Make the first rejected line fail the job, with its reason, file and content."""
     message = "concat('rejected line in ', file_name, ' (', reason, '): ', line)"
-    return where_computed(parsed, f"IF(reason IS NULL, true, raise_error({message}))")
+    return _where_computed(parsed, f"IF(reason IS NULL, true, raise_error({message}))")
 
 
 def skip_rejected(parsed: DataFrame) -> DataFrame:
     """Only the accepted lines."""
-    return where_computed(parsed, "reason IS NULL")
+    return _where_computed(parsed, "reason IS NULL")
 
 
 def read_documents(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -153,16 +150,27 @@ def read_clustered_points(
     return _accepted(parsed, ["point", "cluster_id"], strict)
 
 
-def write_clustered_points(clustering: DataFrame, folder: str, label_col: str = "cluster_id") -> None:
+def write_clustered_points(
+    clustering: DataFrame, folder: str, label_col: str = "cluster_id"
+) -> None:
     """Write the labelled points as ``x1,...,xd,cluster`` lines that read back bit for bit."""
     line = f"concat_ws(',', CAST(point AS ARRAY<STRING>), CAST({label_col} AS STRING))"
-    where_computed(clustering, f"{label_col} IS NOT NULL").selectExpr(line).write.text(folder)
+    _where_computed(clustering, f"{label_col} IS NOT NULL").selectExpr(line).write.text(folder)
 
 
 def _accepted(parsed: DataFrame, columns: Sequence[str], strict: bool) -> DataFrame:
     return (fail_on_rejected(parsed) if strict else skip_rejected(parsed)).select(*columns)
 
 
+def _where_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """Like ``where``, but the columns that ``condition`` uses are computed only once.
+
+    Spark pushes a filter below projections by copying their expressions into it, once for every
+    use. Generating one or no row instead keeps the test where it is written.
+    """
+    return rows.selectExpr("*", f"explode(IF({condition}, array(0), NULL)) AS _kept").drop("_kept")
+
+
 def _reject_other_dimensions(parsed: DataFrame, dims: int | None) -> DataFrame:
     require_optional_integers(1, dims=dims)
     if dims is None:

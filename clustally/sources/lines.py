@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clustally.arguments import require_optional_integers
 from clustally.sources.filesystem import FileSystem
+from clustally.sources.tables import FILES_PER_MICRO_BATCH
 
-_PIECES_PREFIX = "file_name="
+_PIECE_PATH = "/file_name=([^/]*+)/[^/]*+$"
 
 
 def read_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
@@ -29,13 +30,12 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     return lines.repartition(partitions) if partitions else lines
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_MICRO_BATCH
+) -> DataFrame:
     """The lines of the text files in a folder, as a stream that grows when files appear."""
-    require_optional_integers(1, files_per_batch=files_per_batch)
     _require_path(spark, folder)
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return _with_file_name(reader.text(folder, recursiveFileLookup=True))
 
 
@@ -59,11 +59,14 @@ def _require_path(spark: SparkSession, path: str) -> None:
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
-    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
-    # The name is escaped twice: in the folder's name, and again in the file's URI.
-    pieced_name = _unescape(_unescape(f"substr({parent}, {len(_PIECES_PREFIX) + 1})"))
-    name = f"IF(startswith({parent}, '{_PIECES_PREFIX}'), {pieced_name}, {_unescape('_metadata.file_name')})"
-    return text.selectExpr(f"{name} AS file_name", "value AS line")
+    named = text.selectExpr(
+        f"regexp_extract(_metadata.file_path, '{_PIECE_PATH}') AS whole_name",
+        "_metadata.file_name AS own_name",
+        "value",
+    )
+    # The name of a file in pieces is escaped twice: in its folder's name, and again in the URI.
+    name = f"IF(whole_name = '', {_unescape('own_name')}, {_unescape(_unescape('whole_name'))})"
+    return named.selectExpr(f"{name} AS file_name", "value AS line")
 
 
 def _unescape(text: str) -> str:

@@ -16,12 +16,13 @@ from pyspark.sql.types import StructType
 
 from clustally.sources.filesystem import FileSystem
 from clustally.sources.journal import Journal
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
 # This many parts of the same generation are folded into one by ``tidy``.
 PARTS_PER_FOLD = 16
+_PARTS_FOLDER = "parts"
 _SPLIT_COLUMN = "split"
 
 
@@ -58,6 +59,17 @@ class TableStore:
         """The Parquet folders that make up a table, for readers that do not use this library."""
         return [f"{self.folder}/{part['path']}" for part in self._tables[name]["parts"]]
 
+    def unused_paths(self) -> list[str]:
+        """The folders that no table needs any more: superseded parts, and those of failed runs.
+
+        They may be deleted while no run is writing and nobody reads an earlier commit.
+        """
+        root = f"{self.folder}/{_PARTS_FOLDER}"
+        files = FileSystem(self.spark, root)
+        used = {part["path"].split("/")[1] for t in self._tables.values() for part in t["parts"]}
+        written = files.names(root) if files.exists(root) else []
+        return [f"{root}/{name}" for name in sorted(set(written) - used)]
+
     def read(self, name: str) -> DataFrame:
         """The rows of all parts of a table."""
         return self._scan(self.paths(name), self._schema(name))
@@ -163,4 +175,4 @@ class TableStore:
 
 
 def _new_path() -> str:
-    return f"parts/{uuid.uuid4().hex}"
+    return f"{_PARTS_FOLDER}/{uuid.uuid4().hex}"

@@ -33,6 +33,8 @@ SCHEMAS = {
 SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input that is worth a task of its own when the work on each row is heavy.
 HEAVY_TASK_BYTES = 512 << 10
+# A backlog is worked off in micro-batches of this many files, so that a stop loses little.
+FILES_PER_MICRO_BATCH = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
@@ -53,11 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = Fals
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_MICRO_BATCH
 ) -> DataFrame:
     """Read a table as a stream that also picks up files added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file; a pattern may match a file or a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

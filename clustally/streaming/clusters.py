@@ -42,7 +42,9 @@ class ClusterAssigner(StreamJob):
                 "rejected": ["point_id", "batch_no", "unusable_point"],
             },
         )
-        figures = written["assignments"].selectExpr("*", "1L AS n", "sq_dist AS total", "sq_dist AS max_sq_dist")
+        figures = written["assignments"].selectExpr(
+            "*", "1L AS n", "sq_dist AS total", "sq_dist AS max_sq_dist"
+        )
         store.append("load", self._per_center(figures))
         store.tidy("assignments")
         store.tidy("rejected")
@@ -51,12 +53,19 @@ class ClusterAssigner(StreamJob):
     def result(self) -> DataFrame:
         """``batch_no, center_id, n, mean_sq_dist, max_sq_dist``."""
         load = self.tables().read_merged("load", self._per_center)
-        return load.selectExpr("batch_no", "center_id", "n", "total / n AS mean_sq_dist", "max_sq_dist")
+        return load.selectExpr(
+            "batch_no", "center_id", "n", "total / n AS mean_sq_dist", "max_sq_dist"
+        )
 
     @staticmethod
     def _per_center(figures: DataFrame) -> DataFrame:
         return summarize(
-            figures, "batch_no", "center_id", n="sum(n)", total="sum(total)", max_sq_dist="max(max_sq_dist)"
+            figures,
+            "batch_no",
+            "center_id",
+            n="sum(n)",
+            total="sum(total)",
+            max_sq_dist="max(max_sq_dist)",
         )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clustally.sources.store import TableStore
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 
 # No row may be dropped for being late, so state never expires and must not live on the heap.
 # These apply unless the session has its own choice.
@@ -71,7 +71,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(source).writeStream.foreachBatch(commit_once).trigger(**trigger)
         with _state_defaults(self.spark):
-            return writer.start(outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint")
+            return writer.start(
+                outputMode=self.output_mode, checkpointLocation=f"{self.folder}/checkpoint"
+            )
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""

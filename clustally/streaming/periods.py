@@ -16,8 +16,8 @@ from clustally.operators.kmeans.model import Model, totals_shape
 from clustally.operators.kmeans.passes import PointSet
 from clustally.operators.points.centers import Centers
 from clustally.sources.store import TableStore
-from clustally.sources.workspace import small_table
 from clustally.streaming.job import StreamJob
+from clustally.workspace import small_table
 
 
 class PeriodJob(StreamJob):
@@ -28,7 +28,9 @@ class PeriodJob(StreamJob):
     The model, which is the centres and the totals of all steps so far, is committed with each step.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, centers: Centers, grace: int | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, centers: Centers, grace: int | None = None
+    ) -> None:
         require_optional_integers(1, grace=grace)
         super().__init__(spark, folder)
         self._start = Model(centers, np.zeros(totals_shape(centers)))
@@ -58,7 +60,7 @@ class PeriodJob(StreamJob):
                 pass
 
     def close(self, through: int | None = None) -> DataFrame:
-        """While the stream is stopped, take the steps of all open periods, or those up to ``through``."""
+        """Step through the open periods, or those up to ``through``. Stop the stream first."""
         store = self.tables()
         while self._step_next(store, through):
             store.commit()
@@ -80,7 +82,7 @@ class PeriodJob(StreamJob):
 
 
 class IncrementalKMeans(PeriodJob):
-    """Moves each centre to the mean of all points that were ever assigned to it, seeing each once."""
+    """Moves each centre to the mean of all points ever assigned to it, seeing each point once."""
 
     def step(self, period: int, points: PointSet, model: Model, state: dict) -> Model:
         totals = model.totals + measure(points, {period: model.centers})[period].totals
@@ -110,4 +112,6 @@ class SilhouetteMonitor(PeriodJob):
     def result(self) -> DataFrame:
         """``batch_no, n_points, n_seen, silhouette``."""
         scores = self.tables().state.get("scores", [])
-        return small_table(self.spark, scores, "batch_no int, n_points bigint, n_seen bigint, silhouette double")
+        return small_table(
+            self.spark, scores, "batch_no int, n_points bigint, n_seen bigint, silhouette double"
+        )

@@ -20,8 +20,8 @@ from clustally.operators.reviews.normalization import (
 from clustally.operators.reviews.ranking import max_norm_ratings, top_products
 from clustally.sources.formats import REVIEW_COLUMNS, parse_reviews
 from clustally.sources.store import TableStore
-from clustally.sources.workspace import cached
 from clustally.streaming.job import StreamJob
+from clustally.workspace import cached
 
 UNUSABLE = "an id is missing or the rating is not finite"
 UNDATED = "undated"
@@ -41,7 +41,9 @@ class ReviewFileLoader(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         accepted, rejected = append_parsed(store, batch, ["file_name", *REVIEW_COLUMNS])
-        lines = accepted.selectExpr("file_name", "1L AS n_loaded", "0L AS n_quarantined", "rating AS total")
+        lines = accepted.selectExpr(
+            "file_name", "1L AS n_loaded", "0L AS n_quarantined", "rating AS total"
+        )
         lines = lines.union(rejected.selectExpr("file_name", "0L", "1L", "0D"))
         store.append("files", self._per_file(lines))
         store.tidy("accepted")
@@ -56,7 +58,11 @@ class ReviewFileLoader(StreamJob):
     @staticmethod
     def _per_file(lines: DataFrame) -> DataFrame:
         return summarize(
-            lines, "file_name", n_loaded="sum(n_loaded)", n_quarantined="sum(n_quarantined)", total="sum(total)"
+            lines,
+            "file_name",
+            n_loaded="sum(n_loaded)",
+            n_quarantined="sum(n_quarantined)",
+            total="sum(total)",
         )
 
 
@@ -72,7 +78,9 @@ class FeedJob(StreamJob):
 
     def prepare(self, source: DataFrame) -> DataFrame:
         stamped = source.selectExpr(*self.columns, "current_timestamp() AS batch_time")
-        seen = summarize(stamped, *self.columns, first_seen="min(batch_time)", last_seen="max(batch_time)")
+        seen = summarize(
+            stamped, *self.columns, first_seen="min(batch_time)", last_seen="max(batch_time)"
+        )
         return seen.where("first_seen = last_seen").select(*self.columns)
 
 
@@ -90,14 +98,9 @@ class RatingNormalizer(FeedJob):
         if "history" not in store:
             store.append("history", user_totals(self._history))
         with cached(batch) as messages:
-            matched = lookup(usable_reviews(messages), store.read("history"), ["user_id"])
-            mean = "(coalesce(total, 0) + rating) / (coalesce(n_reviews, 0) + 1)"
-            scored = matched.selectExpr(
-                *_MESSAGE, "coalesce(n_reviews, 0) AS n_history", f"rating - {mean} AS norm_rating"
-            )
             rejected = messages.where(f"({IS_USABLE}) IS NOT TRUE")
             store.append("rejected", rejected.selectExpr("*", f"'{UNUSABLE}' AS reason"))
-            store.append("scored", scored)
+            store.append("scored", self._score(usable_reviews(messages), store.read("history")))
         store.tidy("rejected")
         store.tidy("scored")
 
@@ -105,6 +108,16 @@ class RatingNormalizer(FeedJob):
         """``message_id, product_id, user_id, rating, n_history, norm_rating``."""
         return self.tables().read("scored")
 
+    @staticmethod
+    def _score(messages: DataFrame, history: DataFrame) -> DataFrame:
+        # Spark knows the size of the cached messages. If they are few, it filters the history by
+        # their users as it reads, instead of shuffling all of it.
+        relevant = history.join(messages.select("user_id").distinct(), "user_id", "left_semi")
+        mean = "(coalesce(total, 0) + rating) / (coalesce(n_reviews, 0) + 1)"
+        return lookup(messages, relevant, ["user_id"]).selectExpr(
+            *_MESSAGE, "coalesce(n_reviews, 0) AS n_history", f"rating - {mean} AS norm_rating"
+        )
+
 
 class ProductLeaderboard(FeedJob):
     """Publishes the ``top`` products after every micro-batch.
@@ -123,7 +136,9 @@ class ProductLeaderboard(FeedJob):
         return super().prepare(usable_reviews(source))
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        store.append("ratings", self._per_pair(batch.selectExpr("*", "1L AS n_reviews", "rating AS total")))
+        store.append(
+            "ratings", self._per_pair(batch.selectExpr("*", "1L AS n_reviews", "rating AS total"))
+        )
         store.tidy("ratings", self._per_pair)
         ratings = store.read("ratings")
         means = means_from_totals(merge_user_totals(ratings))
@@ -137,7 +152,12 @@ class ProductLeaderboard(FeedJob):
     @staticmethod
     def _per_pair(ratings: DataFrame) -> DataFrame:
         return summarize(
-            ratings, "product_id", "user_id", n_reviews="sum(n_reviews)", total="sum(total)", rating="max(rating)"
+            ratings,
+            "product_id",
+            "user_id",
+            n_reviews="sum(n_reviews)",
+            total="sum(total)",
+            rating="max(rating)",
         )
 
 
@@ -151,7 +171,9 @@ class DailyProductRatings(FeedJob):
 
     columns = (*_MESSAGE, "ts", "received_at")
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: int = 7 * SECONDS_PER_DAY) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, max_delay: int = 7 * SECONDS_PER_DAY
+    ) -> None:
         require_integers(0, max_delay=max_delay)
         super().__init__(spark, folder)
         self._max_delay = max_delay
@@ -184,7 +206,11 @@ class DailyProductRatings(FeedJob):
         """``product_id, review_day, n_reviews, mean_rating, max_rating``."""
         days = self.tables().read_merged("daily", self._per_day)
         return days.selectExpr(
-            "product_id", "review_day", "n_reviews", "total / n_reviews AS mean_rating", "max_rating"
+            "product_id",
+            "review_day",
+            "n_reviews",
+            "total / n_reviews AS mean_rating",
+            "max_rating",
         )
 
     @staticmethod

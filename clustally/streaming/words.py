@@ -31,4 +31,6 @@ class WordCounter(StreamJob):
 
     @staticmethod
     def _per_word(counts: DataFrame) -> DataFrame:
-        return summarize(counts, "word", n="sum(n)", n_docs="sum(n_docs)", last_batch="max(last_batch)")
+        return summarize(
+            counts, "word", n="sum(n)", n_docs="sum(n_docs)", last_batch="max(last_batch)"
+        )

@@ -17,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors reach. Only a local session may use a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -59,7 +59,9 @@ def collect_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     return head if len(head) <= limit else None
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so reading it starts no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(fields)

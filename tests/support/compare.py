@@ -26,7 +26,9 @@ def _coarse(value):
 
 def _close(got, wanted, tolerance):
     if isinstance(got, list) and isinstance(wanted, list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance / 10)
     return type(got) is type(wanted) and got == wanted

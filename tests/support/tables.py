@@ -43,7 +43,7 @@ class Tables:
         return self.duckdb.sql(statement).fetchall()
 
     def points(self, table, dims, *columns, point="point", where="true"):
-        """The usable points as a matrix, then the given columns, all in order of the first column."""
+        """The usable points as a matrix, then the given columns, ordered by the first of them."""
         rows = self.sql(
             f"""SELECT CAST({point} AS DOUBLE[]), {", ".join(columns)} FROM {table}
                 WHERE {usable(point, dims)} AND {where} ORDER BY {columns[0]}"""
@@ -55,7 +55,9 @@ def write_rows(path, table, rows):
     """Write tuples as one Parquet file with the schema of ``table``."""
     fields = [field.split() for field in SCHEMAS[table].split(", ")]
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in fields])
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path
+    )
 
 
 def write_empty_tables(folder):
@@ -83,7 +85,9 @@ def write_awkward_tables(folder):
     for table, build in builders.items():
         random = np.random.default_rng(7)
         rows = build(random)
-        write_rows(folder / f"{table}.parquet", table, [rows[i] for i in random.permutation(len(rows))])
+        write_rows(
+            folder / f"{table}.parquet", table, [rows[i] for i in random.permutation(len(rows))]
+        )
 
 
 def blobs(random, sizes, dims, spread=1.0):
@@ -151,7 +155,16 @@ def _review_lines(random):
     times = ["", " 12 ", "+7", "-7", "1.0", "noon", str(2**63), str(-(2**63)), "٧", "0" * 30]
     lines = [",".join(map(str, review)) for review in _random_reviews(random, 120, 0)]
     lines += [f"p1,u1,{rating},9" for rating in ratings] + [f"p2,u2,3,{ts}" for ts in times]
-    lines += ["", " ", "p,u", "p;u;4;1", "product,user,rating,ts", '"a,b",u,4,1', ",,5", '"p", u ,2']
+    lines += [
+        "",
+        " ",
+        "p,u",
+        "p;u;4;1",
+        "product,user,rating,ts",
+        '"a,b",u,4,1',
+        ",,5",
+        '"p", u ,2',
+    ]
     lines += ["p,u,5,1," + "x" * 4000] + ["p9,u9,1,1"] * 12
     return _archive(lines, ["a.csv", "b c+%41=#.csv", "007", "_d.csv.gz"]) + [(-1, "junk.csv", "?")]
 
@@ -166,7 +179,17 @@ def _pickup_lines(random):
 
 def _point_lines(random):
     lines = [" ".join(map(str, point)) for point, _ in blobs(random, [12] * 9, 3)]
-    lines += ["\t 1e0 +2 -.3\t", "1\t 2 \f3", "", " ", "# x y z", "1  2 3", "1\t2\t3", "1,2,3", "1 2"]
+    lines += [
+        "\t 1e0 +2 -.3\t",
+        "1\t 2 \f3",
+        "",
+        " ",
+        "# x y z",
+        "1  2 3",
+        "1\t2\t3",
+        "1,2,3",
+        "1 2",
+    ]
     lines += ["1 nan 3", "1 2 1e999", "1 2 3f", " ".join(["1.5"] * 20_000)] + ["0 0 0"] * 40
     return _archive(lines, ["a.txt", "b.txt.gz"])
 
@@ -179,11 +202,16 @@ def _texts(random):
 
 
 def _corpus_lines(random):
-    return [(i, (1, 2, 5)[i % 3], f"part {i % 4}.txt", text) for i, text in enumerate(_texts(random))]
+    return [
+        (i, (1, 2, 5)[i % 3], f"part {i % 4}.txt", text) for i, text in enumerate(_texts(random))
+    ]
 
 
 def _documents(random):
-    rows = [(text, ("en", "EN", None)[i % 3], ("web", None)[i % 2]) for i, text in enumerate(_texts(random))]
+    rows = [
+        (text, ("en", "EN", None)[i % 3], ("web", None)[i % 2])
+        for i, text in enumerate(_texts(random))
+    ]
     rows += [(None, "en", "web"), (None, "xx", "mute"), ("one\ntwo three", "en", "")]
     return [(i, *row) for i, row in enumerate(rows)]
 
@@ -197,21 +225,43 @@ def _embeddings(random):
 
 def _pickups(random):
     labels = (0, 1, 4, 20)
-    rows = [([31.4 + x / 999, -41.3 + y / 999], labels[i]) for (x, y), i in blobs(random, [450, 60, 31, 8], 2, 8)]
-    rows += [([31.1, -41.7], 5)] * 30 + [([31.45, -41.25], 6), ([31.46, -41.24], 0), ([31.9, -41.0], 1)]
+    rows = [
+        ([31.4 + x / 999, -41.3 + y / 999], labels[i])
+        for (x, y), i in blobs(random, [450, 60, 31, 8], 2, 8)
+    ]
+    rows += [([31.1, -41.7], 5)] * 30 + [
+        ([31.45, -41.25], 6),
+        ([31.46, -41.24], 0),
+        ([31.9, -41.0], 1),
+    ]
     rows += [([31.41, -41.31], label) for label in (None, -1)] + [(p, 9) for p in _broken_points(2)]
-    times = [None, datetime(2024, 1, 31, 23, 59), datetime(2024, 3, 10, 2, 15), datetime(2024, 4, 1)]
+    times = [
+        None,
+        datetime(2024, 1, 31, 23, 59),
+        datetime(2024, 3, 10, 2, 15),
+        datetime(2024, 4, 1),
+    ]
     times += [datetime(2024, 3, 10, 3, 59), datetime(1969, 12, 31, 23, 30)]
     return [
-        (2**33 + 3 * i, point, label, (0, 1, 1, 2, 2, 2, None, -1)[random.integers(8)], times[random.integers(6)])
+        (
+            2**33 + 3 * i,
+            point,
+            label,
+            (0, 1, 1, 2, 2, 2, None, -1)[random.integers(8)],
+            times[random.integers(6)],
+        )
         for i, (point, label) in enumerate(rows)
     ]
 
 
 def _feature_points(random):
-    points = [point[:-1] + [0.1] for point, _ in blobs(random, [80, 40, 30, 20, 10, 5], 12, spread=4.0)]
+    points = [
+        point[:-1] + [0.1] for point, _ in blobs(random, [80, 40, 30, 20, 10, 5], 12, spread=4.0)
+    ]
     points = _broken_points(12) + points + points[:1] * 90
-    return [(i, (2, 3, 3, 7)[i % 4], point) for i, point in enumerate(points)] + [(999, 1, points[-1])]
+    return [(i, (2, 3, 3, 7)[i % 4], point) for i, point in enumerate(points)] + [
+        (999, 1, points[-1])
+    ]
 
 
 def _start_centers(random):

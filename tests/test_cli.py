@@ -33,7 +33,8 @@ def test_rank_products(run, source, partitions):
 
 def test_word_stats(run, source):
     source.write_text("to be to\nbe  Be \n\n")
-    assert run("word-stats", 2, source) == "Documents: 3\nDistinct words: 4\nAverage word length: 1.5\n"
+    report = run("word-stats", 2, source)
+    assert report == "Documents: 3\nDistinct words: 4\nAverage word length: 1.5\n"
 
 
 def test_score_clustering(run, source):
@@ -48,7 +49,8 @@ def test_choose_k(run, tmp_path):
     three_groups = "".join(f"{start + step}\n" for start in (0, 50, 200) for step in range(6))
     source.write_bytes(gzip.compress(three_groups.encode()))
     report = run("choose-k", source, 2, 3, 5, 100, 2)
-    assert re.findall(r"k=(\d): silhouette .* clustering \d+ ms, .* \d+ ms", report) == ["2", "3", "4"]
+    timed = re.findall(r"k=(\d): silhouette .* clustering \d+ ms, .* \d+ ms", report)
+    assert timed == ["2", "3", "4"]
     assert report.startswith("Reading: ") and report.endswith("Best k: 3\n")
 
 
@@ -57,6 +59,19 @@ def test_ingest(run, source, tmp_path):
     assert run("ingest", "points", source, tmp_path / "out").startswith("2 accepted and 1 rejected")
 
 
+def test_watch_reviews(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text("p,u,4\n")
+    report = run("watch-reviews", tmp_path / "inbox", tmp_path / "out")
+    assert "|a.csv|1|0|4.0|" in report.replace(" ", "")
+
+
+def test_a_query_resumes_from_its_folder(run, awkward, tmp_path):
+    command = ("query", "kmeans_from_centers", awkward.folder, "--folder", tmp_path)
+    first, saved = run(*command), sorted(tmp_path.iterdir())
+    assert saved and (run(*command), sorted(tmp_path.iterdir())) == (first, saved)
+
+
 def test_queries_are_listed_and_can_be_saved(spark, run, awkward, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == list(all_queries())
     run("query", "best_products", awkward.folder, "--output", tmp_path / "out")
@@ -76,6 +91,7 @@ def test_queries_are_listed_and_can_be_saved(spark, run, awkward, tmp_path):
         "choose-k {source} 1 3 5 100 2",
         "choose-k {source} 2 0 5 100 2",
         "choose-k {source}.missing 2 3 5 100 2",
+        "ingest reviews {source} {source}.out --dims 3",
     ],
 )
 def test_invalid_arguments_and_missing_paths_are_refused(run, source, command):

@@ -10,9 +10,8 @@ from pytest import approx
 from clustally.operators.clusters import comparison, diagnostics, moments, sampling, silhouette
 from clustally.operators.clusters.euclidean import approx_euclidean_silhouette
 from clustally.operators.points.validation import usable_points
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 from tests.support import brute
-from tests.support.compare import assert_same_rows
 from tests.support.tables import NAN, blobs
 
 FIVE_POINTS = [([0, 0], 0), ([0, 2], 0), ([4, 0], 1), ([4, 2], 1), ([10, 0], 2)]
@@ -25,7 +24,12 @@ def clustering(spark, members):
 
 def test_sizes_and_moments(spark):
     five = clustering(spark, FIVE_POINTS)
-    assert sorted(moments.cluster_sizes(five, k=4).collect()) == [(0, 2, 0.4), (1, 2, 0.4), (2, 1, 0.2), (3, 0, 0)]
+    assert sorted(moments.cluster_sizes(five, k=4).collect()) == [
+        (0, 2, 0.4),
+        (1, 2, 0.4),
+        (2, 1, 0.2),
+        (3, 0, 0),
+    ]
     assert sorted(moments.cluster_moments(five).collect()) == [
         (0, 2, [0, 2], [0, 1], 4, 1),
         (1, 2, [8, 2], [4, 1], 36, 1),
@@ -33,10 +37,14 @@ def test_sizes_and_moments(spark):
     ]
 
 
-@pytest.mark.parametrize("shift, scale, labels", [(0, 1, (0, 1, 2)), (1e9, 1, (3, 7, 42)), (0, 1e-9, (2, 0, 1))])
+@pytest.mark.parametrize(
+    "shift, scale, labels", [(0, 1, (0, 1, 2)), (1e9, 1, (3, 7, 42)), (0, 1e-9, (2, 0, 1))]
+)
 def test_silhouette_ignores_shift_scale_and_numbering(spark, shift, scale, labels):
     moved = [([shift + scale * x for x in point], labels[label]) for point, label in FIVE_POINTS]
-    assert silhouette.exact_silhouette(clustering(spark, moved)).first() == approx((5, 3, 41 / 45, 28 / 45))
+    assert silhouette.exact_silhouette(clustering(spark, moved)).first() == approx(
+        (5, 3, 41 / 45, 28 / 45)
+    )
 
 
 @pytest.mark.parametrize("dims, sizes", [(2, [30, 9, 1]), (20, [30, 9, 1]), (2, [3] * 40)])
@@ -44,7 +52,8 @@ def test_both_conventions_match_independent_implementations(spark, dims, sizes):
     members = blobs(np.random.default_rng(1), sizes, dims, spread=9.0)
     points = clustering(spark, members)
     pairwise = brute.silhouettes(*map(np.array, zip(*members)))
-    assert [row.silhouette for row in sorted(silhouette.point_silhouettes(points).collect())] == approx(pairwise)
+    scored = sorted(silhouette.point_silhouettes(points).collect())
+    assert [row.silhouette for row in scored] == approx(pairwise)
     by_mllib = ClusteringEvaluator(predictionCol="cluster_id").evaluate(
         points.withColumn("features", array_to_vector("point"))
     )
@@ -64,14 +73,22 @@ def test_a_single_cluster_has_no_scores(spark):
     assert silhouette.cluster_silhouette_profile(alone).first() == (4, 2, None, None, None, 0)
     assert approx_euclidean_silhouette(alone, dims=2, seed=1).first() == (4, 2, None)
     assert diagnostics.cluster_quality_indices(alone).first() == (2, 1, 2, 0, None, None)
-    assert comparison.compare_clusterings(alone, "cluster_id", "cluster_id").first() == (2, None, None, None)
+    assert comparison.compare_clusterings(alone, "cluster_id", "cluster_id").first() == (
+        2,
+        None,
+        None,
+        None,
+    )
     assert comparison.cluster_merge_candidates(alone).isEmpty()
 
 
 def test_clusters_of_one_repeated_point_score_exactly_zero(spark):
     equal = clustering(spark, [([0.1, 31.4159], int(i < 7)) for i in range(50)])
     assert silhouette.exact_silhouette(equal).first() == (50, 2, 0, 0)
-    assert sorted(approx_euclidean_silhouette(equal, dims=2, seed=1).collect()) == [(0, 43, 0), (1, 7, 0)]
+    assert sorted(approx_euclidean_silhouette(equal, dims=2, seed=1).collect()) == [
+        (0, 43, 0),
+        (1, 7, 0),
+    ]
     assert diagnostics.cluster_quality_indices(equal).first() == (50, 2, 0, 0, None, None)
     assert comparison.cluster_merge_candidates(equal).collect() == [(0, 1, 50, 0, None)]
     assert diagnostics.cluster_outliers(equal).isEmpty()
@@ -90,7 +107,9 @@ def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
 
 @pytest.mark.parametrize("portable", [False, True])
 def test_no_cluster_is_left_without_a_sample(spark, portable):
-    sample = sampling.poisson_sample(clustering(spark, FIVE_POINTS), 1e-12, seed=1, portable=portable)
+    sample = sampling.poisson_sample(
+        clustering(spark, FIVE_POINTS), 1e-12, seed=1, portable=portable
+    )
     assert sorted(row.cluster_id for row in sample.collect()) == [0, 1, 2]
 
 
@@ -101,12 +120,18 @@ def test_a_sample_that_holds_everything_gives_the_exact_value(spark):
 
 @pytest.mark.parametrize("dims", [1, 2, 24])
 def test_euclidean_estimate_copes_with_split_clusters_and_far_strays(spark, dims):
-    members = [(point, label % 3) for point, label in blobs(np.random.default_rng(2), [150] * 5, dims, 7.0)]
+    members = [
+        (point, label % 3) for point, label in blobs(np.random.default_rng(2), [150] * 5, dims, 7.0)
+    ]
     members += [([1e4] * dims, 0), ([-300] * dims, 2)]
     points, labels = map(np.array, zip(*members))
     scores = brute.silhouettes(points, labels, squared=False)
-    estimates = sorted(approx_euclidean_silhouette(clustering(spark, members), dims, seed=1).collect())
-    assert [row[2] for row in estimates] == approx([scores[labels == c].mean() for c in range(3)], abs=0.02)
+    estimates = sorted(
+        approx_euclidean_silhouette(clustering(spark, members), dims, seed=1).collect()
+    )
+    assert [row[2] for row in estimates] == approx(
+        [scores[labels == c].mean() for c in range(3)], abs=0.02
+    )
 
 
 @pytest.mark.parametrize("broken", [[1.0], [1.0, NAN]])

@@ -30,7 +30,11 @@ def test_only_plain_decimals_parse(spark):
 
 def test_only_plain_64_bit_integers_parse(spark):
     texts = [" +007 ", str(-(2**63)), str(2**63), "1.0", "1e3", "", None]
-    assert evaluate(spark, numbers.parse_integer("x"), "string", texts) == [7, -(2**63), *[None] * 5]
+    assert evaluate(spark, numbers.parse_integer("x"), "string", texts) == [
+        7,
+        -(2**63),
+        *[None] * 5,
+    ]
 
 
 def test_double_literals_read_back_exactly(spark):
@@ -41,15 +45,23 @@ def test_double_literals_read_back_exactly(spark):
 def test_points_must_be_finite_and_of_the_right_length(spark):
     broken = [None, [], [1.0, None], [1.0, NAN], [INF, 1.0], [-INF, 1.0], [None, None]]
     points = [[1.0, -2.0], [1.0], *broken]
-    assert evaluate(spark, vectors.is_point("x", 2), "array<double>", points) == [True] + [False] * 8
-    assert evaluate(spark, vectors.is_point("x"), "array<double>", points) == [True] * 2 + [False] * 7
+    in_plane = evaluate(spark, vectors.is_point("x", 2), "array<double>", points)
+    in_any_space = evaluate(spark, vectors.is_point("x"), "array<double>", points)
+    assert in_plane == [True] + [False] * 8
+    assert in_any_space == [True] * 2 + [False] * 7
 
 
 @pytest.mark.parametrize("dims", [3, None])
 def test_vector_arithmetic_with_and_without_a_known_dimension(spark, dims):
     other = [1.0, 0.0, -2.0]
-    parts = [vectors.dot("x", other, dims), vectors.sq_norm("x", dims), vectors.sq_distance("x", other, dims)]
-    results = evaluate(spark, f"array({', '.join(parts)})", "array<double>", [[1.0, 2.0, 3.0], None])
+    parts = [
+        vectors.dot("x", other, dims),
+        vectors.sq_norm("x", dims),
+        vectors.sq_distance("x", other, dims),
+    ]
+    results = evaluate(
+        spark, f"array({', '.join(parts)})", "array<double>", [[1.0, 2.0, 3.0], None]
+    )
     assert results == [[-5.0, 14.0, 29.0], [None] * 3]
 
 
@@ -59,7 +71,8 @@ def test_dates_are_utc_whatever_the_session_zone(spark):
     assert evaluate(spark, dates.utc_date("x"), "bigint", times) == expected
     # The session's zone skips this hour.
     hour = datetime(2024, 3, 10, 2)
-    assert evaluate(spark, dates.hour_start(dates.utc_timestamp("x")), "bigint", [1_710_037_800]) == [hour]
+    expression = dates.hour_start(dates.utc_timestamp("x"))
+    assert evaluate(spark, expression, "bigint", [1_710_037_800]) == [hour]
 
 
 def test_draws_are_uniform_and_portable_ones_match_md5(spark):
@@ -86,7 +99,9 @@ def test_nearest_is_exact_with_ties_far_origins_and_stray_centers(seed, dims, k,
         assert found == pytest.approx(expected, rel=1e-12)
 
 
-@pytest.mark.parametrize("points", [[[1.0], None], [[1.0, 2.0, 3.0], [4.0]], [[NAN]], [[1.0, None]]])
+@pytest.mark.parametrize(
+    "points", [[[1.0], None], [[1.0, 2.0, 3.0], [4.0]], [[NAN]], [[1.0, None]]]
+)
 def test_batches_refuse_unusable_points(points):
     with pytest.raises(ValueError):
         matrices.to_matrix(pa.array(points))

@@ -47,10 +47,14 @@ def test_neither_a_rerun_nor_a_failed_strict_run_changes_an_ingested_table(spark
     assert TableStore(spark, f"{folder}-documents").read("accepted").count() == 2
 
 
-def test_an_upsert_stays_readable_through_a_stop_and_then_completes(spark, awkward, history_and_feed, folder):
+def test_an_upsert_stays_readable_through_a_stop_and_then_completes(
+    spark, awkward, history_and_feed, folder
+):
     with stopped_at_record(3):
         latest_reviews.upsert_latest_reviews(*history_and_feed, folder)
-    first_batch_only = reviews_sql.UPSERT_LATEST_REVIEWS.replace("review_feed WHERE", "review_feed WHERE batch_no = 1 AND")
+    first_batch_only = reviews_sql.UPSERT_LATEST_REVIEWS.replace(
+        "review_feed WHERE", "review_feed WHERE batch_no = 1 AND"
+    )
     meanwhile = latest_reviews.read_latest_reviews(TableStore(spark, folder))
     assert_same_rows(meanwhile.collect(), awkward.sql(first_batch_only))
     for _ in range(2):
@@ -123,4 +127,6 @@ def test_a_stopped_sweep_fits_only_the_missing_k(spark, points_and_start, folder
     monkeypatch.setattr(models, "measure", note_starts)
     resumed = models.resumable_sweep(*sweep, folder)
     assert len(finished) == 2 and sorted([*finished, *started]) == [2, 3, 4, 5]
-    assert [t.silhouette for t in resumed] == approx([t.silhouette for t in selection.sweep_from_centers(*sweep)])
+    assert [t.silhouette for t in resumed] == approx(
+        [t.silhouette for t in selection.sweep_from_centers(*sweep)]
+    )

@@ -8,7 +8,7 @@ from clustally.operators.kmeans import divisive, fitting, seeding, selection
 from clustally.operators.kmeans.lloyd import StopRule
 from clustally.operators.points import centers
 from clustally.operators.points.centers import Centers, with_nearest
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 from tests.support.tables import blobs
 
 
@@ -19,14 +19,20 @@ def point_table(spark, points):
 
 @pytest.fixture
 def four_blobs(spark):
-    return point_table(spark, [point for point, _ in blobs(np.random.default_rng(4), [300, 80, 40, 5], 3)])
+    return point_table(
+        spark, [point for point, _ in blobs(np.random.default_rng(4), [300, 80, 40, 5], 3)]
+    )
 
 
 def test_centers_move_to_their_means_and_an_empty_one_stays(spark):
     points = point_table(spark, [[0, 0], [0, 2], [4, 0], [4, 2]])
     start = Centers.from_pairs([(7, [4, 0]), (3, [0, 0]), (9, [50, 50])])
     model = fitting.fit_from_centers(points, start, StopRule(10))
-    assert model.to_frame(spark).collect() == [(3, [0, 1], 2, 2), (7, [4, 1], 2, 2), (9, [50, 50], 0, 0)]
+    assert model.to_frame(spark).collect() == [
+        (3, [0, 1], 2, 2),
+        (7, [4, 1], 2, 2),
+        (9, [50, 50], 0, 0),
+    ]
     assert (model.iterations, model.converged) == (2, True)
     assert fitting.fit_from_centers(points, start, StopRule(0)).centers.pairs() == start.pairs()
 
@@ -42,7 +48,8 @@ def test_a_seeded_fit_does_not_depend_on_the_layout(four_blobs):
         return fitting.fit_kmeans(points, k=7, max_iter=5, seed=seed).centers.coords
 
     first = fit(four_blobs, seed=1)
-    assert np.allclose(first, fit(four_blobs.orderBy("point").repartition(3), seed=1), rtol=0, atol=1e-10)
+    rearranged = fit(four_blobs.orderBy("point").repartition(3), seed=1)
+    assert np.allclose(first, rearranged, rtol=0, atol=1e-10)
     assert not np.allclose(first, fit(four_blobs, seed=2))
 
 
@@ -55,19 +62,25 @@ def test_weights_stand_for_copies_and_distinct_points_can_run_out(spark):
 
 @pytest.mark.parametrize("sample_size", [None, 100, 1])
 def test_a_sweep_finds_the_planted_number_of_clusters(four_blobs, sample_size):
-    trials = selection.silhouette_sweep(four_blobs, range(2, 7), 10, seed=3, sample_size=sample_size)
+    trials = selection.silhouette_sweep(
+        four_blobs, range(2, 7), 10, seed=3, sample_size=sample_size
+    )
     assert [trial.k for trial in trials] == [2, 3, 4, 5, 6]
     assert selection.best_k(trials).k == 4
 
 
 def test_the_smaller_k_wins_within_rounding_noise():
-    trials = [selection.Trial(k, None, score) for k, score in [(2, None), (4, 0.5 + 1e-13), (3, 0.5)]]
+    trials = [
+        selection.Trial(k, None, score) for k, score in [(2, None), (4, 0.5 + 1e-13), (3, 0.5)]
+    ]
     assert selection.best_k(trials).k == 3
     assert selection.best_k(trials[:1]) is None
 
 
 def test_farthest_first_stops_when_only_copies_are_left(spark, either_size):
-    picks = seeding.farthest_first_centers(point_table(spark, [[0], [5], [-5], [5], [5], [5], [1]]), k=6)
+    picks = seeding.farthest_first_centers(
+        point_table(spark, [[0], [5], [-5], [5], [5], [5], [1]]), k=6
+    )
     assert picks.collect() == [(1, 0, [0], None), (2, 1, [5], 25), (3, 2, [-5], 25), (4, 6, [1], 1)]
 
 

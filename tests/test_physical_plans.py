@@ -24,7 +24,9 @@ def test_rows_are_scored_without_a_shuffle_a_join_or_python(final_plan, name):
     assert not re.search("Exchange|Join|Cartesian|Python|InArrow", final_plan(name))
 
 
-@pytest.mark.parametrize("name", ["best_products", "best_products_with_ties", "best_products_by_year", "doc_keywords"])
+@pytest.mark.parametrize(
+    "name", ["best_products", "best_products_with_ties", "best_products_by_year", "doc_keywords"]
+)
 def test_a_lookup_aggregates_its_table_only_once(final_plan, as_if_huge, name):
     assert final_plan(name).count("FileScan") == 2
 

@@ -1,4 +1,4 @@
-"""The queries without SQL, checked against brute force or against the accuracy that they promise."""
+"""The queries without SQL, checked against brute force or the accuracy that they promise."""
 
 import math
 from collections import Counter, defaultdict
@@ -63,7 +63,7 @@ class TestFiles:
         scores = brute.silhouettes(points, labels)
         (report,) = tables.run("silhouette_report_from_files")
         assert report.n_points == len(points)
-        assert [(report.n_points + report.n_rejected,)] == tables.sql("SELECT count(*) FROM pickup_lines")
+        assert report.n_rejected == len(tables.sql("FROM pickup_lines")) - len(points)
         assert report.n_sample == approx(chances.sum(), abs=5 * math.sqrt(chances.sum()))
         assert report.approx_full == approx(scores.mean(), abs=0.02)
         assert report.exact_sample == approx(np.average(scores, weights=chances), abs=0.03)
@@ -83,13 +83,17 @@ class TestFiles:
     def test_scaling_study_does_the_same_work_at_every_width(self, awkward):
         rows = awkward.run("sweep_scaling_study")
         assert len({row.partitions for row in rows}) == len(rows)
-        assert {(row.n_points, row.best_k) for row in rows} == {(len(awkward.sql(files_sql.INGEST_POINTS)), 9)}
+        assert {(row.n_points, row.best_k) for row in rows} == {
+            (len(awkward.sql(files_sql.INGEST_POINTS)), 9)
+        }
         assert all(min(row.reading_ms, row.clustering_ms, row.scoring_ms) > 0 for row in rows)
 
 
 class TestReviews:
     def test_distinct_users_per_product(self, tables):
-        exact = history(tables, "SELECT product_id, count(*), count(DISTINCT user_id) FROM history GROUP BY 1")
+        exact = history(
+            tables, "SELECT product_id, count(*), count(DISTINCT user_id) FROM history GROUP BY 1"
+        )
         rows = tables.run("approx_product_reviewers")
         assert len(rows) == len(exact)
         for row, (product, n_reviews, n_users) in zip(sorted(rows), sorted(exact)):
@@ -104,29 +108,40 @@ class TestReviews:
             )
         )
         rows = tables.run("approx_norm_rating_quantiles")
-        assert {row.product_id: row.n_reviews for row in rows} == {p: len(r) for p, r in ratings.items()}
+        assert {row.product_id: row.n_reviews for row in rows} == {
+            p: len(r) for p, r in ratings.items()
+        }
         for product, n, *found in rows:
             for value, share in zip(found, (0.5, 0.9)):
                 index, slack = math.ceil(share * n) - 1, n // 100
-                assert ratings[product][index - slack] - 1e-9 <= value <= ratings[product][index + slack] + 1e-9
+                low, high = ratings[product][index - slack], ratings[product][index + slack]
+                assert low - 1e-9 <= value <= high + 1e-9
 
     def test_offsets(self, tables, either_size):
-        users, products, ratings = zip(*history(tables, "SELECT user_id, product_id, rating FROM history"))
+        users, products, ratings = zip(
+            *history(tables, "SELECT user_id, product_id, rating FROM history")
+        )
         user_ids, user, user_n = np.unique(users, return_inverse=True, return_counts=True)
-        product_ids, product, product_n = np.unique(products, return_inverse=True, return_counts=True)
+        product_ids, product, product_n = np.unique(
+            products, return_inverse=True, return_counts=True
+        )
         surplus, merit = np.array(ratings) - np.mean(ratings), np.zeros(len(product_ids))
         for _ in range(10):
             generosity = np.bincount(user, surplus - merit[product]) / (user_n + 5)
             merit = np.bincount(product, surplus - generosity[user]) / (product_n + 5)
         expected = [
             (side, *row)
-            for side, columns in (("user", (user_ids, user_n, generosity)), ("product", (product_ids, product_n, merit)))
+            for side, columns in (
+                ("user", (user_ids, user_n, generosity)),
+                ("product", (product_ids, product_n, merit)),
+            )
             for row in zip(*(values.tolist() for values in columns))
         ]
         assert_same_rows(tables.run("rating_offsets"), expected)
 
     def test_predictions_cover_every_named_message(self, tables):
-        named = "SELECT DISTINCT message_id, product_id, user_id FROM review_feed WHERE COLUMNS('_id') NOT NULL"
+        named = """SELECT DISTINCT message_id, product_id, user_id FROM review_feed
+                   WHERE product_id IS NOT NULL AND user_id IS NOT NULL"""
         rows = tables.run("predict_ratings")
         assert_same_rows([row[:3] for row in rows], tables.sql(named))
         assert all(1 <= row.predicted_rating <= 5 for row in rows)
@@ -135,7 +150,8 @@ class TestReviews:
     def test_predictions_beat_the_user_mean_on_held_out_reviews(self, sample):
         held_out = history(
             sample,
-            """SELECT message_id, m.rating, coalesce(avg(h.rating), (SELECT avg(rating) FROM history))
+            """SELECT message_id, m.rating,
+                      coalesce(avg(h.rating), (SELECT avg(rating) FROM history))
                FROM messages AS m LEFT JOIN history AS h USING (user_id) GROUP BY 1, 2""",
         )
         predicted = {row.message_id: row.predicted_rating for row in sample.run("predict_ratings")}
@@ -146,7 +162,9 @@ class TestReviews:
         rows = tables.run("segment_reviewers")
         habits = "SELECT user_id, count(*), avg(rating), stddev_pop(rating) FROM history GROUP BY 1"
         assert_same_rows([row[:4] for row in rows], history(tables, habits))
-        points = np.array([(row.mean_rating, row.rating_spread, math.log(row.n_reviews)) for row in rows])
+        points = np.array(
+            [(row.mean_rating, row.rating_spread, math.log(row.n_reviews)) for row in rows]
+        )
         labels = np.array([row.segment_id for row in rows])
         ((k, silhouette),) = {(row.k, row.silhouette) for row in rows}
         assert 2 <= k <= 6 and set(labels) <= set(range(k))
@@ -169,7 +187,9 @@ class TestWords:
         texts = tables.sql("SELECT text FROM corpus_lines")
         counts = Counter(word for (text,) in texts for word in text.split(" ") if word)
         total, rows = counts.total(), tables.run("approx_frequent_words")
-        assert {word for word, n in counts.items() if 1000 * n >= total} <= {row.word for row in rows}
+        assert {word for word, n in counts.items() if 1000 * n >= total} <= {
+            row.word for row in rows
+        }
         for word, approx_n, n_words in rows:
             assert n_words == total and counts[word] >= total / 2000
             assert approx_n == approx(counts[word], abs=total / 2000)
@@ -187,7 +207,10 @@ class TestWords:
         assert len(set(zip(contents, topics))) == len(set(contents))
 
         spread = Counter(word for bag in worded for word in bag)
-        vectors = [{w: n * math.log((len(worded) + 1) / spread[w]) for w, n in bag.items()} for bag in worded]
+        vectors = [
+            {w: n * math.log((len(worded) + 1) / spread[w]) for w, n in bag.items()}
+            for bag in worded
+        ]
 
         def cohesion(labels):
             sums = defaultdict(Counter)
@@ -196,7 +219,9 @@ class TestWords:
                 sums[label].update({word: weight / length for word, weight in vector.items()})
             return sum(math.hypot(*total.values()) for total in sums.values())
 
-        chance = np.mean([cohesion(np.random.default_rng(seed).permutation(topics)) for seed in range(5)])
+        chance = np.mean(
+            [cohesion(np.random.default_rng(seed).permutation(topics)) for seed in range(5)]
+        )
         assert cohesion(topics) >= (1.1 if len(worded) > 1000 else 1.01) * chance
 
 
@@ -206,9 +231,11 @@ class TestClusterings:
         sizes, rows = Counter(labels.tolist()), tables.run("poisson_sample")
         originals = dict(zip(ids.tolist(), zip(points.tolist(), labels.tolist())))
         for point_id, point, label, chance in rows:
-            assert originals.pop(point_id) == (point, label) and chance == min(200 / sizes[label], 1)
+            assert originals.pop(point_id) == (point, label)
+            assert chance == min(200 / sizes[label], 1)
         assert Counter(row.cluster_id for row in rows) == {
-            label: n if n <= 200 else approx(200, abs=5 * math.sqrt(200)) for label, n in sizes.items()
+            label: n if n <= 200 else approx(200, abs=5 * math.sqrt(200))
+            for label, n in sizes.items()
         }
 
     def test_sampled_silhouettes_are_exact_for_their_sample(self, tables):
@@ -269,7 +296,9 @@ class TestKMeans:
         (points, *_), (start, ids) = features(tables), start_centers(tables)
         centers, iterations = brute.lloyd(points, start, 10, 1e-4)
         sizes = np.bincount(brute.assign(points, centers)[0], minlength=len(ids))
-        assert_same_rows(tables.run("kmeans_from_centers"), coordinate_rows(ids, centers, sizes, iterations))
+        assert_same_rows(
+            tables.run("kmeans_from_centers"), coordinate_rows(ids, centers, sizes, iterations)
+        )
 
     def test_sweep_from_centers(self, tables):
         (points, *_), (start, _) = features(tables), start_centers(tables)
@@ -286,7 +315,9 @@ class TestKMeans:
 
     def test_best_clustering_of_embeddings(self, tables):
         points, ids = tables.points("embeddings", 64, "vec_id", point="embedding")
-        labels = {k: brute.assign(points, brute.lloyd(points, points[:k], 3)[0])[0] for k in range(2, 6)}
+        labels = {
+            k: brute.assign(points, brute.lloyd(points, points[:k], 3)[0])[0] for k in range(2, 6)
+        }
         scores = {k: float(brute.silhouettes(points, labels[k]).mean()) for k in labels}
         k = max(scores, key=lambda k: round(scores[k], 9))
         expected = [(i, k, label, scores[k]) for i, label in zip(ids.tolist(), labels[k].tolist())]
@@ -299,7 +330,8 @@ class TestKMeans:
         ]
         for row in rows:
             labels, distances = brute.assign(points, row.centers)
-            assert row.sq_error == approx(distances.sum()) and row.sq_error <= 0.7 * brute.scatter(points)
+            assert row.sq_error == approx(distances.sum())
+            assert row.sq_error <= 0.7 * brute.scatter(points)
             assert row.silhouette == approx(brute.silhouettes(points, labels).mean())
         assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.sq_error)]
 
@@ -316,10 +348,14 @@ class TestKMeans:
     def test_refinement(self, tables):
         points, ids, old = tables.points("pickups", 2, "point_id", "cluster_id")
         clusters = np.array(sorted(label for label in set(old) - {None} if label >= 0))
-        centers, _ = brute.lloyd(points, [points[old == label].mean(axis=0) for label in clusters], 5)
+        centers, _ = brute.lloyd(
+            points, [points[old == label].mean(axis=0) for label in clusters], 5
+        )
         index, distances = brute.assign(points, centers)
         columns = (ids, old, clusters[index], distances, old != clusters[index])
-        assert_same_rows(tables.run("refine_clustering"), zip(*(values.tolist() for values in columns)))
+        assert_same_rows(
+            tables.run("refine_clustering"), zip(*(values.tolist() for values in columns))
+        )
 
     def test_streamed_kmeans(self, tables):
         (points, _, periods), (centers, ids) = features(tables), start_centers(tables)
@@ -339,11 +375,13 @@ class TestKMeans:
         assert len(leaves) == 8 and sum(0.5 ** len(leaf) for leaf in leaves) == 1
         assert not any(leaf[:cut] in leaves for leaf in leaves for cut in range(len(leaf)))
         assert len(set(zip(map(tuple, points), paths))) == len(np.unique(points, axis=0))
-        assert sum(brute.scatter(points[paths == leaf]) for leaf in leaves) <= 0.4 * brute.scatter(points)
+        remaining = sum(brute.scatter(points[paths == leaf]) for leaf in leaves)
+        assert remaining <= 0.4 * brute.scatter(points)
 
     def test_k_by_set(self, tables, either_size):
         sound = tables.sql(
-            f"SELECT set_id, point_id, point FROM clustered_sets WHERE {usable('point', 'len(point)')}"
+            f"""SELECT set_id, point_id, point FROM clustered_sets
+                WHERE {usable("point", "len(point)")}"""
         )
         given = {row.set_id: row for row in tables.run("silhouette_by_set")}
         members, found = defaultdict(dict), defaultdict(list)
@@ -362,7 +400,9 @@ class TestKMeans:
             ((k, silhouette),) = {(row.k, row.silhouette) for row in rows}
             n_distinct = len(np.unique(points, axis=0))
             assert set(labels) <= set(range(k)) and min(2, n_distinct) <= k <= min(8, n_distinct)
-            assert silhouette == (None if k == 1 else approx(brute.silhouettes(points, labels).mean()))
+            assert silhouette == (
+                None if k == 1 else approx(brute.silhouettes(points, labels).mean())
+            )
             if None not in (silhouette, given[set_id].silhouette):
                 gains.append(silhouette - given[set_id].silhouette)
         assert np.mean(gains) >= -0.05

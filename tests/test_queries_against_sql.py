@@ -57,5 +57,7 @@ def test_query_matches_its_sql_on_empty_tables(open_tables, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_count_nothing_in_empty_tables(open_tables, name):
     for row in open_tables("empty").run(name):
-        counts = [row[column] for column in ("n", "n_points", "n_docs", "n_clusters") if column in row]
+        counts = [
+            row[column] for column in ("n", "n_points", "n_docs", "n_clusters") if column in row
+        ]
         assert counts == [0]

@@ -10,7 +10,7 @@ from clustally.operators.relational import ordering
 from clustally.operators.relational.grouping import summarize_salted
 from clustally.operators.relational.medians import summarize_with_median
 from clustally.operators.relational.skew import RepeatedJoin, lookup
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 from tests.support.compare import assert_same_rows
 
 
@@ -18,11 +18,14 @@ from tests.support.compare import assert_same_rows
 def skewed(spark, as_if_huge, session_setting):
     """12,000 rows, a third of them with the key -1, in a session that keeps all eight tasks."""
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return spark.range(12_000, numPartitions=32).selectExpr("id", "IF(id % 3 = 0, -1, id % 2000) AS key")
+    return spark.range(12_000, numPartitions=32).selectExpr(
+        "id", "IF(id % 3 = 0, -1, id % 2000) AS key"
+    )
 
 
 def largest_task_share(rows):
-    sizes = [n for _, n in rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [n for _, n in tasks.collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -31,7 +34,8 @@ def test_lookup_equals_a_left_join_but_spreads_the_hot_key(skewed, weight):
     table = skewed.where("key != 5").groupBy("key").count()
     plain, spread = skewed.join(table, "key", "left"), lookup(skewed, table, ["key"], weight)
     assert_same_rows(spread.collect(), plain.select("id", "key", "count").collect())
-    assert largest_task_share(spread.checkpoint()) < 1 / 4 < 1 / 3 < largest_task_share(plain.checkpoint())
+    assert largest_task_share(plain.checkpoint()) > 1 / 3
+    assert largest_task_share(spread.checkpoint()) < 1 / 4
 
 
 def test_repeated_join_equals_an_inner_join_but_spreads_the_hot_key(skewed):
@@ -51,7 +55,9 @@ def test_salting_does_not_change_an_aggregate(skewed, buckets):
 def test_running_totals_cross_the_ranges_of_a_hot_group(skewed):
     totals = ordering.totals_before(skewed, ["-id"], "key", before="id")
     hot_ids = range(11_997, -1, -3)
-    expected = [(i, -1, before, sum(hot_ids)) for i, before in zip(hot_ids, accumulate(hot_ids, initial=0))]
+    expected = [
+        (i, -1, before, sum(hot_ids)) for i, before in zip(hot_ids, accumulate(hot_ids, initial=0))
+    ]
     assert_same_rows([row for row in totals.collect() if row.key == -1], expected)
 
 
@@ -78,6 +84,11 @@ def test_medians_are_exact(spark, either_size):
         [*(0.5 + 1e-6 * random.random(200)).tolist(), -9.0],
         [7.0],
     ]
-    rows = [(key, value) for key, values in enumerate(groups) for value in values] + [(0, None), (9, None)]
+    rows = [(key, value) for key, values in enumerate(groups) for value in values] + [
+        (0, None),
+        (9, None),
+    ]
     found = summarize_with_median(small_table(spark, rows, "key int, x double"), "key", "x")
-    assert_same_rows(found.collect(), [*enumerate(map(statistics.median, groups)), (9, None)], tolerance=0)
+    assert_same_rows(
+        found.collect(), [*enumerate(map(statistics.median, groups)), (9, None)], tolerance=0
+    )

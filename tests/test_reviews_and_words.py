@@ -4,7 +4,7 @@ import pytest
 
 from clustally.operators.reviews import normalization, offsets, ranking, segments
 from clustally.operators.text import counts, sketches, topics, vocabulary
-from clustally.sources.workspace import small_table
+from clustally.workspace import small_table
 from tests.support.compare import assert_same_rows
 
 REVIEW = "product_id string, user_id string, rating double"
@@ -30,7 +30,9 @@ def test_products_rank_by_score_and_then_by_id(reviews, buckets):
 def test_a_tie_for_the_last_place_is_cut_or_kept(reviews):
     scores = ranking.max_norm_ratings(normalization.normalize_ratings(reviews))
     assert ranking.top_products(scores, 1).collect() == [(1, "P1", 2.0)]
-    assert_same_rows(ranking.top_products_with_ties(scores, 1).collect(), [("P1", 2.0, 1), ("P2", 2.0, 1)])
+    assert_same_rows(
+        ranking.top_products_with_ties(scores, 1).collect(), [("P1", 2.0, 1), ("P2", 2.0, 1)]
+    )
 
 
 def test_other_columns_pass_through_whatever_their_names(reviews):
@@ -47,7 +49,9 @@ def test_reviews_of_the_same_moment_do_not_see_each_other(spark):
 
 def test_strangers_are_predicted_at_the_overall_mean(spark, reviews):
     pairs = small_table(spark, [("new", "new"), (None, "U1")], "product_id string, user_id string")
-    assert offsets.fit_offsets(reviews, iterations=1).predict(pairs).collect() == [("new", "new", 3.25, 3.25)]
+    assert offsets.fit_offsets(reviews, iterations=1).predict(pairs).collect() == [
+        ("new", "new", 3.25, 3.25)
+    ]
 
 
 def test_users_who_are_all_alike_form_one_segment(spark):
@@ -72,7 +76,9 @@ def test_a_bucket_count_below_one_is_refused(spark):
 
 def test_sketches_hold_their_bounds_on_a_vocabulary_larger_than_they_are(spark):
     docs = spark.range(90_000, numPartitions=6).selectExpr(
-        "id % 2 AS file", "concat_ws(' ', id, IF(id % 900 = 0, 'often', NULL), IF(id % 2500 = 0, 'rare', NULL)) AS text"
+        "id % 2 AS file",
+        "concat_ws(' ', id, IF(id % 900 = 0, 'often', NULL), IF(id % 2500 = 0, 'rare', NULL)) "
+        "AS text",
     )
 
     def estimates(rows):
@@ -81,7 +87,9 @@ def test_sketches_hold_their_bounds_on_a_vocabulary_larger_than_they_are(spark):
 
     assert estimates(docs) == pytest.approx({0: 45_002, 1: 45_000, None: 90_002}, rel=0.03)
     assert estimates(docs) == estimates(docs.union(docs).repartition(5))
-    assert sketches.frequent_words(docs).collect() == [("often", pytest.approx(100, abs=23), 90_136)]
+    assert sketches.frequent_words(docs).collect() == [
+        ("often", pytest.approx(100, abs=23), 90_136)
+    ]
 
 
 @pytest.mark.parametrize("texts", [["a b"], ["a b", "b a", " a b"]])

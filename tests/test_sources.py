@@ -1,4 +1,4 @@
-"""Text formats, the table store and the shared folder. The broken lines are made up for the tests."""
+"""Text formats, the table store and the shared folder. Broken lines are made up for the tests."""
 
 import gzip
 from types import SimpleNamespace
@@ -7,7 +7,8 @@ import pytest
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 
-from clustally.sources import formats, store, workspace
+from clustally import workspace
+from clustally.sources import formats, store
 from clustally.sources.journal import Journal
 from clustally.sources.lines import read_lines
 from clustally.sources.store import TableStore
@@ -30,7 +31,9 @@ class TestTextFiles:
         assert len({row.doc_id for row in documents}) == 4
         assert_same_rows(
             [row[1:] for row in documents],
-            [("a 100%+.txt", text, len(text)) for text in (" é ", "", "last")] + [("b.txt.gz", "zipped", 6)],
+            [("a 100%+.txt", text, len(text)) for text in (" é ", "", "last")] + [
+                ("b.txt.gz", "zipped", 6)
+            ],
         )
         assert read_lines(spark, f"{tmp_path}/*.gz").count() == 1
 
@@ -71,7 +74,10 @@ class TestTextFiles:
 
     def test_the_smaller_dimension_wins_a_tie_unless_one_is_given(self, spark):
         lines = workspace.small_table(spark, zip(["1 2", "1 2 3"]), "line string")
-        assert reasons(formats.parse_points(lines)) == {"1 2": None, "1 2 3": formats.WRONG_DIMENSION}
+        assert reasons(formats.parse_points(lines)) == {
+            "1 2": None,
+            "1 2 3": formats.WRONG_DIMENSION,
+        }
         assert reasons(formats.parse_points(lines, dims=3))["1 2 3"] is None
 
     def test_a_written_clustering_reads_back_bit_for_bit(self, spark, tmp_path):
@@ -79,7 +85,9 @@ class TestTextFiles:
         schema = "point array<double>, cluster_id int"
         clustering = workspace.small_table(spark, [*rows, ([1.0] * 3, None)], schema)
         formats.write_clustered_points(clustering, f"{tmp_path}/out")
-        assert_same_rows(formats.read_clustered_points(spark, f"{tmp_path}/out").collect(), rows, tolerance=0)
+        assert_same_rows(
+            formats.read_clustered_points(spark, f"{tmp_path}/out").collect(), rows, tolerance=0
+        )
 
 
 class TestStore:
@@ -104,8 +112,13 @@ class TestStore:
         writer.commit()
         after = TableStore(spark, str(tmp_path))
         assert (before.read("a").collect(), "b" in before, before.state) == ([(1,)], False, {})
-        assert (after.read("a").collect(), "b" in after, after.state) == ([(2,)], True, {"done": True})
+        assert (after.read("a").collect(), "b" in after, after.state) == (
+            [(2,)],
+            True,
+            {"done": True},
+        )
         assert spark.read.parquet(*after.paths("b")).collect() == [(3,)]
+        assert after.unused_paths() == before.paths("a")
 
     def test_rows_of_another_schema_are_refused(self, spark, tmp_path):
         tables = TableStore(spark, str(tmp_path))

@@ -65,7 +65,9 @@ def test_leaderboard(spark, awkward, folder, run_roughly):
     assert_same_rows(ranking, awkward.sql(streams_sql.STREAM_BEST_PRODUCTS))
 
 
-def test_daily_figures_and_side_table_account_for_every_message(spark, awkward, folder, run_roughly):
+def test_daily_figures_and_side_table_account_for_every_message(
+    spark, awkward, folder, run_roughly
+):
     job = reviews.DailyProductRatings(spark, folder)
     days = run_roughly(job, "review_feed")
     assert_same_rows(days, awkward.sql(streams_sql.STREAM_DAILY_PRODUCT_RATINGS))
@@ -82,8 +84,12 @@ def test_word_counts(spark, awkward, folder, run_roughly):
 
 def test_points_are_assigned_or_quarantined_once(spark, awkward, folder, centers, run_roughly):
     job = clusters.ClusterAssigner(spark, folder, centers)
-    assert_same_rows(run_roughly(job, "feature_points"), awkward.sql(streams_sql.STREAM_ASSIGN_CLUSTERS))
-    handled = [row[:1] for name in ("assignments", "rejected") for row in job.tables().read(name).collect()]
+    assert_same_rows(
+        run_roughly(job, "feature_points"), awkward.sql(streams_sql.STREAM_ASSIGN_CLUSTERS)
+    )
+    handled = [
+        row[:1] for name in ("assignments", "rejected") for row in job.tables().read(name).collect()
+    ]
     assert_same_rows(handled, awkward.sql("SELECT point_id FROM feature_points"))
 
 
@@ -96,11 +102,15 @@ def test_late_pickups_update_their_stored_hour(spark, awkward, folder, run_rough
 def test_the_streamed_sample_equals_one_drawn_from_all_points(spark, awkward, folder, run_roughly):
     streamed = run_roughly(clusters.ClusterSampler(spark, folder, dims=2, t=10, seed=5), "pickups")
     everything = inputs.pickup_clustering(spark, awkward.folder)
-    at_once = fixed_size_sample(everything, 10, seed=5).join(everything.groupBy("cluster_id").count(), "cluster_id")
+    at_once = fixed_size_sample(everything, 10, seed=5).join(
+        everything.groupBy("cluster_id").count(), "cluster_id"
+    )
     assert_same_rows(streamed, at_once.select("point_id", "point", "cluster_id", "count").collect())
 
 
-def test_periods_spread_over_micro_batches_are_stepped_whole_and_once(spark, awkward, folder, centers, run_roughly):
+def test_periods_spread_over_micro_batches_are_stepped_whole_and_once(
+    spark, awkward, folder, centers, run_roughly
+):
     job = periods.SilhouetteMonitor(spark, folder, centers)
     assert run_roughly(job, "feature_points") == []
     with stopped_at_record(2):
@@ -109,13 +119,17 @@ def test_periods_spread_over_micro_batches_are_stepped_whole_and_once(spark, awk
     assert_same_rows(job.close().collect(), awkward.sql(streams_sql.STREAM_SILHOUETTE_MONITOR))
 
 
-def test_a_period_closes_after_its_grace_and_later_rows_are_set_aside(spark, tmp_path, folder, centers):
+def test_a_period_closes_after_its_grace_and_later_rows_are_set_aside(
+    spark, tmp_path, folder, centers
+):
     arrivals = tmp_path / "feature_points.parquet"
     arrivals.mkdir()
     job = periods.IncrementalKMeans(spark, folder, centers.first(1), grace=1)
 
     def deliver(point_id, period, x):
-        write_rows(arrivals / f"{point_id}.parquet", "feature_points", [(point_id, period, [x] * 12)])
+        write_rows(
+            arrivals / f"{point_id}.parquet", "feature_points", [(point_id, period, [x] * 12)]
+        )
         center = job.catch_up(stream_table(spark, str(tmp_path), "feature_points")).first()
         return center.n, center.center[0]
 
@@ -141,5 +155,9 @@ def test_a_watched_folder_loads_each_new_file_once(spark, tmp_path, folder):
 
     files = job.catch_up(stream_lines(spark, str(inbox))).collect()
     assert_same_rows(files, [("a.csv", 2, 1, 4.5), ("b.csv", 0, 1, None)])
-    assert_same_rows(job.tables().read("accepted").collect(), [("a.csv", "p", "u", r, None) for r in (4.0, 5.0)])
-    assert {row.reason for row in job.tables().read("rejected").collect()} == {formats.TOO_FEW_FIELDS}
+    assert_same_rows(
+        job.tables().read("accepted").collect(), [("a.csv", "p", "u", r, None) for r in (4.0, 5.0)]
+    )
+    assert {row.reason for row in job.tables().read("rejected").collect()} == {
+        formats.TOO_FEW_FIELDS
+    }
