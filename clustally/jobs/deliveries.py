@@ -17,6 +17,7 @@ def merge_deliveries(
     ``to_changes`` must keep the column ``batch_no``. One pass writes the changes of all new
     batches, at a cost that does not depend on the size of the table. They are then committed one by
     one in order, so after a stop the table holds whole batches and the next run takes up the rest.
+    A batch must be complete when it is first seen, because it is not looked at again.
     """
     merged = store.state.setdefault("merged_batches", [])
     if merged:

@@ -13,7 +13,7 @@ from clustally.functions import matrices
 from clustally.functions.names import quoted
 from clustally.functions.vectors import index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
-from clustally.operators.clusters.table import ClusterTable
+from clustally.operators.clusters.table import OWN_INDEX, ClusterTable
 from clustally.operators.points.centers import can_unroll, struct_array
 from clustally.operators.relational.grouping import summarize
 
@@ -120,8 +120,7 @@ def own_and_neighbor(
 
 def split_off_own(measured: DataFrame) -> DataFrame:
     """Add ``_own``, the own cluster's index in the block, and ``_others``, all other distances."""
-    own = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0) - 1"
-    located = measured.selectExpr("*", f"{own} AS _own")
+    located = measured.selectExpr("*", f"{OWN_INDEX} AS _own")
     return located.selectExpr("*", f"{null_at('_distances', '_own')} AS _others")
 
 

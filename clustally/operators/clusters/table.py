@@ -26,6 +26,9 @@ CLUSTERS_PER_BLOCK = 128
 # A group's entry in a join is a whole block, so fewer of them than usual may be broadcast.
 _MAX_HOT_GROUPS = 500
 
+# Where a point's own cluster is in its block, counted from 0, or -1 if it is in another block.
+OWN_INDEX = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0) - 1"
+
 
 class ClusterTable:
     """A table of ``cluster_id, n`` and further figures, computed once.
@@ -56,13 +59,12 @@ class ClusterTable:
 
     def with_own(self, clustering: DataFrame) -> DataFrame:
         """Add the struct ``own``: the figures of each point's own cluster."""
+        if self.rows is not None:
+            own = f"get(_clusters, {OWN_INDEX}) AS own"
+            return self.with_blocks(clustering).selectExpr(*quoted(clustering.columns), own)
         keys = [*self.groups, "cluster_id"]
         entries = self.frame.selectExpr(*keys, "n AS _weight", f"{self._entry} AS own")
-        if self.rows is None:
-            return lookup(clustering, entries, keys, weight="_weight").drop("_weight")
-        return clustering.join(F.broadcast(entries), keys).select(
-            *quoted(clustering.columns), "own"
-        )
+        return lookup(clustering, entries, keys, weight="_weight").drop("_weight")
 
     def with_blocks(self, points: DataFrame) -> DataFrame:
         """Add the array ``_clusters`` in order of id, repeating a point for each further block."""

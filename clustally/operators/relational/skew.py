@@ -20,6 +20,8 @@ from clustally.workspace import cached
 HOT_ROWS = 50_000
 # At most this many keys are treated as hot; each of the others has under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# A table with a few numbers for each of this many keys takes some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 # Where no counts are at hand, hot keys are spotted in a sample with this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Lanes go to tasks by hash, so it takes several lanes per task to load the tasks evenly.
@@ -85,13 +87,15 @@ def lookup(
 class RepeatedJoin:
     """Joins the same distinct ``rows`` to one per-key table after another, moving only the tables.
 
-    At the first join the rows are partitioned, sorted and cached until the ``with`` block ends.
-    The rows of a hot key are dealt into lanes, and a table's entry for it is copied to every lane.
+    A table has an entry for each of the ``n_keys`` keys. If those are few, it is broadcast.
+    Otherwise the rows are partitioned, sorted and cached until the ``with`` block ends. The rows of
+    a hot key are dealt into lanes, and a table's entry for it is copied to every lane.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: str, n_keys: int) -> None:
         self._rows = rows
         self._key = key
+        self._n_keys = n_keys
         self._cleanup = ExitStack()
 
     def __enter__(self) -> RepeatedJoin:
@@ -103,6 +107,8 @@ class RepeatedJoin:
     def join(self, table: DataFrame, *columns: str) -> DataFrame:
         """The rows whose key is in ``table``, with its ``columns``."""
         entries = table.select(self._key, *columns)
+        if self._n_keys <= MAX_BROADCAST_KEYS:
+            return self._rows.join(F.broadcast(entries), self._key)
         if self._hot_keys:
             entries = entries.withColumn("_lanes", self._lanes).selectExpr(
                 *entries.columns, "explode(sequence(0, _lanes - 1)) AS _lane"

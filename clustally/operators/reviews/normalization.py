@@ -20,13 +20,23 @@ def usable_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(IS_USABLE)
 
 
-def user_mean_ratings(reviews: DataFrame, *within: str) -> DataFrame:
-    """``user_id, n_reviews, mean_rating``, separately for each value of the ``within`` columns."""
+def user_profiles(reviews: DataFrame, *within: str) -> DataFrame:
+    """``user_id, n_reviews, mean_rating, max_rating``, for each value of the ``within`` columns."""
     return summarize(
-        usable_reviews(reviews), *within, "user_id", n_reviews="count(*)", mean_rating="avg(rating)"
+        usable_reviews(reviews),
+        *within,
+        "user_id",
+        n_reviews="count(*)",
+        mean_rating="avg(rating)",
+        max_rating="max(rating)",
     )
 
 
+def user_mean_ratings(reviews: DataFrame, *within: str) -> DataFrame:
+    """``user_id, n_reviews, mean_rating``, for each value of the ``within`` columns."""
+    return user_profiles(reviews, *within).drop("max_rating")
+
+
 def user_totals(reviews: DataFrame) -> DataFrame:
     """``user_id, n_reviews, total``: the form of the means that can be added to later."""
     return summarize(usable_reviews(reviews), "user_id", n_reviews="count(*)", total="sum(rating)")

@@ -15,8 +15,6 @@ from clustally.operators.reviews.normalization import usable_reviews
 from clustally.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
-# Lineage is cut this often, which bounds both the plan and the work that a lost executor costs.
-ITERATIONS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
@@ -69,7 +67,11 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
         )
     )
     middle = double((LOWEST_RATING + HIGHEST_RATING) / 2)
-    mean = summarize(pairs, mean=f"coalesce(sum(total) / sum(n), {middle})").first().mean
+    mean, n_users, n_products = pairs.selectExpr(
+        f"coalesce(sum(total) / sum(n), {middle})",
+        "approx_count_distinct(user_id)",
+        "approx_count_distinct(product_id)",
+    ).first()
 
     def solve(matched: DataFrame, key: str) -> DataFrame:
         unexplained = f"total - n * ({double(mean)} + rating_offset)"
@@ -81,12 +83,14 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
             rating_offset=f"sum({unexplained}) / (sum(n) + {damping})",
         )
 
-    with RepeatedJoin(pairs, "user_id") as by_user, RepeatedJoin(pairs, "product_id") as by_product:
+    with (
+        RepeatedJoin(pairs, "user_id", n_users) as by_user,
+        RepeatedJoin(pairs, "product_id", n_products) as by_product,
+    ):
         users = solve(pairs.selectExpr("*", "0D AS rating_offset"), "user_id")
-        for iteration in range(1, iterations):
-            products = solve(by_user.join(users, "rating_offset"), "product_id")
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                products = materialize(products)
+        for _ in range(iterations - 1):
+            # The cut bounds both the size of the plan and the work that a lost executor costs.
+            products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))
             users = solve(by_product.join(products, "rating_offset"), "user_id")
         users = materialize(users)
         products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))

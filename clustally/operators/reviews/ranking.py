@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clustally.arguments import require_integers
 from clustally.functions.dates import is_dated, utc_date
-from clustally.functions.numbers import rounded_score
+from clustally.functions.numbers import double, rounded_score
 from clustally.operators.relational.grouping import summarize, summarize_salted
 from clustally.operators.relational.ordering import top_per_group, top_rows, with_ranks
-from clustally.operators.reviews.normalization import normalize_ratings
-from clustally.workspace import materialize
+from clustally.operators.reviews.normalization import (
+    normalize_ratings,
+    subtract_means,
+    usable_reviews,
+    user_profiles,
+)
+from clustally.workspace import materialize, small_table
 
 BEST_FIRST = ("-max_norm_rating", "product_id")
+SHORTLISTED_USERS = 2000
 
 
 def max_norm_ratings(normalized: DataFrame, salt_buckets: int | None = None) -> DataFrame:
@@ -41,9 +50,43 @@ def top_products(scores: DataFrame, top: int) -> DataFrame:
     return top_rows(scores.select("product_id", "max_norm_rating"), BEST_FIRST, top)
 
 
+def leading_scores(
+    ratings: DataFrame, users: DataFrame, top: int, salt_buckets: int | None = None
+) -> DataFrame:
+    """``product_id, max_norm_rating`` of at least the ``top`` products and all that tie with them.
+
+    ``users`` is shaped like ``user_profiles``. No review scores above its user's *ceiling*: their
+    highest rating minus their mean. So a short list of the users with the highest ceilings accounts
+    for every score above the last of those. If enough products have such a score, the ratings need
+    no shuffle at all; otherwise every product is scored.
+    """
+    require_integers(0, top=top)
+    ceiling = f"{rounded_score('max_rating - mean_rating')} AS ceiling"
+    ceilings = users.selectExpr("user_id", "mean_rating", ceiling)
+    shortlist = ceilings.orderBy(F.expr("-ceiling")).take(SHORTLISTED_USERS)
+    cutoff = shortlist[-1].ceiling if len(shortlist) == SHORTLISTED_USERS else -math.inf
+
+    def score(normalized: DataFrame) -> DataFrame:
+        return max_norm_ratings(normalized, salt_buckets).select("product_id", "max_norm_rating")
+
+    listed = F.broadcast(small_table(ratings.sparkSession, shortlist, ceilings.schema))
+    theirs = ratings.join(listed, "user_id").selectExpr("*", "rating - mean_rating AS norm_rating")
+    certain = materialize(score(theirs).where(f"max_norm_rating > {double(cutoff)}"))
+    if cutoff == -math.inf or certain.count() >= top:
+        return certain
+    return score(subtract_means(ratings, users))
+
+
 def best_products(reviews: DataFrame, top: int, salt_buckets: int | None = None) -> DataFrame:
     """The ``top`` products by their highest user-normalized rating."""
-    return top_products(max_norm_ratings(normalize_ratings(reviews), salt_buckets), top)
+    scores = leading_scores(usable_reviews(reviews), user_profiles(reviews), top, salt_buckets)
+    return top_products(scores, top)
+
+
+def best_products_with_ties(reviews: DataFrame, top: int) -> DataFrame:
+    """The ``top`` products, and all that tie with the last of them."""
+    scores = leading_scores(usable_reviews(reviews), user_profiles(reviews), top)
+    return top_products_with_ties(scores, top)
 
 
 def top_products_with_ties(scores: DataFrame, top: int) -> DataFrame:

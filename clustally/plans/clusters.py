@@ -120,7 +120,7 @@ def silhouette_by_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_label_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the embeddings' labels are separated under cosine distance."""
-    vectors = embeddings(spark, data_dir).where("label IS NOT NULL")
+    vectors = embeddings(spark, data_dir, heavy=True).where("label IS NOT NULL")
     labelled = vectors.selectExpr("point", "label AS cluster_id")
     return silhouette.cosine_silhouettes(labelled).withColumnRenamed("cluster_id", "label")
 

@@ -20,14 +20,14 @@ FEATURE_DIMS = 12
 EMBEDDING_DIMS = 64
 
 
-def pickup_points(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups with a usable point, labelled or not."""
-    return usable_points(read_table(spark, data_dir, "pickups", heavy), PICKUP_DIMS)
+    return usable_points(read_table(spark, data_dir, "pickups"), PICKUP_DIMS)
 
 
-def pickup_clustering(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+def pickup_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickups with a usable point and a label."""
-    return usable_clustering(read_table(spark, data_dir, "pickups", heavy), PICKUP_DIMS)
+    return usable_clustering(read_table(spark, data_dir, "pickups"), PICKUP_DIMS)
 
 
 def feature_points(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
@@ -40,9 +40,10 @@ def start_centers(spark: SparkSession, data_dir: str) -> Centers:
     return Centers.from_table(read_table(spark, data_dir, "start_centers"), FEATURE_DIMS)
 
 
-def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def embeddings(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
     """The usable embeddings as ``vec_id, label, point``, in double precision."""
-    usable = read_table(spark, data_dir, "embeddings").where(is_point("embedding", EMBEDDING_DIMS))
+    table = read_table(spark, data_dir, "embeddings", heavy)
+    usable = table.where(is_point("embedding", EMBEDDING_DIMS))
     return usable.selectExpr("vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS point")
 
 

@@ -15,7 +15,8 @@ def vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     first = embeddings(spark, data_dir).orderBy("vec_id").first()
     probe = first.point if first else [0.0] * EMBEDDING_DIMS
     point = f"IF({is_point('embedding', EMBEDDING_DIMS)}, CAST(embedding AS ARRAY<DOUBLE>), NULL)"
-    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{point} AS point")
+    table = read_table(spark, data_dir, "embeddings", heavy=True)
+    vectors = table.selectExpr("vec_id", f"{point} AS point")
     return geometry.vector_products(vectors, probe, EMBEDDING_DIMS).drop("point")
 
 

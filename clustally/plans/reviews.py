@@ -47,7 +47,7 @@ def best_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_products_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 best products, and all that tie with the last of them."""
-    return ranking.top_products_with_ties(max_norm_ratings(spark, data_dir), top=100)
+    return ranking.best_products_with_ties(_reviews(spark, data_dir), top=100)
 
 
 def best_products_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ class FileSystem:
     """The file system that holds ``location``, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files: JavaObject = self._path(location).getFileSystem(
             spark.sparkContext._jsc.hadoopConfiguration()
         )
@@ -29,6 +30,17 @@ class FileSystem:
         """The bytes in a file, or in all files under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def row_groups(self, path: str) -> int | None:
+        """The number of row groups of a Parquet file, or ``None`` for a folder."""
+        if not self._files.getFileStatus(self._path(path)).isFile():
+            return None
+        parquet = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = parquet.open(self._files.getConf(), self._path(path))
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
+
     def names(self, folder: str) -> list[str]:
         """The names of the entries of a folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]

@@ -40,18 +40,18 @@ FILES_PER_MICRO_BATCH = 1000
 def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    With ``heavy``, a table so small that its splits would leave cores idle is dealt over more
-    tasks. Larger tables are never shuffled for this.
+    Set ``heavy`` if the work on each row is. A table whose files would then leave most of the
+    cores idle is dealt over more tasks; no other table is shuffled for this.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     if not heavy:
         return table
-    cores = spark.sparkContext.defaultParallelism
-    size = FileSystem(spark, path).size(path)
-    if HEAVY_TASK_BYTES < size < cores * SMALLEST_SPLIT_BYTES / 2:
-        return table.repartition(min(cores, math.ceil(size / HEAVY_TASK_BYTES)))
-    return table
+    files = FileSystem(spark, path)
+    size = files.size(path)
+    readers = min(1 + size // SMALLEST_SPLIT_BYTES, files.row_groups(path) or math.inf)
+    worthwhile = min(spark.sparkContext.defaultParallelism, size // HEAVY_TASK_BYTES)
+    return table.repartition(worthwhile) if worthwhile > 2 * readers else table
 
 
 def stream_table(

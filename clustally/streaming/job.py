@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clustally.sources.store import TableStore
-from clustally.workspace import small_table
+from clustally.workspace import is_local, small_table
 
 # No row may be dropped for being late, so state never expires and must not live on the heap.
 # These apply unless the session has its own choice.
@@ -88,9 +88,13 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
-    missing = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Each shuffle partition opens a state store, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in missing:
-        spark.conf.set(key, STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import abstractmethod
 from functools import partial
 
@@ -56,13 +57,14 @@ class PeriodJob(StreamJob):
                 waiting.add(int(period))
         store.state["open_periods"] = sorted(waiting)
         if waiting and self._grace is not None:
-            while self._step_next(store, max(waiting) - self._grace):
-                pass
+            for period in _open_periods(store, through=max(waiting) - self._grace):
+                self._take_step(store, period)
 
-    def close(self, through: int | None = None) -> DataFrame:
+    def close(self, through: float = math.inf) -> DataFrame:
         """Step through the open periods, or those up to ``through``. Stop the stream first."""
         store = self.tables()
-        while self._step_next(store, through):
+        for period in _open_periods(store, through):
+            self._take_step(store, period)
             store.commit()
         return self.result()
 
@@ -70,15 +72,12 @@ class PeriodJob(StreamJob):
         """The model after the store's last step."""
         return Model.from_record(store.state["model"]) if "model" in store.state else self._start
 
-    def _step_next(self, store: TableStore, through: int | None) -> bool:
-        waiting = store.state.get("open_periods")
-        if not waiting or (through is not None and waiting[0] > through):
-            return False
-        period = store.state["closed_through"] = waiting.pop(0)
+    def _take_step(self, store: TableStore, period: int) -> None:
         points = PointSet(store.read(f"period_{period}").select("point"))
         store.state["model"] = self.step(period, points, self.model(store), store.state).to_record()
+        store.state["open_periods"].remove(period)
+        store.state["closed_through"] = period
         store.drop(f"period_{period}")
-        return True
 
 
 class IncrementalKMeans(PeriodJob):
@@ -115,3 +114,7 @@ class SilhouetteMonitor(PeriodJob):
         return small_table(
             self.spark, scores, "batch_no int, n_points bigint, n_seen bigint, silhouette double"
         )
+
+
+def _open_periods(store: TableStore, through: float) -> list[int]:
+    return [period for period in store.state.get("open_periods", []) if period <= through]

@@ -9,15 +9,8 @@ from clustally.functions.dates import SECONDS_PER_DAY, is_dated, utc_date, utc_t
 from clustally.jobs.ingest import append_parsed
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import lookup
-from clustally.operators.reviews.normalization import (
-    IS_USABLE,
-    means_from_totals,
-    merge_user_totals,
-    subtract_means,
-    usable_reviews,
-    user_totals,
-)
-from clustally.operators.reviews.ranking import max_norm_ratings, top_products
+from clustally.operators.reviews.normalization import IS_USABLE, usable_reviews, user_totals
+from clustally.operators.reviews.ranking import leading_scores, top_products
 from clustally.sources.formats import REVIEW_COLUMNS, parse_reviews
 from clustally.sources.store import TableStore
 from clustally.streaming.job import StreamJob
@@ -141,9 +134,14 @@ class ProductLeaderboard(FeedJob):
         )
         store.tidy("ratings", self._per_pair)
         ratings = store.read("ratings")
-        means = means_from_totals(merge_user_totals(ratings))
-        scores = max_norm_ratings(subtract_means(ratings, means))
-        store.replace("ranking", top_products(scores, self._top))
+        users = summarize(
+            ratings,
+            "user_id",
+            n_reviews="sum(n_reviews)",
+            mean_rating="sum(total) / sum(n_reviews)",
+            max_rating="max(rating)",
+        )
+        store.replace("ranking", top_products(leading_scores(ratings, users, self._top), self._top))
 
     def result(self) -> DataFrame:
         """``place, product_id, max_norm_rating``."""

@@ -8,6 +8,7 @@ from clustally.operators.clusters import table
 from clustally.operators.kmeans import by_set, passes, seeding
 from clustally.operators.points import centers
 from clustally.operators.relational import medians, skew
+from clustally.operators.reviews import ranking
 from clustally.session import build_session
 from tests.support.tables import Tables, write_awkward_tables, write_empty_tables
 
@@ -89,6 +90,8 @@ def as_if_huge(monkeypatch, session_setting):
     """Lower every size limit, so that small tables take the paths that are meant for huge ones."""
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(ranking, "SHORTLISTED_USERS", 5)
     monkeypatch.setattr(medians, "MAX_SORTED_VALUES", 12)
     monkeypatch.setattr(medians, "HISTOGRAM_BINS", 64)
     monkeypatch.setattr(table, "MAX_COLLECTED_CLUSTERS", 1)

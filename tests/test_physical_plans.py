@@ -25,14 +25,14 @@ def test_rows_are_scored_without_a_shuffle_a_join_or_python(final_plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["best_products", "best_products_with_ties", "best_products_by_year", "doc_keywords"]
+    "name", ["top_products", "best_products_with_ties", "best_products_by_year", "doc_keywords"]
 )
 def test_a_lookup_aggregates_its_table_only_once(final_plan, as_if_huge, name):
     assert final_plan(name).count("FileScan") == 2
 
 
 def test_the_ranking_prunes_its_scans_and_sorts_nothing_whole(final_plan):
-    plan = final_plan("best_products")
+    plan = final_plan("top_products")
     assert "ts:bigint" not in plan and "Window" not in plan and "rangepartitioning" not in plan
     assert "PushedFilters: [IsNotNull" in plan and "TakeOrderedAndProject" in plan
 

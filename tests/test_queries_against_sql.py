@@ -28,7 +28,7 @@ WITH_SIZE_LIMITS = """
     point_silhouettes exact_silhouette reproducible_silhouette_report cluster_silhouette_profile
     silhouette_by_set cluster_representatives cluster_outliers cluster_quality_indices
     monthly_cluster_drift cluster_merge_candidates assign_clusters stream_normalize_ratings
-    stream_assign_clusters stream_silhouette_monitor
+    stream_assign_clusters stream_silhouette_monitor best_products stream_best_products
 """.split()
 
 

@@ -40,7 +40,7 @@ def test_lookup_equals_a_left_join_but_spreads_the_hot_key(skewed, weight):
 
 def test_repeated_join_equals_an_inner_join_but_spreads_the_hot_key(skewed):
     table = skewed.where("key != 5").groupBy("key").count()
-    with RepeatedJoin(skewed, "key") as prepared:
+    with RepeatedJoin(skewed, "key", n_keys=2001) as prepared:
         joined = prepared.join(table, "count")
         assert_same_rows(joined.collect(), skewed.join(table, "key").collect())
         assert largest_task_share(joined) < 1 / 4

@@ -35,6 +35,16 @@ def test_a_tie_for_the_last_place_is_cut_or_kept(reviews):
     )
 
 
+@pytest.mark.parametrize("shortlist, top", [(1, 1), (2, 2), (3, 2), (3, 3), (4, 5)])
+def test_the_length_of_the_user_shortlist_never_changes_a_ranking(
+    reviews, monkeypatch, shortlist, top
+):
+    monkeypatch.setattr(ranking, "SHORTLISTED_USERS", shortlist)
+    scores = ranking.max_norm_ratings(normalization.normalize_ratings(reviews))
+    expected = ranking.top_products_with_ties(scores, top).collect()
+    assert_same_rows(ranking.best_products_with_ties(reviews, top).collect(), expected)
+
+
 def test_other_columns_pass_through_whatever_their_names(reviews):
     normalized = normalization.normalize_ratings(reviews.selectExpr("*", "1 AS `shop no.`"))
     assert normalized.columns == [*reviews.columns, "shop no.", "norm_rating"]
