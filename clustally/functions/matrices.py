@@ -74,10 +74,13 @@ def _nearest_by_product(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
 def own_and_neighbor(
     distances: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each point's own and least other distance, and whose that is. Overwrites ``distances``."""
+    """From k-by-n distances: each point's own, its least other, and whose that is.
+
+    A point with the label -1 has no cluster of its own among these. Overwrites ``distances``.
+    """
     columns = np.arange(len(labels))
     own = distances[labels, columns]
-    distances[labels, columns] = np.inf
+    distances[labels, columns] = np.where(labels < 0, own, np.inf)
     neighbors = distances.argmin(axis=0)
     return own, distances[neighbors, columns], neighbors
 

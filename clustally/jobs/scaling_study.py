@@ -44,8 +44,7 @@ def scaling_study(
     cores = spark.sparkContext.defaultParallelism
     counts = partition_counts or sorted({max(1, cores // 4), max(1, cores // 2), cores})
     require_integers(1, partitions=min(counts))
-    executors = max(1, cores // int(spark.conf.get("spark.executor.cores", None) or cores))
-    executors = int(spark.conf.get("spark.executor.instances", None) or executors)
+    executors = _count_executors(spark)
     timings = [
         (executors, cores, count, min(count, cores), *_time_sweep(spark, path, settings, count))
         for count in counts
@@ -56,6 +55,13 @@ def scaling_study(
     return store.read("timings")
 
 
+def _count_executors(spark: SparkSession) -> int:
+    if instances := spark.conf.get("spark.executor.instances", None):
+        return int(instances)
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, cores // int(spark.conf.get("spark.executor.cores", None) or cores))
+
+
 def _time_sweep(
     spark: SparkSession, path: str, settings: SweepSettings, partitions: int
 ) -> tuple[int, int, int, int, int | None]:

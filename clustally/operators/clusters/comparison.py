@@ -9,6 +9,7 @@ from clustally.functions.numbers import double
 from clustally.functions.vectors import index_of_least, null_at, silhouette_score
 from clustally.operators.clusters.distances import ClusterShapes, split_off_own
 from clustally.operators.clusters.silhouette import point_silhouettes
+from clustally.operators.clusters.table import merge_blocks
 from clustally.operators.relational.grouping import summarize
 
 
@@ -72,12 +73,12 @@ def cluster_merge_candidates(clustering: DataFrame) -> DataFrame:
         cluster = f"get(_clusters, {index})"
         return f"struct(get(_distances, {index}) AS distance, {cluster}.cluster_id, {cluster}.n)"
 
-    measured = shapes.measure(
-        clustering,
-        shapes.with_distances,
-        _clusters="flatten(collect_list(_clusters))",
-        _distances="flatten(collect_list(_distances))",
-    )
+    measured = shapes.with_distances(shapes.with_blocks(clustering))
+    if shapes.single_block_size is None:
+        together = "flatten(collect_list(arrays_zip(_clusters, _distances)))"
+        measured = merge_blocks(measured, clustering.columns, entries=together).selectExpr(
+            "cluster_id", "entries._clusters", "entries._distances"
+        )
     partners = (
         split_off_own(measured)
         .selectExpr("*", f"{index_of_least('_others')} AS _next")

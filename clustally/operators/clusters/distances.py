@@ -13,8 +13,9 @@ from clustally.functions import matrices
 from clustally.functions.names import quoted
 from clustally.functions.vectors import index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
+from clustally.operators.clusters.neighbors import measure_with_numpy
 from clustally.operators.clusters.table import OWN_INDEX, ClusterTable
-from clustally.operators.points.centers import can_unroll, struct_array
+from clustally.operators.points.centers import can_unroll
 from clustally.operators.relational.grouping import summarize
 
 
@@ -25,7 +26,7 @@ class ClusterShapes(ClusterTable):
         self, moments: DataFrame, groups: Sequence[str] = (), dims: int | None = None
     ) -> None:
         super().__init__(moments.select(*groups, "cluster_id", "n", "centroid", "variance"), groups)
-        self.dims = len(self.rows[0].centroid) if self.rows else dims
+        self.dims = len(self.rows[0]["centroid"]) if self.rows else dims
 
     @classmethod
     def of(cls, clustering: DataFrame, *groups: str, dims: int | None = None) -> ClusterShapes:
@@ -81,43 +82,26 @@ def own_and_neighbor_distances(clustering: DataFrame, shapes: ClusterShapes) ->
     ``a`` and ``b`` are mean squared distances. Of equally near clusters the least id is the
     neighbour; without another cluster, ``b`` and ``neighbor_id`` are null.
     """
-    if shapes.rows and len(shapes.rows) > 1 and not can_unroll(len(shapes.rows), shapes.dims):
-        return _own_and_neighbor_in_batches(clustering, shapes)
-    return own_and_neighbor(clustering, shapes, shapes.with_distances)
+    size = shapes.single_block_size
+    if size is None or (shapes.rows and not can_unroll(size, shapes.dims)):
+        return measure_with_numpy(clustering, shapes, _mean_sq_distances)
+    return split_off_own(shapes.with_distances(shapes.with_blocks(clustering))).selectExpr(
+        *quoted(clustering.columns),
+        "get(_clusters, _own).n AS cluster_size",
+        "get(_distances, _own) AS a",
+        "array_min(_others) AS b",
+        f"get(_clusters, {index_of_least('_others')}).cluster_id AS neighbor_id",
+    )
 
 
 def nearest_clusters(points: DataFrame, shapes: ClusterShapes) -> DataFrame:
     """Add ``cluster_id``, the least id among the nearest clusters, and its ``mean_sq_dist``."""
-    unlabelled = points.selectExpr("*", "NULL AS cluster_id")
-    return own_and_neighbor(unlabelled, shapes, shapes.with_distances).selectExpr(
+    unlabelled = points.selectExpr("*", "int(NULL) AS cluster_id")
+    return own_and_neighbor_distances(unlabelled, shapes).selectExpr(
         *quoted(points.columns), "neighbor_id AS cluster_id", "b AS mean_sq_dist"
     )
 
 
-def own_and_neighbor(
-    clustering: DataFrame, clusters: ClusterTable, with_distances: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """:func:`own_and_neighbor_distances` for any way of measuring a point against a block."""
-
-    def pick(blocks: DataFrame) -> DataFrame:
-        return split_off_own(with_distances(blocks)).selectExpr(
-            "*",
-            "get(_clusters, _own).n AS cluster_size",
-            "get(_distances, _own) AS a",
-            "array_min(_others) AS b",
-            f"get(_clusters, {index_of_least('_others')}).cluster_id AS neighbor_id",
-        )
-
-    return clusters.measure(
-        clustering,
-        pick,
-        cluster_size="max(cluster_size)",
-        a="max(a)",
-        b="min(b)",
-        neighbor_id="min_by(neighbor_id, struct(b, neighbor_id)) FILTER (WHERE b IS NOT NULL)",
-    )
-
-
 def split_off_own(measured: DataFrame) -> DataFrame:
     """Add ``_own``, the own cluster's index in the block, and ``_others``, all other distances."""
     located = measured.selectExpr("*", f"{OWN_INDEX} AS _own")
@@ -131,24 +115,6 @@ def cluster_radii(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
     return shapes.frame.join(summarize(shapes.with_own(clustering), *keys, radius=radius), keys)
 
 
-def _own_and_neighbor_in_batches(clustering: DataFrame, shapes: ClusterShapes) -> DataFrame:
-    """The collected shapes go to each task once, instead of being attached to every point."""
-    ids, sizes, centroids, variances = map(np.array, zip(*shapes.rows))
-    label_type = clustering.schema["cluster_id"].dataType.simpleString()
-
-    @F.arrow_udf(f"cluster_size bigint, a double, b double, neighbor_id {label_type}")
-    def measure(batch: pa.Array, cluster_ids: pa.Array) -> pa.Array:
-        points, given = matrices.to_matrix(batch), cluster_ids.to_numpy()
-        labels = np.searchsorted(ids, given).clip(max=len(ids) - 1)
-        found = [
-            matrices.own_and_neighbor(
-                matrices.sq_distances(points[rows], centroids) + variances[:, None], labels[rows]
-            )
-            for rows in matrices.row_slices(len(points), len(ids))
-        ]
-        a, b, neighbors = map(np.concatenate, zip(*found))
-        unknown, neighbor_ids = ids[labels] != given, ids[neighbors].astype(given.dtype)
-        return struct_array(unknown, cluster_size=sizes[labels], a=a, b=b, neighbor_id=neighbor_ids)
-
-    measured = clustering.withColumn("_found", measure("point", "cluster_id"))
-    return measured.selectExpr(*quoted(clustering.columns), "_found.*")
+def _mean_sq_distances(clusters: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+    centroids, variances = matrices.to_matrix(clusters["centroid"]), clusters["variance"].to_numpy()
+    return lambda coords: matrices.sq_distances(coords, centroids) + variances[:, None]

@@ -8,15 +8,17 @@ shapes a cell and every point is scored, but no two points are ever paired.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clustally.functions import matrices
 from clustally.functions.vectors import dot, silhouette_score, sq_distance
-from clustally.operators.clusters.distances import ClusterShapes, cluster_radii, own_and_neighbor
+from clustally.operators.clusters.distances import ClusterShapes, cluster_radii
 from clustally.operators.clusters.moments import cluster_moments
+from clustally.operators.clusters.neighbors import measure_with_numpy
 from clustally.operators.clusters.table import ClusterTable
 from clustally.operators.relational.grouping import summarize
 
@@ -30,10 +32,7 @@ def approx_euclidean_silhouette(clustering: DataFrame, dims: int, seed: int) ->
     """``cluster_id, n, approx_silhouette``: the estimated mean score of each cluster's points."""
     clustering = clustering.select("point", "cluster_id")
     cells = ClusterTable(_cells(clustering, dims, seed), max_collected=MAX_COLLECTED_CLUSTERS)
-    if cells.rows is None or len(cells.rows) < 2:
-        measured = _measure_by_join(clustering, cells)
-    else:
-        measured = _measure_in_batches(clustering, cells)
+    measured = measure_with_numpy(clustering, cells, _mean_distances)
     score = silhouette_score("a", "b")
     return summarize(measured, "cluster_id", n="count(*)", approx_silhouette=f"avg({score})")
 
@@ -63,27 +62,19 @@ def _cells(clustering: DataFrame, dims: int, seed: int) -> DataFrame:
     )
 
 
-def _measure_by_join(clustering: DataFrame, cells: ClusterTable) -> DataFrame:
-    to_cell = f"sqrt({sq_distance('point', 'cell.centroid')} + cell.blur)"
-    mean = f"aggregate(c.cells, 0D, (total, cell) -> total + cell.n * {to_cell}) / c.n"
-    distances = f"transform(_clusters, c -> {mean}) AS _distances"
-    return own_and_neighbor(clustering, cells, lambda blocks: blocks.selectExpr("*", distances))
-
-
-def _measure_in_batches(clustering: DataFrame, cells: ClusterTable) -> DataFrame:
-    ids = np.array([row.cluster_id for row in cells.rows])
-    clusters = [tuple(map(np.array, zip(*row.cells))) for row in cells.rows]
+def _mean_distances(clusters: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+    cells = clusters["cells"].flatten()
+    centroids = matrices.to_matrix(cells.field("centroid"))
+    sizes, blurs = cells.field("n").to_numpy(), cells.field("blur").to_numpy()
+    counts = clusters["cells"].value_lengths().to_numpy()
+    first_cells = np.cumsum(counts) - counts
+    shares = sizes / np.repeat(clusters["n"].to_numpy(), counts)
 
-    @F.arrow_udf("a double, b double")
-    def mean_distances(batch: pa.Array, cluster_ids: pa.Array) -> pa.Array:
-        points = matrices.to_matrix(batch)
-        means = np.empty((len(clusters), len(points)))
-        for index, (sizes, centroids, blurs) in enumerate(clusters):
-            for rows in matrices.row_slices(len(points), centroids.size):
-                to_cells = np.sqrt(matrices.sq_distances(points[rows], centroids) + blurs[:, None])
-                means[index, rows] = (sizes / sizes.sum()) @ to_cells
-        a, b, _ = matrices.own_and_neighbor(means, np.searchsorted(ids, cluster_ids.to_numpy()))
-        return pa.StructArray.from_arrays([a, b], names=["a", "b"])
+    def from_points(coords: np.ndarray) -> np.ndarray:
+        means = np.empty((len(coords), len(counts)))
+        for rows in matrices.row_slices(len(coords), len(centroids)):
+            to_cells = np.sqrt(matrices.sq_distances(centroids, coords[rows]) + blurs)
+            means[rows] = np.add.reduceat(to_cells * shares, first_cells, axis=1)
+        return means.T
 
-    measured = clustering.withColumn("found", mean_distances("point", "cluster_id"))
-    return measured.select("cluster_id", "found.*")
+    return from_points

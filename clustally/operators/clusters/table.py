@@ -4,32 +4,43 @@ How many clusters there are depends on the data, so their number is checked firs
 
 * A few clusters are collected and become part of the plan. The points are not shuffled.
 * Many separate clusterings, each with few clusters, are joined to their points by group.
-* Anything larger is cut into blocks of clusters and lanes of points, which a shuffle join pairs up.
+* Anything larger is cut into blocks of clusters and lanes of points. A shuffle brings every lane
+  together with every block of its group, in *tiles* of bounded size.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import lanes, lookup
+from clustally.operators.relational.skew import lanes, lookup, spread_by
 from clustally.workspace import collect_at_most, materialize, small_table
 
 MAX_COLLECTED_CLUSTERS = 4096
+# A block that a join attaches to every single point must stay small.
 CLUSTERS_PER_BLOCK = 128
 # A group's entry in a join is a whole block, so fewer of them than usual may be broadcast.
 _MAX_HOT_GROUPS = 500
 
-# Where a point's own cluster is in its block, counted from 0, or -1 if it is in another block.
+# Where a point's own cluster is in its block, counted from 0, or -1 if it is not there.
 OWN_INDEX = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0) - 1"
 
 
+class Tiles(NamedTuple):
+    """Copies of the points, numbered by ``_row``, and of the clusters, partitioned by ``keys``."""
+
+    points: DataFrame
+    clusters: DataFrame
+    keys: list[str]
+
+
 class ClusterTable:
     """A table of ``cluster_id, n`` and further figures, computed once.
 
@@ -41,21 +52,30 @@ class ClusterTable:
         self, clusters: DataFrame, groups: Sequence[str] = (), max_collected: int | None = None
     ) -> None:
         self.groups = list(groups)
+        self.schema = clusters.schema
         self._clusters = clusters
         self._entry = f"struct({', '.join(c for c in clusters.columns if c not in self.groups)})"
         self._block = f"sort_array(collect_list({self._entry}))"
         limit = min(max_collected or MAX_COLLECTED_CLUSTERS, MAX_COLLECTED_CLUSTERS)
-        self.rows = None if groups else collect_at_most(clusters, limit)
-        if self.rows:
-            self.rows.sort(key=lambda row: row.cluster_id)
+        collected = None if groups else collect_at_most(clusters, limit)
+        self.rows = collected and [row.asDict(recursive=True) for row in sorted(collected)]
 
     @cached_property
     def frame(self) -> DataFrame:
         """The table as a DataFrame that is cheap to read again."""
         if self.rows is None:
             return materialize(self._clusters)
-        rows = (row.asDict(recursive=True).values() for row in self.rows)
-        return small_table(self._clusters.sparkSession, rows, self._clusters.schema)
+        return small_table(self._clusters.sparkSession, map(dict.values, self.rows), self.schema)
+
+    @cached_property
+    def single_block_size(self) -> int | None:
+        """The most clusters that a point meets, or ``None`` if they need several blocks."""
+        if not self.groups:
+            return None if self.rows is None else len(self.rows)
+        sizes = summarize(self.frame, *self.groups, n_clusters="count(*)")
+        largest = sizes.orderBy(F.expr("-n_clusters")).first()
+        size = largest.n_clusters if largest else 0
+        return size if size <= CLUSTERS_PER_BLOCK else None
 
     def with_own(self, clustering: DataFrame) -> DataFrame:
         """Add the struct ``own``: the figures of each point's own cluster."""
@@ -67,64 +87,52 @@ class ClusterTable:
         return lookup(clustering, entries, keys, weight="_weight").drop("_weight")
 
     def with_blocks(self, points: DataFrame) -> DataFrame:
-        """Add the array ``_clusters`` in order of id, repeating a point for each further block."""
+        """Add the array ``_clusters``, in order of id.
+
+        Where one block is not enough, a point is repeated for each, under the same ``_row``.
+        """
         if self.rows is not None:
-            text = json.dumps([row.asDict(recursive=True) for row in self.rows])
-            schema = f"array<{self._clusters.schema.simpleString()}>"
-            return points.withColumn("_clusters", F.from_json(F.lit(text), schema))
+            block = F.from_json(
+                F.lit(json.dumps(self.rows)), f"array<{self.schema.simpleString()}>"
+            )
+            return points.withColumn("_clusters", block)
         if self.single_block_size is None:
-            return self._tiles(points).drop("_row")
+            tiles = self.tiles(points, CLUSTERS_PER_BLOCK)
+            blocks = summarize(tiles.clusters, *tiles.keys, _clusters=self._block)
+            return tiles.points.join(blocks.hint("merge"), tiles.keys)
         blocks = summarize(self.frame, *self.groups, _weight="sum(n)", _clusters=self._block)
         matched = lookup(points, blocks, self.groups, "_weight", _MAX_HOT_GROUPS)
         return matched.where("_weight IS NOT NULL").drop("_weight")
 
-    def measure(
-        self, points: DataFrame, per_block: Callable[[DataFrame], DataFrame], /, **merges: str
-    ) -> DataFrame:
-        """Add the columns that ``per_block`` derives from ``_clusters``, with one row per point.
-
-        ``merges`` names those columns, each with the aggregate that combines it across blocks.
-        """
-        kept = quoted(points.columns)
-        if self.single_block_size is not None:
-            return per_block(self.with_blocks(points)).selectExpr(*kept, *merges)
-        point = f"first(struct({', '.join(kept)}))"
-        merged = summarize(per_block(self._tiles(points)), "_row", _point=point, **merges)
-        return merged.selectExpr("_point.*", *merges)
-
-    @cached_property
-    def single_block_size(self) -> int | None:
-        """The most clusters that a point meets, or ``None`` if they need several blocks."""
-        if not self.groups:
-            return None if self.rows is None else len(self.rows)
-        sizes = summarize(self.frame, *self.groups, n_clusters="count(*)")
-        largest = sizes.orderBy(F.expr("-n_clusters")).first()
-        size = largest.n_clusters if largest else 0
-        return size if size <= CLUSTERS_PER_BLOCK else None
-
-    def _tiles(self, points: DataFrame) -> DataFrame:
-        """Pair every lane of points with every block of clusters of the same group."""
-        keys = self.groups or ["_group"]
+    def tiles(self, points: DataFrame, clusters_per_block: int) -> Tiles:
+        """Arrange for every lane of points to meet every block of clusters of its group."""
+        groups = self.groups or ["_group"]
         # Generated ids are only stable once they are on disk.
         numbered = materialize(
             points.selectExpr("*", "0 AS _group", "monotonically_increasing_id() AS _row")
         )
         clusters = self.frame.selectExpr("*", "0 AS _group")
-        blocks_needed = f"int(ceil(count(*) / {CLUSTERS_PER_BLOCK}))"
-        layout = materialize(
-            summarize(numbered, *keys, _weight="count(*)", _lanes=lanes("count(*)")).join(
-                summarize(clusters, *keys, _blocks=blocks_needed), keys
-            )
+        lane_counts = summarize(numbered, *groups, _weight="count(*)", _lanes=lanes("count(*)"))
+        block_counts = summarize(
+            clusters, *groups, _blocks=f"int(ceil(count(*) / {clusters_per_block}))"
         )
-        blocks = summarize(
-            lookup(clusters, layout, keys, "_weight"),
-            *keys,
-            "_lanes",
+        layout = materialize(lane_counts.join(block_counts, groups))
+
+        point_copies = lookup(numbered, layout, groups, "_weight").selectExpr(
+            *quoted(numbered.columns),
+            "explode(sequence(0, _blocks - 1)) AS _block",
+            "pmod(hash(_row), _lanes) AS _lane",
+        )
+        cluster_copies = lookup(clusters, layout, groups, "_weight").selectExpr(
+            *clusters.columns,
             "pmod(hash(cluster_id), _blocks) AS _block",
-            _clusters=self._block,
-        ).selectExpr(*keys, "_block", "explode(sequence(0, _lanes - 1)) AS _lane", "_clusters")
-        copies = lookup(numbered, layout, keys, "_weight").selectExpr(
-            "*", "pmod(hash(_row), _lanes) AS _lane", "explode(sequence(0, _blocks - 1)) AS _block"
+            "explode(sequence(0, _lanes - 1)) AS _lane",
         )
-        tiles = copies.join(blocks.hint("merge"), [*keys, "_block", "_lane"])
-        return tiles.select(*quoted(points.columns), "_row", "_clusters")
+        keys = [*groups, "_block", "_lane"]
+        return Tiles(spread_by(point_copies, *keys), spread_by(cluster_copies, *keys), keys)
+
+
+def merge_blocks(measured: DataFrame, kept: Sequence[str], /, **merges: str) -> DataFrame:
+    """One row per ``_row`` again: the ``kept`` columns, and the ``merges`` over its blocks."""
+    point = f"first(struct({', '.join(quoted(kept))}))"
+    return summarize(measured, "_row", _point=point, **merges).selectExpr("_point.*", *merges)

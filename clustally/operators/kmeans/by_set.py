@@ -29,7 +29,7 @@ from clustally.operators.kmeans.batches import (
 from clustally.operators.points.validation import set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
-from clustally.operators.relational.skew import lookup, shuffle_width
+from clustally.operators.relational.skew import lookup, spread_by
 from clustally.workspace import materialize
 
 # No task holds much more than this many points or cells of a set.
@@ -59,7 +59,7 @@ def choose_k_by_set(points: DataFrame, ks: Sequence[int], seed: int) -> DataFram
 
     shard = f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard"
     large = used.where(f"n_points > {MAX_TASK_POINTS}").selectExpr(*_MEMBER, shard)
-    large = materialize(_spread(large, "point_id"))
+    large = materialize(spread_by(large, "point_id"))
     centers = _fit_large_sets(_condense(large, largest, seed), ks, seed)
     return labelled.unionByName(_label_by_best_model(large, centers, max(ks)))
 
@@ -169,10 +169,5 @@ def _in_id_order(rows: pa.Table) -> tuple[pa.Table, Batch]:
     return ordered, Batch.from_arrow(ordered.to_batches()[0])
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores. Spark would size the tasks by bytes, not by work."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
-
-
 def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    return _spread(rows, *keys).groupBy(*keys)
+    return spread_by(rows, *keys).groupBy(*keys)

@@ -50,7 +50,7 @@ def assign_clusters(points: DataFrame, centers: DataFrame, dims: int) -> DataFra
     masked = points.selectExpr(*others, f"IF({is_point('point', dims)}, point, NULL) AS point")
     shapes = ClusterShapes.of_centers(centers.where(is_point("center", dims)), dims=dims)
     if shapes.rows is not None:
-        collected = Centers.from_pairs((row.cluster_id, row.centroid) for row in shapes.rows)
+        collected = Centers.from_pairs((row["cluster_id"], row["centroid"]) for row in shapes.rows)
         return with_nearest(masked, collected)
     packed = masked.where("point IS NOT NULL").selectExpr("point", "struct(*) AS _source")
     assigned = nearest_clusters(packed, shapes).selectExpr(
@@ -65,15 +65,9 @@ def refine_clustering(points: DataFrame, dims: int, iterations: int) -> DataFram
     Gives ``point_id, old_cluster, new_cluster, sq_dist, moved``; no rows if no point has a label.
     """
     moments = cluster_moments(points.where(IS_LABELLED))
-    start = Centers.from_table(
-        moments.selectExpr("cluster_id AS center_id", "centroid AS center"), dims
-    )
-    if start:
-        assigned = with_nearest(
-            points, fit_from_centers(points, start, StopRule(iterations)).centers
-        )
-    else:
-        assigned = with_nearest(points.where("false"), start)
+    centroids = moments.selectExpr("cluster_id AS center_id", "centroid AS center")
+    model = fit_from_centers(points, Centers.from_table(centroids, dims), StopRule(iterations))
+    assigned = with_nearest(points if model.centers else points.where("false"), model.centers)
     return assigned.selectExpr(
         "point_id",
         "cluster_id AS old_cluster",

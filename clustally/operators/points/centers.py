@@ -92,12 +92,6 @@ def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
     return _nearest_in_batches(points, centers)
 
 
-def struct_array(missing: np.ndarray, **fields: np.ndarray) -> pa.StructArray:
-    """The result of an Arrow UDF, with all fields null where ``missing`` is set."""
-    arrays = [pa.array(values, mask=missing) for values in fields.values()]
-    return pa.StructArray.from_arrays(arrays, names=list(fields))
-
-
 def _nearest_by_expression(points: DataFrame, centers: Centers) -> DataFrame:
     distances = (sq_distance("point", center, centers.dims) for center in centers.coords)
     ids = ", ".join(f"{center_id:d}L" for center_id in centers.ids)
@@ -118,7 +112,8 @@ def _nearest_in_batches(points: DataFrame, centers: Centers) -> DataFrame:
         if not missing.all():
             present = matrices.to_matrix(batch.drop_null())
             labels[~missing], distances[~missing] = matrices.nearest(present, coords)
-        return struct_array(missing, center_id=ids[labels], sq_dist=distances)
+        fields = [pa.array(values, mask=missing) for values in (ids[labels], distances)]
+        return pa.StructArray.from_arrays(fields, names=["center_id", "sq_dist"])
 
     found = points.withColumn("_found", nearest_center("point"))
     return found.selectExpr(*quoted(points.columns), "_found.*")

@@ -1,4 +1,4 @@
-"""A many-to-one join that no hot key can unbalance.
+"""Many-to-one joins that no hot key can unbalance.
 
 Spark's adaptive skew handling does not apply when one side of a join is a fresh aggregate, which
 is the usual case here: reviews meet their user's mean, words their document count.
@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
 from clustally.workspace import cached
 
@@ -121,7 +122,7 @@ class RepeatedJoin:
 
     @cached_property
     def _lanes(self) -> Column:
-        width = _LANES_PER_TASK * shuffle_width(self._rows.sparkSession)
+        width = _LANES_PER_TASK * _shuffle_width(self._rows.sparkSession)
         return F.when(F.col(self._key).isin(self._hot_keys), width).otherwise(1)
 
     @property
@@ -139,12 +140,12 @@ class RepeatedJoin:
         return placed
 
 
-def shuffle_width(spark: SparkSession) -> int:
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` over all cores. Spark would size the tasks by bytes, not by work."""
+    return rows.repartition(_shuffle_width(rows.sparkSession), *keys)
+
+
+def _shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions, but at least one for each core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
-
-
-def quoted(columns: Sequence[str]) -> list[str]:
-    """Column names as expressions, whatever characters they hold."""
-    return ["`{}`".format(column.replace("`", "``")) for column in columns]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from clustally.operators.clusters import table
+from clustally.operators.clusters import neighbors, table
 from clustally.operators.kmeans import by_set, passes, seeding
 from clustally.operators.points import centers
 from clustally.operators.relational import medians, skew
@@ -96,6 +96,7 @@ def as_if_huge(monkeypatch, session_setting):
     monkeypatch.setattr(medians, "HISTOGRAM_BINS", 64)
     monkeypatch.setattr(table, "MAX_COLLECTED_CLUSTERS", 1)
     monkeypatch.setattr(table, "CLUSTERS_PER_BLOCK", 2)
+    monkeypatch.setattr(neighbors, "CLUSTERS_PER_TILE", 2)
     monkeypatch.setattr(centers, "MAX_UNROLLED_TERMS", 0)
     monkeypatch.setattr(passes, "MAX_COLLECTED_PARTIALS", 0)
     monkeypatch.setattr(seeding, "FARTHEST_CANDIDATES", 3)
