@@ -57,7 +57,7 @@ class TableStore:
 
     def paths(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers that do not use this library."""
-        return [f"{self.folder}/{part['path']}" for part in self._tables[name]["parts"]]
+        return [f"{self.folder}/{part['path']}" for part in self._table(name)["parts"]]
 
     def unused_paths(self) -> list[str]:
         """The folders that no table needs any more: superseded parts, and those of failed runs.
@@ -77,7 +77,7 @@ class TableStore:
     def read_merged(self, name: str, combine: Combine) -> DataFrame:
         """One row per key of a table whose parts each have one; ``combine`` merges several."""
         rows = self.read(name)
-        return combine(rows) if len(self._tables[name]["parts"]) > 1 else rows
+        return combine(rows) if len(self._table(name)["parts"]) > 1 else rows
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as read back from their files."""
@@ -128,16 +128,16 @@ class TableStore:
     def attach(self, name: str, part: Part) -> None:
         """Add a written part to a table."""
         self._declare(name, part.schema)
-        self._tables[name]["parts"].append({"path": part.path, "generation": 0})
+        self._table(name)["parts"].append({"path": part.path, "generation": 0})
 
     def compact(self, name: str, combine: Combine | None = None) -> None:
         """Rewrite a table as one part. ``combine`` merges the rows that parts hold for one key."""
-        if len(self._tables[name]["parts"]) > 1:
-            self._fold(name, len(self._tables[name]["parts"]), combine)
+        if len(self._table(name)["parts"]) > 1:
+            self._fold(name, len(self._table(name)["parts"]), combine)
 
     def tidy(self, name: str, combine: Combine | None = None) -> None:
         """Compact only the newest parts, so that a stream rewrites each row just a few times."""
-        parts = self._tables[name]["parts"]
+        parts = self._table(name)["parts"]
         while (
             len(parts) >= PARTS_PER_FOLD
             and parts[-PARTS_PER_FOLD]["generation"] == parts[-1]["generation"]
@@ -148,6 +148,11 @@ class TableStore:
         """Publish all changes to tables and state at once."""
         self._commits.append({"tables": self._tables, "state": self.state})
 
+    def _table(self, name: str) -> dict:
+        if name not in self._tables:
+            raise LookupError(f"{self.folder} has no table {name}, only {sorted(self._tables)}")
+        return self._tables[name]
+
     def _declare(self, name: str, schema: StructType) -> None:
         self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": []})
         declared, given = self._schema(name).simpleString(), schema.simpleString()
@@ -155,7 +160,7 @@ class TableStore:
             raise ValueError(f"table {name} holds {declared}, not {given}")
 
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._table(name)["schema"])
 
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         if not paths:
@@ -168,7 +173,7 @@ class TableStore:
         return Part(path, rows.schema)
 
     def _fold(self, name: str, count: int, combine: Combine | None) -> None:
-        parts = self._tables[name]["parts"]
+        parts = self._table(name)["parts"]
         rows = self._scan(self.paths(name)[-count:], self._schema(name))
         folded = self._write(combine(rows) if combine else rows)
         parts[-count:] = [{"path": folded.path, "generation": parts[-count]["generation"] + 1}]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from clustally.functions.text import split_words
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.text.counts import doc_term_counts
 from clustally.sources.store import TableStore
 from clustally.streaming.job import StreamJob
 
@@ -18,8 +18,19 @@ class WordCounter(StreamJob):
     """
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        terms = doc_term_counts(source.select("batch_no", "text"))
-        return terms.selectExpr("word", "n", "1L AS n_docs", "batch_no AS last_batch")
+        # A document's words, followed by each of its different words once more.
+        listed = "posexplode(concat(words, array_distinct(words))) AS (position, word)"
+        return (
+            source.selectExpr("batch_no AS last_batch", f"{split_words('text')} AS words")
+            .selectExpr("*", "size(words) AS length")
+            .selectExpr("last_batch", "length", listed)
+            .selectExpr(
+                "word",
+                "int(position < length) AS n",
+                "int(position >= length) AS n_docs",
+                "last_batch",
+            )
+        )
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         store.append("words", self._per_word(batch))

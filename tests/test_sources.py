@@ -12,6 +12,7 @@ from clustally.sources import formats, store
 from clustally.sources.journal import Journal
 from clustally.sources.lines import read_lines
 from clustally.sources.store import TableStore
+from clustally.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 
 
@@ -90,6 +91,16 @@ class TestTextFiles:
         )
 
 
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, awkward, monkeypatch):
+    def tasks(heavy):
+        return read_table(spark, awkward.folder, "pickups", heavy).rdd.getNumPartitions()
+
+    assert tasks(heavy=True) == 1
+    monkeypatch.setattr("clustally.sources.tables.HEAVY_TASK_BYTES", 1)
+    cores = spark.sparkContext.defaultParallelism
+    assert (tasks(heavy=False), tasks(heavy=True)) == (1, cores if cores > 2 else 1)
+
+
 class TestStore:
     def test_journals_keep_their_order_and_refuse_a_second_writer(self, spark, tmp_path):
         for length in range(6):
@@ -120,6 +131,10 @@ class TestStore:
         assert spark.read.parquet(*after.paths("b")).collect() == [(3,)]
         assert after.unused_paths() == before.paths("a")
 
+    def test_a_missing_table_is_named(self, spark, tmp_path):
+        with pytest.raises(LookupError, match="no table absent"):
+            TableStore(spark, str(tmp_path)).read("absent")
+
     def test_rows_of_another_schema_are_refused(self, spark, tmp_path):
         tables = TableStore(spark, str(tmp_path))
         tables.append("a", numbers(spark, 1))
