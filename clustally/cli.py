@@ -35,8 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _build_parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:34}{query.__doc__}")
+        lines = (f"{name:34}{query.__doc__}\n" for name, query in all_queries().items())
+        print("".join(lines), end="")
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("clustally").setLevel(logging.INFO)

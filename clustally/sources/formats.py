@@ -22,7 +22,6 @@ from clustally.functions.numbers import (
 from clustally.functions.vectors import is_point
 from clustally.sources.lines import read_lines
 
-DOCUMENT_COLUMNS = ("doc_id", "file_name", "text", "n_chars")
 REVIEW_COLUMNS = ("product_id", "user_id", "rating", "ts")
 
 TOO_FEW_FIELDS = "too few fields"
