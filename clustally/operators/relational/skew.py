@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
-from clustally.workspace import cached
+from clustally.workspace import cached, materialize
 
 # A key is hot from this many rows on.
 HOT_ROWS = 50_000
@@ -23,6 +23,10 @@ HOT_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 # A table with a few numbers for each of this many keys takes some tens of megabytes.
 MAX_BROADCAST_KEYS = 500_000
+# A table that was measured is broadcast up to this size.
+MAX_BROADCAST_BYTES = 32 << 20
+# What a row of a broadcast table takes beside its values.
+_ROW_OVERHEAD_BYTES = 32
 # Where no counts are at hand, hot keys are spotted in a sample with this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Lanes go to tasks by hash, so it takes several lanes per task to load the tasks evenly.
@@ -48,6 +52,19 @@ def lanes(weight: str) -> str:
     return f"CAST(greatest(ceil({weight} / {HOT_ROWS}), 1) AS INT)"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is small enough to be sent to every executor. This reads the table."""
+    row = f"CAST(struct({', '.join(quoted(table.columns))}) AS STRING)"
+    (size,) = table.selectExpr(f"sum(octet_length({row}) + {_ROW_OVERHEAD_BYTES})").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_side(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once. Joins then broadcast it if it measures small, and else shuffle it."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -45,6 +45,12 @@ class FileSystem:
         """The names of the entries of a folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def make_folder(self, path: str) -> str:
+        """Create a folder with its parents, and return its full location."""
+        folder = self._files.makeQualified(self._path(path))
+        self._files.mkdirs(folder)
+        return folder.toString()
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))

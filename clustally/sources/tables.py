@@ -18,7 +18,11 @@ SCHEMAS = {
     "pickup_lines": _ARCHIVED_LINE,
     "point_lines": _ARCHIVED_LINE,
     "corpus_lines": "doc_id bigint, batch_no int, file_name string, text string",
-    "documents": "doc_id bigint, text string, lang string, source string",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "pages": "page_id bigint, url string, html string",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "pickups": (
         "point_id bigint, point array<double>, cluster_id int, coarse_id int, "

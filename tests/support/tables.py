@@ -1,5 +1,6 @@
 """A folder of tables as Spark and DuckDB see it, and small made-up folders full of odd rows."""
 
+import os
 from datetime import datetime, timedelta
 
 import duckdb
@@ -31,7 +32,8 @@ class Tables:
         self.folder = folder
         self.duckdb = duckdb.connect()
         for name in SCHEMAS:
-            self.duckdb.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+            if os.path.exists(path := f"{folder}/{name}.parquet"):
+                self.duckdb.sql(f"CREATE VIEW {name} AS FROM '{path}'")
 
     def query(self, name):
         return all_queries()[name](self.spark, self.folder)
