@@ -1,0 +1,62 @@
+"""Connected components of a graph of any size, by repeated contraction.
+
+Each task turns its share of the edges into stars. A node that ends up in several stars ties their
+hubs together, which gives a smaller graph to solve in the same way. Nodes pick among hubs by a hash
+that changes from level to level, so even a long chain needs only logarithmically many levels.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from clustally.operators.relational.grouping import summarize
+from clustally.operators.relational.skew import lookup
+from clustally.workspace import materialize
+
+EDGES_PER_TASK = 1_000_000
+
+
+def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
+    """``node`` and ``label`` for both ends of all ``edges`` (``node``, ``other``), as bigints.
+
+    Two nodes have the same label if and only if they are connected; it is one of their component's
+    nodes. ``edges`` is read twice.
+    """
+    n_tasks = max(math.ceil(edges.count() / EDGES_PER_TASK), 1)
+    shares = edges.select("node", "other").repartition(n_tasks)
+    stars = materialize(shares.mapInArrow(_stars, "node bigint, hub bigint"))
+    if n_tasks == 1:
+        return stars.withColumnRenamed("hub", "label")
+
+    choices = summarize(stars, "node", label=f"min_by(hub, xxhash64({level}, hub))", n="count(*)")
+    ties = lookup(stars, choices, ["node"], weight="n").where("hub != label")
+    coarser = materialize(ties.selectExpr("hub AS node", "label AS other").distinct())
+    merged = connected_components(coarser, level + 1).selectExpr("node AS label", "label AS final")
+    labeled = lookup(choices, merged, ["label"])
+    return materialize(labeled.selectExpr("node", "coalesce(final, label) AS label"))
+
+
+def least_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the least one that the edges connect it with."""
+    roots = np.arange(n_nodes)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortcut := roots[roots], roots):
+            roots = shortcut
+        left, right = roots[left], roots[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return roots
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = [np.column_stack([batch["node"], batch["other"]]) for batch in batches]
+    if edges:
+        nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
+        hubs = nodes[least_connected(len(nodes), *ends.reshape(-1, 2).T)]
+        yield pa.record_batch({"node": nodes, "hub": hubs})
