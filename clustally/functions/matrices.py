@@ -10,6 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from clustally.functions.vectors import UNUSABLE_POINT
+
 # Points are processed in slices whose temporary arrays fit a CPU cache.
 SLICE_VALUES = 1 << 16
 # Relative gap between two distances below which a matrix product cannot be trusted to order them.
@@ -21,7 +23,7 @@ def to_matrix(points: pa.Array) -> np.ndarray:
     lengths = points.value_lengths().to_numpy(zero_copy_only=False)
     values = points.flatten().to_numpy(zero_copy_only=False)
     if points.null_count or np.ptp(lengths) or not np.isfinite(values).all():
-        raise ValueError("points must have one length and finite coordinates; see usable_points")
+        raise ValueError(UNUSABLE_POINT)
     return np.asfortranarray(values.reshape(len(points), -1), dtype=np.float64)
 
 

@@ -12,6 +12,7 @@ from clustally.functions.numbers import INFINITY, double
 
 # Longer sums make the generated Java methods too large for the JIT compiler.
 MAX_UNROLLED_DIMS = 16
+UNUSABLE_POINT = "points must have one length and finite coordinates; see usable_points"
 
 # An array expression, or the coordinates of a constant vector.
 Vector = str | Sequence[float]
@@ -25,6 +26,12 @@ def is_point(point: str, dims: int | None = None) -> str:
     return f"coalesce({length} AND {finite}, false)"
 
 
+def if_point(point: str, dims: int, value: str) -> str:
+    """``value``, or an error unless ``point`` is null or exactly ``dims`` finite numbers."""
+    is_sound = f"{point} IS NULL OR {is_point(point, dims)}"
+    return f"IF({is_sound}, {value}, raise_error('{UNUSABLE_POINT}'))"
+
+
 def dot(left: str, right: Vector, dims: int | None = None) -> str:
     """The dot product of two vectors."""
     return _sum_of(lambda x, y: f"{x} * {y}", left, right, dims)

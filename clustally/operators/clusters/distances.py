@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions import matrices
 from clustally.functions.names import quoted
-from clustally.functions.vectors import index_of_least, null_at, sq_distance
+from clustally.functions.vectors import if_point, index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.neighbors import measure_with_numpy
 from clustally.operators.clusters.table import OWN_INDEX, ClusterTable
@@ -49,7 +49,8 @@ class ClusterShapes(ClusterTable):
         if can_unroll(self.single_block_size, self.dims):
             clusters = (f"get(_clusters, {index})" for index in range(self.single_block_size))
             terms = (f"{self.from_centroid(cluster)} + {cluster}.variance" for cluster in clusters)
-            return blocks.selectExpr("*", f"array({', '.join(terms)}) AS _distances")
+            checked = if_point("point", self.dims, f"array({', '.join(terms)})")
+            return blocks.selectExpr("*", f"{checked} AS _distances")
 
         @F.arrow_udf("array<double>")
         def mean_sq_distances(
@@ -82,8 +83,8 @@ def own_and_neighbor_distances(clustering: DataFrame, shapes: ClusterShapes) ->
     ``a`` and ``b`` are mean squared distances. Of equally near clusters the least id is the
     neighbour; without another cluster, ``b`` and ``neighbor_id`` are null.
     """
-    size = shapes.single_block_size
-    if size is None or (shapes.rows and not can_unroll(size, shapes.dims)):
+    has_clusters = shapes.rows != []
+    if has_clusters and not (shapes.dims and can_unroll(shapes.single_block_size, shapes.dims)):
         return measure_with_numpy(clustering, shapes, _mean_sq_distances)
     return split_off_own(shapes.with_distances(shapes.with_blocks(clustering))).selectExpr(
         *quoted(clustering.columns),

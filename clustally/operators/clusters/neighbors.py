@@ -6,6 +6,7 @@ This serves models that are too large to write as expressions, under any notion
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,12 @@ from clustally.operators.clusters.table import ClusterTable, merge_blocks
 
 CLUSTERS_PER_TILE = 2048
 _MEASURES = "cluster_size bigint, a double, b double, neighbor_id bigint"
+_ACROSS_BLOCKS = {
+    "cluster_size": "max(cluster_size)",
+    "a": "max(a)",
+    "b": "min(b)",
+    "neighbor_id": "min_by(neighbor_id, struct(b, neighbor_id)) FILTER (WHERE b IS NOT NULL)",
+}
 
 # Turns some clusters into a function from n points to their k-by-n distances.
 Metric = Callable[[pa.RecordBatch], Callable[[np.ndarray], np.ndarray]]
@@ -55,18 +62,16 @@ def _tile_by_tile(clustering: DataFrame, clusters: ClusterTable, metric: Metric)
         found = _measure(points, labels, by_id, metric)
         return pa.table(lane.columns + found.columns, names=lane.column_names + found.column_names)
 
-    lanes, blocks, keys = clusters.tiles(clustering, CLUSTERS_PER_TILE)
-    # Both sides descend from the same table, and Spark tells only freshly named columns apart.
-    lanes, blocks = lanes.toDF(*lanes.columns), blocks.toDF(*blocks.columns)
-    schema = StructType([*lanes.schema, *StructType.fromDDL(_MEASURES)])
-    return merge_blocks(
-        lanes.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(measure, schema),
-        clustering.columns,
-        cluster_size="max(cluster_size)",
-        a="max(a)",
-        b="min(b)",
-        neighbor_id="min_by(neighbor_id, struct(b, neighbor_id)) FILTER (WHERE b IS NOT NULL)",
-    )
+    results = []
+    for lanes, blocks, keys in clusters.tiles_by_size(clustering, CLUSTERS_PER_TILE):
+        # Both sides descend from the same table, and Spark tells only freshly named columns apart.
+        lanes, blocks = lanes.toDF(*lanes.columns), blocks.toDF(*blocks.columns)
+        schema = StructType([*lanes.schema, *StructType.fromDDL(_MEASURES)])
+        measured = lanes.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(measure, schema)
+        if "_row" in lanes.columns:
+            measured = merge_blocks(measured, clustering.columns, **_ACROSS_BLOCKS)
+        results.append(measured.selectExpr(*quoted(clustering.columns), *_ACROSS_BLOCKS))
+    return reduce(DataFrame.union, results)
 
 
 def _measure(

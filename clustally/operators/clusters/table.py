@@ -11,7 +11,7 @@ How many clusters there are depends on the data, so their number is checked firs
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from clustally.functions.names import quoted
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import lanes, lookup, spread_by
+from clustally.operators.relational.skew import lanes, lookup, lookup_stored, spread_by
 from clustally.workspace import collect_at_most, materialize, small_table
 
 MAX_COLLECTED_CLUSTERS = 4096
+# A point finds its own cluster by a search among up to this many, and else by a join.
+MAX_SEARCHED_CLUSTERS = 32
 # A block that a join attaches to every single point must stay small.
 CLUSTERS_PER_BLOCK = 128
 # A group's entry in a join is a whole block, so fewer of them than usual may be broadcast.
@@ -34,7 +36,10 @@ OWN_INDEX = "coalesce(int(array_position(_clusters.cluster_id, cluster_id)), 0)
 
 
 class Tiles(NamedTuple):
-    """Copies of the points, numbered by ``_row``, and of the clusters, partitioned by ``keys``."""
+    """Copies of the points and of the clusters, partitioned by ``keys``.
+
+    If points meet several blocks, their copies share a number ``_row``.
+    """
 
     points: DataFrame
     clusters: DataFrame
@@ -79,12 +84,12 @@ class ClusterTable:
 
     def with_own(self, clustering: DataFrame) -> DataFrame:
         """Add the struct ``own``: the figures of each point's own cluster."""
-        if self.rows is not None:
+        if self.rows is not None and len(self.rows) <= MAX_SEARCHED_CLUSTERS:
             own = f"get(_clusters, {OWN_INDEX}) AS own"
             return self.with_blocks(clustering).selectExpr(*quoted(clustering.columns), own)
         keys = [*self.groups, "cluster_id"]
         entries = self.frame.selectExpr(*keys, "n AS _weight", f"{self._entry} AS own")
-        return lookup(clustering, entries, keys, weight="_weight").drop("_weight")
+        return lookup_stored(clustering, entries, keys, weight="_weight").drop("_weight")
 
     def with_blocks(self, points: DataFrame) -> DataFrame:
         """Add the array ``_clusters``, in order of id.
@@ -106,24 +111,42 @@ class ClusterTable:
 
     def tiles(self, points: DataFrame, clusters_per_block: int) -> Tiles:
         """Arrange for every lane of points to meet every block of clusters of its group."""
+        points = points.selectExpr("*", "0 AS _group")
+        return self._tiles(_numbered(points), self._layout(points, clusters_per_block))
+
+    def tiles_by_size(self, points: DataFrame, clusters_per_block: int) -> Iterator[Tiles]:
+        """Like :meth:`tiles`, but only groups of several blocks have their points numbered."""
+        points = points.selectExpr("*", "0 AS _group")
+        layout = self._layout(points, clusters_per_block)
+        whole, split = layout.where("_blocks = 1"), layout.where("_blocks > 1")
+        is_any_split = not split.isEmpty()
+        if is_any_split:
+            theirs = lookup_stored(points, split, self.groups or ["_group"], "_weight")
+            theirs = theirs.where("_blocks > 1").select(quoted(points.columns))
+            yield self._tiles(_numbered(theirs), split)
+        if self.groups or not is_any_split:
+            yield self._tiles(points, whole)
+
+    def _layout(self, points: DataFrame, clusters_per_block: int) -> DataFrame:
+        """For each group, its ``_weight`` in points and its numbers of lanes and blocks."""
         groups = self.groups or ["_group"]
-        # Generated ids are only stable once they are on disk.
-        numbered = materialize(
-            points.selectExpr("*", "0 AS _group", "monotonically_increasing_id() AS _row")
-        )
-        clusters = self.frame.selectExpr("*", "0 AS _group")
-        lane_counts = summarize(numbered, *groups, _weight="count(*)", _lanes=lanes("count(*)"))
+        lane_counts = summarize(points, *groups, _weight="count(*)", _lanes=lanes("count(*)"))
         block_counts = summarize(
-            clusters, *groups, _blocks=f"int(ceil(count(*) / {clusters_per_block}))"
+            self.frame.selectExpr("*", "0 AS _group"),
+            *groups,
+            _blocks=f"int(ceil(count(*) / {clusters_per_block}))",
         )
-        layout = materialize(lane_counts.join(block_counts, groups))
+        return materialize(lane_counts.join(block_counts, groups))
 
-        point_copies = lookup(numbered, layout, groups, "_weight").selectExpr(
-            *quoted(numbered.columns),
+    def _tiles(self, points: DataFrame, layout: DataFrame) -> Tiles:
+        groups = self.groups or ["_group"]
+        clusters = self.frame.selectExpr("*", "0 AS _group")
+        point_copies = lookup_stored(points, layout, groups, "_weight").selectExpr(
+            *quoted(points.columns),
             "explode(sequence(0, _blocks - 1)) AS _block",
-            "pmod(hash(_row), _lanes) AS _lane",
+            "pmod(hash(point, spark_partition_id()), _lanes) AS _lane",
         )
-        cluster_copies = lookup(clusters, layout, groups, "_weight").selectExpr(
+        cluster_copies = lookup_stored(clusters, layout, groups, "_weight").selectExpr(
             *clusters.columns,
             "pmod(hash(cluster_id), _blocks) AS _block",
             "explode(sequence(0, _lanes - 1)) AS _lane",
@@ -132,6 +155,11 @@ class ClusterTable:
         return Tiles(spread_by(point_copies, *keys), spread_by(cluster_copies, *keys), keys)
 
 
+def _numbered(points: DataFrame) -> DataFrame:
+    """Add ``_row``. Generated ids are only stable once they are on disk."""
+    return materialize(points.selectExpr("*", "monotonically_increasing_id() AS _row"))
+
+
 def merge_blocks(measured: DataFrame, kept: Sequence[str], /, **merges: str) -> DataFrame:
     """One row per ``_row`` again: the ``kept`` columns, and the ``merges`` over its blocks."""
     point = f"first(struct({', '.join(quoted(kept))}))"

@@ -5,7 +5,7 @@ An ``order`` is a list of expressions that sort ascending; negate a number to so
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,13 +92,22 @@ def with_ranks(rows: DataFrame, /, **scores: str) -> DataFrame:
     Only the distinct scores are sorted, so large ties cost nothing. ``rows`` is read several
     times and should be cheap to read or materialized.
     """
+    return _with_ranks(rows, scores, "n_greater + 1")
+
+
+def with_mean_ranks(rows: DataFrame, /, **scores: str) -> DataFrame:
+    """Like :func:`with_ranks`, but tied rows share the mean of the places that they take."""
+    return _with_ranks(rows, scores, "n_greater + (n_tied + 1) / 2")
+
+
+def _with_ranks(rows: DataFrame, scores: Mapping[str, str], rank: str) -> DataFrame:
     pairs = ", ".join(f"'{name}', {score}" for name, score in scores.items())
     stacked = rows.selectExpr(f"stack({len(scores)}, {pairs}) AS (measure, score)")
     ties = summarize(stacked, "measure", "score", n_tied="count(*)")
     ranks = materialize(totals_before(ties, ["-score"], "measure", n_greater="n_tied"))
     for name, score in scores.items():
         table = ranks.where(f"measure = '{name}'").selectExpr(
-            f"score AS {score}", "n_tied AS _tied", f"n_greater + 1 AS {name}"
+            f"score AS {score}", "n_tied AS _tied", f"{rank} AS {name}"
         )
         rows = lookup(rows, table, [score], weight="_tied").drop("_tied")
     return rows

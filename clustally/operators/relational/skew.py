@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clustally.functions.names import quoted
@@ -29,8 +29,6 @@ MAX_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 32
 # Where no counts are at hand, hot keys are spotted in a sample with this many rows of each.
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-# Lanes go to tasks by hash, so it takes several lanes per task to load the tasks evenly.
-_LANES_PER_TASK = 4
 
 
 def hottest(table: DataFrame, weight: str, limit: int | None = None) -> DataFrame:
@@ -41,10 +39,7 @@ def hottest(table: DataFrame, weight: str, limit: int | None = None) -> DataFram
 
 def spot_hot_keys(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """The keys that look hot in a small sample of ``rows``, at most ``limit`` of them."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    sizes = summarize(sample, *keys, _size=f"count(*) / {fraction}D")
-    return hottest(sizes, "_size", limit).drop("_size")
+    return _hot_key_sizes(rows, keys, limit).drop("_size")
 
 
 def lanes(weight: str) -> str:
@@ -102,12 +97,21 @@ def lookup(
     )
 
 
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """A :func:`lookup` in a table that is cheap to read again. If it is small, no row moves."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    return lookup(rows, table, keys, weight)
+
+
 class RepeatedJoin:
     """Joins the same distinct ``rows`` to one per-key table after another, moving only the tables.
 
     A table has an entry for each of the ``n_keys`` keys. If those are few, it is broadcast.
     Otherwise the rows are partitioned, sorted and cached until the ``with`` block ends. The rows of
-    a hot key are dealt into lanes, and a table's entry for it is copied to every lane.
+    a hot key are dealt into as many lanes as they fill, and its entry is copied to each of those.
     """
 
     def __init__(self, rows: DataFrame, key: str, n_keys: int) -> None:
@@ -127,31 +131,24 @@ class RepeatedJoin:
         entries = table.select(self._key, *columns)
         if self._n_keys <= MAX_BROADCAST_KEYS:
             return self._rows.join(F.broadcast(entries), self._key)
-        if self._hot_keys:
-            entries = entries.withColumn("_lanes", self._lanes).selectExpr(
-                *entries.columns, "explode(sequence(0, _lanes - 1)) AS _lane"
-            )
-        return self._placed.join(entries.hint("merge"), self._on).drop("_lane")
+        copies = self._with_lanes(entries).selectExpr(
+            *entries.columns, "explode(sequence(0, _lanes - 1)) AS _lane"
+        )
+        return self._placed.join(copies.hint("merge"), [self._key, "_lane"]).drop("_lane")
 
-    @cached_property
-    def _hot_keys(self) -> list:
-        return [key for (key,) in spot_hot_keys(self._rows, [self._key]).collect()]
+    def _with_lanes(self, rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(self._hot_lanes), self._key, "left").fillna({"_lanes": 1})
 
     @cached_property
-    def _lanes(self) -> Column:
-        width = _LANES_PER_TASK * _shuffle_width(self._rows.sparkSession)
-        return F.when(F.col(self._key).isin(self._hot_keys), width).otherwise(1)
-
-    @property
-    def _on(self) -> list[str]:
-        return [self._key, "_lane"] if self._hot_keys else [self._key]
+    def _hot_lanes(self) -> DataFrame:
+        hot = _hot_key_sizes(self._rows, [self._key])
+        return materialize(hot.selectExpr(self._key, f"{lanes('_size')} AS _lanes"))
 
     @cached_property
     def _placed(self) -> DataFrame:
-        rows = self._rows
-        if self._hot_keys:
-            rows = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), self._lanes))
-        placed = rows.repartition(*self._on).sortWithinPartitions(*self._on)
+        lane = F.pmod(F.hash(*self._rows.columns), "_lanes")
+        rows = self._with_lanes(self._rows).withColumn("_lane", lane).drop("_lanes")
+        placed = rows.repartition(self._key, "_lane").sortWithinPartitions(self._key, "_lane")
         # Spark relies on the layout of a cache only in plans that are made after it is filled.
         self._cleanup.enter_context(cached(placed)).count()
         return placed
@@ -162,6 +159,18 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_width(rows.sparkSession), *keys)
 
 
+def in_at_least(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal ``rows`` over that many partitions, unless they are in as many already."""
+    is_narrow = partitions is not None and rows.rdd.getNumPartitions() < partitions
+    return rows.repartition(partitions) if is_narrow else rows
+
+
+def _hot_key_sizes(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_ROWS)
+    sample = rows.select(*keys).sample(fraction, seed=0)
+    return hottest(summarize(sample, *keys, _size=f"count(*) / {fraction}D"), "_size", limit)
+
+
 def _shuffle_width(spark: SparkSession) -> int:
     """The number of shuffle partitions, but at least one for each core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

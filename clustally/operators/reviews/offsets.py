@@ -15,6 +15,8 @@ from clustally.operators.reviews.normalization import usable_reviews
 from clustally.workspace import materialize
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
+# A checkpoint bounds both the size of the plan and the work that a lost executor costs.
+ITERATIONS_PER_CHECKPOINT = 2
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,10 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
         RepeatedJoin(pairs, "product_id", n_products) as by_product,
     ):
         users = solve(pairs.selectExpr("*", "0D AS rating_offset"), "user_id")
-        for _ in range(iterations - 1):
-            # The cut bounds both the size of the plan and the work that a lost executor costs.
-            products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))
+        for iteration in range(1, iterations):
+            products = solve(by_user.join(users, "rating_offset"), "product_id")
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+                products = materialize(products)
             users = solve(by_product.join(products, "rating_offset"), "user_id")
         users = materialize(users)
         products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))

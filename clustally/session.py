@@ -17,6 +17,8 @@ SETTINGS = {
     # One session per application needs no class loader of its own, which slows every compilation.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
+    # Spark then removes each of its checkpoints once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
