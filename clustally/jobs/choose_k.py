@@ -10,11 +10,12 @@ from clustally.arguments import require_integers
 from clustally.functions.draws import uniform_draw
 from clustally.jobs.ingest import ingest_points
 from clustally.jobs.timing import Stopwatch
-from clustally.operators.kmeans.fitting import MIN_GAIN
-from clustally.operators.kmeans.lloyd import StopRule, fit_from
+from clustally.operators.kmeans.lloyd import StopRule, fit_from, until_settled
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.kmeans.selection import Trial, best_k, score_sweep
+from clustally.operators.points.identity import with_point_ids
+from clustally.operators.relational.skew import in_at_least
 from clustally.workspace import new_folder, small_table
 
 
@@ -41,7 +42,7 @@ class SweepSettings:
     @property
     def stop(self) -> StopRule:
         """When each fit ends."""
-        return StopRule(self.max_iter, min_gain=MIN_GAIN)
+        return until_settled(self.max_iter)
 
 
 @dataclass(frozen=True)
@@ -99,13 +100,13 @@ def choose_k(
     """
     output = output or new_folder(spark, "choose-k")
     seed, watch = settings.seed, Stopwatch()
-    points = ingest_points(spark, path, output, partitions).accepted
-    if partitions is not None:
-        points = points.repartition(partitions)
-    reading_ms = watch.lap()
+    points = with_point_ids(ingest_points(spark, path, output, partitions).accepted)
+    points = in_at_least(points, partitions)
 
     trials, clustering_ms, scoring_ms = [], {}, {}
     with cached_points(points, draw=uniform_draw("point_id", seed)) as point_set:
+        point_set.count()
+        reading_ms = watch.lap()
         cells = candidate_cells(point_set, [seed], draws_for(settings.ks))[seed]
         seeding_ms = watch.lap()
         for k in settings.ks:

@@ -57,9 +57,9 @@ def ingest_points(
     strict: bool = False,
     dims: int | None = None,
 ) -> Ingested:
-    """Store space-separated points as ``point_id, point``."""
-    lines = read_lines(spark, source, partitions).withColumnRenamed("line_id", "point_id")
-    return _publish(formats.parse_points(lines, dims), ["point_id", "point"], target, strict)
+    """Store space-separated points as a column ``point``."""
+    parsed = formats.parse_points(read_lines(spark, source, partitions), dims)
+    return _publish(parsed, ["point"], target, strict)
 
 
 def ingest_clustered_points(
@@ -71,10 +71,9 @@ def ingest_clustered_points(
     k: int | None = None,
     dims: int | None = None,
 ) -> Ingested:
-    """Store comma-separated, labelled points as ``point_id, point, cluster_id``."""
-    lines = read_lines(spark, source, partitions).withColumnRenamed("line_id", "point_id")
-    parsed = formats.parse_clustered_points(lines, k, dims)
-    return _publish(parsed, ["point_id", "point", "cluster_id"], target, strict)
+    """Store comma-separated, labelled points as ``point, cluster_id``."""
+    parsed = formats.parse_clustered_points(read_lines(spark, source, partitions), k, dims)
+    return _publish(parsed, ["point", "cluster_id"], target, strict)
 
 
 def append_parsed(store: TableStore, parsed: DataFrame, columns: Sequence[str]) -> Ingested:

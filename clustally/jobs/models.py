@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Iterable
 from dataclasses import asdict
 from itertools import chain
@@ -14,6 +15,7 @@ from clustally.operators.kmeans.model import Model
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.selection import Trial, model_silhouettes
 from clustally.operators.points.centers import Centers
+from clustally.sources.formats import write_clustered_points
 from clustally.sources.journal import Journal
 from clustally.sources.store import TableStore
 
@@ -31,6 +33,27 @@ def save_model(
     return store
 
 
+def save_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Save ``rows`` as the table ``name``, in place of any earlier one, and read them back."""
+    store = TableStore(rows.sparkSession, folder)
+    saved = store.replace(name, rows)
+    store.commit()
+    return saved
+
+
+def save_clustering(assigned: DataFrame, folder: str) -> DataFrame:
+    """Save points and their ``center_id`` as the table ``assignments``, and read them back.
+
+    They are also written as clustering files, to a new folder that the state ``files`` names.
+    """
+    store = TableStore(assigned.sparkSession, folder)
+    saved = store.replace("assignments", assigned)
+    store.state["files"] = f"{folder}/files-{uuid.uuid4().hex}"
+    write_clustered_points(saved, store.state["files"], label_col="center_id")
+    store.commit()
+    return saved
+
+
 def load_model(spark: SparkSession, folder: str) -> Model:
     """The model that was last saved in ``folder``."""
     state = TableStore(spark, folder).state

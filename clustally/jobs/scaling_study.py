@@ -1,13 +1,14 @@
 """Timing the sweep over k at different degrees of parallelism, to size a cluster.
 
-An application cannot change its own executors, but a sweep over L partitions keeps at most L cores
-busy. One run therefore varies the partitions; runs that are submitted with different numbers of
-executors add their rows to the same table.
+A sweep over L partitions keeps at most L cores busy, so one application can try several widths.
+It cannot change its own executors; for those, one application after another is started, and all
+add their rows to the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,12 @@ from clustally.operators.kmeans.lloyd import fit_from
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.kmeans.selection import best_k, score_sweep
-from clustally.sources.formats import parse_points, skip_rejected
-from clustally.sources.lines import read_lines
+from clustally.operators.points.identity import with_point_ids
+from clustally.operators.relational.skew import in_at_least
+from clustally.session import build_session
+from clustally.sources.formats import read_points
 from clustally.sources.store import TableStore
-from clustally.workspace import small_table
+from clustally.workspace import is_local, small_table
 
 _TIMINGS = (
     "executors int, cores int, partitions int, busy_cores int, n_points bigint, "
@@ -44,30 +47,56 @@ def scaling_study(
     cores = spark.sparkContext.defaultParallelism
     counts = partition_counts or sorted({max(1, cores // 4), max(1, cores // 2), cores})
     require_integers(1, partitions=min(counts))
-    executors = _count_executors(spark)
-    timings = [
-        (executors, cores, count, min(count, cores), *_time_sweep(spark, path, settings, count))
-        for count in counts
-    ]
+    # An untimed sweep first, so that no timed one pays for starting workers and compiling code.
+    _time_sweep(spark, path, replace(settings, max_iter=1), max(counts))
+    timings = []
+    for count in counts:
+        times = _time_sweep(spark, path, settings, count)
+        timings.append((_live_executors(spark), cores, count, min(count, cores), *times))
     store = TableStore(spark, output)
     store.append("timings", small_table(spark, timings, _TIMINGS))
     store.commit()
     return store.read("timings")
 
 
-def _count_executors(spark: SparkSession) -> int:
-    if instances := spark.conf.get("spark.executor.instances", None):
-        return int(instances)
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, cores // int(spark.conf.get("spark.executor.cores", None) or cores))
+def sessions_by_size(spark: SparkSession, sizes: Sequence[int]) -> Iterator[SparkSession]:
+    """Stop ``spark``, and start one application after another with that many executors.
+
+    A local session has only one executor, so there a size is its number of cores.
+    """
+    require_integers(1, executors=min(sizes))
+    settings, local = dict(spark.sparkContext.getConf().getAll()), is_local(spark)
+    for size in sizes:
+        spark.stop()
+        sized = {"spark.master": f"local[{size}]"} if local else _with_executors(settings, size)
+        spark = build_session(settings["spark.app.name"], sized)
+        yield spark
+
+
+def _with_executors(settings: Mapping[str, str], size: int) -> dict[str, str]:
+    cores = settings.get("spark.executor.cores", "1")
+    return {
+        "spark.dynamicAllocation.enabled": "false",
+        "spark.executor.instances": str(size),
+        # A standalone cluster hands out cores, not executors.
+        "spark.executor.cores": cores,
+        "spark.cores.max": str(size * int(cores)),
+        "spark.scheduler.minRegisteredResourcesRatio": "1",
+    }
+
+
+def _live_executors(spark: SparkSession) -> int:
+    """The executors that are registered now. Spark lists the application's own process too."""
+    return max(len(spark.sparkContext._jsc.statusTracker().getExecutorInfos()) - 1, 1)
 
 
 def _time_sweep(
     spark: SparkSession, path: str, settings: SweepSettings, partitions: int
 ) -> tuple[int, int, int, int, int | None]:
     seed, watch = settings.seed, Stopwatch()
-    points = skip_rejected(parse_points(read_lines(spark, path, partitions)))
-    with cached_points(points, draw=uniform_draw("line_id", seed)) as point_set:
+    points = with_point_ids(read_points(spark, path, partitions, strict=False).coalesce(partitions))
+    points = in_at_least(points, partitions).coalesce(partitions)
+    with cached_points(points, draw=uniform_draw("point_id", seed)) as point_set:
         n_points = point_set.count()
         reading_ms = watch.lap()
         cells = candidate_cells(point_set, [seed], draws_for(settings.ks))[seed]

@@ -1,7 +1,8 @@
 """Repeatable per-cluster samples.
 
 A point's fate depends only on the seed, its ``point_id`` and its cluster, never on its coordinates
-or on the order or partitioning of the rows. Equal points are drawn separately.
+or on the order or partitioning of the rows. Equal points are drawn separately. Points without ids
+are given ones that are just as independent of the layout.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from clustally.functions.draws import portable_draw, uniform_draw
 from clustally.functions.names import quoted
 from clustally.functions.numbers import double
 from clustally.operators.clusters.table import ClusterTable
+from clustally.operators.points.identity import with_point_ids
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
 
@@ -26,6 +28,7 @@ class PoissonDraw:
     """
 
     def __init__(self, clustering: DataFrame, seed: int, portable: bool = False) -> None:
+        clustering = with_point_ids(clustering)
         self._draw = (portable_draw if portable else uniform_draw)("point_id", seed)
         # Only the short portable draws are likely ever to tie.
         order = f"struct({self._draw}, point_id)" if portable else self._draw
@@ -67,4 +70,4 @@ def fixed_size_sample(clustering: DataFrame, t: int, seed: int) -> DataFrame:
     """
     require_integers(1, t=t)
     order = [uniform_draw("point_id", seed), "point_id"]
-    return top_per_group(clustering, "cluster_id", order, t).drop("place")
+    return top_per_group(with_point_ids(clustering), "cluster_id", order, t).drop("place")

@@ -9,8 +9,9 @@ import pyarrow as pa
 
 from clustally.functions.matrices import nearest, own_and_neighbor, sq_distances, to_matrix
 
+# A fit within a batch only prepares a start. It ends after so many iterations, or once one lowers
+# the error by less than this share.
 MAX_BATCH_ITERATIONS = 30
-# A fit within a batch ends once an iteration lowers the error by less than this share.
 MIN_BATCH_GAIN = 1e-4
 
 

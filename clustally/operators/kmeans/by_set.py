@@ -1,173 +1,130 @@
 """Choosing k and clustering each of many separate point sets, in one job.
 
-A set of bounded size is clustered within one task. A larger one never is: its shards are condensed
-to weighted cells, the models are fitted to those, and joins then label and score all its points.
+Every set goes through the same function: seeded starts, Lloyd's iterations on all its points for
+every k, and one pass that scores all k. Size decides only where the passes run. A small set has
+them within one task. Large sets share passes over the whole cluster, which return only their
+models, and their points are then labelled once, with the winner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers
-from clustally.functions.matrices import nearest
-from clustally.functions.numbers import SCORE_DECIMALS, rounded_score
+from clustally.functions.matrices import nearest, to_matrix
 from clustally.functions.vectors import is_point
-from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
-from clustally.operators.clusters.silhouette import point_silhouettes
-from clustally.operators.kmeans.batches import (
-    Batch,
-    cell_shapes,
-    cell_totals,
-    fit_batch,
-    silhouette_total,
-    spread_start,
-)
+from clustally.operators.kmeans.batches import Batch
+from clustally.operators.kmeans.lloyd import StopRule, fit_from, until_settled
+from clustally.operators.kmeans.passes import Points, PointSet, TaskPoints
+from clustally.operators.kmeans.seeding import cells_by_key, draws_for, start_from_cells
+from clustally.operators.kmeans.selection import Trial, best_k, model_silhouettes
 from clustally.operators.points.validation import set_dimensions
-from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.ordering import top_per_group
-from clustally.operators.relational.skew import lookup, spread_by
-from clustally.workspace import materialize
+from clustally.operators.relational.skew import lookup_stored, spread_by
+from clustally.workspace import cached, materialize
 
-# No task holds much more than this many points or cells of a set.
-MAX_TASK_POINTS = 16_384
-CELLS_PER_SHARD = 64
+# A set of up to this many coordinates is clustered within one task.
+MAX_TASK_VALUES = 1 << 20
+# Large sets share their passes until their models have about this many coordinates together.
+MAX_SHARED_VALUES = 1 << 20
 
 _MEMBER = ("point_id", "set_id", "point")
 _RESULT = "point_id bigint, set_id bigint, k int, new_cluster int, silhouette double"
 
+Chooser = Callable[[Points, Iterable[int]], dict[int, Trial | None]]
 
-def choose_k_by_set(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
+
+def choose_k_by_set(
+    points: DataFrame, ks: Sequence[int], seed: int, max_iter: int = 30
+) -> DataFrame:
     """``point_id, set_id, k, new_cluster, silhouette`` for the best of ``ks`` in every set.
 
     Takes unfiltered rows: each set uses its sound points of its commonest dimension. A set of
-    equal points has k = 1 and no silhouette.
+    equal points has k = 1 and no silhouette. Each fit ends when its centres have settled, or after
+    ``max_iter`` iterations.
     """
     require_integers(2, k=min(ks, default=None))
     require_integers(0, seed=seed)
+    choose = partial(_best_trials, ks=ks, seed=seed, stop=until_settled(max_iter))
     sets = materialize(set_dimensions(points))
     sound = points.where(is_point("point")).select(*_MEMBER)
-    used = lookup(sound, sets, ["set_id"], weight="n_points").where("size(point) = n_dims")
-
-    labelled = _cluster_small_sets(used.where(f"n_points <= {MAX_TASK_POINTS}"), ks, seed)
-    largest = sets.selectExpr("coalesce(max(n_points), 0)").first()[0]
-    if largest <= MAX_TASK_POINTS:
-        return labelled
-
-    shard = f"pmod(xxhash64(point_id), ceil(n_points / {MAX_TASK_POINTS})) AS shard"
-    large = used.where(f"n_points > {MAX_TASK_POINTS}").selectExpr(*_MEMBER, shard)
-    large = materialize(spread_by(large, "point_id"))
-    centers = _fit_large_sets(_condense(large, largest, seed), ks, seed)
-    return labelled.unionByName(_label_by_best_model(large, centers, max(ks)))
-
-
-def _cluster_small_sets(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    def cluster(rows: pa.Table) -> pa.Table:
-        rows, batch = _in_id_order(rows)
-        scored = [
-            (silhouette_total(batch, centers, totals) / len(rows), centers)
-            for centers, totals in _fit_each_k(batch, ks, seed)
-            if np.count_nonzero(totals[:, 0]) > 1
-        ]
-        silhouette, centers = max(
-            scored, key=lambda fit: round(fit[0], SCORE_DECIMALS), default=(None, batch.coords[:1])
-        )
-        return pa.table(
-            {
-                "point_id": rows["point_id"],
-                "set_id": rows["set_id"],
-                "k": pa.repeat(pa.scalar(len(centers), pa.int32()), len(rows)),
-                "new_cluster": nearest(batch.coords, centers)[0].astype(np.int32),
-                "silhouette": pa.repeat(pa.scalar(silhouette, pa.float64()), len(rows)),
-            }
-        )
-
-    return _spread_groups(points.select(*_MEMBER), "set_id").applyInArrow(cluster, _RESULT)
-
-
-def _fit_large_sets(cells: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    """``set_id, k, center_id, center, n`` for every model of every condensed set."""
-
-    def fit(rows: pa.Table) -> pa.Table:
-        _, batch = _in_id_order(rows)
-        return pa.concat_tables(
-            pa.table(
-                {
-                    "set_id": rows["set_id"][: len(centers)],
-                    "k": np.full(len(centers), len(centers), dtype=np.int32),
-                    "center_id": np.arange(len(centers), dtype=np.int32),
-                    "center": centers.tolist(),
-                    "n": totals[:, 0].astype(np.int64),
-                }
-            )
-            for centers, totals in _fit_each_k(batch, ks, seed)
-        )
-
-    schema = "set_id bigint, k int, center_id int, center array<double>, n bigint"
-    return _spread_groups(cells, "set_id").applyInArrow(fit, schema)
-
-
-def _label_by_best_model(points: DataFrame, centers: DataFrame, greatest_k: int) -> DataFrame:
-    # A set with few distinct points may have a smaller k than any that was asked for.
-    for_each_k = points.selectExpr(*_MEMBER, f"explode(sequence(1, {greatest_k})) AS k")
-    labelled = nearest_clusters(for_each_k, ClusterShapes.of_centers(centers, "k", "set_id"))
-    trials = materialize(labelled.drop("mean_sq_dist"))
-    scored = point_silhouettes(trials, ClusterShapes.of(trials, "k", "set_id"))
-    scores = summarize(scored, "set_id", "k AS best_k", n="count(*)", silhouette="avg(silhouette)")
-    best_first = ["silhouette IS NULL", f"-{rounded_score('silhouette')}", "best_k"]
-    winners = materialize(top_per_group(scores, "set_id", best_first, 1))
-    return (
-        lookup(trials, winners, ["set_id"], weight="n")
-        .where("k = best_k")
-        .selectExpr("point_id", "set_id", "k", "cluster_id AS new_cluster", "silhouette")
+    is_small = f"n_points * n_dims <= {MAX_TASK_VALUES}"
+
+    small = lookup_stored(sound, sets, ["set_id"], weight="n_points").where(is_small)
+    labelled = _cluster_within_tasks(small.where("size(point) = n_dims"), choose)
+    large = sets.where(f"NOT {is_small}")
+    (n_values,) = large.selectExpr(f"sum(n_dims + 2) * {2 * draws_for(ks)}").first()
+    n_waves = math.ceil((n_values or 0) / MAX_SHARED_VALUES)
+    for wave in range(n_waves):
+        some = large.where(f"pmod(xxhash64(set_id), {n_waves}) = {wave}")
+        labelled = labelled.unionByName(_cluster_in_passes(sound, some, choose))
+    return labelled
+
+
+def _best_trials(
+    points: Points, set_ids: Iterable[int], ks: Sequence[int], seed: int, stop: StopRule
+) -> dict[int, Trial | None]:
+    """The winning fit of each set, or ``None`` if its points do not form two clusters."""
+    cells = cells_by_key(points, {(set_id, None): seed for set_id in set_ids}, draws_for(ks))
+    starts = {
+        (set_id, k): start_from_cells(own, k, seed)
+        for (set_id, _), own in cells.items()
+        for k in {min(k, len(own.centers)) for k in ks}
+    }
+    models = fit_from(points, starts, stop)
+    trials = {set_id: [] for set_id, _ in cells}
+    for (set_id, k), silhouette in model_silhouettes(points, models).items():
+        trials[set_id].append(Trial(k, models[set_id, k], silhouette))
+    return {set_id: best_k(own) for set_id, own in trials.items()}
+
+
+def _cluster_within_tasks(points: DataFrame, choose: Chooser) -> DataFrame:
+    def cluster(members: pa.Table) -> pa.Table:
+        # In a fixed order, a rerun of the task gives the same sums to the last bit.
+        (rows,) = members.sort_by("point_id").combine_chunks().to_batches()
+        (best,) = choose(TaskPoints(Batch.from_arrow(rows)), [rows["set_id"][0].as_py()]).values()
+        return pa.table(_labelled(rows, best))
+
+    spread = spread_by(points.select(*_MEMBER), "set_id")
+    return spread.groupBy("set_id").applyInArrow(cluster, _RESULT)
+
+
+def _cluster_in_passes(points: DataFrame, sets: DataFrame, choose: Chooser) -> DataFrame:
+    members = points.join(F.broadcast(sets), "set_id").where("size(point) = n_dims")
+    members = members.select(*_MEMBER).sortWithinPartitions("set_id")
+    with cached(members) as rows:
+        by_set = PointSet(rows, lambda chunk: chunk["set_id"].to_numpy())
+        best = choose(by_set, [row.set_id for row in sets.collect()])
+
+    def label(chunks: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for chunk in chunks:
+            set_ids = chunk["set_id"].to_numpy()
+            for set_id in np.unique(set_ids):
+                yield _labelled(chunk.filter(set_ids == set_id), best[set_id])
+
+    return members.mapInArrow(label, _RESULT)
+
+
+def _labelled(rows: pa.RecordBatch, best: Trial | None) -> pa.RecordBatch:
+    """Some points of one set with their clusters, numbered in the order of the centres."""
+    k, silhouette, labels = 1, None, np.zeros(len(rows))
+    if best:
+        centers = best.model.centers.coords
+        numbers = np.argsort(np.lexsort(centers.T[::-1]))
+        k, silhouette = best.k, best.silhouette
+        labels = numbers[nearest(to_matrix(rows["point"]), centers)[0]]
+    return pa.record_batch(
+        {
+            "point_id": rows["point_id"],
+            "set_id": rows["set_id"],
+            "k": pa.repeat(pa.scalar(k, pa.int32()), len(rows)),
+            "new_cluster": labels.astype(np.int32),
+            "silhouette": pa.repeat(pa.scalar(silhouette, pa.float64()), len(rows)),
+        }
     )
-
-
-def _condense(sharded: DataFrame, largest: int, seed: int) -> DataFrame:
-    """Replace shards by weighted cells, and shards of cells again, until every set fits a task."""
-    n_cells = CELLS_PER_SHARD
-    shards_per_task = max(2, MAX_TASK_POINTS // n_cells)
-
-    def condense(rows: pa.Table) -> pa.Table:
-        _, batch = _in_id_order(rows)
-        shard = rows["shard"][0].as_py()
-        centers = spread_start(batch, n_cells, np.random.default_rng([seed, shard]))
-        totals = cell_totals(batch, centers)
-        # A cell of equal points keeps their coordinates exactly, which their mean might not.
-        centroids = np.where(totals[:, 1:2] > 0, cell_shapes(centers, totals)[0], centers)
-        return pa.table(
-            {
-                "point_id": shard * n_cells + np.arange(len(centers)),
-                "set_id": rows["set_id"][: len(centers)],
-                "point": centroids.tolist(),
-                "weight": totals[:, 0],
-                "shard": np.full(len(centers), shard // shards_per_task),
-            }
-        )
-
-    schema = "point_id bigint, set_id bigint, point array<double>, weight double, shard bigint"
-    n_shards = largest / MAX_TASK_POINTS
-    while n_shards > 1:
-        sharded = _spread_groups(sharded, "set_id", "shard").applyInArrow(condense, schema)
-        n_shards /= shards_per_task
-    return sharded
-
-
-def _fit_each_k(
-    batch: Batch, ks: Sequence[int], seed: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    start = spread_start(batch, max(ks), np.random.default_rng(seed))
-    return (fit_batch(batch, start[:k]) for k in sorted({min(k, len(start)) for k in ks}))
-
-
-def _in_id_order(rows: pa.Table) -> tuple[pa.Table, Batch]:
-    """A group's rows in a fixed order, so that a rerun of its task gives the same result."""
-    ordered = rows.sort_by("point_id").combine_chunks()
-    return ordered, Batch.from_arrow(ordered.to_batches()[0])
-
-
-def _spread_groups(rows: DataFrame, *keys: str) -> GroupedData:
-    return spread_by(rows, *keys).groupBy(*keys)

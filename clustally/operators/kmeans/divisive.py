@@ -1,94 +1,112 @@
 """A hierarchy of clusters from repeated splits in two.
 
-Three passes condense the points into a few hundred weighted cells, the splits are made among the
-cells, and every point follows its cell to a leaf. So the number of passes does not depend on the
-number of leaves, while the sizes and centres of the nodes are exact.
+Each split is a 2-means fit to all points of its leaf, by passes over the cached points, and a point
+finds its leaf by descending the tree. Weighted cells, drawn afresh from every new leaf, only give
+a split its start and say which leaf is to be split next.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers
-from clustally.functions.matrices import nearest
-from clustally.functions.names import quoted
-from clustally.operators.kmeans.batches import Batch, best_of_starts, cell_totals
+from clustally.functions.matrices import nearest, to_matrix
+from clustally.operators.kmeans.batches import cell_totals
+from clustally.operators.kmeans.lloyd import fit_from, until_settled
 from clustally.operators.kmeans.model import Model
-from clustally.operators.kmeans.passes import cached_points
-from clustally.operators.kmeans.seeding import candidate_cells, cell_batch
-from clustally.operators.points.centers import with_nearest
-from clustally.workspace import small_table
-
-DRAWS_PER_LEAF = 32
-TRIES_PER_SPLIT = 8
+from clustally.operators.kmeans.passes import PointSet
+from clustally.operators.kmeans.seeding import cell_batch, cells_by_key, draws_for, start_from_cells
+from clustally.operators.points.centers import Centers
+from clustally.workspace import cached, small_table
 
 
 @dataclass(frozen=True)
 class ClusterTree:
-    """Nodes by path, the root being ``""``, as indices of cells, and the paths in splitting order.
+    """Nodes by path, the root being ``""``: the ``cell_totals`` of each, and the splits in order.
 
     The first j splits give the nested clustering with j + 1 clusters.
     """
 
-    cells: Model
-    nodes: dict[str, np.ndarray]
-    splits: list[str]
+    totals: dict[str, np.ndarray]
+    splits: dict[str, Model]
+
+    def leaves_of(self, points: pa.Array) -> np.ndarray:
+        """The path that each point takes, going to the nearer centre at every split."""
+        coords = to_matrix(points)
+        members = {"": np.arange(len(coords))}
+        for path, split in self.splits.items():
+            rows = members.pop(path)
+            sides, _ = nearest(coords[rows], split.centers.coords)
+            members |= {f"{path}{side}": rows[sides == side] for side in (0, 1)}
+        paths = np.empty(len(coords), dtype=object)
+        for path, rows in members.items():
+            paths[rows] = path
+        return paths
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add the ``leaf_path`` of every point."""
-        leaf_of = np.empty(len(self.cells.centers), dtype=object)
-        for path in self.nodes.keys() - set(self.splits):
-            leaf_of[self.nodes[path]] = f"'{path}'"
-        leaf = f"string(get(array({', '.join(leaf_of)}), int(center_id))) AS leaf_path"
-        return with_nearest(points, self.cells.centers).selectExpr(*quoted(points.columns), leaf)
+
+        @F.arrow_udf("string")
+        def descend(batch: pa.Array) -> pa.Array:
+            return pa.array(self.leaves_of(batch))
+
+        return points.withColumn("leaf_path", descend("point"))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``path, n, center, split_no`` for every node; a leaf has no ``split_no``."""
         order = {path: number for number, path in enumerate(self.splits, start=1)}
         rows = []
-        for path, members in self.nodes.items():
-            size, _, *sums = self.cells.totals[members].sum(axis=0).tolist()
+        for path, totals in self.totals.items():
+            size, _, *sums = totals.tolist()
             rows.append((path, int(size), [total / size for total in sums], order.get(path)))
         return small_table(spark, rows, "path string, n bigint, center array<double>, split_no int")
 
 
-def divisive_clustering(points: DataFrame, k: int, seed: int) -> ClusterTree:
-    """Grow a tree to ``k`` leaves, always making the split that removes the most squared error."""
+class _Proposal(NamedTuple):
+    """Where a leaf's split would start, and how much squared error that alone removes."""
+
+    gain: float
+    start: Centers
+
+
+def divisive_clustering(points: DataFrame, k: int, seed: int, max_iter: int = 20) -> ClusterTree:
+    """Grow a tree to ``k`` leaves, always splitting where that promises the least squared error.
+
+    A split is fitted until its two centres have settled, or for ``max_iter`` iterations.
+    """
     require_integers(2, k=k)
     require_integers(0, seed=seed)
-    with cached_points(points) as point_set:
-        cells = candidate_cells(point_set, [seed], DRAWS_PER_LEAF * k)[seed]
-    if not cells.centers:
-        return ClusterTree(cells, {}, [])
-
-    batch, random = cell_batch(cells), np.random.default_rng(seed)
-    nodes = {"": np.arange(len(cells.centers))}
-    proposals = {"": _propose_split(batch, nodes[""], random)}
-    splits: list[str] = []
-    while len(splits) < k - 1:
-        path = max(proposals, key=lambda leaf: proposals[leaf][0])
-        _, sides = proposals.pop(path)
-        if not sides:
-            break
-        splits.append(path)
-        for digit, members in zip("01", sides):
-            nodes[path + digit] = members
-            proposals[path + digit] = _propose_split(batch, members, random)
-    return ClusterTree(cells, nodes, splits)
-
-
-def _propose_split(
-    cells: Batch, members: np.ndarray, random: np.random.Generator
-) -> tuple[float, list[np.ndarray]]:
-    """The error that the best split found removes, and its two sides; none if there is no split."""
-    node = Batch(cells.coords[members], cells.weights[members])
-    centers, totals = best_of_starts(node, 2, random, TRIES_PER_SPLIT)
-    if np.count_nonzero(totals[:, 0]) < 2:
-        return -np.inf, []
-    mean = np.average(node.coords, axis=0, weights=node.weights, keepdims=True)
-    gain = cell_totals(node, mean)[0, 1] - totals[:, 1].sum()
-    labels, _ = nearest(node.coords, centers)
-    return gain, [members[labels == 0], members[labels == 1]]
+    stop, tree = until_settled(max_iter), ClusterTree({}, {})
+    new_leaves, proposals = [""], {}
+    with cached(points.select("point")) as rows:
+        by_leaf = PointSet(rows, lambda chunk: tree.leaves_of(chunk["point"]))
+        while len(tree.splits) < k - 1:
+            seeds = {(path, None): seed for path in new_leaves}
+            for (path, _), cells in cells_by_key(by_leaf, seeds, draws_for([2])).items():
+                if cells.centers:
+                    tree.totals.setdefault(path, cells.totals.sum(axis=0))
+                if cells.n_clusters > 1:
+                    proposals[path] = _propose_split(cells, seed)
+            if not proposals:
+                break
+
+            path = max(proposals, key=lambda leaf: proposals[leaf].gain)
+            (split,) = fit_from(by_leaf, {(path, None): proposals.pop(path).start}, stop).values()
+            new_leaves = [f"{path}0", f"{path}1"] if split.n_clusters == 2 else []
+            if new_leaves:
+                tree.splits[path] = split
+                tree.totals.update(zip(new_leaves, split.totals))
+    return tree
+
+
+def _propose_split(cells: Model, seed: int) -> _Proposal:
+    batch, start = cell_batch(cells), start_from_cells(cells, 2, seed)
+    mean = np.average(batch.coords, axis=0, weights=batch.weights, keepdims=True)
+    before, after = (cell_totals(batch, centers)[:, 1].sum() for centers in (mean, start.coords))
+    return _Proposal(before - after, start)

@@ -9,27 +9,25 @@ from clustally.functions.names import quoted
 from clustally.functions.vectors import is_point
 from clustally.operators.clusters.distances import ClusterShapes, nearest_clusters
 from clustally.operators.clusters.moments import cluster_moments
-from clustally.operators.kmeans.lloyd import StopRule, fit_from
+from clustally.operators.kmeans.lloyd import StopRule, fit_from, until_settled
 from clustally.operators.kmeans.model import Model
 from clustally.operators.kmeans.passes import cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.operators.points.validation import IS_LABELLED
 
-# A seeded fit ends once a whole pass over the data lowers the error by less than this share.
-MIN_GAIN = 1e-3
-
 
 def fit_kmeans(
     points: DataFrame, k: int, max_iter: int, seed: int, weight: str | None = None
 ) -> Model:
     """Fit ``k`` centres to all points from a seeded, distance-weighted start.
 
+    The fit ends when the centres have settled, or after ``max_iter`` iterations.
     ``weight`` names a column that says how often each point occurs.
     """
     require_integers(2, k=k)
     require_integers(0, seed=seed)
-    stop = StopRule(max_iter, min_gain=MIN_GAIN)
+    stop = until_settled(max_iter)
     with cached_points(points, weight) as point_set:
         cells = candidate_cells(point_set, [seed], draws_for([k]))[seed]
         return fit_from(point_set, {k: start_from_cells(cells, k, seed)}, stop)[k]

@@ -2,33 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import TypeVar
 
 import numpy as np
 
 from clustally.arguments import require_integers
 from clustally.operators.kmeans.batches import cell_totals
 from clustally.operators.kmeans.model import Model, totals_shape
-from clustally.operators.kmeans.passes import PointSet
+from clustally.operators.kmeans.passes import Key, Points
 from clustally.operators.points.centers import Centers
 
-Key = TypeVar("Key", bound=Hashable)
+# Centres have settled once an iteration moves none of them farther than this.
+SETTLED_SHIFT = 1e-4
 
 
 @dataclass(frozen=True)
 class StopRule:
-    """When a fit ends: after ``max_iter`` iterations, or after one that changed little.
-
-    Little means that no centre moved farther than ``max_shift`` or, if ``min_gain`` is set, that
-    the error fell by less than that share.
-    """
+    """A fit ends after ``max_iter`` iterations, or once no centre moves over ``max_shift``."""
 
     max_iter: int
     max_shift: float = 0.0
-    min_gain: float | None = None
 
     def __post_init__(self) -> None:
         require_integers(0, max_iter=self.max_iter)
@@ -40,25 +35,27 @@ class StopRule:
     def changed_little(self, before: Model, after: Model) -> bool:
         """Whether the iteration between two models is the last one that is worth running."""
         shifts = np.linalg.norm(after.centers.coords - before.centers.coords, axis=1)
-        if shifts.max(initial=0) <= self.max_shift:
-            return True
-        return self.min_gain is not None and after.sq_error >= (1 - self.min_gain) * before.sq_error
+        return bool(shifts.max(initial=0) <= self.max_shift)
+
+
+def until_settled(max_iter: int) -> StopRule:
+    """The rule of all seeded fits."""
+    return StopRule(max_iter, SETTLED_SHIFT)
 
 
-def measure(points: PointSet, centers: Mapping[Key, Centers]) -> dict[Key, Model]:
+def measure(points: Points, centers: Mapping[Key, Centers]) -> dict[Key, Model]:
     """Assign all points to each set of centres, in one pass."""
     totals = {key: np.zeros(totals_shape(each)) for key, each in centers.items()}
     measurable = [key for key, each in centers.items() if each]
-    found = points.sum(
-        [partial(cell_totals, centers=centers[key].coords) for key in measurable],
+    totals |= points.sum(
+        {key: partial(cell_totals, centers=centers[key].coords) for key in measurable},
         [totals[key].shape for key in measurable],
     )
-    totals.update(zip(measurable, found))
     return {key: Model(each, totals[key]) for key, each in centers.items()}
 
 
 def iterate(
-    points: PointSet, models: Mapping[Key, Model], stop: StopRule
+    points: Points, models: Mapping[Key, Model], stop: StopRule
 ) -> Iterator[tuple[Key, Model]]:
     """Yield every model after each of its further iterations. An iteration is at most one pass."""
     active = dict(models)
@@ -77,7 +74,7 @@ def iterate(
             yield key, active[key]
 
 
-def fit_from(points: PointSet, starts: Mapping[Key, Centers], stop: StopRule) -> dict[Key, Model]:
+def fit_from(points: Points, starts: Mapping[Key, Centers], stop: StopRule) -> dict[Key, Model]:
     """The final model for each start."""
     models = measure(points, starts)
     return models | dict(iterate(points, models, stop))

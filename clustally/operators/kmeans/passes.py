@@ -7,9 +7,11 @@ they are; many are first merged by Spark, so what is collected never grows with
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,21 @@ from clustally.workspace import cached
 # The partial results of up to this many tasks are collected without a merging stage.
 MAX_COLLECTED_PARTIALS = 32
 
+Key = TypeVar("Key", bound=Hashable)
 Measure = Callable[[Batch], np.ndarray | float]
+Divider = Callable[[pa.RecordBatch], np.ndarray]
 
 
 class PointSet:
-    """Rows of a usable ``point`` and, optionally, a ``weight`` and a ``draw``."""
+    """Rows of a usable ``point`` and, optionally, a ``weight`` and a ``draw``.
 
-    def __init__(self, rows: DataFrame) -> None:
+    ``part_of`` divides the rows into parts that share the passes. Every key is then a pair that
+    starts with a part, and its measure sees only that part's rows.
+    """
+
+    def __init__(self, rows: DataFrame, part_of: Divider | None = None) -> None:
         self._rows = rows
+        self._part_of = part_of
         self._merge_first = rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTIALS
 
     def count(self) -> int:
@@ -38,44 +47,45 @@ class PointSet:
         return self._rows.count()
 
     def sum(
-        self, measures: Sequence[Measure], shapes: Sequence[tuple[int, ...]]
-    ) -> list[np.ndarray]:
+        self, measures: Mapping[Key, Measure], shapes: Sequence[tuple[int, ...]]
+    ) -> dict[Key, np.ndarray]:
         """In one pass, add up each measure, an array of the given shape, over all batches."""
         if not measures:
-            return []
-        *cuts, length = accumulate(map(math.prod, shapes))
+            return {}
+        bounds, part_of = list(accumulate(map(math.prod, shapes), initial=0)), self._part_of
 
         def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(length)
-            for batch in map(Batch.from_arrow, chunks):
-                totals += np.concatenate([np.ravel(measure(batch)) for measure in measures])
+            totals = np.zeros(bounds[-1])
+            for slot, _, values in _measured(chunks, measures, part_of):
+                totals[bounds[slot] : bounds[slot + 1]] += np.ravel(values)
             yield pa.record_batch({"totals": [totals]})
 
         partials = self._rows.mapInArrow(fold, "totals array<double>")
-        overall = np.zeros(length)
+        overall = np.zeros(bounds[-1])
         if self._merge_first:
             cells = partials.selectExpr("posexplode(totals) AS (position, total)")
-            for position, total in summarize(cells, "position", total="sum(total)").collect():
+            merged = summarize(cells.where("total != 0"), "position", total="sum(total)")
+            for position, total in merged.collect():
                 overall[position] = total
         else:
             for (totals,) in partials.collect():
                 overall += totals
-        return [part.reshape(shape) for part, shape in zip(np.split(overall, cuts), shapes)]
+        return dict(zip(measures, map(np.reshape, np.split(overall, bounds[1:-1]), shapes)))
 
-    def top(self, priorities: Sequence[Measure], count: int) -> list[np.ndarray]:
+    def top(self, priorities: Mapping[Key, Measure], count: int) -> dict[Key, np.ndarray]:
         """In one pass, find for each priority the ``count`` distinct points that rank highest.
 
         Equal points must have equal priorities, and different points different ones.
         """
+        part_of = self._part_of
 
         def fold(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leaders: dict[int, np.ndarray] = {}
-            for batch in map(Batch.from_arrow, chunks):
-                for slot, priority in enumerate(priorities):
-                    entries = np.column_stack([priority(batch), batch.coords])
-                    if slot in leaders:
-                        entries = np.vstack([entries, leaders[slot]])
-                    leaders[slot] = _highest(entries, count)
+            for slot, batch, values in _measured(chunks, priorities, part_of):
+                entries = np.column_stack([values, batch.coords])
+                if slot in leaders:
+                    entries = np.vstack([entries, leaders[slot]])
+                leaders[slot] = _highest(entries, count)
             for slot, entries in leaders.items():
                 yield pa.record_batch({"slot": [slot] * len(entries), "entry": entries.tolist()})
 
@@ -85,10 +95,35 @@ class PointSet:
         by_slot: list[list] = [[] for _ in priorities]
         for row in partials.collect():
             by_slot[row.slot].append(row.entry)
-        return [
-            _highest(np.array(entries), count)[:, 1:] if entries else np.empty((0, 0))
-            for entries in by_slot
-        ]
+        return {
+            key: _highest(np.array(entries), count)[:, 1:] if entries else np.empty((0, 0))
+            for key, entries in zip(priorities, by_slot)
+        }
+
+
+class TaskPoints:
+    """The same passes over one batch that a task holds, for a set that is small enough."""
+
+    def __init__(self, batch: Batch) -> None:
+        self._batch = batch
+
+    def sum(
+        self, measures: Mapping[Key, Measure], shapes: Sequence[tuple[int, ...]]
+    ) -> dict[Key, np.ndarray]:
+        """See :meth:`PointSet.sum`."""
+        values = (measure(self._batch) for measure in measures.values())
+        return dict(zip(measures, map(np.reshape, values, shapes)))
+
+    def top(self, priorities: Mapping[Key, Measure], count: int) -> dict[Key, np.ndarray]:
+        """See :meth:`PointSet.top`."""
+        batch = self._batch
+        return {
+            key: _highest(np.column_stack([priority(batch), batch.coords]), count)[:, 1:]
+            for key, priority in priorities.items()
+        }
+
+
+Points = PointSet | TaskPoints
 
 
 @contextmanager
@@ -102,6 +137,24 @@ def cached_points(
         yield PointSet(rows)
 
 
+def _measured(
+    chunks: Iterator[pa.RecordBatch], measures: Mapping[Key, Measure], part_of: Divider | None
+) -> Iterator[tuple[int, Batch, np.ndarray | float]]:
+    """Each measure's number, with every batch that it applies to and its value there."""
+    by_part = defaultdict(list)
+    for slot, (key, measure) in enumerate(measures.items()):
+        by_part[part_of and key[0]].append((slot, measure))
+    for chunk in chunks:
+        pieces = {None: chunk}
+        if part_of:
+            parts = part_of(chunk)
+            pieces = {part: chunk.filter(parts == part) for part in by_part.keys() & set(parts)}
+        for part, rows in pieces.items():
+            batch = Batch.from_arrow(rows)
+            for slot, measure in by_part[part]:
+                yield slot, batch, measure(batch)
+
+
 def _highest(entries: np.ndarray, count: int) -> np.ndarray:
     """The rows with the ``count`` greatest distinct values in the first column."""
     _, ascending = np.unique(entries[:, 0], return_index=True)

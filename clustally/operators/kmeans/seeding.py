@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from clustally.functions.matrices import hashed_draws, nearest, sq_distances
 from clustally.operators.kmeans.batches import Batch, best_of_starts
 from clustally.operators.kmeans.lloyd import measure
 from clustally.operators.kmeans.model import Model
-from clustally.operators.kmeans.passes import PointSet
+from clustally.operators.kmeans.passes import Key, Points
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.operators.relational.grouping import summarize
 from clustally.workspace import materialize, small_table
@@ -29,21 +29,25 @@ FARTHEST_DECIMALS = 6
 FARTHEST_CANDIDATES = 2000
 
 
-def candidate_cells(points: PointSet, seeds: Sequence[int], draws: int) -> dict[int, Model]:
+def candidate_cells(points: Points, seeds: Sequence[int], draws: int) -> dict[int, Model]:
     """For each seed, condense all points into at most ``2 * draws`` weighted cells.
 
     As in scalable k-means++, one pass draws candidates evenly, one draws more by their squared
     distance from the first, and one gives every point to its nearest candidate. The draws are
     hashes of the coordinates, so neither row order nor partitioning changes them.
     """
-    salts = [np.random.SeedSequence(seed).generate_state(2, np.uint64) for seed in seeds]
-    even = points.top([partial(_priority, salt=salt) for salt, _ in salts], draws)
+    return cells_by_key(points, dict(zip(seeds, seeds)), draws)
+
+
+def cells_by_key(points: Points, seeds: Mapping[Key, int], draws: int) -> dict[Key, Model]:
+    """Like :func:`candidate_cells`, for the seed of each key."""
+    salts = {key: np.random.SeedSequence(seeds[key]).generate_state(2, np.uint64) for key in seeds}
+    even = points.top({key: partial(_priority, salt=salts[key][0]) for key in seeds}, draws)
     far = points.top(
-        [partial(_priority, salt=salt, away_from=drawn) for (_, salt), drawn in zip(salts, even)],
-        draws,
+        {key: partial(_priority, salt=salts[key][1], away_from=even[key]) for key in seeds}, draws
     )
-    candidates = (Centers.numbered(np.unique(np.vstack(both), axis=0)) for both in zip(even, far))
-    return measure(points, dict(zip(seeds, candidates)))
+    drawn = {key: np.unique(np.vstack([even[key], far[key]]), axis=0) for key in seeds}
+    return measure(points, {key: Centers.numbered(coords) for key, coords in drawn.items()})
 
 
 def cell_batch(cells: Model) -> Batch:

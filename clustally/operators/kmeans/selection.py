@@ -13,12 +13,12 @@ from clustally.arguments import require_integers, require_optional_integers
 from clustally.functions.draws import uniform_draw
 from clustally.functions.numbers import SCORE_DECIMALS
 from clustally.operators.kmeans.batches import cell_totals, silhouette_total
-from clustally.operators.kmeans.fitting import MIN_GAIN
-from clustally.operators.kmeans.lloyd import Key, StopRule, fit_from
+from clustally.operators.kmeans.lloyd import StopRule, fit_from, until_settled
 from clustally.operators.kmeans.model import Model
-from clustally.operators.kmeans.passes import PointSet, cached_points
+from clustally.operators.kmeans.passes import Key, Points, cached_points
 from clustally.operators.kmeans.seeding import candidate_cells, draws_for, start_from_cells
 from clustally.operators.points.centers import Centers
+from clustally.operators.points.identity import with_point_ids
 
 
 class Trial(NamedTuple):
@@ -30,7 +30,7 @@ class Trial(NamedTuple):
 
 
 def model_silhouettes(
-    points: PointSet, models: Mapping[Key, Model], per_cluster: Mapping[Key, float] | None = None
+    points: Points, models: Mapping[Key, Model], per_cluster: Mapping[Key, float] | None = None
 ) -> dict[Key, float | None]:
     """The mean silhouette of all points under each model, in one pass.
 
@@ -39,22 +39,21 @@ def model_silhouettes(
     those. A cluster whose sample is empty stands for itself in full.
     """
     scorable = {key: model for key, model in models.items() if model.n_clusters > 1}
-    totals = [model.totals for model in scorable.values()]
+    totals = {key: model.totals for key, model in scorable.items()}
     if per_cluster is not None:
-        samplers = [
-            partial(cell_totals, centers=m.centers.coords, rates=per_cluster[key] / m.sizes.clip(1))
-            for key, m in scorable.items()
-        ]
-        samples = points.sum(samplers, [whole.shape for whole in totals])
-        totals = [
-            np.where(sample[:, :1] > 0, sample, whole) for sample, whole in zip(samples, totals)
-        ]
-
-    scorers = [
-        partial(silhouette_total, centers=model.centers.coords, totals=basis)
-        for model, basis in zip(scorable.values(), totals)
-    ]
-    sums = dict(zip(scorable, points.sum(scorers, [()] * len(scorers))))
+        rates = {key: per_cluster[key] / model.sizes.clip(1) for key, model in scorable.items()}
+        samplers = {
+            key: partial(cell_totals, centers=model.centers.coords, rates=rates[key])
+            for key, model in scorable.items()
+        }
+        for key, sample in points.sum(samplers, [each.shape for each in totals.values()]).items():
+            totals[key] = np.where(sample[:, :1] > 0, sample, totals[key])
+
+    scorers = {
+        key: partial(silhouette_total, centers=model.centers.coords, totals=totals[key])
+        for key, model in scorable.items()
+    }
+    sums = points.sum(scorers, [()] * len(scorers))
     return {
         key: float(sums[key]) / m.n_points if key in sums else None for key, m in models.items()
     }
@@ -70,7 +69,7 @@ def sweep_from_centers(
 
 
 def score_sweep(
-    points: PointSet, models: Mapping[int, Model], sample_size: int | None = None
+    points: Points, models: Mapping[int, Model], sample_size: int | None = None
 ) -> list[Trial]:
     """Score the model of each k, exactly or against ``sample_size / k`` points per cluster."""
     per_cluster = None if sample_size is None else {k: sample_size / k for k in models}
@@ -89,13 +88,15 @@ def silhouette_sweep(
     """Fit a fresh, seeded k-means for each of ``ks`` and score it.
 
     The silhouettes are exact, which is also the faster way. With ``sample_size`` they are estimated
-    from a sample of about that many points in all, drawn by ``point_id``.
+    from a sample of about that many points in all, drawn by ``point_id`` if there is one.
     """
     require_integers(2, k=min(ks, default=None))
     require_integers(0, seed=seed)
     require_optional_integers(1, sample_size=sample_size)
-    stop = StopRule(max_iter, min_gain=MIN_GAIN)
-    draw = None if sample_size is None else uniform_draw("point_id", seed)
+    stop = until_settled(max_iter)
+    draw = None
+    if sample_size is not None:
+        points, draw = with_point_ids(points), uniform_draw("point_id", seed)
     with cached_points(points, weight, draw) as point_set:
         cells = candidate_cells(point_set, [seed], draws_for(ks))[seed]
         starts = {k: start_from_cells(cells, k, seed) for k in ks}
@@ -114,7 +115,7 @@ def kmeans_restarts(
     """An independent fit, with its exact silhouette, for each seed. All fits share their passes."""
     require_integers(2, k=k)
     require_integers(0, seed=min(seeds, default=None))
-    stop = StopRule(max_iter, min_gain=MIN_GAIN)
+    stop = until_settled(max_iter)
     with cached_points(points) as point_set:
         cells = candidate_cells(point_set, seeds, draws_for([k]))
         starts = {seed: start_from_cells(cells[seed], k, seed) for seed in seeds}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
 from clustally.functions.text import split_words
-from clustally.workspace import cached
+from clustally.workspace import cached, materialize
 
 # The fit ends once no centre turns by a cosine distance of more than this.
 TOLERANCE = 1e-3
+MIN_PARTITIONS, DOCS_PER_PARTITION = 8, 100_000
 
 
 def cluster_documents(
@@ -23,7 +26,8 @@ def cluster_documents(
     """``doc_id, n_words, topic_id`` for every document; the topic is null without words.
 
     All non-empty words are hashed into ``n_features`` sparse dimensions, so the model's size does
-    not depend on the vocabulary and no word is ever shuffled.
+    not depend on the vocabulary and no word is ever shuffled. Words that share a dimension share
+    a weight, so raise ``n_features`` if the rare words of a large vocabulary are to stand out.
     """
     require_integers(2, k=k, n_features=n_features)
     require_integers(0, seed=seed, max_iter=max_iter)
@@ -36,10 +40,14 @@ def cluster_documents(
     )
     hashing = HashingTF(numFeatures=n_features, inputCol="words", outputCol="counts")
     counted = hashing.transform(worded)
-    if counted.isEmpty():
+    n_docs = worded.count()
+    if n_docs == 0:
         return wordless
 
-    with cached(counted.select("counts")) as training:
+    # MLlib draws its start partition by partition, so the layout must follow from the rows alone.
+    n_partitions = max(MIN_PARTITIONS, math.ceil(n_docs / DOCS_PER_PARTITION))
+    arranged = counted.repartition(n_partitions, "doc_id").sortWithinPartitions("doc_id")
+    with cached(materialize(arranged.select("counts"))) as training:
         weighting = _fit_rarity_weights(training)
         model = KMeans(
             k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, distanceMeasure="cosine"

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clustally.jobs.models import resumable_fit, resumable_sweep, save_model
+from clustally.jobs.models import (
+    resumable_fit,
+    resumable_sweep,
+    save_clustering,
+    save_model,
+    save_table,
+)
 from clustally.operators.kmeans import by_set, divisive, fitting, seeding, selection
-from clustally.operators.kmeans.lloyd import StopRule
+from clustally.operators.kmeans.lloyd import StopRule, until_settled
 from clustally.operators.points.centers import with_nearest
 from clustally.plans.inputs import (
     FEATURE_DIMS,
@@ -17,11 +23,10 @@ from clustally.plans.inputs import (
     pickup_points,
     start_centers,
 )
-from clustally.sources.formats import write_clustered_points
 from clustally.sources.tables import read_table
 from clustally.workspace import new_folder, small_table
 
-UNTIL_SETTLED = StopRule(max_iter=10, max_shift=1e-4)
+UNTIL_SETTLED = until_settled(max_iter=10)
 
 
 def fit_kmeans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -51,8 +56,7 @@ def assign_clusters(spark: SparkSession, data_dir: str, folder: str | None = Non
     points = read_table(spark, data_dir, "feature_points")
     centers = read_table(spark, data_dir, "start_centers")
     assigned = fitting.assign_clusters(points, centers, FEATURE_DIMS)
-    write_clustered_points(assigned, folder, label_col="center_id")
-    return assigned.select("point_id", "center_id", "sq_dist")
+    return save_clustering(assigned, folder).select("point_id", "center_id", "sq_dist")
 
 
 def silhouette_sweep(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -147,5 +151,5 @@ def divisive_clustering(spark: SparkSession, data_dir: str, folder: str | None =
     folder = folder or new_folder(spark, "cluster-tree")
     points = feature_points(spark, data_dir, heavy=True)
     tree = divisive.divisive_clustering(points, k=8, seed=SEED)
-    tree.to_frame(spark).write.parquet(folder)
+    save_table(tree.to_frame(spark), folder, "tree")
     return tree.assign(points).select("point_id", "leaf_path")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_optional_integers
+from clustally.operators.relational.skew import in_at_least
 from clustally.sources.filesystem import FileSystem
 from clustally.sources.tables import FILES_PER_MICRO_BATCH
 
@@ -20,14 +21,14 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     """The lines of the plain and gzip UTF-8 files in a file, folder or wildcard pattern.
 
     Each line gets a unique ``line_id``, which stays the same as long as the files and splits do.
-    ``partitions`` deals the lines over that many tasks. That costs a shuffle, and pays off after
-    large gzip files, which one task each must decompress.
+    If the files have fewer splits than ``partitions``, the lines are dealt over that many tasks.
+    That costs a shuffle, and pays off after large gzip files, which one task each must decompress.
     """
     require_optional_integers(1, partitions=partitions)
     _require_path(spark, path)
     lines = _with_file_name(spark.read.text(path, recursiveFileLookup=True))
     lines = lines.selectExpr("monotonically_increasing_id() AS line_id", "*")
-    return lines.repartition(partitions) if partitions else lines
+    return in_at_least(lines, partitions)
 
 
 def stream_lines(
