@@ -1,71 +1,97 @@
-"""An estimate of the silhouette under plain, unsquared distance.
+"""The silhouette under plain, unsquared distance, to within a proven tolerance.
 
-Plain distances cannot be recovered from a cluster's moments, but nearly so from the moments of
-its pieces. Each cluster is cut into cells by direction and by distance from its centroid, so the
-cells are small where the points are near and stray points get cells of their own. Every point
-shapes a cell and every point is scored, but no two points are ever paired.
+Plain distances cannot be recovered from moments, but they can be bounded: a point's mean distance
+to a cell lies between its distance d from the cell's centroid and ``sqrt(d^2 + variance)``. Each
+cluster is cut into cells by a grid that is fine near its centroid and widens outwards, and every
+point gets a lowest and a highest possible score. While the means of those two are too far apart for
+any cluster, the grid is made finer. No two points are ever paired.
+
+In the plane, about a hundred cells for each cluster usually do. The cells needed grow quickly with
+the dimension; that costs time, never accuracy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clustally.arguments import require_positive
 from clustally.functions import matrices
-from clustally.functions.vectors import dot, silhouette_score, sq_distance
+from clustally.functions.numbers import double
+from clustally.functions.vectors import silhouette_score
 from clustally.operators.clusters.distances import ClusterShapes, cluster_radii
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.neighbors import measure_with_numpy
 from clustally.operators.clusters.table import ClusterTable
 from clustally.operators.relational.grouping import summarize
+from clustally.workspace import materialize
 
-# Random planes through the centroid that tell directions apart.
-N_PLANES = 6
+# The first grid has this many cells across a cluster's mean radius.
+FIRST_FINENESS = 2
 # A cluster's row holds all its cells, so fewer rows than usual may be collected.
 MAX_COLLECTED_CLUSTERS = 128
 
 
-def approx_euclidean_silhouette(clustering: DataFrame, dims: int, seed: int) -> DataFrame:
-    """``cluster_id, n, approx_silhouette``: the estimated mean score of each cluster's points."""
-    clustering = clustering.select("point", "cluster_id")
-    cells = ClusterTable(_cells(clustering, dims, seed), max_collected=MAX_COLLECTED_CLUSTERS)
-    measured = measure_with_numpy(clustering, cells, _mean_distances)
-    score = silhouette_score("a", "b")
-    return summarize(measured, "cluster_id", n="count(*)", approx_silhouette=f"avg({score})")
-
-
-def _cells(clustering: DataFrame, dims: int, seed: int) -> DataFrame:
-    """``cluster_id, n, cells``, where a cell has a size, a centroid and a ``blur``.
+def approx_euclidean_silhouette(
+    clustering: DataFrame, dims: int, tolerance: float = 0.05
+) -> DataFrame:
+    """``cluster_id, n, approx_silhouette, max_error`` for every cluster.
 
-    From afar, only a cell's scatter across the line of sight lengthens the mean distance to it.
-    That part of its variance is the blur.
+    The true mean score of the cluster's points is within ``max_error`` of the estimate, and
+    ``max_error`` is at most ``tolerance``. Both are null without another cluster.
     """
+    require_positive(tolerance=tolerance)
+    clustering = clustering.select("point", "cluster_id")
     radii = ClusterTable(cluster_radii(clustering, ClusterShapes.of(clustering, dims=dims)))
-    planes = np.random.default_rng(seed).normal(size=(N_PLANES, dims))
-    sector = " + ".join(
-        f"IF({dot('point', plane, dims)} > {dot('own.centroid', plane, dims)}, {1 << bit}, 0)"
-        for bit, plane in enumerate(planes)
-    )
-    in_radii = f"try_divide(sqrt({sq_distance('point', 'own.centroid', dims)}), own.radius)"
-    located = radii.with_own(clustering).selectExpr(
-        "*", f"{sector} AS sector", f"ceil(log2(greatest({in_radii}, 0.5D))) AS ring"
+    fineness, collectable = FIRST_FINENESS, MAX_COLLECTED_CLUSTERS
+    while True:
+        cells = ClusterTable(_cells(radii.with_own(clustering), fineness), (), collectable)
+        estimates = materialize(_estimates(clustering, cells))
+        if estimates.where(f"max_error > {double(tolerance)}").isEmpty():
+            return estimates
+        fineness, collectable = 2 * fineness, max(collectable >> dims, 1)
+
+
+def _cells(clustering: DataFrame, fineness: int) -> DataFrame:
+    """``cluster_id, n, cells``, where a cell has a size, a centroid and a variance."""
+    step = f"floor(asinh(try_divide(x - middle, own.radius)) * {fineness})"
+    located = clustering.selectExpr(
+        "*", f"zip_with(point, own.centroid, (x, middle) -> {step}) AS cell"
     )
-    cell = f"struct(n, centroid, variance * {dims - 1} / {dims} AS blur)"
     return summarize(
-        cluster_moments(located, "sector", "ring"),
+        cluster_moments(located, "cell"),
         "cluster_id",
         n="sum(n)",
-        cells=f"sort_array(collect_list({cell}))",
+        cells="sort_array(collect_list(struct(n, centroid, variance)))",
+    )
+
+
+def _estimates(clustering: DataFrame, cells: ClusterTable) -> DataFrame:
+    at_least = measure_with_numpy(clustering, cells, partial(_mean_distances, with_spread=False))
+    at_least = at_least.selectExpr("point", "cluster_id", "a AS least_a", "b AS least_b")
+    at_most = measure_with_numpy(at_least, cells, partial(_mean_distances, with_spread=True))
+    bounds = summarize(
+        at_most,
+        "cluster_id",
+        n="count(*)",
+        low=f"avg({silhouette_score('a', 'least_b')})",
+        high=f"avg({silhouette_score('least_a', 'b')})",
+    )
+    return bounds.selectExpr(
+        "cluster_id", "n", "(low + high) / 2 AS approx_silhouette", "(high - low) / 2 AS max_error"
     )
 
 
-def _mean_distances(clusters: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarray]:
+def _mean_distances(
+    clusters: pa.RecordBatch, with_spread: bool
+) -> Callable[[np.ndarray], np.ndarray]:
     cells = clusters["cells"].flatten()
     centroids = matrices.to_matrix(cells.field("centroid"))
-    sizes, blurs = cells.field("n").to_numpy(), cells.field("blur").to_numpy()
+    sizes, spreads = cells.field("n").to_numpy(), cells.field("variance").to_numpy() * with_spread
     counts = clusters["cells"].value_lengths().to_numpy()
     first_cells = np.cumsum(counts) - counts
     shares = sizes / np.repeat(clusters["n"].to_numpy(), counts)
@@ -73,7 +99,7 @@ def _mean_distances(clusters: pa.RecordBatch) -> Callable[[np.ndarray], np.ndarr
     def from_points(coords: np.ndarray) -> np.ndarray:
         means = np.empty((len(coords), len(counts)))
         for rows in matrices.row_slices(len(coords), len(centroids)):
-            to_cells = np.sqrt(matrices.sq_distances(centroids, coords[rows]) + blurs)
+            to_cells = np.sqrt(matrices.sq_distances(centroids, coords[rows]) + spreads)
             means[rows] = np.add.reduceat(to_cells * shares, first_cells, axis=1)
         return means.T
 

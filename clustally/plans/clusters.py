@@ -103,9 +103,9 @@ def approx_silhouette_by_sample_size(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_euclidean_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's estimated silhouette under plain, unsquared distance."""
+    """Each cluster's silhouette under plain, unsquared distance, to within 0.05."""
     clustering = pickup_clustering(spark, data_dir)
-    return euclidean.approx_euclidean_silhouette(clustering, PICKUP_DIMS, SEED)
+    return euclidean.approx_euclidean_silhouette(clustering, PICKUP_DIMS).drop("max_error")
 
 
 def cluster_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
