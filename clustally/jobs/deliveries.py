@@ -1,4 +1,4 @@
-"""Merging numbered deliveries into a stored table, each exactly once."""
+"""Merging numbered deliveries into a stored table, each row exactly once."""
 
 from __future__ import annotations
 
@@ -6,26 +6,36 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from clustally.operators.relational.skew import join_side
 from clustally.sources.store import TableStore
 
+SEEN = "seen"
+
 
 def merge_deliveries(
-    store: TableStore, table: str, rows: DataFrame, to_changes: Callable[[DataFrame], DataFrame]
+    store: TableStore,
+    table: str,
+    rows: DataFrame,
+    id_col: str,
+    to_changes: Callable[[DataFrame], DataFrame],
 ) -> list[int]:
-    """Add the changes of every new ``batch_no`` to ``table``, and return those batch numbers.
+    """Add the changes of all rows with a new id to ``table``, and return their batch numbers.
 
-    ``to_changes`` must keep the column ``batch_no``. One pass writes the changes of all new
-    batches, at a cost that does not depend on the size of the table. They are then committed one by
-    one in order, so after a stop the table holds whole batches and the next run takes up the rest.
-    A batch must be complete when it is first seen, because it is not looked at again.
+    The ids that were merged are kept in the table ``seen``, so a batch may come in any number of
+    pieces, and any of them again. ``to_changes`` must keep the column ``batch_no``. The changes of
+    all batches are written together and then committed one by one, in order, so after a stop the
+    table is consistent and the next run takes up the rest.
     """
-    merged = store.state.setdefault("merged_batches", [])
-    if merged:
-        rows = rows.where(f"batch_no NOT IN ({', '.join(map(str, merged))})")
-    parts = store.write_split(to_changes(rows), "batch_no")
-    pending = sorted(map(int, parts))
+    ids = rows.select("batch_no", id_col).distinct()
+    if SEEN in store:
+        ids = join_side(ids.join(store.read(SEEN), id_col, "left_anti").select(*ids.columns))
+        rows = rows.join(ids.select(id_col), id_col, "left_semi")
+    seen, changes = (store.write_split(new, "batch_no") for new in (ids, to_changes(rows)))
+    pending = sorted(seen, key=int)
     for batch_no in pending:
-        store.attach(table, parts[str(batch_no)])
-        merged.append(batch_no)
+        store.attach(SEEN, seen[batch_no])
+        if batch_no in changes:
+            store.attach(table, changes[batch_no])
+        store.tidy(SEEN)
         store.commit()
-    return pending
+    return list(map(int, pending))

@@ -13,7 +13,7 @@ TABLE = "latest_reviews"
 
 
 def upsert_latest_reviews(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
-    """Start the table from ``history`` if it is new, merge the feed's new batches, return its rows.
+    """Start the table from ``history`` if it is new, merge the unseen messages, return its rows.
 
     The table is rewritten once per run, not once per batch.
     """
@@ -22,11 +22,13 @@ def upsert_latest_reviews(history: DataFrame, feed: DataFrame, folder: str) -> D
         start = history.selectExpr("*", "bigint(NULL) AS message_id", "int(NULL) AS batch_no")
         store.append(TABLE, latest_per_pair(usable_reviews(start)))
         store.commit()
+    messages = usable_reviews(feed)
     merge_deliveries(
-        store, TABLE, usable_reviews(feed), lambda rows: latest_per_pair(rows, "batch_no")
+        store, TABLE, messages, "message_id", lambda rows: latest_per_pair(rows, "batch_no")
     )
-    store.compact(TABLE, latest_per_pair)
-    store.commit()
+    if len(store.paths(TABLE)) > 1:
+        store.compact(TABLE, latest_per_pair)
+        store.commit()
     return read_latest_reviews(store)
 
 

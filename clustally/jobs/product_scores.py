@@ -1,4 +1,4 @@
-"""Stored user means and product scores, refreshed from a feed without rereading the history.
+"""Stored user means and product scores, refreshed from a feed without recomputing the history.
 
 The store holds:
 
@@ -6,9 +6,11 @@ The store holds:
 * ``user_totals``: counts and sums of ratings that add up to each user's mean;
 * ``scores``: versions of each product's score, of which the newest holds;
 * ``messages``: the feed messages that have been applied;
-* ``changes``: what the last refresh changed.
+* ``changes``: what each refresh changed, by version.
 
-A refresh only appends, so what it writes is proportional to what changed.
+The first three are stored in buckets. A refresh scans the ids of ``best_ratings`` once to find the
+products that its users have rated; after that it reads only the rows of those products and of their
+users. It only appends, so what it writes is proportional to what changed.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clustally.operators.relational.grouping import latest_versions, summarize
-from clustally.operators.relational.skew import lookup
+from clustally.operators.relational.skew import join_side
 from clustally.operators.reviews.normalization import (
     means_from_totals,
     merge_user_totals,
@@ -25,34 +27,47 @@ from clustally.operators.reviews.normalization import (
     user_totals,
 )
 from clustally.operators.reviews.ranking import max_norm_ratings
+from clustally.sources.buckets import in_buckets, rows_of
 from clustally.sources.store import TableStore
+from clustally.workspace import materialize
 
 
 def refresh_product_scores(history: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
     """Apply the feed's unseen messages, after filling a new store from ``history``.
 
     Returns ``product_id, old_score, new_score, n_new_reviews`` for the products that are new or
-    whose score moved, be it only because one of their users' means did.
+    whose score moved, be it only because one of their users' means did. If no message is new,
+    nothing is committed and the last refresh's changes are returned again, so a retry is safe.
     """
     store = TableStore(feed.sparkSession, folder)
     if "scores" not in store:
-        _add_reviews(store, usable_reviews(history))
-        store.append("scores", _scores(store, store.read("best_ratings")))
+        scores = _scores(*_add_reviews(store, usable_reviews(history)))
+        store.append("scores", _versioned(store, scores))
         store.commit()
 
     unseen = usable_reviews(feed).select("message_id", "product_id", "user_id", "rating").distinct()
     if "messages" in store:
-        unseen = unseen.join(store.read("messages"), "message_id", "left_anti")
+        unseen = materialize(unseen.join(store.read("messages"), "message_id", "left_anti"))
+        if unseen.isEmpty():
+            return read_changes(store)
     unseen = store.append("messages", unseen)
     _add_reviews(store, unseen)
-    changes = store.replace("changes", _score_changes(store, unseen))
-    store.append("scores", changes.selectExpr("product_id", "new_score AS score", _version(store)))
+    store.state["last_refresh"] = store.version
+    changes = _score_changes(store, unseen).selectExpr("*", f"{store.version}L AS version")
+    changes = store.append("changes", changes)
+    store.append("scores", _versioned(store, changes.withColumnRenamed("new_score", "score")))
     store.tidy("messages")
+    store.tidy("changes")
     store.tidy("best_ratings", _best_ratings)
-    store.tidy("user_totals", merge_user_totals)
-    store.tidy("scores", _newest_scores)
+    store.tidy("user_totals", lambda totals: in_buckets(merge_user_totals(totals), "user_id"))
+    store.tidy("scores", lambda scores: in_buckets(_newest_scores(scores), "product_id"))
     store.commit()
-    return changes
+    return read_changes(store)
+
+
+def read_changes(store: TableStore) -> DataFrame:
+    """``product_id, old_score, new_score, n_new_reviews`` of the last refresh."""
+    return store.read("changes").where(f"version = {store.state['last_refresh']}").drop("version")
 
 
 def read_user_means(store: TableStore) -> DataFrame:
@@ -62,49 +77,49 @@ def read_user_means(store: TableStore) -> DataFrame:
 
 def read_product_scores(store: TableStore) -> DataFrame:
     """``product_id, score`` as of the last refresh."""
-    return store.read_merged("scores", _newest_scores).drop("version")
+    return store.read_merged("scores", _newest_scores).select("product_id", "score")
 
 
-def _add_reviews(store: TableStore, reviews: DataFrame) -> None:
-    store.append("best_ratings", _best_ratings(reviews))
-    store.append("user_totals", user_totals(reviews))
+def _add_reviews(store: TableStore, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return (
+        store.append("best_ratings", _best_ratings(reviews)),
+        store.append("user_totals", in_buckets(user_totals(reviews), "user_id")),
+    )
 
 
 def _best_ratings(reviews: DataFrame) -> DataFrame:
-    return summarize(reviews, "product_id", "user_id", rating="max(rating)")
+    best = summarize(reviews, "product_id", "user_id", rating="max(rating)")
+    return in_buckets(best, "product_id")
 
 
 def _newest_scores(scores: DataFrame) -> DataFrame:
     return latest_versions(scores, "product_id")
 
 
-def _version(store: TableStore) -> str:
-    return f"{store.version}L AS version"
+def _versioned(store: TableStore, scores: DataFrame) -> DataFrame:
+    versioned = scores.selectExpr("product_id", "score", f"{store.version}L AS version")
+    return in_buckets(versioned, "product_id")
 
 
-def _scores(store: TableStore, ratings: DataFrame) -> DataFrame:
-    scores = max_norm_ratings(subtract_means(ratings, read_user_means(store)))
-    return scores.selectExpr("product_id", "max_norm_rating AS score", _version(store))
+def _scores(ratings: DataFrame, totals: DataFrame) -> DataFrame:
+    scores = max_norm_ratings(subtract_means(ratings, means_from_totals(totals)))
+    return scores.selectExpr("product_id", "max_norm_rating AS score")
 
 
 def _score_changes(store: TableStore, unseen: DataFrame) -> DataFrame:
     """Rescore the products that were ever rated by a user with a new review."""
-    ratings = store.read("best_ratings")
-    by_active_users = _matching(ratings, unseen, "user_id")
-    rescored = _scores(store, _matching(ratings, by_active_users, "product_id"))
-    before = read_product_scores(store).selectExpr("product_id", "score AS old_score")
-    news = summarize(unseen, "product_id", n="count(*)")
+    stored, active_users = store.read("best_ratings"), unseen.select("user_id").distinct()
+    affected = stored.join(join_side(active_users), "user_id", "left_semi")
+    affected = materialize(affected.select("product_id").distinct())
+    ratings = materialize(rows_of(stored, affected, "product_id"))
+    totals = merge_user_totals(rows_of(store.read("user_totals"), ratings, "user_id"))
+    before = _newest_scores(rows_of(store.read("scores"), affected, "product_id"))
     return (
-        rescored.join(before, "product_id", "left")
+        _scores(ratings, totals)
+        .join(before.selectExpr("product_id", "score AS old_score"), "product_id", "left")
         .where("NOT (score <=> old_score)")
-        .join(news, "product_id", "left")
+        .join(summarize(unseen, "product_id", n="count(*)"), "product_id", "left")
         .selectExpr(
             "product_id", "old_score", "score AS new_score", "coalesce(n, 0) AS n_new_reviews"
         )
     )
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``."""
-    wanted = others.select(key).distinct().selectExpr(key, "true AS _wanted")
-    return lookup(rows, wanted, [key]).where("_wanted").drop("_wanted")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from clustally.jobs.deliveries import merge_deliveries
 from clustally.operators.relational.grouping import summarize
+from clustally.operators.relational.ordering import totals_before
 from clustally.operators.text.vocabulary import word_tally
 from clustally.sources.store import TableStore
 from clustally.workspace import small_table
@@ -19,15 +20,16 @@ _GROWTH = (
 
 
 def merge_documents(docs: DataFrame, folder: str) -> TableStore:
-    """Merge the word counts of every new ``batch_no`` into the table ``word, n, first_batch``."""
+    """Merge the word counts of every new ``doc_id`` into the table ``word, n, first_batch``."""
     store = TableStore(docs.sparkSession, folder)
-    merge_deliveries(store, "deliveries", docs, lambda rows: word_tally(rows, "batch_no"))
+    merge_deliveries(store, "deliveries", docs, "doc_id", lambda rows: word_tally(rows, "batch_no"))
     if "deliveries" in store:
         # The word table cannot tell the deliveries apart, so their sizes are noted first.
         sizes = summarize(
-            store.read("deliveries"), "batch_no", n_docs="sum(n_openings)", n_words="sum(n)"
+            store.read("deliveries"), "batch_no", docs="sum(n_openings)", words="sum(n)"
         )
-        store.state["sizes"] = sorted([*store.state.get("sizes", []), *map(list, sizes.collect())])
+        store.append("sizes", sizes)
+        store.tidy("sizes")
         store.replace(TABLE, read_words(store))
         store.drop("deliveries")
         store.commit()
@@ -48,17 +50,20 @@ def vocabulary_growth(store: TableStore) -> DataFrame:
     """The corpus statistics after each batch, from the word table alone. One row per batch."""
     if TABLE not in store:
         return small_table(store.spark, [], _GROWTH)
-    debuts = summarize(store.read(TABLE), "first_batch", n="count(*)", length="sum(length(word))")
-    new_words = {batch_no: (n, length) for batch_no, n, length in debuts.collect()}
-
-    rows = []
-    n_docs = n_words = n_distinct = total_length = 0
-    for batch_no, batch_docs, batch_words in store.state["sizes"]:
-        n_new, new_length = new_words.get(batch_no, (0, 0))
-        n_docs += batch_docs
-        n_words += batch_words
-        n_distinct += n_new
-        total_length += new_length
-        average = total_length / n_distinct if n_distinct else None
-        rows.append((batch_no, n_docs, n_words, n_distinct, n_new, average))
-    return small_table(store.spark, rows, _GROWTH)
+    debuts = store.read(TABLE).where("word IS NOT NULL")
+    debuts = debuts.selectExpr("first_batch AS batch_no", "1 AS debuts", "length(word) AS letters")
+    amounts = ("docs", "words", "debuts", "letters")
+    batches = summarize(
+        store.read("sizes").unionByName(debuts, allowMissingColumns=True),
+        "batch_no",
+        **{amount: f"coalesce(sum({amount}), 0)" for amount in amounts},
+    )
+    running = totals_before(batches, ["batch_no"], **{f"earlier_{each}": each for each in amounts})
+    return running.selectExpr(
+        "batch_no",
+        "earlier_docs + docs AS n_docs",
+        "earlier_words + words AS n_words",
+        "earlier_debuts + debuts AS n_distinct_words",
+        "debuts AS n_new_words",
+        "try_divide(earlier_letters + letters, earlier_debuts + debuts) AS avg_word_length",
+    )
