@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,31 +51,55 @@ def top_products(scores: DataFrame, top: int) -> DataFrame:
     return top_rows(scores.select("product_id", "max_norm_rating"), BEST_FIRST, top)
 
 
+class Shortlist(NamedTuple):
+    """A bounded table of users with their ``mean_rating``, and a ``cutoff``.
+
+    No review scores above its user's *ceiling*: their highest rating minus their mean. No other
+    user's ceiling exceeds the cutoff, so these users account for every score above it.
+    """
+
+    users: DataFrame
+    cutoff: float
+
+    @classmethod
+    def of(cls, users: DataFrame, others_ceiling: float = -math.inf) -> Shortlist:
+        """The highest ceilings among ``user_profiles``, given a bound for any users left out."""
+        ceiling = f"{rounded_score('max_rating - mean_rating')} AS ceiling"
+        ceilings = users.selectExpr("user_id", "mean_rating", ceiling)
+        listed = ceilings.orderBy(F.expr("-ceiling")).take(SHORTLISTED_USERS)
+        cutoff = listed[-1].ceiling if len(listed) == SHORTLISTED_USERS else -math.inf
+        table = small_table(users.sparkSession, listed, ceilings.schema)
+        return cls(table, max(cutoff, others_ceiling))
+
+    def certain_scores(self, ratings: DataFrame, salt_buckets: int | None = None) -> DataFrame:
+        """``product_id, max_norm_rating`` of the products that score above the cutoff."""
+        theirs = ratings.join(F.broadcast(self.users), "user_id")
+        normalized = theirs.selectExpr("*", "rating - mean_rating AS norm_rating")
+        return _scores(normalized, salt_buckets).where(f"max_norm_rating > {double(self.cutoff)}")
+
+    def settles(self, top: int, n_certain: int) -> bool:
+        """Whether that many certain scores are sure to include the ``top`` ones."""
+        return n_certain >= top or self.cutoff == -math.inf
+
+
 def leading_scores(
     ratings: DataFrame, users: DataFrame, top: int, salt_buckets: int | None = None
 ) -> DataFrame:
     """``product_id, max_norm_rating`` of at least the ``top`` products and all that tie with them.
 
-    ``users`` is shaped like ``user_profiles``. No review scores above its user's *ceiling*: their
-    highest rating minus their mean. So a short list of the users with the highest ceilings accounts
-    for every score above the last of those. If enough products have such a score, the ratings need
-    no shuffle at all; otherwise every product is scored.
+    ``users`` is shaped like ``user_profiles``. If a :class:`Shortlist` of them settles the matter,
+    the ratings need no shuffle at all; otherwise every product is scored.
     """
     require_integers(0, top=top)
-    ceiling = f"{rounded_score('max_rating - mean_rating')} AS ceiling"
-    ceilings = users.selectExpr("user_id", "mean_rating", ceiling)
-    shortlist = ceilings.orderBy(F.expr("-ceiling")).take(SHORTLISTED_USERS)
-    cutoff = shortlist[-1].ceiling if len(shortlist) == SHORTLISTED_USERS else -math.inf
-
-    def score(normalized: DataFrame) -> DataFrame:
-        return max_norm_ratings(normalized, salt_buckets).select("product_id", "max_norm_rating")
-
-    listed = F.broadcast(small_table(ratings.sparkSession, shortlist, ceilings.schema))
-    theirs = ratings.join(listed, "user_id").selectExpr("*", "rating - mean_rating AS norm_rating")
-    certain = materialize(score(theirs).where(f"max_norm_rating > {double(cutoff)}"))
-    if cutoff == -math.inf or certain.count() >= top:
+    shortlist = Shortlist.of(users)
+    certain = materialize(shortlist.certain_scores(ratings, salt_buckets))
+    if shortlist.settles(top, certain.count()):
         return certain
-    return score(subtract_means(ratings, users))
+    return _scores(subtract_means(ratings, users), salt_buckets)
+
+
+def _scores(normalized: DataFrame, salt_buckets: int | None) -> DataFrame:
+    return max_norm_ratings(normalized, salt_buckets).select("product_id", "max_norm_rating")
 
 
 def best_products(reviews: DataFrame, top: int, salt_buckets: int | None = None) -> DataFrame:

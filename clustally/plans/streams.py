@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clustally.operators.relational.grouping import summarize
 from clustally.plans.inputs import (
     PICKUP_DIMS,
     SAMPLE_PER_CLUSTER,
@@ -15,7 +16,7 @@ from clustally.plans.inputs import (
 from clustally.sources.lines import stream_lines
 from clustally.sources.tables import read_table, stream_table
 from clustally.streaming.clusters import ClusterAssigner, ClusterSampler, HourlyMoments
-from clustally.streaming.periods import IncrementalKMeans, SilhouetteMonitor
+from clustally.streaming.periods import IncrementalKMeans, PeriodJob, SilhouetteMonitor
 from clustally.streaming.reviews import (
     DailyProductRatings,
     ProductLeaderboard,
@@ -23,7 +24,7 @@ from clustally.streaming.reviews import (
     ReviewFileLoader,
 )
 from clustally.streaming.words import WordCounter
-from clustally.workspace import new_folder
+from clustally.workspace import materialize, new_folder
 
 
 def stream_ingest_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +105,8 @@ def stream_cluster_sample(
 def stream_kmeans(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The given centres after one update per period, with one row per coordinate."""
     folder = folder or new_folder(spark, "kmeans-stream")
-    job = IncrementalKMeans(spark, folder, start_centers(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "feature_points")).awaitTermination()
-    return job.close().selectExpr("center_id", "posexplode(center) AS (dim, coord)", "n")
+    centers = _step_through_periods(IncrementalKMeans, spark, data_dir, folder)
+    return centers.selectExpr("center_id", "posexplode(center) AS (dim, coord)", "n")
 
 
 def stream_silhouette_monitor(
@@ -114,6 +114,14 @@ def stream_silhouette_monitor(
 ) -> DataFrame:
     """Each period's silhouette against all points so far, to notice when centres stop fitting."""
     folder = folder or new_folder(spark, "monitor")
-    job = SilhouetteMonitor(spark, folder, start_centers(spark, data_dir))
-    job.start(stream_table(spark, data_dir, "feature_points")).awaitTermination()
-    return job.close()
+    return _step_through_periods(SilhouetteMonitor, spark, data_dir, folder)
+
+
+def _step_through_periods(
+    kind: type[PeriodJob], spark: SparkSession, data_dir: str, folder: str
+) -> DataFrame:
+    """Stream the measurements. A period is complete once all that the table has of it is in."""
+    table = read_table(spark, data_dir, "feature_points")
+    manifest = materialize(summarize(table, "batch_no", n_rows="count(*)"))
+    job = kind(spark, folder, start_centers(spark, data_dir), manifest=manifest)
+    return job.catch_up(stream_table(spark, data_dir, "feature_points"))

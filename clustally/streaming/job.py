@@ -43,6 +43,9 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         """Make one micro-batch's changes to the store, without committing them."""
 
+    def settle(self, store: TableStore) -> None:
+        """Do and commit whatever the micro-batches so far have made possible."""
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer as of its last commit."""
@@ -63,10 +66,11 @@ class StreamJob(ABC):
             if number <= store.state.get("micro_batch", -1):
                 # The replay must still run, so that Spark saves the state of its own operators.
                 batch.write.format("noop").mode("append").save()
-                return
-            self.apply(batch, store)
-            store.state["micro_batch"] = number
-            store.commit()
+            else:
+                self.apply(batch, store)
+                store.state["micro_batch"] = number
+                store.commit()
+            self.settle(store)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(source).writeStream.foreachBatch(commit_once).trigger(**trigger)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import abstractmethod
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -20,30 +21,41 @@ from clustally.sources.store import TableStore
 from clustally.streaming.job import StreamJob
 from clustally.workspace import small_table
 
+_SCORES = "batch_no int, n_points bigint, n_seen bigint, silhouette double"
+
 
 class PeriodJob(StreamJob):
-    """Holds ``point_id, batch_no, point`` rows on disk until their period ``batch_no`` is closed.
+    """Holds ``point_id, batch_no, point`` rows on disk until their period ``batch_no`` is complete.
+
+    Its step is then taken while the stream runs, after those of all earlier periods, and sees all
+    its rows. The model, which is the centres and the totals so far, is committed with each step.
 
-    A period closes once a period that is ``grace`` later has begun, or by :meth:`close`. Its step
-    then sees all its rows. Rows of a period that is already closed go to the table ``late``.
-    The model, which is the centres and the totals of all steps so far, is committed with each step.
+    A ``manifest`` of ``batch_no, n_rows`` is the sender's word on how many rows each period has, so
+    a period waits for its last row, however late that comes. If the sender gives none, a period can
+    count as complete once one that is ``grace`` later has begun, or be closed by :meth:`close`.
+    Rows that come after their period's step go to the table ``late``.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, centers: Centers, grace: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        centers: Centers,
+        grace: int | None = None,
+        manifest: DataFrame | None = None,
     ) -> None:
         require_optional_integers(1, grace=grace)
         super().__init__(spark, folder)
         self._start = Model(centers, np.zeros(totals_shape(centers)))
         self._grace = grace
+        self._manifest = manifest
 
     @abstractmethod
-    def step(self, period: int, points: PointSet, model: Model, state: dict) -> Model:
-        """The model after one period. What else the step wants to keep goes into ``state``."""
+    def step(self, period: int, points: PointSet, model: Model, store: TableStore) -> Model:
+        """The model after one period. What else the step wants to keep goes into ``store``."""
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        usable = source.where(is_point("point", self._start.centers.dims))
-        return usable.select("point_id", "batch_no", "point")
+        return source.select("point_id", "batch_no", "point")
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
         closed = store.state.get("closed_through")
@@ -56,34 +68,47 @@ class PeriodJob(StreamJob):
                 store.attach(f"period_{period}", part)
                 waiting.add(int(period))
         store.state["open_periods"] = sorted(waiting)
-        if waiting and self._grace is not None:
-            for period in _open_periods(store, through=max(waiting) - self._grace):
-                self._take_step(store, period)
+
+    def settle(self, store: TableStore) -> None:
+        self._step_while(store, partial(self._is_complete, store))
 
     def close(self, through: float = math.inf) -> DataFrame:
         """Step through the open periods, or those up to ``through``. Stop the stream first."""
-        store = self.tables()
-        for period in _open_periods(store, through):
-            self._take_step(store, period)
-            store.commit()
+        self._step_while(self.tables(), lambda period: period <= through)
         return self.result()
 
     def model(self, store: TableStore) -> Model:
         """The model after the store's last step."""
         return Model.from_record(store.state["model"]) if "model" in store.state else self._start
 
-    def _take_step(self, store: TableStore, period: int) -> None:
-        points = PointSet(store.read(f"period_{period}").select("point"))
-        store.state["model"] = self.step(period, points, self.model(store), store.state).to_record()
-        store.state["open_periods"].remove(period)
-        store.state["closed_through"] = period
-        store.drop(f"period_{period}")
+    def _is_complete(self, store: TableStore, period: int) -> bool:
+        if self._grace is not None and period + self._grace <= store.state["open_periods"][-1]:
+            return True
+        if self._manifest is None:
+            return False
+        closed = store.state.get("closed_through")
+        due = self._manifest if closed is None else self._manifest.where(f"batch_no > {closed}")
+        announced = due.orderBy("batch_no").first()
+        if announced is None or announced.batch_no != period:
+            return False
+        return store.read(f"period_{period}").count() >= announced.n_rows
+
+    def _step_while(self, store: TableStore, is_ready: Callable[[int], bool]) -> None:
+        waiting = store.state.get("open_periods", [])
+        while waiting and is_ready(waiting[0]):
+            period = waiting.pop(0)
+            rows = store.read(f"period_{period}").select("point")
+            points = PointSet(rows.where(is_point("point", self._start.centers.dims)))
+            store.state["model"] = self.step(period, points, self.model(store), store).to_record()
+            store.state["closed_through"] = period
+            store.drop(f"period_{period}")
+            store.commit()
 
 
 class IncrementalKMeans(PeriodJob):
     """Moves each centre to the mean of all points ever assigned to it, seeing each point once."""
 
-    def step(self, period: int, points: PointSet, model: Model, state: dict) -> Model:
+    def step(self, period: int, points: PointSet, model: Model, store: TableStore) -> Model:
         totals = model.totals + measure(points, {period: model.centers})[period].totals
         return Model(Model(model.centers, totals).moved_centers(), totals, model.iterations + 1)
 
@@ -95,26 +120,25 @@ class IncrementalKMeans(PeriodJob):
 class SilhouetteMonitor(PeriodJob):
     """Scores each period's points against all points so far, under fixed centres.
 
-    A falling score means that the centres no longer fit the data. A period's row is never revised.
+    A falling score means that the centres no longer fit the data. A period with a usable point adds
+    a row to the table ``scores``, which is never revised.
     """
 
-    def step(self, period: int, points: PointSet, model: Model, state: dict) -> Model:
+    def step(self, period: int, points: PointSet, model: Model, store: TableStore) -> Model:
         own = measure(points, {period: model.centers})[period]
+        if own.n_points == 0:
+            return model
         seen = Model(model.centers, model.totals + own.totals, model.iterations + 1)
         silhouette = None
         if seen.n_clusters > 1:
             scorer = partial(silhouette_total, centers=seen.centers.coords, totals=seen.totals)
-            silhouette = float(points.sum([scorer], [()])[0]) / own.n_points
-        state.setdefault("scores", []).append([period, own.n_points, seen.n_points, silhouette])
+            silhouette = float(points.sum({period: scorer}, [()])[period]) / own.n_points
+        score = period, own.n_points, seen.n_points, silhouette
+        store.append("scores", small_table(self.spark, [score], _SCORES))
+        store.tidy("scores")
         return seen
 
     def result(self) -> DataFrame:
         """``batch_no, n_points, n_seen, silhouette``."""
-        scores = self.tables().state.get("scores", [])
-        return small_table(
-            self.spark, scores, "batch_no int, n_points bigint, n_seen bigint, silhouette double"
-        )
-
-
-def _open_periods(store: TableStore, through: float) -> list[int]:
-    return [period for period in store.state.get("open_periods", []) if period <= through]
+        store = self.tables()
+        return store.read("scores") if "scores" in store else small_table(self.spark, [], _SCORES)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.arguments import require_integers
@@ -9,12 +11,18 @@ from clustally.functions.dates import SECONDS_PER_DAY, is_dated, utc_date, utc_t
 from clustally.jobs.ingest import append_parsed
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import lookup
-from clustally.operators.reviews.normalization import IS_USABLE, usable_reviews, user_totals
-from clustally.operators.reviews.ranking import leading_scores, top_products
+from clustally.operators.reviews.normalization import (
+    IS_USABLE,
+    subtract_means,
+    usable_reviews,
+    user_totals,
+)
+from clustally.operators.reviews.ranking import Shortlist, max_norm_ratings, top_products
+from clustally.sources.buckets import in_buckets, rows_of
 from clustally.sources.formats import REVIEW_COLUMNS, parse_reviews
 from clustally.sources.store import TableStore
 from clustally.streaming.job import StreamJob
-from clustally.workspace import cached
+from clustally.workspace import cached, small_table
 
 UNUSABLE = "an id is missing or the rating is not finite"
 UNDATED = "undated"
@@ -116,8 +124,10 @@ class ProductLeaderboard(FeedJob):
     """Publishes the ``top`` products after every micro-batch.
 
     A new review moves its user's mean, and so the scores of all products that the user has rated.
-    The ranking is therefore derived anew from one stored row per user and product.
-    Tables: ``ratings`` and ``ranking``.
+    But only the users of a short list can put a product on top, and only a micro-batch's own users
+    can join that list. So just their rows are read, from ratings that are stored in buckets. All
+    ratings are read only when the list has worn too thin to settle the ranking.
+    Tables: ``ratings``, ``shortlist`` and ``ranking``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, top: int) -> None:
@@ -129,27 +139,51 @@ class ProductLeaderboard(FeedJob):
         return super().prepare(usable_reviews(source))
 
     def apply(self, batch: DataFrame, store: TableStore) -> None:
-        store.append(
-            "ratings", self._per_pair(batch.selectExpr("*", "1L AS n_reviews", "rating AS total"))
-        )
+        with cached(batch.selectExpr("*", "1L AS n_reviews", "rating AS total")) as messages:
+            arrived = store.append("ratings", self._per_pair(messages))
         store.tidy("ratings", self._per_pair)
         ratings = store.read("ratings")
-        users = summarize(
+        if "shortlist" in store:
+            contenders = arrived.select("user_id").union(store.read("shortlist"))
+            with cached(rows_of(ratings, contenders, "user_id")) as theirs:
+                if self._rank_by_shortlist(store, theirs, float(store.state["cutoff"])):
+                    return
+        if not self._rank_by_shortlist(store, ratings, -math.inf):
+            scores = max_norm_ratings(subtract_means(ratings, self._profiles(ratings)))
+            store.replace("ranking", top_products(scores, self._top))
+
+    def result(self) -> DataFrame:
+        """``place, product_id, max_norm_rating``."""
+        return self.tables().read("ranking")
+
+    def _rank_by_shortlist(
+        self, store: TableStore, ratings: DataFrame, others_ceiling: float
+    ) -> bool:
+        """Store the ranking and the short list from all ratings of some users, if these suffice."""
+        shortlist = Shortlist.of(self._profiles(ratings), others_ceiling)
+        leaders = top_products(shortlist.certain_scores(ratings), self._top)
+        ranking = leaders.collect()
+        store.drop("shortlist")
+        if not shortlist.settles(self._top, len(ranking)):
+            return False
+        store.replace("ranking", small_table(self.spark, ranking, leaders.schema).coalesce(1))
+        store.append("shortlist", shortlist.users.select("user_id").coalesce(1))
+        store.state["cutoff"] = repr(shortlist.cutoff)
+        return True
+
+    @staticmethod
+    def _profiles(ratings: DataFrame) -> DataFrame:
+        return summarize(
             ratings,
             "user_id",
             n_reviews="sum(n_reviews)",
             mean_rating="sum(total) / sum(n_reviews)",
             max_rating="max(rating)",
         )
-        store.replace("ranking", top_products(leading_scores(ratings, users, self._top), self._top))
-
-    def result(self) -> DataFrame:
-        """``place, product_id, max_norm_rating``."""
-        return self.tables().read("ranking")
 
     @staticmethod
     def _per_pair(ratings: DataFrame) -> DataFrame:
-        return summarize(
+        pairs = summarize(
             ratings,
             "product_id",
             "user_id",
@@ -157,6 +191,7 @@ class ProductLeaderboard(FeedJob):
             total="sum(total)",
             rating="max(rating)",
         )
+        return in_buckets(pairs, "user_id")
 
 
 class DailyProductRatings(FeedJob):
