@@ -11,10 +11,12 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from clustally.jobs import ingest
+from clustally.jobs.bucket_study import bucket_study
 from clustally.jobs.choose_k import SweepSettings, choose_k
+from clustally.jobs.plot_points import plot_points
 from clustally.jobs.rank_products import rank_products
-from clustally.jobs.scaling_study import scaling_study
-from clustally.jobs.score_clustering import score_clustering
+from clustally.jobs.scaling_study import scaling_study, sessions_by_size
+from clustally.jobs.score_clustering import sample_clustering, score_clustering
 from clustally.jobs.word_stats import word_stats
 from clustally.plans.catalog import all_queries
 from clustally.plans.inputs import SEED
@@ -59,13 +61,27 @@ def _score_clustering(spark: SparkSession, args: argparse.Namespace) -> None:
     print(score_clustering(spark, args.path, args.k, args.t, args.seed, args.output))
 
 
+def _sample_clustering(spark: SparkSession, args: argparse.Namespace) -> None:
+    sample_clustering(spark, args.path, args.k, args.t, args.seed, args.output).show()
+
+
+def _plot_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    plot_points(spark, args.path, args.bins, args.output).orderBy("n", ascending=False).show()
+
+
+def _bucket_study(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = bucket_study(spark, args.reviews, args.texts, args.K, args.output)
+    report.orderBy("job", "n_buckets").show(n=1000)
+
+
 def _choose_k(spark: SparkSession, args: argparse.Namespace) -> None:
     print(choose_k(spark, args.path, _sweep_settings(args), args.L, args.output))
 
 
 def _scaling_study(spark: SparkSession, args: argparse.Namespace) -> None:
-    timings = scaling_study(spark, args.path, _sweep_settings(args), args.output, args.L)
-    timings.orderBy("executors", "partitions").show(n=1000)
+    for session in sessions_by_size(spark, args.executors) if args.executors else [spark]:
+        timings = scaling_study(session, args.path, _sweep_settings(args), args.output, args.L)
+    timings.orderBy("executors", "cores", "partitions").show(n=1000)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +124,7 @@ def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clustally")
     commands = parser.add_subparsers(dest="command", required=True)
     path_help = "a text file, a folder of them or a wildcard pattern"
+    buckets_help = "number of buckets for each key, and least number of partitions"
     output_help = "folder for the typed table and the rejected lines"
 
     def command(name: str, run: Callable | None, purpose: str) -> argparse.ArgumentParser:
@@ -124,37 +141,53 @@ def _build_parser() -> argparse.ArgumentParser:
         subparser.add_argument("--seed", type=int, default=SEED)
 
     rank = command("rank-products", _rank_products, "list the best products of review files")
-    rank.add_argument("K", type=int, help="number of partitions")
+    rank.add_argument("K", type=int, help=buckets_help)
     rank.add_argument("T", type=int, help="number of products to list")
     rank.add_argument("path", help=path_help)
     rank.add_argument("--output", help=output_help)
 
     words = command("word-stats", _word_stats, "measure the vocabulary of text files")
-    words.add_argument("K", type=int, help="number of partitions")
+    words.add_argument("K", type=int, help=buckets_help)
     words.add_argument("path", help=path_help)
 
     score = command("score-clustering", _score_clustering, "estimate a clustering's silhouette")
-    score.add_argument("path", help=path_help)
-    score.add_argument("k", type=int, help="number of clusters")
-    score.add_argument("t", type=int, help="expected sample size per cluster")
-    score.add_argument("--seed", type=int, default=SEED)
-    score.add_argument("--output", help=output_help)
+    sample = command("sample-clustering", _sample_clustering, "draw and score a repeatable sample")
+    for subparser in (score, sample):
+        subparser.add_argument("path", help=path_help)
+        subparser.add_argument("k", type=int, help="number of clusters")
+        subparser.add_argument("t", type=int, help="expected sample size per cluster")
+        subparser.add_argument("--seed", type=int, default=SEED)
+        subparser.add_argument("--output", help=output_help)
+
+    plot = command("plot-points", _plot_points, "bin the first two coordinates of point files")
+    plot.add_argument("path", help=path_help)
+    plot.add_argument("bins", type=int, help="number of bins on each axis")
+    plot.add_argument("--output", help=output_help)
+
+    buckets = command("bucket-study", _bucket_study, "compare numbers of buckets for hot keys")
+    buckets.add_argument("reviews", help=path_help)
+    buckets.add_argument("texts", help=path_help)
+    buckets.add_argument("K", type=int, nargs="+", help="bucket counts to try")
+    buckets.add_argument("--output", required=True, help="folder for the results of every K")
 
     sweep = command("choose-k", _choose_k, "find the number of clusters with the best silhouette")
     add_sweep_arguments(sweep)
-    sweep.add_argument("L", type=int, nargs="?", help="number of partitions")
+    sweep.add_argument("L", type=int, nargs="?", help="least number of partitions")
     sweep.add_argument("--output", help=output_help)
 
-    study = command("scaling-study", _scaling_study, "time the sweep at several partition counts")
+    study = command("scaling-study", _scaling_study, "time the sweep at several cluster sizes")
     add_sweep_arguments(study)
     study.add_argument("L", type=int, nargs="*", help="partition counts to try")
+    study.add_argument(
+        "--executors", type=int, nargs="+", help="run one application of each of these sizes"
+    )
     study.add_argument("--output", required=True, help="folder of the table of all timings")
 
     load = command("ingest", _ingest, "load text files into a typed table")
     load.add_argument("format", choices=LOADERS)
     load.add_argument("path", help=path_help)
     load.add_argument("output", help=output_help)
-    load.add_argument("--partitions", type=int, help="number of partitions")
+    load.add_argument("--partitions", type=int, help="least number of partitions")
     load.add_argument("--strict", action="store_const", const=True, help="fail on a rejected line")
     load.add_argument("--dims", type=int, help="the points' dimension, which saves a pass")
     load.add_argument("--k", type=int, help="reject clusters outside 0..k-1")

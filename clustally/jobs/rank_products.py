@@ -47,11 +47,12 @@ def rank_products(
     """Rank the products of the review files at ``path``.
 
     The typed reviews and the rejected lines are stored in ``output``, by default a new folder in
-    the shared one. ``partitions`` changes how the parsing is divided, never the result.
+    the shared one. ``partitions`` is the least number of parsing tasks, and the number of buckets
+    through which a product's ratings go. It never changes the result.
     """
     require_integers(0, top=top)
     output = output or new_folder(spark, "rank-products")
     reviews = ingest_reviews(spark, path, output, partitions).accepted
     return ProductRanking(
-        path, top, partitions, output, sorted(best_products(reviews, top).collect())
+        path, top, partitions, output, sorted(best_products(reviews, top, partitions).collect())
     )

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clustally.arguments import require_integers, require_positive
 from clustally.jobs.ingest import ingest_clustered_points
+from clustally.jobs.models import save_table
 from clustally.jobs.timing import Stopwatch
 from clustally.operators.clusters.distances import ClusterShapes
 from clustally.operators.clusters.sampling import mark_sample
-from clustally.operators.clusters.silhouette import point_silhouettes
+from clustally.operators.clusters.silhouette import point_silhouettes, scored_sample
 from clustally.workspace import cached, new_folder, small_table
 
 
@@ -82,6 +83,22 @@ def score_clustering(
     )
 
 
+def sample_clustering(
+    spark: SparkSession, path: str, k: int, t: float, seed: int, output: str | None = None
+) -> DataFrame:
+    """The :func:`scored_sample` of the ``k`` clusters in the files at ``path``.
+
+    The same lines and seed give the same sample, in whatever order and files they come. It is
+    stored as the table ``sample``, with the typed points and the rejected lines, in ``output``.
+    """
+    require_integers(1, k=k)
+    require_integers(0, seed=seed)
+    require_positive(t=t)
+    output = output or new_folder(spark, "sample-clustering")
+    clustering = ingest_clustered_points(spark, path, output, k=k).accepted
+    return save_table(scored_sample(clustering, t, seed), output, "sample")
+
+
 def _count_and_mean_score(points: DataFrame, shapes: ClusterShapes) -> tuple[int, float | None]:
     return tuple(
         point_silhouettes(points, shapes).selectExpr("count(*)", "avg(silhouette)").first()

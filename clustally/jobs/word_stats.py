@@ -33,5 +33,10 @@ class WordStats:
 
 
 def word_stats(spark: SparkSession, path: str, partitions: int | None = None) -> WordStats:
-    """Measure the text files at ``path``. ``partitions`` divides the work, not the result."""
-    return WordStats(*corpus_stats(read_documents(spark, path, partitions)).first())
+    """Measure the text files at ``path``.
+
+    ``partitions`` is the least number of reading tasks, and the number of buckets through which a
+    word's counts go. It never changes the result.
+    """
+    docs = read_documents(spark, path, partitions)
+    return WordStats(*corpus_stats(docs, salt_buckets=partitions).first())

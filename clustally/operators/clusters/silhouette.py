@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from clustally.arguments import require_integers
+from clustally.arguments import require_integers, require_positive
 from clustally.functions.numbers import double
 from clustally.functions.vectors import is_point, silhouette_score
 from clustally.operators.clusters.distances import ClusterShapes, own_and_neighbor_distances
@@ -23,7 +23,7 @@ from clustally.operators.points.validation import IS_LABELLED, set_dimensions
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.medians import summarize_with_median
 from clustally.operators.relational.skew import lookup
-from clustally.workspace import small_table
+from clustally.workspace import materialize, small_table
 
 # A point counts as misplaced below this score, which leaves room for rounding noise around 0.
 MISPLACED_BELOW = -1e-9
@@ -65,6 +65,25 @@ def sampled_silhouettes(
     return point_silhouettes(marked, ClusterShapes.of(marked.where("in_sample")))
 
 
+def scored_sample(clustering: DataFrame, t: float, seed: int) -> DataFrame:
+    """About ``t`` points per cluster as ``point, cluster_id, cluster_size, silhouette``.
+
+    They are scored against the sample itself. ``approx_full``, the same in every row, is the mean
+    score of all points against it.
+    """
+    require_positive(t=t)
+    draw = PoissonDraw(clustering, seed)
+    kept = draw.rows.where(draw.is_sampled(double(t)))
+    sample = materialize(kept.selectExpr("point", "cluster_id", "own.n AS n_points"))
+    shapes = ClusterShapes.of(sample)
+    approx_full = point_silhouettes(clustering, shapes).selectExpr("avg(silhouette)").scalar()
+    return (
+        point_silhouettes(sample, shapes)
+        .selectExpr("point", "cluster_id", "n_points AS cluster_size", "silhouette")
+        .withColumn("approx_full", approx_full)
+    )
+
+
 def silhouette_report(
     clustering: DataFrame, t: float, seed: int, portable: bool = False
 ) -> DataFrame:
@@ -91,7 +110,7 @@ def silhouette_by_sample_size(
     All sizes share the same three passes. The exact value is that of an unbounded sample.
     """
     require_integers(1, t=min(sizes, default=None))
-    draw = PoissonDraw(clustering.select("point_id", "point", "cluster_id"), seed)
+    draw = PoissonDraw(clustering, seed)
     every_size = ", ".join(map(double, [*set(sizes), math.inf]))
     marked = draw.rows.selectExpr("*", f"explode(array({every_size})) AS t").selectExpr(
         "point", "cluster_id", "t", f"{draw.is_sampled('t')} AS in_sample"

@@ -52,9 +52,15 @@ def standardize_points(points: DataFrame) -> DataFrame:
 
 def point_density_grid(points: DataFrame, bins: int, axes: tuple[int, int] = (0, 1)) -> DataFrame:
     """``x_bin, y_bin, n``: the occupied cells of an even grid over the range of two coordinates."""
+    return density_plot(points, bins, axes).drop("x_mid", "y_mid")
+
+
+def density_plot(points: DataFrame, bins: int, axes: tuple[int, int] = (0, 1)) -> DataFrame:
+    """The same grid with each cell's middle in the points' own units, as ``x_mid, y_mid``."""
     require_integers(1, bins=bins)
     plane = points.selectExpr(f"point[{axes[0]:d}] AS x", f"point[{axes[1]:d}] AS y")
-    x_low, x_high, y_low, y_high = plane.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
+    extent = plane.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
+    x_low, x_high, y_low, y_high = (bound or 0.0 for bound in extent)
 
     def bin_of(axis: str, low: float, high: float) -> str:
         if low == high:
@@ -62,7 +68,13 @@ def point_density_grid(points: DataFrame, bins: int, axes: tuple[int, int] = (0,
         position = f"floor({bins} * ({axis} - {double(low)}) / {double(high - low)})"
         return f"CAST(least({position}, {bins - 1}) AS INT) AS {axis}_bin"
 
-    return summarize(plane, bin_of("x", x_low, x_high), bin_of("y", y_low, y_high), n="count(*)")
+    def middle(axis: str, low: float, high: float) -> str:
+        return f"{double(low)} + ({axis}_bin + 0.5D) * {double(high - low)} / {bins} AS {axis}_mid"
+
+    cells = summarize(plane, bin_of("x", x_low, x_high), bin_of("y", y_low, y_high), n="count(*)")
+    return cells.selectExpr(
+        "x_bin", "y_bin", middle("x", x_low, x_high), middle("y", y_low, y_high), "n"
+    )
 
 
 def principal_plane(points: DataFrame, dims: int) -> DataFrame:

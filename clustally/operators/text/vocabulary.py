@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clustally.functions.text import split_words
-from clustally.operators.relational.grouping import summarize
+from clustally.operators.relational.grouping import summarize, summarize_salted
 from clustally.workspace import small_table
 
+_AMOUNTS = {"n": "int(word IS NOT NULL)", "n_openings": "int(coalesce(_position, 0) = 0)"}
 _STATISTICS = {
     "n_docs": "coalesce(sum(n_openings), 0)",
     "n_words": "coalesce(sum(n), 0)",
@@ -23,14 +24,8 @@ def word_tally(docs: DataFrame, *groups: str, drop_empty: bool = False) -> DataF
     ``n_openings`` counts the documents that begin with the word. Its sum is the number of
     documents, so one scan of the text yields every corpus statistic.
     """
-    words = f"posexplode_outer({split_words('text', drop_empty)}) AS (_position, word)"
-    return summarize(
-        docs.selectExpr(*groups, words),
-        *groups,
-        "word",
-        n="count(word)",
-        n_openings="count_if(coalesce(_position, 0) = 0)",
-    )
+    sums = {name: f"sum({amount})" for name, amount in _AMOUNTS.items()}
+    return summarize(_words(docs, groups, drop_empty), *groups, "word", **sums)
 
 
 def tally_statistics(tally: DataFrame, *groups: str) -> DataFrame:
@@ -38,9 +33,13 @@ def tally_statistics(tally: DataFrame, *groups: str) -> DataFrame:
     return summarize(tally, *groups, **_STATISTICS)
 
 
-def corpus_stats(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
-    """One row of ``n_docs, n_distinct_words, avg_word_length``."""
-    return tally_statistics(word_tally(docs, drop_empty=drop_empty)).drop("n_words")
+def corpus_stats(
+    docs: DataFrame, drop_empty: bool = False, salt_buckets: int | None = None
+) -> DataFrame:
+    """One row of ``n_docs, n_distinct_words, avg_word_length``, whatever ``salt_buckets`` is."""
+    sums = {name: ("sum", amount) for name, amount in _AMOUNTS.items()}
+    tally = summarize_salted(_words(docs, (), drop_empty), "word", salt_buckets, **sums)
+    return tally_statistics(tally).drop("n_words")
 
 
 def vocabulary_size(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
@@ -73,3 +72,8 @@ def corpus_stats_rollup(docs: DataFrame, *groups: str, drop_empty: bool = False)
     by_level = by_level.unionByName(total, allowMissingColumns=True)
     grains = ", ".join(f"'{name}'" for name in [*reversed(groups), "all"])
     return tally_statistics(by_level, f"get(array({grains}), n_omitted) AS grain", *groups)
+
+
+def _words(docs: DataFrame, groups: tuple[str, ...], drop_empty: bool) -> DataFrame:
+    words = f"posexplode_outer({split_words('text', drop_empty)}) AS (_position, word)"
+    return docs.selectExpr(*groups, words)

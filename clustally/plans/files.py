@@ -11,10 +11,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.jobs import ingest
+from clustally.jobs.bucket_study import bucket_study
 from clustally.jobs.choose_k import SweepSettings, choose_k
+from clustally.jobs.plot_points import plot_points
 from clustally.jobs.rank_products import rank_products
 from clustally.jobs.scaling_study import scaling_study
-from clustally.jobs.score_clustering import score_clustering
+from clustally.jobs.score_clustering import sample_clustering, score_clustering
 from clustally.jobs.word_stats import word_stats
 from clustally.operators.reviews import audit
 from clustally.plans.inputs import SEED, TOP_PRODUCTS, restore_files
@@ -57,6 +59,28 @@ def choose_k_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep.to_frame(spark)
 
 
+def sample_clustering_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """A repeatable, scored sample of about 200 points of each cluster in the pickup files."""
+    files = restore_files(spark, data_dir, "pickup_lines")
+    return sample_clustering(spark, files, CLUSTERS_IN_PICKUP_FILES, 200, SEED, folder)
+
+
+def plot_points_from_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """A 64-by-64 histogram of the first two coordinates in the point files, in their own units."""
+    return plot_points(spark, restore_files(spark, data_dir, "point_lines"), 64, folder)
+
+
+def bucket_count_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How 1, 4, 16 and 64 buckets spread the busiest product and word, and what they cost."""
+    folder = folder or new_folder(spark, "bucket-study")
+    paths = (restore_files(spark, data_dir, name) for name in ("review_lines", "corpus_lines"))
+    return bucket_study(spark, *paths, [1, 4, 16, 64], folder)
+
+
 def sweep_scaling_study(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Reading, clustering and scoring times of the sweep on a quarter, half and all cores."""
     folder = folder or new_folder(spark, "scaling-study")
@@ -82,7 +106,7 @@ def ingest_points(spark: SparkSession, data_dir: str, folder: str | None = None)
     """The plain and gzip point files as a stored, typed table. Unreadable lines are quarantined."""
     folder = folder or new_folder(spark, "points")
     files = restore_files(spark, data_dir, "point_lines")
-    return ingest.ingest_points(spark, files, folder).accepted.select("point")
+    return ingest.ingest_points(spark, files, folder).accepted
 
 
 def ingest_clustered_points(
@@ -91,8 +115,7 @@ def ingest_clustered_points(
     """The pickup files as a stored, typed table. Unreadable lines are quarantined."""
     folder = folder or new_folder(spark, "clustering")
     files = restore_files(spark, data_dir, "pickup_lines")
-    loaded = ingest.ingest_clustered_points(spark, files, folder, k=CLUSTERS_IN_PICKUP_FILES)
-    return loaded.accepted.select("point", "cluster_id")
+    return ingest.ingest_clustered_points(spark, files, folder, k=CLUSTERS_IN_PICKUP_FILES).accepted
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

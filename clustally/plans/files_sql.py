@@ -45,6 +45,16 @@ INGEST_POINTS = READ_POINTS = _of_commonest_dimension(
         FROM point_lines"""
 )
 
+PLOT_POINTS_FROM_FILES = f"""
+WITH plane AS (SELECT point[1] AS x, point[2] AS y FROM ({INGEST_POINTS}) WHERE len(point) > 1),
+extent AS (SELECT min(x) AS x0, max(x) - x0 AS dx, min(y) AS y0, max(y) - y0 AS dy FROM plane)
+SELECT x_bin, y_bin, x0 + (x_bin + 0.5) * dx / 64 AS x_mid, y0 + (y_bin + 0.5) * dy / 64 AS y_mid,
+       count(*) AS n
+FROM (SELECT *, CAST(IF(dx = 0, 0, least(floor(64 * (x - x0) / dx), 63)) AS INT) AS x_bin,
+                CAST(IF(dy = 0, 0, least(floor(64 * (y - y0) / dy), 63)) AS INT) AS y_bin
+      FROM plane, extent)
+GROUP BY ALL"""
+
 INGEST_CLUSTERED_POINTS = READ_CLUSTERED_POINTS = _of_commonest_dimension(
     f"""SELECT list_transform(f[:-2], lambda field: {_decimal("field")}) AS point,
                try_cast({_integer("f[-1]")} AS INT) AS cluster_id

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.functions.vectors import is_point
-from clustally.operators.points import geometry
-from clustally.plans.inputs import EMBEDDING_DIMS, FEATURE_DIMS, embeddings, feature_points
+from clustally.operators.points import density, geometry
+from clustally.plans.inputs import (
+    EMBEDDING_DIMS,
+    FEATURE_DIMS,
+    embeddings,
+    feature_points,
+    pickup_points,
+)
 from clustally.sources.tables import read_table
 
 
@@ -25,6 +33,14 @@ def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometry.point_density_grid(feature_points(spark, data_dir), bins=64)
 
 
+def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pickup's hotspot, of any shape, where one in 2,000 pickups lies within a block."""
+    points = pickup_points(spark, data_dir)
+    min_points = max(5, math.ceil(points.count() / 2000))
+    hotspots = density.density_clusters(points, radius=0.00105, min_points=min_points)
+    return hotspots.withColumnRenamed("cluster", "hotspot_id")
+
+
 def standardize_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every coordinate as a z-score, so that no unit of measure dominates a distance."""
     standardized = geometry.standardize_points(feature_points(spark, data_dir))

@@ -7,7 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.jobs import latest_reviews, product_scores
-from clustally.operators.reviews import normalization, offsets, ranking, segments, support
+from clustally.operators.reviews import (
+    backtest,
+    normalization,
+    offsets,
+    ranking,
+    segments,
+    similarity,
+    support,
+)
 from clustally.plans.inputs import SEED, TOP_PRODUCTS
 from clustally.sources.tables import read_table
 from clustally.workspace import materialize, new_folder
@@ -96,6 +104,18 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("message_id", "product_id", "user_id", "predicted_rating")
 
 
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the ten that at least five of the same users judge most alike."""
+    return similarity.similar_products(_reviews(spark, data_dir), TOP_PRODUCTS, min_common=5)
+
+
+def backtest_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well three product scores from the history foretell the ratings in the feed."""
+    feed = read_table(spark, data_dir, "review_feed")
+    messages = feed.select("message_id", "product_id", "user_id", "rating").distinct()
+    return backtest.backtest_scores(_reviews(spark, data_dir), messages, TOP_PRODUCTS)
+
+
 def segment_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in two to six groups by their rating habits. Logs the silhouette of every k."""
     found = segments.segment_users(_reviews(spark, data_dir), range(2, 7), max_iter=20, seed=SEED)

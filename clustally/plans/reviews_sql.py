@@ -113,3 +113,39 @@ SELECT after.product_id, before.max_norm_rating AS old_score, after.max_norm_rat
        (SELECT count(*) FROM messages WHERE product_id = after.product_id) AS n_new_reviews
 FROM {scores("together")} AS after LEFT JOIN {scores("history")} AS before USING (product_id)
 WHERE old_score IS DISTINCT FROM new_score"""
+
+SIMILAR_PRODUCTS = f"""
+WITH {HISTORY},
+judged AS (SELECT product_id, user_id, avg(norm_rating) AS v FROM {normalized("history")}
+           GROUP BY ALL),
+pairs AS (
+    SELECT a.product_id, b.product_id AS similar_id, count(*) AS n_common,
+           round(sum(a.v * b.v) / (sqrt(sum(a.v * a.v)) * sqrt(sum(b.v * b.v))), 9) AS similarity
+    FROM judged a JOIN judged b ON a.user_id = b.user_id AND a.product_id != b.product_id
+    GROUP BY ALL HAVING n_common >= 5 AND sqrt(least(sum(a.v * a.v), sum(b.v * b.v))) > 1e-9)
+SELECT product_id, CAST(row_number() OVER best_first AS INT) AS place, * EXCLUDE (product_id)
+FROM pairs WHERE similarity > 0
+WINDOW best_first AS (PARTITION BY product_id ORDER BY similarity DESC, similar_id)
+QUALIFY place <= 10"""
+
+BACKTEST_PRODUCT_RANKING = f"""
+WITH {HISTORY}, {MESSAGES},
+names AS (SELECT unnest(['max_norm', 'mean_norm', 'mean_raw']) AS score_name),
+scored AS (
+    SELECT score_name, product_id,
+           round(CASE score_name WHEN 'max_norm' THEN max(norm_rating)
+                 WHEN 'mean_norm' THEN avg(norm_rating) ELSE avg(rating) END, 9) AS score
+    FROM {normalized("history")}, names GROUP BY 1, 2),
+outcomes AS (SELECT product_id, round(avg(rating), 9) AS outcome FROM messages GROUP BY 1),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY score_name ORDER BY score DESC, product_id) AS place,
+           row_number() OVER (PARTITION BY score_name ORDER BY outcome DESC) AS outcome_place
+    FROM scored JOIN outcomes USING (product_id)),
+ranked AS (
+    SELECT *, avg(place) OVER (PARTITION BY score_name, score) AS x,
+           avg(outcome_place) OVER (PARTITION BY score_name, outcome) AS y
+    FROM placed)
+SELECT score_name, count(product_id) AS n_products,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation,
+       avg(outcome) FILTER (place <= 10) AS top_outcome
+FROM names LEFT JOIN ranked USING (score_name) GROUP BY 1"""
