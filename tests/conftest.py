@@ -6,10 +6,11 @@ import pytest
 
 from clustally.operators.clusters import neighbors, table
 from clustally.operators.kmeans import by_set, passes, seeding
-from clustally.operators.points import centers
+from clustally.operators.points import centers, identity
 from clustally.operators.relational import medians, skew
-from clustally.operators.reviews import ranking
+from clustally.operators.reviews import ranking, similarity
 from clustally.session import build_session
+from clustally.sources import buckets
 from tests.support.tables import Tables, write_awkward_tables, write_empty_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
@@ -46,6 +47,8 @@ def open_tables(spark, tmp_path_factory, pytestconfig):
     def open_once(name):
         if name not in opened:
             if name == "sample":
+                if "TEST_DATA_DIR" not in os.environ:
+                    pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables")
                 folder = os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.option.sample)
             else:
                 folder = tmp_path_factory.mktemp(name)
@@ -91,7 +94,10 @@ def as_if_huge(monkeypatch, session_setting):
     monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     monkeypatch.setattr(ranking, "SHORTLISTED_USERS", 5)
+    monkeypatch.setattr(similarity, "ACTIVE_PRODUCTS", 3)
+    monkeypatch.setattr(similarity, "PAIRS_PER_LANE", 10)
     monkeypatch.setattr(medians, "MAX_SORTED_VALUES", 12)
     monkeypatch.setattr(medians, "HISTOGRAM_BINS", 64)
     monkeypatch.setattr(table, "MAX_COLLECTED_CLUSTERS", 1)
@@ -100,8 +106,9 @@ def as_if_huge(monkeypatch, session_setting):
     monkeypatch.setattr(centers, "MAX_UNROLLED_TERMS", 0)
     monkeypatch.setattr(passes, "MAX_COLLECTED_PARTIALS", 0)
     monkeypatch.setattr(seeding, "FARTHEST_CANDIDATES", 3)
-    monkeypatch.setattr(by_set, "MAX_TASK_POINTS", 40)
-    monkeypatch.setattr(by_set, "CELLS_PER_SHARD", 16)
+    monkeypatch.setattr(by_set, "MAX_TASK_VALUES", 200)
+    monkeypatch.setattr(identity, "COPIES_PER_PIECE", 2)
+    monkeypatch.setattr(buckets, "MAX_FILTERED_KEYS", 3)
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     session_setting("spark.sql.optimizer.windowGroupLimitThreshold", "1")
     session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")

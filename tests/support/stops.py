@@ -1,4 +1,4 @@
-"""Stopping a job at the moment when it is about to record its progress."""
+"""Mishaps for jobs to survive: a stop as they record their progress, and a lost executor."""
 
 from contextlib import contextmanager
 from itertools import count
@@ -23,3 +23,12 @@ def stopped_at_record(number, after_writing=False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(Journal, "append", append_or_stop)
         yield
+
+
+def lose_the_executor(spark):
+    """Forget all shuffle files and cached blocks, as Spark does when an executor dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(context.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(cached_id, True)

@@ -2,9 +2,13 @@
 
 import gzip
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import clustally
 from clustally.cli import main
 from clustally.plans.catalog import all_queries
 
@@ -54,6 +58,24 @@ def test_choose_k(run, tmp_path):
     assert report.startswith("Reading: ") and report.endswith("Best k: 3\n")
 
 
+def test_plot_points(run, source):
+    source.write_text("0 10 7\n0 10 8\n4 30 9\n")
+    assert run("plot-points", source, 2).replace(" ", "").split()[3:5] == [
+        "|0|0|1.0|15.0|2|",
+        "|1|1|3.0|25.0|1|",
+    ]
+
+
+def test_the_scaling_study_runs_one_application_of_each_size(source, tmp_path):
+    source.write_text("".join(f"{x}\n" for x in (0, 1, 50, 51)))
+    study = f"scaling-study {source} 2 1 2 10 1 --executors 1 2 --output {tmp_path / 'out'}"
+    command = [sys.executable, "-m", "clustally", *study.split()]
+    root = Path(clustally.__file__).parents[1]
+    report = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True).stdout
+    sizes = re.findall(r"^\| *(\d+)\| *(\d+)\|", report, re.MULTILINE)
+    assert sizes == [("1", "1"), ("1", "2")]
+
+
 def test_ingest(run, source, tmp_path):
     source.write_text("1 2\n3 4\n5\n")
     assert run("ingest", "points", source, tmp_path / "out").startswith("2 accepted and 1 rejected")
@@ -91,6 +113,11 @@ def test_queries_are_listed_and_can_be_saved(spark, run, awkward, tmp_path):
         "choose-k {source} 1 3 5 100 2",
         "choose-k {source} 2 0 5 100 2",
         "choose-k {source}.missing 2 3 5 100 2",
+        "sample-clustering {source} 3 0",
+        "plot-points {source} 0",
+        "plot-points {source}.missing 8",
+        "bucket-study {source} {source} 4 0 --output {source}.out",
+        "bucket-study {source} {source}.missing 4 --output {source}.out",
         "ingest reviews {source} {source}.out --dims 3",
     ],
 )

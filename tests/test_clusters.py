@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -71,7 +73,7 @@ def test_a_single_cluster_has_no_scores(spark):
     assert silhouette.exact_silhouette(alone).first() == (2, 1, None, None)
     assert silhouette.silhouette_report(alone, t=5, seed=1).first() == (2, 2, None, None)
     assert silhouette.cluster_silhouette_profile(alone).first() == (4, 2, None, None, None, 0)
-    assert approx_euclidean_silhouette(alone, dims=2, seed=1).first() == (4, 2, None)
+    assert approx_euclidean_silhouette(alone, dims=2).first() == (4, 2, None, None)
     assert diagnostics.cluster_quality_indices(alone).first() == (2, 1, 2, 0, None, None)
     assert comparison.compare_clusterings(alone, "cluster_id", "cluster_id").first() == (
         2,
@@ -85,7 +87,7 @@ def test_a_single_cluster_has_no_scores(spark):
 def test_clusters_of_one_repeated_point_score_exactly_zero(spark):
     equal = clustering(spark, [([0.1, 31.4159], int(i < 7)) for i in range(50)])
     assert silhouette.exact_silhouette(equal).first() == (50, 2, 0, 0)
-    assert sorted(approx_euclidean_silhouette(equal, dims=2, seed=1).collect()) == [
+    assert sorted(approx_euclidean_silhouette(equal, dims=2).drop("max_error").collect()) == [
         (0, 43, 0),
         (1, 7, 0),
     ]
@@ -126,14 +128,48 @@ def test_euclidean_estimate_copes_with_split_clusters_and_far_strays(spark, dims
     members += [([1e4] * dims, 0), ([-300] * dims, 2)]
     points, labels = map(np.array, zip(*members))
     scores = brute.silhouettes(points, labels, squared=False)
-    estimates = sorted(
-        approx_euclidean_silhouette(clustering(spark, members), dims, seed=1).collect()
-    )
+    estimates = sorted(approx_euclidean_silhouette(clustering(spark, members), dims).collect())
     assert [row[2] for row in estimates] == approx(
         [scores[labels == c].mean() for c in range(3)], abs=0.02
     )
 
 
+def assert_euclidean_bound_holds(spark, spots, tolerance):
+    members = [(point, label) for copies, point, label in spots for _ in range(copies)]
+    points, labels = map(np.array, zip(*members))
+    scores = brute.silhouettes(points.astype(float), labels, squared=False)
+    for row in approx_euclidean_silhouette(clustering(spark, members), 2, tolerance).collect():
+        error = abs(row.approx_silhouette - scores[labels == row.cluster_id].mean())
+        assert error - 1e-9 <= row.max_error <= tolerance
+
+
+def test_euclidean_estimate_tells_busy_spots_apart_despite_strays(spark):
+    first = [(660, (2, 1), 0), (80, (1, 1), 0), (20, (-3, 15), 0)]
+    second = [(50, (2, 2), 1), (160, (1, 0), 1), (480, (2, 1), 1), (250, (2, 0), 1)]
+    assert_euclidean_bound_holds(spark, first + second, 0.05)
+
+
+def spots_of(label):
+    near, far = (st.tuples(*[st.integers(-reach, reach)] * 2) for reach in (3, 500))
+    busy = st.lists(st.tuples(st.integers(1, 200), near, st.just(label)), min_size=1, max_size=6)
+    strays = st.lists(st.tuples(st.integers(1, 9), far, st.just(label)), max_size=2)
+    return st.builds(list.__add__, busy, strays)
+
+
+@settings(max_examples=8, deadline=None)
+@given(spots_of(0), spots_of(1), st.sampled_from([0.05, 0.002]))
+def test_euclidean_estimate_keeps_its_tolerance(spark, first, second, tolerance):
+    assert_euclidean_bound_holds(spark, first + second, tolerance)
+
+
+@pytest.mark.parametrize("k", [14, 15])
+@pytest.mark.parametrize("broken", [[1.0], [1.0, 2.0, 3.0], [1.0, NAN]])
+def test_a_broken_point_fails_whatever_the_number_of_clusters(spark, k, broken):
+    members = [([label, 0], label) for label in range(k)] + [(broken, 3)]
+    with pytest.raises(PySparkException, match="one length and finite"):
+        silhouette.exact_silhouette(clustering(spark, members)).collect()
+
+
 @pytest.mark.parametrize("broken", [[1.0], [1.0, NAN]])
 def test_strict_validation_fails_instead_of_skipping(spark, broken):
     points = clustering(spark, [([0, 0], 0), (broken, 0)])

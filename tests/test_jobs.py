@@ -4,15 +4,24 @@ import pytest
 from pyspark.errors import PySparkException
 from pytest import approx
 
-from clustally.jobs import ingest, latest_reviews, models, product_scores, vocabulary_growth
+from clustally.jobs import (
+    bucket_study,
+    ingest,
+    latest_reviews,
+    models,
+    product_scores,
+    vocabulary_growth,
+)
 from clustally.operators.kmeans import fitting, selection
 from clustally.operators.kmeans.lloyd import StopRule, measure
-from clustally.plans import inputs, reviews_sql, words_sql
+from clustally.plans import files, files_sql, inputs, kmeans, reviews_sql, words_sql
 from clustally.sources import formats
 from clustally.sources.journal import Journal
 from clustally.sources.store import TableStore
 from clustally.sources.tables import read_table
+from tests.support import brute
 from tests.support.compare import assert_same_rows
+from tests.support.executions import executed_plans
 from tests.support.stops import stopped_at_record
 
 
@@ -67,7 +76,7 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, awkward, fo
     vocabulary_growth.merge_documents(docs.where("batch_no = 2"), folder)
     with stopped_at_record(2):
         vocabulary_growth.merge_documents(docs, folder)
-    assert TableStore(spark, folder).state["merged_batches"] == [2, 1]
+    assert {row.batch_no for row in TableStore(spark, folder).read("seen").collect()} == {1, 2}
     for _ in range(2):
         store = vocabulary_growth.merge_documents(docs, folder)
     growth, words = vocabulary_growth.vocabulary_growth(store), vocabulary_growth.read_words(store)
@@ -75,13 +84,87 @@ def test_deliveries_count_once_in_any_order_and_across_a_stop(spark, awkward, fo
     assert_same_rows(words.select("word", "n").collect(), awkward.sql(words_sql.WORD_COUNTS))
 
 
-def test_refreshed_tables_equal_a_full_recomputation(spark, awkward, history_and_feed, folder):
+@pytest.mark.parametrize("rest", ["true", "NOT ({first})"])
+def test_a_batch_may_come_in_pieces(spark, awkward, history_and_feed, folder, rest):
+    history, feed = history_and_feed
+    docs = read_table(spark, awkward.folder, "corpus_lines")
+    first = "batch_no < 2 OR batch_no = 2 AND {id} % 2 = 0"
+    for piece in (first, rest.format(first=first)):
+        messages = feed.where(piece.format(id="message_id"))
+        table = latest_reviews.upsert_latest_reviews(history, messages, f"{folder}-reviews")
+        store = vocabulary_growth.merge_documents(docs.where(piece.format(id="doc_id")), folder)
+    assert_same_rows(table.collect(), awkward.sql(reviews_sql.UPSERT_LATEST_REVIEWS))
+    growth = vocabulary_growth.vocabulary_growth(store)
+    assert_same_rows(growth.collect(), awkward.sql(words_sql.VOCABULARY_GROWTH))
+
+
+def test_a_refresh_scans_the_stored_ratings_twice(spark, history_and_feed, folder, session_setting):
+    session_setting("spark.sql.maxMetadataStringLength", "2000")
     history, feed = history_and_feed
     product_scores.refresh_product_scores(history, feed.where("batch_no = 2"), folder)
-    product_scores.refresh_product_scores(history, feed, folder)
-    assert product_scores.refresh_product_scores(history, feed, folder).isEmpty()
+    stored = TableStore(spark, folder).paths("best_ratings")[0]
+    with executed_plans(spark) as plans:
+        product_scores.refresh_product_scores(history, feed, folder)
+    assert "\n".join(plans).count(stored) == 2
+
+
+@pytest.mark.parametrize(
+    "load, good", [(ingest.ingest_points, "1 2"), (ingest.ingest_clustered_points, "1,2,0")]
+)
+def test_a_strict_point_ingest_fails_and_publishes_nothing(spark, tmp_path, folder, load, good):
+    # The second line is broken on purpose.
+    (tmp_path / "points").write_text(f"{good}\nno point\n")
+    with pytest.raises(PySparkException, match="no point"):
+        load(spark, str(tmp_path / "points"), folder, strict=True)
+    assert "accepted" not in TableStore(spark, folder)
+
+
+def test_every_pickup_is_saved_with_its_nearest_zone(spark, awkward, folder):
+    zones = sorted(kmeans.fit_pickup_zones(spark, awkward.folder, folder).collect())
+    points, ids = awkward.points("pickups", 2, "point_id")
+    nearest, _ = brute.assign(points, [zone.center for zone in zones])
+    saved = TableStore(spark, folder).read("assignments")
+    assert_same_rows(saved.collect(), zip(ids.tolist(), nearest.tolist()))
+
+
+def test_assigned_points_are_written_as_clustering_files(spark, sample, folder):
+    labels = dict(kmeans.assign_clusters(spark, sample.folder, folder).drop("sq_dist").collect())
+    points, ids = sample.points("feature_points", 12, "point_id")
+    written = formats.read_clustered_points(spark, TableStore(spark, folder).state["files"])
+    assert_same_rows(written.collect(), zip(points.tolist(), map(labels.get, ids)))
+
+
+def test_every_bucket_count_gives_the_same_results_and_an_even_load(spark, tables, folder):
+    report = files.bucket_count_study(spark, tables.folder, folder).collect()
+    products = f"""WITH {files_sql.PARSED_REVIEWS} SELECT count(*), max(norm_rating)
+                   FROM {reviews_sql.normalized("accepted")} GROUP BY product_id"""
+    words = """SELECT count(DISTINCT doc_id), count(*)
+               FROM (SELECT doc_id, unnest(split(text, ' ')) AS word FROM corpus_lines)
+               GROUP BY word"""
+    assert len(report) == 8
+    for row in report:
+        items, results = zip(*tables.sql(products if row.job == "products" else words))
+        assert row[2:5] == (sum(items), len(items), approx(max(results)))
+        assert len(items) <= row.n_partials <= sum(min(n, row.n_buckets) for n in items)
+        even = max(items) / row.n_buckets
+        assert even <= row.max_load <= even + 6 * even**0.5 + 6
+
+    store = TableStore(spark, folder)
+    ranking = bucket_study.read_ranking(store, n_buckets=16, top=10)
+    stats = bucket_study.read_word_stats(store, n_buckets=4)
+    assert_same_rows(ranking.collect(), tables.sql(files_sql.RANK_PRODUCTS_FROM_FILES))
+    assert_same_rows(stats.to_frame(spark).collect(), tables.sql(words_sql.CORPUS_STATS))
+
 
+def test_refreshed_tables_equal_a_full_recomputation(spark, awkward, history_and_feed, folder):
+    history, feed = history_and_feed
+    product_scores.refresh_product_scores(history, feed.where("batch_no = 2"), folder)
+    changes = product_scores.refresh_product_scores(history, feed, folder).collect()
     store = TableStore(spark, folder)
+    retried = product_scores.refresh_product_scores(history, feed, folder).collect()
+    assert_same_rows(retried, changes)
+    assert changes and TableStore(spark, folder).version == store.version
+
     both = f"""WITH {reviews_sql.HISTORY}, {reviews_sql.MESSAGES},
                together AS (FROM history UNION ALL BY NAME FROM messages)"""
     means = awkward.sql(f"{both} SELECT user_id, count(*), avg(rating) FROM together GROUP BY 1")

@@ -9,6 +9,7 @@ from clustally.operators.kmeans.lloyd import StopRule
 from clustally.operators.points import centers
 from clustally.operators.points.centers import Centers, with_nearest
 from clustally.workspace import small_table
+from tests.support import brute
 from tests.support.tables import blobs
 
 
@@ -53,6 +54,19 @@ def test_a_seeded_fit_does_not_depend_on_the_layout(four_blobs):
     assert not np.allclose(first, fit(four_blobs, seed=2))
 
 
+def test_a_seeded_fit_ends_only_when_settled_or_out_of_iterations(spark):
+    points = np.random.default_rng(8).normal(size=(3000, 2))
+    table = point_table(spark, points.tolist())
+    models = [
+        fitting.fit_kmeans(table, k=4, max_iter=12, seed=1),
+        *(trial.model for trial in selection.silhouette_sweep(table, [2, 5], 12, seed=1)),
+        *(trial.model for trial in selection.kmeans_restarts(table, 3, 12, [1, 2]).values()),
+    ]
+    for model in models:
+        moved, _ = brute.lloyd(points, model.centers.coords, 1)
+        assert model.iterations == 12 or np.abs(moved - model.centers.coords).max() <= 1e-4
+
+
 def test_weights_stand_for_copies_and_distinct_points_can_run_out(spark):
     spots = seeding.distinct_points(point_table(spark, [[0.1]] * 50 + [[0.7]] * 2))
     model = fitting.fit_kmeans(spots, k=5, max_iter=3, seed=1, weight="copies")
@@ -94,6 +108,16 @@ def test_tree_nodes_describe_exactly_the_points_below_them(spark, four_blobs):
     assert sorted(node.n for node in nodes if not node.split_no) == [5, 40, 80, 300]
 
 
+def test_every_split_is_a_settled_fit_to_the_points_of_its_node(spark):
+    table = point_table(spark, np.random.default_rng(9).exponential([5, 1], (4000, 2)).tolist())
+    tree = divisive.divisive_clustering(table, k=3, seed=1, max_iter=100)
+    members = tree.assign(table).collect()
+    for path, split in tree.splits.items():
+        for side, center in zip("01", split.centers.coords):
+            below = [row.point for row in members if row.leaf_path.startswith(path + side)]
+            assert center == approx(np.mean(below, axis=0), abs=1e-4)
+
+
 def test_equal_points_cannot_be_split(spark):
     copies = point_table(spark, [[0.1, 0.2]] * 9)
     tree = divisive.divisive_clustering(copies, k=4, seed=1)

@@ -6,15 +6,7 @@ from clustally.operators.kmeans.lloyd import StopRule, fit_from, iterate, measur
 from clustally.operators.kmeans.passes import cached_points
 from clustally.plans import inputs
 from tests.support.compare import assert_same_rows
-
-
-def lose_the_executor(spark):
-    """Forget all shuffle files and cached blocks, as Spark does when an executor dies."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in list(context.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(cached_id, True)
+from tests.support.stops import lose_the_executor
 
 
 @pytest.mark.parametrize(

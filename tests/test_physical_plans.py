@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from clustally.operators.clusters.sampling import poisson_sample
+from tests.support.executions import executed_plans
+
 
 @pytest.fixture
 def final_plan(awkward, capsys):
@@ -43,3 +46,24 @@ def test_top_lists_are_cut_before_the_shuffle(final_plan):
 
 def test_each_line_is_split_only_once(final_plan):
     assert final_plan("read_reviews").count("split(") == 1
+
+
+def test_the_best_products_take_two_pruned_scans_and_no_shuffle_join(spark, awkward):
+    with executed_plans(spark) as plans:
+        awkward.run("best_products")
+    everything = "\n".join(plans)
+    assert everything.count("FileScan") == 2
+    assert not re.search("ts:bigint|SortMergeJoin|Window", everything)
+
+
+def test_sets_meet_their_centroids_once_and_are_not_regrouped(final_plan):
+    plan = final_plan("silhouette_by_set")
+    assert plan.count("CoGroups") == 1 and not re.search("ArrowEvalPython|_row#", plan)
+
+
+def test_many_clusters_are_joined_to_their_points_and_not_searched(spark):
+    clustering = spark.range(900).selectExpr("id AS point_id", "int(id % 300) AS cluster_id")
+    sample = poisson_sample(clustering, t=1, seed=1)
+    with executed_plans(spark) as plans:
+        assert len({row.cluster_id for row in sample.collect()}) == 300
+    assert "BroadcastHashJoin" in plans[-1] and "array_position" not in plans[-1]

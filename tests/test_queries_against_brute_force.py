@@ -1,15 +1,18 @@
 """The queries without SQL, checked against brute force or the accuracy that they promise."""
 
+import logging
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
 from pytest import approx
 
-from clustally.plans import files_sql, reviews_sql
+from clustally.operators.kmeans.selection import silhouette_sweep
+from clustally.plans import files_sql, inputs, reviews_sql
 from clustally.plans.points_sql import usable
 from tests.support import brute
 from tests.support.compare import assert_same_rows
+from tests.support.tables import Tables, write_rows
 
 
 def features(tables):
@@ -68,6 +71,20 @@ class TestFiles:
         assert report.approx_full == approx(scores.mean(), abs=0.02)
         assert report.exact_sample == approx(np.average(scores, weights=chances), abs=0.03)
 
+    def test_scored_sample(self, tables):
+        members = tables.sql(files_sql.INGEST_CLUSTERED_POINTS)
+        rows, sizes = tables.run("sample_clustering_files"), Counter(c for _, c in members)
+        assert not Counter(repr(row[:2]) for row in rows) - Counter(map(repr, members))
+        assert Counter((row.cluster_id, row.cluster_size) for row in rows) == {
+            (label, n): approx(200, abs=5 * math.sqrt(200)) if n > 200 else n
+            for label, n in sizes.items()
+        }
+        points, labels = map(np.array, zip(*[row[:2] for row in rows], *members))
+        kept = np.arange(len(points)) < len(rows)
+        scores = brute.silhouettes(points, labels, among=kept)
+        assert [row.silhouette for row in rows] == approx(scores[kept].tolist())
+        assert [row.approx_full for row in rows] == approx([scores[~kept].mean()] * len(rows))
+
     def test_choose_k(self, tables):
         points = np.array([point for (point,) in tables.sql(files_sql.INGEST_POINTS)])
         rows = tables.run("choose_k_from_files")
@@ -90,6 +107,36 @@ class TestFiles:
 
 
 class TestReviews:
+    def test_prediction_errors_are_reported(self, awkward, caplog):
+        caplog.set_level(logging.INFO, "clustally")
+        predicted = {row.message_id: row.predicted_rating for row in awkward.run("predict_ratings")}
+        rated = history(
+            awkward,
+            """SELECT message_id, rating, coalesce(mean, (SELECT avg(rating) FROM history))
+               FROM messages LEFT JOIN (SELECT user_id, avg(rating) AS mean FROM history GROUP BY 1)
+               USING (user_id)""",
+        )
+        errors = np.array([(predicted[i] - rating, mean - rating) for i, rating, mean in rated])
+        (report,) = [record.args for record in caplog.records if record.name.endswith("reviews")]
+        assert list(report.values()) == approx([len(rated), *np.sqrt((errors**2).mean(axis=0))])
+
+    def test_every_number_of_segments_is_reported(self, awkward, caplog):
+        caplog.set_level(logging.INFO, "clustally")
+        chosen = awkward.query("segment_reviewers").first()
+        (scores,) = [record.args for record in caplog.records if record.name.endswith("reviews")]
+        assert list(scores) == [2, 3, 4, 5, 6]
+        assert scores[chosen.k] == max(scores.values()) == chosen.silhouette
+
+    def test_users_that_are_held_back_still_count(self, spark, tmp_path, as_if_huge):
+        random = np.random.default_rng(1)
+        drawn = zip(random.integers(25, size=900), random.geometric(0.08, 900), random.random(900))
+        rows = [(f"p{product}", f"u{user}", 5 * stars, 0) for product, user, stars in drawn]
+        write_rows(tmp_path / "reviews.parquet", "reviews", rows)
+        tables = Tables(spark, str(tmp_path))
+        expected = tables.sql(reviews_sql.SIMILAR_PRODUCTS)
+        assert len(expected) > 100
+        assert_same_rows(tables.run("similar_products"), expected)
+
     def test_distinct_users_per_product(self, tables):
         exact = history(
             tables, "SELECT product_id, count(*), count(DISTINCT user_id) FROM history GROUP BY 1"
@@ -313,6 +360,16 @@ class TestKMeans:
     def test_best_k_finds_the_planted_blobs(self, awkward):
         assert [row.k for row in awkward.run("best_k")] == [6]
 
+    def test_best_k_is_near_the_best_exact_silhouette(self, tables):
+        points, ((k, silhouette),) = features(tables)[0], tables.run("best_k")
+        table = inputs.feature_points(tables.spark, tables.folder)
+        exact = {
+            k: brute.silhouettes(points, brute.assign(points, model.centers.coords)[0]).mean()
+            for k, model, _ in silhouette_sweep(table, range(2, 12), 10, inputs.SEED)
+        }
+        assert silhouette == approx(exact[k], abs=0.05)
+        assert exact[k] == approx(max(exact.values()), abs=0.05)
+
     def test_best_clustering_of_embeddings(self, tables):
         points, ids = tables.points("embeddings", 64, "vec_id", point="embedding")
         labels = {

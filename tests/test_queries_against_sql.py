@@ -29,6 +29,7 @@ WITH_SIZE_LIMITS = """
     silhouette_by_set cluster_representatives cluster_outliers cluster_quality_indices
     monthly_cluster_drift cluster_merge_candidates assign_clusters stream_normalize_ratings
     stream_assign_clusters stream_silhouette_monitor best_products stream_best_products
+    similar_products backtest_product_ranking
 """.split()
 
 
@@ -57,7 +58,5 @@ def test_query_matches_its_sql_on_empty_tables(open_tables, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_other_queries_count_nothing_in_empty_tables(open_tables, name):
     for row in open_tables("empty").run(name):
-        counts = [
-            row[column] for column in ("n", "n_points", "n_docs", "n_clusters") if column in row
-        ]
-        assert counts == [0]
+        names = ("n", "n_points", "n_docs", "n_clusters", "n_items")
+        assert [row[name] for name in names if name in row] == [0]

@@ -8,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from clustally.operators.clusters.sampling import fixed_size_sample
+from clustally.operators.reviews import ranking
 from clustally.plans import inputs, streams_sql
 from clustally.sources import formats, store
 from clustally.sources.lines import stream_lines
 from clustally.sources.tables import stream_table
 from clustally.streaming import clusters, periods, reviews, words
+from clustally.workspace import small_table
 from tests.support.compare import assert_same_rows
+from tests.support.executions import rows_read
 from tests.support.stops import stopped_at_record
 from tests.support.tables import write_rows
 
@@ -61,8 +64,35 @@ def test_messages_are_scored_or_quarantined_once(spark, awkward, folder, run_rou
 
 
 def test_leaderboard(spark, awkward, folder, run_roughly):
-    ranking = run_roughly(reviews.ProductLeaderboard(spark, folder, top=10), "review_feed")
-    assert_same_rows(ranking, awkward.sql(streams_sql.STREAM_BEST_PRODUCTS))
+    places = run_roughly(reviews.ProductLeaderboard(spark, folder, top=10), "review_feed")
+    assert_same_rows(places, awkward.sql(streams_sql.STREAM_BEST_PRODUCTS))
+
+
+def test_a_short_list_that_wears_thin_is_rebuilt(spark, awkward, folder, run_roughly, monkeypatch):
+    monkeypatch.setattr(ranking, "SHORTLISTED_USERS", 14)
+    places = run_roughly(reviews.ProductLeaderboard(spark, folder, top=10), "review_feed")
+    assert_same_rows(places, awkward.sql(streams_sql.STREAM_BEST_PRODUCTS))
+
+
+def test_a_small_micro_batch_reads_few_of_the_stored_ratings(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(ranking, "SHORTLISTED_USERS", 3)
+    job, n_stored = reviews.ProductLeaderboard(spark, folder, top=1), 400_000
+
+    def deliver(first, end):
+        spark.range(first, end).selectExpr(
+            "id AS message_id",
+            "concat('p', id % 1001) AS product_id",
+            "concat('u', id % 150000) AS user_id",
+            "pmod(hash(id), 1000000) / 2e5 AS rating",
+        ).write.mode("append").parquet(str(tmp_path / "review_feed.parquet"))
+        with rows_read(spark) as counts:
+            found = job.catch_up(stream_table(spark, str(tmp_path), "review_feed")).collect()
+        everything = spark.read.parquet(str(tmp_path / "review_feed.parquet"))
+        assert_same_rows(found, ranking.best_products(everything, 1).collect())
+        return sum(counts)
+
+    assert deliver(0, n_stored) > n_stored
+    assert deliver(n_stored, n_stored + 2) < n_stored / 3
 
 
 def test_daily_figures_and_side_table_account_for_every_message(
@@ -119,6 +149,28 @@ def test_periods_spread_over_micro_batches_are_stepped_whole_and_once(
     assert_same_rows(job.close().collect(), awkward.sql(streams_sql.STREAM_SILHOUETTE_MONITOR))
 
 
+def test_a_manifest_lets_steps_run_with_the_stream_and_wait_for_late_rows(
+    spark, tmp_path, folder, centers
+):
+    arrivals = tmp_path / "feature_points.parquet"
+    arrivals.mkdir()
+    manifest = small_table(spark, [(1, 1), (2, 2), (3, 1), (4, 5)], "batch_no int, n_rows bigint")
+    job = periods.IncrementalKMeans(spark, folder, centers.first(1), manifest=manifest)
+    running = job.start(stream_table(spark, str(tmp_path), "feature_points"), "100 milliseconds")
+
+    def deliver(point_id, period):
+        write_rows(tmp_path / "draft", "feature_points", [(point_id, period, [1.0] * 12)])
+        (tmp_path / "draft").rename(arrivals / f"{point_id}.parquet")
+        running.processAllAvailable()
+        return job.result().first().n
+
+    try:
+        assert [deliver(*arrival) for arrival in enumerate([2, 1, 3, 4, 2])] == [0, 1, 1, 1, 4]
+    finally:
+        running.stop()
+    assert "late" not in job.tables()
+
+
 def test_a_period_closes_after_its_grace_and_later_rows_are_set_aside(
     spark, tmp_path, folder, centers
 ):
