@@ -70,6 +70,7 @@ def matrix_rows(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
         .repartitionById(n_shards, "bucket")
         .groupBy("bucket")
         .applyInArrow(_reply, _REPLIES)
+        .repartitionById(n_shards, "shard")
     )
     hashed = shards.selectExpr("shard AS shard", "doc_id", "text", "xxhash64(text) AS text_hash")
     return hashed.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(order_rows, _ROWS)
