@@ -18,7 +18,7 @@ from clustally.llm.license_rules import CATEGORIES, CUES, LEGAL_WORDING, PREAMBL
 UNKNOWN = "unknown"
 _PROSE = "prose"
 # A line break alone ends no sentence, since notices are wrapped. Nor does the dot of "v. 2.0".
-_SENTENCE_END = r"[.!?](?<!\bv\.)\s|\n[^\p{L}\n]*+\n"
+_SENTENCE_END = r"\.(?<!\bv\.)\s|\n[^\p{L}\n]*+\n"
 _PUNCTUATION = r"(?:[^\p{L}0-9.]|(?<![0-9])\.|\.(?![0-9]))++"
 
 

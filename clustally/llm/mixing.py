@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers, require_positive
@@ -117,6 +117,21 @@ def draw_mix(
     and when a task runs again, and repeated rows are drawn together. A row whose ``n_tokens`` is
     null or not positive has probability 0. An empty table gives no rows.
     """
+    return _with_probability(docs, targets, fraction).withColumn("drawn", _is_drawn(seed))
+
+
+def mix(
+    docs: DataFrame, targets: Mapping[str, Target], fraction: float, seed: int = 0
+) -> DataFrame:
+    """The rows that :func:`draw_mix` draws, each with its ``probability``."""
+    return _with_probability(docs, targets, fraction).where(_is_drawn(seed))
+
+
+def _is_drawn(seed: int) -> Column:
+    return F.expr(f"{uniform_draw('doc_id, text', seed)} < probability")
+
+
+def _with_probability(docs: DataFrame, targets: Mapping[str, Target], fraction: float) -> DataFrame:
     name = unused_name(docs, "raked")
     cells = join_side(rake(docs, targets, fraction).select(F.struct("*").alias(name)))
     in_cell = (
@@ -124,19 +139,8 @@ def draw_mix(
         for column, own in zip(targets, quoted(targets))
     )
     probability = F.when(F.col("n_tokens") > 0, F.col(name)["probability"]).otherwise(0.0)
-    return (
-        docs.join(cells, reduce(and_, in_cell), "left")
-        .withColumn("probability", probability)
-        .withColumn("drawn", F.expr(f"{uniform_draw('doc_id, text', seed)} < probability"))
-        .drop(name)
-    )
-
-
-def mix(
-    docs: DataFrame, targets: Mapping[str, Target], fraction: float, seed: int = 0
-) -> DataFrame:
-    """The rows that :func:`draw_mix` draws, each with its ``probability``."""
-    return draw_mix(docs, targets, fraction, seed).where("drawn").drop("drawn")
+    placed = docs.join(cells, reduce(and_, in_cell), "left")
+    return placed.withColumn("probability", probability).drop(name)
 
 
 def _goals(cells: DataFrame, column: str, target: Target, budget: float) -> DataFrame:
