@@ -87,7 +87,7 @@ def _with_executors(settings: Mapping[str, str], size: int) -> dict[str, str]:
 
 def _live_executors(spark: SparkSession) -> int:
     """The executors that are registered now. Spark lists the application's own process too."""
-    return max(len(spark.sparkContext._jsc.statusTracker().getExecutorInfos()) - 1, 1)
+    return max(len(spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()) - 1, 1)
 
 
 def _time_sweep(

@@ -141,10 +141,11 @@ class ClusterTable:
     def _tiles(self, points: DataFrame, layout: DataFrame) -> Tiles:
         groups = self.groups or ["_group"]
         clusters = self.frame.selectExpr("*", "0 AS _group")
+        own = quoted(points.columns)
         point_copies = lookup_stored(points, layout, groups, "_weight").selectExpr(
-            *quoted(points.columns),
+            *own,
             "explode(sequence(0, _blocks - 1)) AS _block",
-            "pmod(hash(point, spark_partition_id()), _lanes) AS _lane",
+            f"pmod(hash({', '.join(own)}, spark_partition_id()), _lanes) AS _lane",
         )
         cluster_copies = lookup_stored(clusters, layout, groups, "_weight").selectExpr(
             *clusters.columns,
