@@ -2,13 +2,16 @@
 
 No task holds more than a bounded number of one conversation's turns. A longer conversation is cut
 into parts. Each part gives a small matrix of costs from state to state; chaining those fixes the
-states at the cuts, and the parts are then repaired independently, with the least cost overall.
+states at the cuts, and the parts are then repaired independently, with the least cost overall. The
+matrices, too, are chained a bounded number at a time, in a tree.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +27,9 @@ from clustally.operators.relational.ordering import totals_before
 from clustally.operators.relational.skew import join_side
 from clustally.workspace import materialize
 
-PART_TURNS = 256
+PART_TURNS = 2048
+# One task chains the matrices of at most this many parts.
+SECTION_PARTS = 10_000
 # Other names under which the roles go in public chat data.
 ROLE_ALIASES = {
     "developer": "system",
@@ -39,6 +44,7 @@ ROLE_ALIASES = {
 }
 
 _ORDER = ["turn IS NULL", "turn", "role", "text"]
+_WHOLE = f"{START} AS before", "CAST(NULL AS INT) AS after"
 _PARTS_PER_BATCH = 256
 _RENDERED = pa.schema(
     [
@@ -91,10 +97,11 @@ def format_chats(
     )
     long = join_side(summarize(turns, "conv_id", n="count(*)").where(f"n > {part_turns}"))
     parts = _gather(turns.join(long, "conv_id", "left_anti").withColumn("part", F.lit(0)))
-    parts = parts.selectExpr("*", f"{START} AS before", "CAST(NULL AS INT) AS after")
-    if not long.isEmpty():
-        long_turns = turns.join(long, "conv_id", "left_semi")
-        parts = parts.unionByName(_cut(long_turns, part_turns, repairs))
+    parts = parts.selectExpr("*", *_WHOLE)
+    if longest := long.selectExpr("max(n)").first()[0]:
+        cut = _cut(turns.join(long, "conv_id", "left_semi"), part_turns)
+        states = _states_around(_transfers(cut, repairs), math.ceil(longest / part_turns), repairs)
+        parts = parts.unionByName(cut.join(states, ["conv_id", "part"]))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,50 +126,72 @@ def _gather(turns: DataFrame) -> DataFrame:
     return parts.selectExpr("conv_id", "part", "turns.role AS roles", "turns.text AS texts")
 
 
-def _cut(turns: DataFrame, part_turns: int, repairs: Repairs) -> DataFrame:
-    """Long conversations in parts, each with the states ``before`` and ``after`` it."""
+def _cut(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Long conversations in parts. Their turns are numbered by ranges, not in one task."""
+    distinct = materialize(turns.withColumn("row", F.monotonically_increasing_id()))
+    placed = totals_before(distinct, [*_ORDER, "row"], "conv_id", place="1")
+    return materialize(_gather(placed.withColumn("part", F.expr(f"place DIV {part_turns}"))))
 
+
+def _transfers(parts: DataFrame, repairs: Repairs) -> DataFrame:
     @F.arrow_udf("array<double>")
     def transfer(roles: pa.Array) -> pa.Array:
         matrices = [np.ravel(repairs.transfer(given)) for given in roles.to_pylist()]
         return pa.array(matrices, pa.list_(pa.float64()))
 
-    def chain(matrices: pa.Table) -> pa.Table:
-        return _states_at_cuts(matrices.sort_by("part"), repairs)
+    return parts.select("conv_id", "part", transfer("roles").alias("transfer"))
 
-    distinct = materialize(turns.withColumn("row", F.monotonically_increasing_id()))
-    placed = totals_before(distinct, [*_ORDER, "row"], "conv_id", place="1")
-    parts = materialize(_gather(placed.withColumn("part", F.expr(f"place DIV {part_turns}"))))
-    states = (
-        parts.select("conv_id", "part", transfer("roles").alias("transfer"))
-        .groupBy("conv_id")
-        .applyInArrow(chain, "conv_id bigint, part bigint, before int, after int")
-    )
-    return parts.join(states, ["conv_id", "part"])
 
+def _states_around(parts: DataFrame, most_parts: int, repairs: Repairs) -> DataFrame:
+    """The states ``before`` and ``after`` each part on a cheapest path; null after the last."""
+    if most_parts == 1:
+        return parts.selectExpr("conv_id", "part", *_WHOLE)
 
-def _states_at_cuts(parts: pa.Table, repairs: Repairs) -> pa.Table:
-    """The same dynamic program, over whole parts. The last part's ``after`` stays open."""
+    def choose(section: pa.Table) -> pa.Table:
+        return _states_at_cuts(section.sort_by("part"), repairs)
+
+    parts = materialize(parts.selectExpr("*", f"part DIV {SECTION_PARTS} AS section"))
+    keys = ["conv_id", "section"]
+    sections = parts.groupBy(keys).applyInArrow(_chained, parts.drop("section").schema)
+    around = _states_around(sections, math.ceil(most_parts / SECTION_PARTS), repairs)
+    bounded = parts.join(around.withColumnRenamed("part", "section"), keys).groupBy(keys)
+    return bounded.applyInArrow(choose, "conv_id bigint, part bigint, before int, after int")
+
+
+def _matrices(parts: pa.Table) -> np.ndarray:
     costs = parts["transfer"].combine_chunks().flatten().to_numpy()
-    ahead, choices = np.array(repairs.closing), []
-    for transfer in costs.reshape(-1, len(STATES), len(STATES))[::-1]:
+    return costs.reshape(-1, len(STATES), len(STATES))
+
+
+def _chained(section: pa.Table) -> pa.Table:
+    """A section as one part, whose matrix has the least costs through all of its parts."""
+    matrices = _matrices(section.sort_by("part"))
+    through = reduce(lambda first, second: (second[:, :, None] + first).min(axis=1), matrices)
+    named = section.select(["conv_id", "section"]).rename_columns({"section": "part"})[:1]
+    return named.append_column("transfer", pa.array([through.ravel()]))
+
+
+def _states_at_cuts(parts: pa.Table, repairs: Repairs) -> pa.Table:
+    """The same dynamic program as over turns, over the parts between a section's two states."""
+    first, last = parts["before"][0].as_py(), parts["after"][0].as_py()
+    ahead, choices = np.array(repairs.ending(last)), []
+    for transfer in _matrices(parts)[::-1]:
         totals = transfer + ahead[:, None]
         ahead = totals.min(axis=0)
         choices.append(totals.argmin(axis=0))
-    states = [START]
+    states = [first]
     for choice in choices[:0:-1]:
         states.append(int(choice[states[-1]]))
     return (
         parts.select(["conv_id", "part"])
         .append_column("before", pa.array(states, pa.int32()))
-        .append_column("after", pa.array([*states[1:], None], pa.int32()))
+        .append_column("after", pa.array([*states[1:], last], pa.int32()))
     )
 
 
 def _render(part: dict, repairs: Repairs, template: Template) -> dict:
     given, state, is_last = part["roles"], part["before"], part["after"] is None
-    ending = repairs.closing if is_last else automaton.only(part["after"])
-    roles, cost = repairs.roles(given, state, ending)
+    roles, cost = repairs.roles(given, state, repairs.ending(part["after"]))
 
     turns = []
     for before, role, text in zip([state, *roles], roles, part["texts"]):

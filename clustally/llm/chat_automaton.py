@@ -47,11 +47,6 @@ def closers(state: int) -> tuple[int, ...]:
     return () if state == FINAL else (*fillers(state, FINAL), FINAL)
 
 
-def only(state: int) -> Vector:
-    """Costs by state that allow just this one."""
-    return [0 if other == state else math.inf for other in STATES]
-
-
 @dataclass(frozen=True)
 class Costs:
     """What each edit costs. Naming the role of a turn that has none is ``assign``."""
@@ -69,9 +64,15 @@ class Repairs:
     """The weighted automaton for some costs."""
 
     def __init__(self, costs: Costs) -> None:
-        self.closing = [costs.insert * len(closers(state)) for state in STATES]
+        self._closing = [costs.insert * len(closers(state)) for state in STATES]
         self._arcs = [[self._choices(costs, given, state) for state in STATES] for given in STATES]
 
+    def ending(self, state: int | None) -> Vector:
+        """Costs by state that allow only ``state``, or without one those of closing the chat."""
+        if state is None:
+            return self._closing
+        return [0 if other == state else math.inf for other in STATES]
+
     def costs_ahead(self, given: Sequence[int], ending: Vector) -> list[Vector]:
         """Before each turn and after the last, the least cost from each state to the ``ending``."""
         ahead = [ending]
@@ -82,7 +83,7 @@ class Repairs:
 
     def transfer(self, given: Sequence[int]) -> list[Vector]:
         """The least cost of these turns, by the state after them and then the one before."""
-        return [self.costs_ahead(given, only(state))[0] for state in STATES]
+        return [self.costs_ahead(given, self.ending(state))[0] for state in STATES]
 
     def roles(self, given: Sequence[int], state: int, ending: Vector) -> tuple[list[int], float]:
         """The cheapest roles from ``state`` on, and their cost. Of equals, edits come last."""

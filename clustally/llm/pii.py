@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clustally.arguments import require_integers, require_positive
 from clustally.llm.pii_spans import DETECTORS, Detector, detect, detect_all, no_spans, replace_spans
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import fits_broadcast, join_side, lookup
+from clustally.operators.relational.skew import join_side, lookup, lookup_stored
 from clustally.workspace import materialize
 
 TERM = "term"
@@ -185,9 +185,6 @@ def _terms_by_row(keyed: DataFrame, revealing: DataFrame) -> DataFrame:
     """For each ``row_hash`` whose text has revealing terms, a map of their ``replacements``."""
     revealing = materialize(revealing.select("term", "n_docs", "replacement"))
     uses = _with_each_term(keyed.select("row_hash", "text"))
-    if fits_broadcast(revealing):
-        hits = uses.join(F.broadcast(revealing), "term")
-    else:
-        hits = lookup(uses, revealing, ["term"]).where("replacement IS NOT NULL")
+    hits = lookup_stored(uses, revealing, ["term"], "n_docs").where("replacement IS NOT NULL")
     entries = "map_from_entries(collect_set(struct(term, replacement)))"
     return join_side(summarize(hits, "row_hash", replacements=entries))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from clustally.llm.arrays import ranges, runs
-from clustally.llm.components import least_connected
+from clustally.operators.relational.components import least_connected
 
 LINKS = "node bigint, other bigint, n_links bigint"
 

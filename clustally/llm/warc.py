@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from clustally.arguments import require_integers
 from clustally.llm.warc_records import Page, dictionary_frame, format_record, parse_archive
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import fits_broadcast, lookup
+from clustally.operators.relational.skew import lookup_stored
 from clustally.sources.filesystem import FileSystem
 from clustally.workspace import materialize
 
@@ -122,11 +122,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         first="min(struct(page_id IS NULL, page)).page",
         n="count(*)",
     )
-    repeated = materialize(repeated.where("n > 1"))
-    if fits_broadcast(repeated):
-        joined = keyed.join(F.broadcast(repeated), "content", "left")
-    else:
-        joined = lookup(keyed, repeated, ["content"], weight="n")
+    joined = lookup_stored(keyed, materialize(repeated.where("n > 1")), ["content"], weight="n")
     return joined.selectExpr(*pages.columns, "IF(page <=> first, NULL, first) AS original")
 
 

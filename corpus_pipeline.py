@@ -8,10 +8,13 @@ becomes of nulls, empty texts and repeated rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clustally.llm import decontamination, exact_dedup, jaccard, mixing, toxicity
 from clustally.llm.queries import MIX_FRACTION, MIX_SEED, MIX_TARGETS, toxicity_model
+from clustally.session import build_session
 from clustally.sources.tables import read_table
 from clustally.workspace import new_folder
 
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("data_dir", help="the folder of tables")
+    parser.add_argument("output", help="new folder for the mixed documents")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
