@@ -85,7 +85,8 @@ def format_chats(
 
     Turns are ordered by ``turn``, nulls last, then by role and text. A repeated row is one more
     turn. A null text is empty, and a null or unknown role is chosen. Rows without a ``conv_id``
-    belong to no conversation and are left out. An empty table gives no rows.
+    belong to no conversation and are left out. No text is cut, however long, and other columns are
+    ignored. An empty table gives no rows.
     """
     require_integers(1, part_turns=part_turns)
     repairs = Repairs(costs)

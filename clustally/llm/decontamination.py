@@ -57,9 +57,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     ids as sorted strings) and ``spans``: occurrences that overlap or touch, merged, as ``start``
     and ``end`` in code points and as ``start_word`` and ``end_word``, ends excluded.
 
-    A null or empty text has no words, on either side. Rows are judged one by one, so repeated rows
-    and null ids come back as they are. An item without an id causes hits but is not listed. With
-    an empty benchmark nothing is hit.
+    A null or empty text has no words, on either side. A text longer than a shard is indexed
+    whole. Repeated rows and null ids come back as they are, and other columns are ignored. An item
+    without an id causes hits but is not listed. An empty benchmark hits nothing, and an empty table
+    gives no rows.
     """
     searched = _with_findings(docs.select("doc_id", "text"), "found", benchmark, window)
     return searched.select("doc_id", "found.*")
@@ -74,7 +75,8 @@ def remove_passages(
     """``docs`` with each span of :func:`find_passages` replaced by :data:`ELISION`.
 
     A document all of whose words are hit goes. In the others that were cut, ``length_column`` is
-    set to the new number of characters. Rows without a hit, also null texts, stay as they are.
+    set to the new number of characters. Rows without a hit, also null texts and repeated rows,
+    stay as they are, and so do all other columns.
     """
     name = unused_name(docs, "found")
     found, text = F.col(name), F.col("text")
@@ -124,7 +126,8 @@ def _with_findings(docs: DataFrame, name: str, benchmark: DataFrame, window: int
         if number:
             # Ending the pass here keeps a task from holding more than one block.
             searched = materialize(searched)
-        windows = docs.sparkSession.sparkContext.broadcast(_Windows.of(block, window))
+        # As plain values, the windows can be read by executors that lack this package.
+        windows = docs.sparkSession.sparkContext.broadcast(vars(_Windows.of(block, window)))
         searched = searched.withColumn(name, _search(windows, F.col("text"), F.col(name)))
     return searched
 
@@ -138,13 +141,11 @@ def _blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield items.where(in_block).distinct().toArrow()
 
 
-def _search(windows: Broadcast[_Windows], text: Column, found_before: Column) -> Column:
-    shard_bytes = SHARD_BYTES
-
+def _search(shared: Broadcast[dict], text: Column, found_before: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_FINDINGS))
     def search_shards(texts: pa.Array, before: pa.Array) -> pa.Array:
-        shards = slices_by_size(texts, shard_bytes)
-        return pa.concat_arrays([_findings(texts[s], before[s], windows.value) for s in shards])
+        shards, windows = slices_by_size(texts, SHARD_BYTES), _Windows(**shared.value)
+        return pa.concat_arrays([_findings(texts[rows], before[rows], windows) for rows in shards])
 
     # Otherwise a filter on the result would get an evaluation of its own.
     return search_shards.asNondeterministic()(text, found_before)

@@ -40,7 +40,8 @@ def copy_groups(
     Returns ``doc_id``, ``keep_id`` (the group's ``"smallest"`` or ``"largest"`` id, as ``keep``
     says), ``group_size``, ``kept`` and ``content_sha256``. A null text counts as empty. Exactly one
     row of a group is ``kept``, even among repeated rows, and a row without an id only if no row of
-    the group has one. An empty table gives no rows.
+    the group has one. Texts are compared whole, however long, and other columns are ignored. An
+    empty table gives no rows.
     """
     runs = materialize(_sorted_runs(docs.select("doc_id", "text"), normalize, keep))
     continued = (
@@ -66,7 +67,7 @@ def copy_groups(
 def drop_copies(
     docs: DataFrame, normalize: Normalizer | None = None, keep: str = "smallest"
 ) -> DataFrame:
-    """The rows that :func:`copy_groups` keeps, unchanged. Texts are shuffled only once."""
+    """The rows that :func:`copy_groups` keeps, with all their columns, after a single shuffle."""
     leaders = materialize(_sorted_runs(docs, normalize, keep, "row").where("kept"))
     settled = leaders.where("open_content IS NULL")
     merged = (
@@ -80,7 +81,7 @@ def drop_copies(
 def _sorted_runs(
     docs: DataFrame, normalize: Normalizer | None, keep: str, *carried: str
 ) -> DataFrame:
-    """The rows in sorted order, numbered by ``position``, with the verdict of their own batch."""
+    """The rows in sorted order, numbered by ``position``, grouped as far as their batch shows."""
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     preferred = (F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last)("doc_id")
@@ -94,11 +95,11 @@ def _sorted_runs(
         .sortWithinPartitions("splitter", "content", preferred)
         .withColumn("position", F.monotonically_increasing_id())
     )
-    verdict = StructType.fromDDL(
+    grouping = StructType.fromDDL(
         f"keep_id {ordered.schema['doc_id'].dataType.simpleString()}, group_size bigint, "
         "kept boolean, content_sha256 string, open_content binary"
     )
-    schema = StructType([*ordered.drop("splitter", "content").schema, *verdict])
+    schema = StructType([*ordered.drop("splitter", "content").schema, *grouping])
     return ordered.mapInArrow(_compare_neighbors, schema)
 
 
@@ -116,7 +117,7 @@ def _compare_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         digests = [hashlib.sha256(content[row].as_buffer()).hexdigest() for row in leaders]
         at_an_end = pc.or_(pc.equal(splitter, splitter[0]), pc.equal(splitter, splitter[-1]))
         is_open = leads & at_an_end.to_numpy(zero_copy_only=False)
-        verdicts = {
+        grouping = {
             "keep_id": batch["doc_id"].take(leaders[run]),
             "group_size": pa.array(np.bincount(run)[run]),
             "kept": pa.array(leads),
@@ -124,4 +125,4 @@ def _compare_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             "open_content": content.take(pa.array(np.arange(len(batch)), mask=~is_open)),
         }
         rest = batch.drop_columns(["splitter", "content"])
-        yield pa.record_batch(dict(zip(rest.column_names, rest.columns)) | verdicts)
+        yield pa.record_batch(dict(zip(rest.column_names, rest.columns)) | grouping)

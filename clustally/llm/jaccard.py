@@ -45,7 +45,8 @@ def similarity_classes(
     Returns for each row its ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links reach, its own included) and ``n_links``. Every row is a document, so repeated rows link
     with each other. Rows without an id link like any other; a component of only such rows has a
-    null id. An empty table gives no rows.
+    null id. A similarity equal to the threshold links. Texts count whole, however long, and other
+    columns are ignored. An empty table gives no rows.
     """
     return _classified(docs, shingle_words, threshold).drop("text_hash")
 
@@ -55,8 +56,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """Of each component of :func:`similarity_classes`, the document with the smallest id.
 
-    Rows stay unchanged, and those without words all stay. So do rows of one component that repeat
-    its smallest id, as nothing tells them apart.
+    Rows keep all their columns, and those without words all stay. So do rows of one component that
+    repeat its smallest id, as nothing tells them apart.
     """
     classified = _classified(docs, shingle_words, threshold)
     surplus = classified.where("NOT doc_id <=> component_id")
@@ -91,7 +92,7 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
         *own, "doc_id AS component_id", "0L AS n_links"
     )
     others = rows.where("signature IS NOT NULL").selectExpr(*own, "signature")
-    others = lookup(others, _verdicts(nodes, links), ["signature"], weight="copies")
+    others = lookup(others, _memberships(nodes, links), ["signature"], weight="copies")
     return alone.union(others.select(alone.columns))
 
 
@@ -153,7 +154,7 @@ def _partner_blocks(nodes: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _memberships(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each signature, its component and the number of links of each of its documents."""
     labeled = (
         nodes.join(summarize(links, "node", n_links="sum(n_links)"), "node", "left")
@@ -168,5 +169,5 @@ def _verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     labeled = materialize(labeled)
     components = summarize(labeled, "label", component_id="min(first_id)", n="count(*)")
-    verdicts = lookup(labeled, components, ["label"], weight="n")
-    return verdicts.select("signature", "copies", "component_id", "n_links")
+    named = lookup(labeled, components, ["label"], weight="n")
+    return named.select("signature", "copies", "component_id", "n_links")

@@ -37,7 +37,7 @@ _LEVEL = 6
 # Every saved byte makes a language this much likelier, as a natural logarithm.
 _EVIDENCE_PER_BYTE = 0.7
 
-_VERDICT = "best_lang string, margin double, score double"
+_GUESS = "best_lang string, margin double, score double"
 
 
 def fit_dictionaries(docs: DataFrame, characters: int = DICTIONARY_CHARACTERS) -> dict[str, bytes]:
@@ -76,26 +76,27 @@ def fit_dictionaries(docs: DataFrame, characters: int = DICTIONARY_CHARACTERS) -
 def identify_language(
     docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN
 ) -> DataFrame:
-    """For each row, ``doc_id``, ``best_lang``, ``margin``, ``score`` and the verdict ``lang``.
+    """For each row, ``doc_id``, ``best_lang``, ``margin``, ``score`` and the accepted ``lang``.
 
     ``margin`` is the share by which the best encoding is smaller than the next, and ``score``, from
     0 to 1, the belief in ``best_lang``. ``lang`` is ``und`` if the margin is under ``min_margin``.
     Ties have margin 0 and go to the first language by name; an only language has margin 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if there are no
-    dictionaries. Repeated rows and null ids come back as they are; an empty table gives no rows.
+    dictionaries. Repeated rows and null ids come back as they are. Texts are encoded whole,
+    however long, and other columns are ignored. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(dictionaries.items())))
 
-    @F.arrow_udf(_VERDICT)
+    @F.arrow_udf(_GUESS)
     def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = {lang: _compressor(content) for lang, content in shared.value.items()}
         for texts in batches:
-            yield _verdicts(texts, compressors)
+            yield _guesses(texts, compressors)
 
-    judged = docs.select("doc_id", compress.asNondeterministic()("text").alias("verdict"))
+    guessed = docs.select("doc_id", compress.asNondeterministic()("text").alias("guess"))
     accepted = F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED)
-    return judged.select("doc_id", "verdict.*").withColumn("lang", accepted)
+    return guessed.select("doc_id", "guess.*").withColumn("lang", accepted)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -109,7 +110,7 @@ def _stripped(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
         yield b" %b " % b"  ".join(text.as_py().translate(_ONLY_LETTERS).split())
 
 
-def _verdicts(texts: pa.Array, compressors: dict[str, zstandard.ZstdCompressor]) -> pa.StructArray:
+def _guesses(texts: pa.Array, compressors: dict[str, zstandard.ZstdCompressor]) -> pa.StructArray:
     best = np.full(len(texts), UNDETERMINED, object)
     margins, scores = np.zeros((2, len(texts)))
     rows = pc.indices_nonzero(pc.match_substring_regex(texts, _LETTER)).to_numpy()
@@ -121,5 +122,5 @@ def _verdicts(texts: pa.Array, compressors: dict[str, zstandard.ZstdCompressor])
         best[rows] = np.array(list(compressors), object)[sizes.argmin(axis=1)]
         margins[rows] = 1 - least / runner_up
         scores[rows] = 1 / np.exp(_EVIDENCE_PER_BYTE * (least[:, None] - sizes)).sum(axis=1)
-    verdicts = {"best_lang": pa.array(best, pa.string()), "margin": margins, "score": scores}
-    return pa.record_batch(verdicts).to_struct_array()
+    guesses = {"best_lang": pa.array(best, pa.string()), "margin": margins, "score": scores}
+    return pa.record_batch(guesses).to_struct_array()

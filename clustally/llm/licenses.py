@@ -28,8 +28,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``licenses`` are sorted names, those of SPDX where the text gives enough for one. ``category``
     is the tightest among them. Without a license it is ``unknown`` if there is legal wording that
     no rule explains, and else ``none``, as for a null or empty text. ``sentences`` are the ids in
-    the order of the text. Repeated rows and null ids come back as they are, and an empty table
-    gives no rows.
+    the order of the text. Repeated rows and null ids come back as they are. Texts are scanned
+    whole, however long, and other columns are ignored. An empty table gives no rows.
     """
     lowered = docs.select("doc_id", F.lower("text").alias("text"))
     sentences = F.when(_has_cue(F.col("text")), F.split("text", _SENTENCE_END))

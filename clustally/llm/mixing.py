@@ -115,7 +115,8 @@ def draw_mix(
 
     The draw is a hash of the seed, ``doc_id`` and ``text``. It is the same under any partitioning
     and when a task runs again, and repeated rows are drawn together. A row whose ``n_tokens`` is
-    null or not positive has probability 0. An empty table gives no rows.
+    null or not positive has probability 0. Columns with the two new names are replaced, and all
+    others stay. An empty table gives no rows.
     """
     return _with_probability(docs, targets, fraction).withColumn("drawn", _is_drawn(seed))
 

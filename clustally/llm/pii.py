@@ -67,7 +67,8 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``[EMAIL]``. Revealing terms outside such spans have the kind ``term``, in whichever document.
 
     A null text stays null and has no spans. Each row counts as a document, and repeated rows and
-    null ids come back as they are. An empty table gives no rows.
+    null ids come back as they are. Texts are searched whole, however long, and other columns are
+    ignored. An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
     keyed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))

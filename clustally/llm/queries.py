@@ -21,7 +21,7 @@ from clustally.llm.pii_spans import DETECTORS
 from clustally.sources.tables import read_table
 from clustally.workspace import new_folder
 
-# A quarter of the documents is never learned from, so that models can be judged on it.
+# A quarter of the documents is never learned from, so that models can be tested on it.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 # Shares in proportion to the square root of the tokens lift small groups without leveling all.
 MIX_TARGETS = {"source": 0.5, "lang": 0.5, "topic": 0.5}

@@ -81,7 +81,7 @@ def score_toxicity(
 
     The score depends on the whole text and on nothing else; a null or empty text gets that of a
     text without matches. A score equal to the ``threshold`` is toxic. Repeated rows and null ids
-    come back as they are, and an empty table gives no rows.
+    come back as they are, other columns are ignored, and an empty table gives no rows.
     """
     matched = docs.select("doc_id", _match_clauses(F.col("text"), model.insults).alias("matches"))
     score = _score(F.col("matches"), model)
@@ -93,7 +93,7 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that :func:`score_toxicity` does not find toxic, unchanged."""
+    """The rows that :func:`score_toxicity` does not find toxic, with all their columns."""
     name = unused_name(docs, "matches")
     matched = docs.withColumn(name, _match_clauses(F.col("text"), model.insults))
     return matched.where(_score(F.col(name), model) < threshold).drop(name)

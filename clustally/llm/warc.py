@@ -65,7 +65,8 @@ def write_archives(
     The payload is the HTML in UTF-8, and empty if that is null. Of rows with equal payloads of at
     least ``min_revisit_bytes``, the one with the smallest id, then URL, is a response, as are its
     exact repeats. The others are revisits of it; null ids come last. A missing URL is written as
-    ``about:blank``. An archive ends with the record that takes it to ``archive_bytes``.
+    ``about:blank``. An archive ends with the record that takes it to ``archive_bytes``, so no page
+    is cut, however long. Other columns are ignored.
 
     Returns each archive's ``name``, ``n_records`` and ``n_bytes``; an empty table gives none.
     Archives get their names only once all are complete, so a task that is lost or runs twice leaves

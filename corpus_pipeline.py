@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the ``documents``,
 ``labels`` and ``benchmark`` tables. Its result is written as Parquet and read back for the next.
-Every stage carries along the columns that it does not use; the docstring of its operator says what
-becomes of nulls, empty texts and repeated rows.
+Every stage reads texts whole, however long, carries along the columns that it does not use,
+whatever their names, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -20,22 +20,34 @@ from clustally.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the clause grammar, fitted to their labels, finds toxic."""
+    """Drop the documents that the clause grammar, fitted to their labels, scores 0.3 or more.
+
+    Null and empty texts score like any text without a match. Repeated rows share their fate.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(docs, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the smallest id. A null text counts as empty."""
+    """Of identical texts, keep one row: that with the smallest id, null ids last.
+
+    A null text counts as empty, and repeated rows are copies like any others.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles links."""
+    """Keep the smallest id of each group that a similarity of 0.8 on five-word shingles links.
+
+    Null and blank texts link with nothing and stay. Repeated rows share their fate.
+    """
     return jaccard.drop_near_copies(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the texts, and drop the documents that hold nothing else."""
+    """Cut benchmark passages out of the texts, and drop the documents that hold nothing else.
+
+    Null and empty texts stay as they are. Repeated rows share their fate.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.remove_passages(docs, benchmark, length_column="n_chars")
 
@@ -43,7 +55,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the tokens, with balanced sources, languages and topics.
 
-    Sets the columns ``n_tokens``, ``topic`` and ``probability``.
+    Sets the columns ``n_tokens``, ``topic`` and ``probability``. A null source or language is a
+    group of its own, and null and blank texts are never drawn. Repeated rows share their fate.
     """
     return mixing.mix(mixing.with_tokens_and_topic(docs), MIX_TARGETS, MIX_FRACTION, MIX_SEED)
 
