@@ -22,12 +22,12 @@ from clustally.functions.matrices import nearest, to_matrix
 from clustally.functions.vectors import is_point
 from clustally.operators.kmeans.batches import Batch
 from clustally.operators.kmeans.lloyd import StopRule, fit_from, until_settled
-from clustally.operators.kmeans.passes import Points, PointSet, TaskPoints
+from clustally.operators.kmeans.passes import Points, TaskPoints, cached_rows
 from clustally.operators.kmeans.seeding import cells_by_key, draws_for, start_from_cells
 from clustally.operators.kmeans.selection import Trial, best_k, model_silhouettes
 from clustally.operators.points.validation import set_dimensions
 from clustally.operators.relational.skew import lookup_stored, spread_by
-from clustally.workspace import cached, materialize
+from clustally.workspace import materialize
 
 # A set of up to this many coordinates is clustered within one task.
 MAX_TASK_VALUES = 1 << 20
@@ -98,8 +98,7 @@ def _cluster_within_tasks(points: DataFrame, choose: Chooser) -> DataFrame:
 def _cluster_in_passes(points: DataFrame, sets: DataFrame, choose: Chooser) -> DataFrame:
     members = points.join(F.broadcast(sets), "set_id").where("size(point) = n_dims")
     members = members.select(*_MEMBER).sortWithinPartitions("set_id")
-    with cached(members) as rows:
-        by_set = PointSet(rows, lambda chunk: chunk["set_id"].to_numpy())
+    with cached_rows(members, lambda chunk: chunk["set_id"].to_numpy()) as by_set:
         best = choose(by_set, [row.set_id for row in sets.collect()])
 
     def label(chunks: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:

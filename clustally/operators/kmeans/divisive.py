@@ -20,10 +20,10 @@ from clustally.functions.matrices import nearest, to_matrix
 from clustally.operators.kmeans.batches import cell_totals
 from clustally.operators.kmeans.lloyd import fit_from, until_settled
 from clustally.operators.kmeans.model import Model
-from clustally.operators.kmeans.passes import PointSet
+from clustally.operators.kmeans.passes import cached_rows
 from clustally.operators.kmeans.seeding import cell_batch, cells_by_key, draws_for, start_from_cells
 from clustally.operators.points.centers import Centers
-from clustally.workspace import cached, small_table
+from clustally.workspace import small_table
 
 
 @dataclass(frozen=True)
@@ -84,8 +84,7 @@ def divisive_clustering(points: DataFrame, k: int, seed: int, max_iter: int = 20
     require_integers(0, seed=seed)
     stop, tree = until_settled(max_iter), ClusterTree({}, {})
     new_leaves, proposals = [""], {}
-    with cached(points.select("point")) as rows:
-        by_leaf = PointSet(rows, lambda chunk: tree.leaves_of(chunk["point"]))
+    with cached_rows(points.select("point"), lambda rows: tree.leaves_of(rows["point"])) as by_leaf:
         while len(tree.splits) < k - 1:
             seeds = {(path, None): seed for path in new_leaves}
             for (path, _), cells in cells_by_key(by_leaf, seeds, draws_for([2])).items():

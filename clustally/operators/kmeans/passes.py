@@ -24,6 +24,7 @@ from clustally.workspace import cached
 
 # The partial results of up to this many tasks are collected without a merging stage.
 MAX_COLLECTED_PARTIALS = 32
+_PACKED = "arrow_batch"
 
 Key = TypeVar("Key", bound=Hashable)
 Measure = Callable[[Batch], np.ndarray | float]
@@ -133,8 +134,32 @@ def cached_points(
     """Keep just what the passes need in Spark's cache for the length of a block."""
     optional = {"weight": weight, "draw": draw}
     extras = [f"double({value}) AS {name}" for name, value in optional.items() if value]
-    with cached(points.selectExpr("point", *extras)) as rows:
-        yield PointSet(rows)
+    with cached_rows(points.selectExpr("point", *extras)) as point_set:
+        yield point_set
+
+
+@contextmanager
+def cached_rows(rows: DataFrame, part_of: Divider | None = None) -> Iterator[PointSet]:
+    """Cache ``rows`` as whole Arrow batches, so that no pass converts them one by one again."""
+    with cached(rows.mapInArrow(_pack, f"{_PACKED} binary")) as packed:
+        yield PointSet(packed, part_of)
+
+
+def _pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, chunk.schema) as writer:
+            writer.write(chunk)
+        yield pa.record_batch({_PACKED: [content.getvalue().to_pybytes()]})
+
+
+def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        if chunk.column_names == [_PACKED]:
+            for content in chunk[_PACKED]:
+                yield from pa.ipc.open_stream(content.as_buffer())
+        else:
+            yield chunk
 
 
 def _measured(
@@ -144,7 +169,7 @@ def _measured(
     by_part = defaultdict(list)
     for slot, (key, measure) in enumerate(measures.items()):
         by_part[part_of and key[0]].append((slot, measure))
-    for chunk in chunks:
+    for chunk in _unpacked(chunks):
         pieces = {None: chunk}
         if part_of:
             parts = part_of(chunk)
