@@ -26,10 +26,12 @@ def is_point(point: str, dims: int | None = None) -> str:
     return f"coalesce({length} AND {finite}, false)"
 
 
-def if_point(point: str, dims: int, value: str) -> str:
-    """``value``, or an error unless ``point`` is null or exactly ``dims`` finite numbers."""
-    is_sound = f"{point} IS NULL OR {is_point(point, dims)}"
-    return f"IF({is_sound}, {value}, raise_error('{UNUSABLE_POINT}'))"
+def checked_point(point: str, dims: int) -> str:
+    """The ``point`` itself, or an error unless it is null or exactly ``dims`` finite numbers."""
+    # Zero times anything but a finite number is not zero. This compiles smaller than `is_point`.
+    is_finite = f"{dot(point, [0.0] * dims, dims)} = 0"
+    is_sound = f"{point} IS NULL OR size({point}) = {dims:d} AND {is_finite}"
+    return f"IF({is_sound}, {point}, raise_error('{UNUSABLE_POINT}'))"
 
 
 def dot(left: str, right: Vector, dims: int | None = None) -> str:

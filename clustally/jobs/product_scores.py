@@ -16,9 +16,10 @@ users. It only appends, so what it writes is proportional to what changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clustally.operators.relational.grouping import latest_versions, summarize
-from clustally.operators.relational.skew import join_side
+from clustally.operators.relational.skew import fits_broadcast
 from clustally.operators.reviews.normalization import (
     means_from_totals,
     merge_user_totals,
@@ -27,7 +28,7 @@ from clustally.operators.reviews.normalization import (
     user_totals,
 )
 from clustally.operators.reviews.ranking import max_norm_ratings
-from clustally.sources.buckets import in_buckets, rows_of
+from clustally.sources.buckets import WantedKeys, in_buckets
 from clustally.sources.store import TableStore
 from clustally.workspace import materialize
 
@@ -51,10 +52,10 @@ def refresh_product_scores(history: DataFrame, feed: DataFrame, folder: str) ->
         if unseen.isEmpty():
             return read_changes(store)
     unseen = store.append("messages", unseen)
-    _add_reviews(store, unseen)
+    _, new_totals = _add_reviews(store, unseen)
     store.state["last_refresh"] = store.version
-    changes = _score_changes(store, unseen).selectExpr("*", f"{store.version}L AS version")
-    changes = store.append("changes", changes)
+    changes = _score_changes(store, unseen, new_totals.select("user_id"))
+    changes = store.append("changes", changes.selectExpr("*", f"{store.version}L AS version"))
     store.append("scores", _versioned(store, changes.withColumnRenamed("new_score", "score")))
     store.tidy("messages")
     store.tidy("changes")
@@ -106,14 +107,16 @@ def _scores(ratings: DataFrame, totals: DataFrame) -> DataFrame:
     return scores.selectExpr("product_id", "max_norm_rating AS score")
 
 
-def _score_changes(store: TableStore, unseen: DataFrame) -> DataFrame:
+def _score_changes(store: TableStore, unseen: DataFrame, active_users: DataFrame) -> DataFrame:
     """Rescore the products that were ever rated by a user with a new review."""
-    stored, active_users = store.read("best_ratings"), unseen.select("user_id").distinct()
-    affected = stored.join(join_side(active_users), "user_id", "left_semi")
-    affected = materialize(affected.select("product_id").distinct())
-    ratings = materialize(rows_of(stored, affected, "product_id"))
-    totals = merge_user_totals(rows_of(store.read("user_totals"), ratings, "user_id"))
-    before = _newest_scores(rows_of(store.read("scores"), affected, "product_id"))
+    stored = store.read("best_ratings")
+    if fits_broadcast(active_users):
+        active_users = F.broadcast(active_users)
+    rated = stored.join(active_users, "user_id", "left_semi").select("product_id").distinct()
+    affected = WantedKeys(materialize(rated), "product_id")
+    ratings = materialize(affected.rows_of(stored))
+    totals = merge_user_totals(WantedKeys(ratings, "user_id").rows_of(store.read("user_totals")))
+    before = _newest_scores(affected.rows_of(store.read("scores")))
     return (
         _scores(ratings, totals)
         .join(before.selectExpr("product_id", "score AS old_score"), "product_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions import matrices
 from clustally.functions.names import quoted
-from clustally.functions.vectors import if_point, index_of_least, null_at, sq_distance
+from clustally.functions.vectors import checked_point, index_of_least, null_at, sq_distance
 from clustally.operators.clusters.moments import cluster_moments
 from clustally.operators.clusters.neighbors import measure_with_numpy
 from clustally.operators.clusters.table import OWN_INDEX, ClusterTable
@@ -49,8 +49,8 @@ class ClusterShapes(ClusterTable):
         if can_unroll(self.single_block_size, self.dims):
             clusters = (f"get(_clusters, {index})" for index in range(self.single_block_size))
             terms = (f"{self.from_centroid(cluster)} + {cluster}.variance" for cluster in clusters)
-            checked = if_point("point", self.dims, f"array({', '.join(terms)})")
-            return blocks.selectExpr("*", f"{checked} AS _distances")
+            checked = blocks.withColumn("point", F.expr(checked_point("point", self.dims)))
+            return checked.selectExpr("*", f"array({', '.join(terms)}) AS _distances")
 
         @F.arrow_udf("array<double>")
         def mean_sq_distances(

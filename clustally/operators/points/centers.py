@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clustally.functions import matrices
 from clustally.functions.names import quoted
-from clustally.functions.vectors import if_point, index_of_least, is_point, sq_distance
+from clustally.functions.vectors import checked_point, index_of_least, is_point, sq_distance
 from clustally.workspace import collect_at_most
 
 # A centre costs a term per dimension and two more. Beyond this many terms the generated Java
@@ -95,8 +95,8 @@ def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
 def _nearest_by_expression(points: DataFrame, centers: Centers) -> DataFrame:
     distances = (sq_distance("point", center, centers.dims) for center in centers.coords)
     ids = ", ".join(f"{center_id:d}L" for center_id in centers.ids)
-    checked = if_point("point", centers.dims, f"array({', '.join(distances)})")
-    return points.selectExpr("*", f"{checked} AS _distances").selectExpr(
+    checked = points.withColumn("point", F.expr(checked_point("point", centers.dims)))
+    return checked.selectExpr("*", f"array({', '.join(distances)}) AS _distances").selectExpr(
         *quoted(points.columns),
         f"get(array({ids}), {index_of_least('_distances')}) AS center_id",
         "array_min(_distances) AS sq_dist",

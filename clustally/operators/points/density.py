@@ -51,7 +51,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     patches = labels.join(summarize(cores, "node", least_id="min(least_id)"), "node")
     names = summarize(patches, "label", cluster="min(least_id)", n="count(*)")
     named = materialize(lookup(labels, names, ["label"], weight="n").select("node", "cluster"))
-    verdicts = summarize(
+    assigned = summarize(
         lookup_stored(reach, named, ["node"]),
         "x",
         "y",
@@ -59,7 +59,7 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
         kind="IF(max(is_core), 'core', 'border')",
         cluster="min(cluster)",
     )
-    return lookup(plane, verdicts, ["x", "y"], weight="copies").selectExpr(
+    return lookup(plane, assigned, ["x", "y"], weight="copies").selectExpr(
         "point_id", "coalesce(kind, 'noise') AS kind", "cluster"
     )
 

@@ -23,20 +23,21 @@ def in_buckets(rows: DataFrame, key: str) -> DataFrame:
     return bucketed.repartitionByRange("bucket").sortWithinPartitions("bucket")
 
 
-def rows_of(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a ``table`` stored :func:`in_buckets` whose ``key`` is in ``wanted``.
-
-    ``wanted`` is read up to three times, so it should be stored or materialized.
-    """
-    keys = wanted.select(key).distinct()
-    few = collect_at_most(keys.selectExpr(key, _bucket(key)), MAX_FILTERED_KEYS)
-    if few is not None:
-        buckets = ", ".join(str(bucket) for _, bucket in few)
-        table = table.where(f"bucket IN ({buckets or 'NULL'})")
-        keys = small_table(table.sparkSession, [row[:1] for row in few], keys.schema)
-    if few is not None or fits_broadcast(wanted.select(key)):
-        keys = F.broadcast(keys)
-    return table.join(keys, key, "left_semi").drop("bucket")
+class WantedKeys:
+    """The values of ``key`` in some ``rows``, which should be stored or materialized."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key, self._in_buckets, keys = key, "true", rows.select(key)
+        few = collect_at_most(keys.selectExpr(key, _bucket(key)).distinct(), MAX_FILTERED_KEYS)
+        if few is not None:
+            self._in_buckets = f"bucket IN ({', '.join(str(row[1]) for row in few) or 'NULL'})"
+            keys = small_table(rows.sparkSession, [row[:1] for row in few], keys.schema)
+        is_small = few is not None or fits_broadcast(keys)
+        self._keys = F.broadcast(keys) if is_small else keys.distinct()
+
+    def rows_of(self, table: DataFrame) -> DataFrame:
+        """The rows that have one of these keys, from a table stored :func:`in_buckets`."""
+        return table.where(self._in_buckets).join(self._keys, self._key, "left_semi").drop("bucket")
 
 
 def _bucket(key: str) -> str:

@@ -18,7 +18,7 @@ from clustally.operators.reviews.normalization import (
     user_totals,
 )
 from clustally.operators.reviews.ranking import Shortlist, max_norm_ratings, top_products
-from clustally.sources.buckets import in_buckets, rows_of
+from clustally.sources.buckets import WantedKeys, in_buckets
 from clustally.sources.formats import REVIEW_COLUMNS, parse_reviews
 from clustally.sources.store import TableStore
 from clustally.streaming.job import StreamJob
@@ -145,7 +145,7 @@ class ProductLeaderboard(FeedJob):
         ratings = store.read("ratings")
         if "shortlist" in store:
             contenders = arrived.select("user_id").union(store.read("shortlist"))
-            with cached(rows_of(ratings, contenders, "user_id")) as theirs:
+            with cached(WantedKeys(contenders, "user_id").rows_of(ratings)) as theirs:
                 if self._rank_by_shortlist(store, theirs, float(store.state["cutoff"])):
                     return
         if not self._rank_by_shortlist(store, ratings, -math.inf):
