@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from clustally.llm.arrays import bounds_of, distinct_pairs, pack, ranges, run_starts, runs, unpack
 from clustally.llm.words import WHITE_SPACE, split_words
+from clustally.operators.relational.skew import shuffle_width
 
 # A shard takes about 25 times this much memory in a task.
 SHARD_BYTES = 6 << 20
@@ -50,6 +51,7 @@ def matrix_rows(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
     ).first()
     parallelism = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(math.ceil((size or 0) / SHARD_BYTES), parallelism)
+    n_tasks = min(n_shards, shuffle_width(docs.sparkSession))
 
     def report(shard: pa.Table) -> pa.Table:
         return _report(shard, _Incidence.of(shard, shingle_words), n_shards)
@@ -63,14 +65,14 @@ def matrix_rows(docs: DataFrame, shingle_words: int, threshold: Fraction) -> Dat
         "CAST(doc_id AS BIGINT) AS doc_id",
         "text",
         f"CAST(pmod(xxhash64(doc_id, text), {n_shards}) AS INT) AS shard",
-    ).repartitionById(n_shards, "shard")
+    ).repartitionById(n_tasks, "shard")
     replies = (
         shards.groupBy("shard")
         .applyInArrow(report, _REPORTS)
-        .repartitionById(n_shards, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_reply, _REPLIES)
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
     )
     hashed = shards.selectExpr("shard AS shard", "doc_id", "text", "xxhash64(text) AS text_hash")
     return hashed.groupBy("shard").cogroup(replies.groupBy("shard")).applyInArrow(order_rows, _ROWS)

@@ -12,16 +12,18 @@ import math
 import warnings
 from collections.abc import Mapping
 from functools import reduce
+from itertools import product
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers, require_positive
 from clustally.functions.draws import uniform_draw
 from clustally.functions.names import quoted
 from clustally.llm.columns import unused_name
-from clustally.operators.relational.skew import join_side
+from clustally.operators.relational.grouping import summarize
+from clustally.operators.relational.skew import join_side, lookup, lookup_stored
 from clustally.workspace import materialize
 
 # Weights by value, or an exponent for the values' own tokens: 1 keeps their shares, 0 evens them.
@@ -29,8 +31,10 @@ Target = Mapping[object, float] | float
 
 TOLERANCE = 1e-4
 MAX_SWEEPS = 100
-_SWEEPS_PER_JOB = 5
-_CELLS_PER_TASK = 1_000_000
+# Up to this many cells are raked within one task, which needs no shuffle.
+MAX_TASK_CELLS = 1_000_000
+_SWEEPS_PER_CHECK = 5
+_EXPECTED_TOKENS = "sum(n_tokens * least(rate, 1D))"
 
 
 def with_tokens_and_topic(docs: DataFrame, n_topics: int = 8, keyword_bytes: int = 8) -> DataFrame:
@@ -83,24 +87,25 @@ def rake(
     if n_cells == 0:
         return cells.withColumn("probability", F.lit(0.0))
 
-    budget, state = fraction * total, cells
-    for number, (column, target) in enumerate(targets.items()):
-        goals = join_side(_goals(cells, column, target, budget).toDF("value", f"goal_{number}"))
-        state = state.join(goals, F.col("cell")[column].eqNullSafe(F.col("value"))).drop("value")
-    state = state.withColumn("rate", F.lit(float(fraction)))
+    budget, dimensions = fraction * total, range(len(targets))
+    keys = [F.xxhash64(F.col("cell")[column]).alias(f"key_{d}") for d, column in enumerate(targets)]
+    state = cells.select("*", *keys, F.lit(float(fraction)).alias("rate"))
+    for d, (column, target) in enumerate(targets.items()):
+        goals = _goals(cells, column, target, budget).toDF(f"key_{d}", f"goal_{d}")
+        state = lookup_stored(state, materialize(goals), [f"key_{d}"])
 
-    expected = F.sum(F.expr("n_tokens * least(rate, 1D)"))
-    margins = [expected.over(Window.partitionBy(F.col("cell")[column])) for column in targets]
-    gaps = [F.abs(margin - F.col(f"goal_{number}")) for number, margin in enumerate(margins)]
+    with_margin = _margin_in_task if n_cells <= MAX_TASK_CELLS else _margin_by_join
     gap = math.inf
-    for done in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        state = state.repartition(math.ceil(n_cells / _CELLS_PER_TASK))
-        for _ in range(min(_SWEEPS_PER_JOB, max_sweeps - done)):
-            for number, margin in enumerate(margins):
-                factor = F.coalesce(F.try_divide(f"goal_{number}", margin), F.lit(0.0))
-                state = state.withColumn("rate", F.col("rate") * factor)
-        state = materialize(state.withColumn("gap", F.array_max(F.array(*gaps)) / budget))
-        gap_before, (gap,) = gap, state.agg(F.max("gap")).first()
+    for done in range(0, max_sweeps, _SWEEPS_PER_CHECK):
+        state = state.repartition(math.ceil(n_cells / MAX_TASK_CELLS)).withColumn("gap", F.lit(0.0))
+        for _, d in product(range(min(_SWEEPS_PER_CHECK, max_sweeps - done)), dimensions):
+            raked = F.expr(f"rate * coalesce(try_divide(goal_{d}, margin), 0)")
+            state = with_margin(state, f"key_{d}").withColumn("rate", raked).drop("margin")
+        for d in dimensions:
+            widest = F.expr(f"greatest(gap, abs(margin - goal_{d}))")
+            state = with_margin(state, f"key_{d}").withColumn("gap", widest).drop("margin")
+        state = materialize(state)
+        gap_before, (gap,) = gap, state.agg(F.max("gap") / budget).first()
         if gap <= tolerance or abs(gap_before - gap) <= tolerance / 10:
             break
     if gap > tolerance:
@@ -144,8 +149,20 @@ def _with_probability(docs: DataFrame, targets: Mapping[str, Target], fraction:
     return placed.withColumn("probability", probability).drop(name)
 
 
+def _margin_in_task(cells: DataFrame, key: str) -> DataFrame:
+    """Add ``margin``: the tokens that are expected from all cells with the same ``key``."""
+    return cells.withColumn("margin", F.expr(f"{_EXPECTED_TOKENS} OVER (PARTITION BY {key})"))
+
+
+def _margin_by_join(cells: DataFrame, key: str) -> DataFrame:
+    """The same without bringing the cells of a key together."""
+    cells = materialize(cells)
+    margins = summarize(cells, key, margin=_EXPECTED_TOKENS, n_cells="count(*)")
+    return lookup(cells, margins, [key], weight="n_cells").drop("n_cells")
+
+
 def _goals(cells: DataFrame, column: str, target: Target, budget: float) -> DataFrame:
-    """Each value of ``column`` with the tokens that the sample should have of it."""
+    """The hash of each value of ``column``, and the tokens that the sample should have of it."""
     if isinstance(target, Mapping):
         if not all(0 <= weight < math.inf for weight in target.values()):
             raise ValueError(f"the weights of {column} must be finite and not negative")
@@ -156,4 +173,5 @@ def _goals(cells: DataFrame, column: str, target: Target, budget: float) -> Data
     margins = cells.groupBy(F.col("cell")[column].alias("value"))
     margins = margins.agg(F.sum("n_tokens").alias("n_tokens"))
     (all_weight,) = margins.agg(F.sum(weight)).first()
-    return margins.select("value", weight * (budget / all_weight if all_weight else 0.0))
+    tokens_per_weight = budget / all_weight if all_weight else 0.0
+    return margins.select(F.xxhash64("value"), weight * tokens_per_weight)

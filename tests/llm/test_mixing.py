@@ -32,8 +32,7 @@ def tokens_by(rows, column, weight):
     return totals.apply(lambda group: group.prod(axis=1).sum()).to_numpy(float)
 
 
-def test_rates_equal_those_of_a_plain_fit(corpus, monkeypatch):
-    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 10)
+def test_rates_equal_those_of_a_plain_fit(corpus):
     cells = {tuple(row.cell): row for row in rake(corpus, TARGETS, 0.1, tolerance=1e-7).collect()}
     in_order = [cells[key] for key in product(range(3), range(2), range(3))]
     tokens = np.reshape([cell.n_tokens for cell in in_order], (3, 2, 3))
@@ -45,6 +44,12 @@ def test_rates_equal_those_of_a_plain_fit(corpus, monkeypatch):
     assert [cell.probability for cell in in_order] == approx((fitted / tokens).ravel(), rel=1e-5)
 
 
+def test_many_cells_get_the_same_rates_by_joins(corpus, monkeypatch):
+    in_task = rake(corpus, TARGETS, 0.1).collect()
+    monkeypatch.setattr(mixing, "MAX_TASK_CELLS", 10)
+    assert_same_rows(rake(corpus, TARGETS, 0.1).collect(), in_task)
+
+
 def test_the_sample_meets_all_targets_although_some_cells_are_used_up(corpus):
     rows = draw_mix(corpus, TARGETS, 0.35).toPandas()
     budget = 0.35 * rows.n_tokens.sum()
