@@ -1,8 +1,11 @@
-"""Working columns that cannot clash with those of the caller."""
+"""Small helpers for working columns and array expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -11,3 +14,31 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name = f"_{name}"
     return name
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def combined_before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each integer of an array, 0 combined with all before it: running sums, for instance.
+
+    Spark copies the state of an ``aggregate`` at every step, so one that grows takes quadratic
+    time. Groups of about the square root of the length keep the states short.
+    """
+
+    def scan(group: Column, carried: Column) -> Column:
+        def extend(seen: Column, value: Column) -> Column:
+            return F.array_append(seen, combine(F.element_at(seen, -1), value))
+
+        return F.slice(F.aggregate(group, F.array(carried), extend), 1, F.size(group))
+
+    def in_groups(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values) + 1)).cast("int")
+        starts = F.sequence(F.lit(1), F.size(values) + 1, width)
+        groups = F.transform(starts, lambda start: F.slice(values, start, width))
+        totals = F.transform(groups, lambda group: F.aggregate(group, F.lit(0), combine))
+        return F.flatten(F.zip_with(groups, scan(totals, F.lit(0)), scan))
+
+    return once(values, in_groups)

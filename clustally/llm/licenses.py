@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clustally.llm.columns import once
 from clustally.llm.license_rules import CATEGORIES, CUES, LEGAL_WORDING, PREAMBLE, RULES, SENTENCES
 
 UNKNOWN = "unknown"
@@ -60,8 +61,7 @@ def _sentence_ids(sentence: Column) -> Column:
     spelled = F.replace(spelled, F.lit("©"), F.lit(" copyright "))
     normalized = F.trim(F.regexp_replace(spelled, _PUNCTUATION, " "))
     return (
-        # The array of one element makes Spark normalize once for all patterns.
-        F.when(_has_cue(sentence), F.flatten(F.transform(F.array(normalized), _known_ids)))
+        F.when(_has_cue(sentence), once(normalized, _known_ids))
         .when(sentence.rlike(r"\p{L}"), F.array(F.lit(_PROSE)))
         .otherwise(F.array())
     )
@@ -78,7 +78,7 @@ def _known_ids(sentence: Column) -> Column:
         ids = F.transform(found, lambda at: F.get(names, F.array_position(places, at) - 1))
         return F.when(F.array_max(places) > 0, ids).otherwise(F.array(otherwise))
 
-    return F.flatten(F.transform(F.array(places), in_order))
+    return once(places, in_order)
 
 
 def _matching_rules(ids: Column) -> Column:

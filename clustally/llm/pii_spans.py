@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clustally.llm.columns import combined_before, once
+
 SPANS = "array<struct<start int, precedence int, end int, byte int, kind string, value string>>"
 
 
@@ -85,28 +87,33 @@ def detect_all(text: Column, detectors: Sequence[Detector]) -> Column:
 
 def detect(text: Column, detector: Detector, precedence: int) -> Column:
     """The spans of one detector, located by adding up the matches and the gaps before them."""
-    pattern = F.lit(detector.pattern)
+    pattern, is_valid = F.lit(detector.pattern), detector.is_valid
     pieces = F.zip_with(
         F.split(text, pattern),
         F.regexp_extract_all(text, pattern, 0),
         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
     )
 
-    def advance(seen: Column, piece: Column) -> Column:
+    def locate(pieces: Column) -> Column:
+        offsets = (_offsets(pieces, size) for size in (F.length, F.octet_length))
+        spans = F.zip_with(pieces, F.zip_with(*offsets, lambda a, b: F.array(a, b)), span_of)
+        return F.filter(spans, lambda span: span["value"].isNotNull() & is_valid(span["value"]))
+
+    def span_of(piece: Column, offsets: Column) -> Column:
         gap, value = piece["gap"], piece["value"]
-        start, byte = seen["end"] + F.length(gap), seen["byte"] + F.octet_length(gap)
-        end = start + F.length(value)
-        span = F.struct(start, F.lit(precedence), end, byte, F.lit(detector.kind), value)
-        spans = F.when(
-            value.isNotNull() & detector.is_valid(value),
-            F.concat(seen["spans"], F.array(span).cast(SPANS)),
-        ).otherwise(seen["spans"])
-        return _progress(end, byte + F.octet_length(value), spans)
-
-    nothing_yet = _progress(F.lit(0), F.lit(0), no_spans())
-    located = F.aggregate(pieces, nothing_yet, advance, lambda seen: seen["spans"])
+        start = offsets[0] + F.length(gap)
+        fields = {
+            "start": start,
+            "precedence": F.lit(precedence),
+            "end": start + F.length(value),
+            "byte": offsets[1] + F.octet_length(gap),
+            "kind": F.lit(detector.kind),
+            "value": value,
+        }
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
     has_match = text.contains(detector.hint) & text.rlike(detector.pattern)
-    return F.when(has_match, located).otherwise(no_spans())
+    return F.when(has_match, once(pieces, locate)).otherwise(no_spans())
 
 
 def replace_spans(
@@ -120,19 +127,16 @@ def replace_spans(
     def between(byte: Column, end_byte: Column) -> Column:
         return F.substring(content, byte + 1, end_byte - byte).cast("string")
 
-    def advance(done: Column, span: Column) -> Column:
-        piece = F.concat(between(done["byte"], span["byte"]), replacement(span))
-        pieces = F.when(span["byte"] >= done["byte"], F.array_append(done["pieces"], piece))
-        end_byte = F.greatest(done["byte"], span["byte"] + F.octet_length(span["value"]))
-        return F.struct(end_byte.alias("byte"), pieces.otherwise(done["pieces"]).alias("pieces"))
-
-    def finish(done: Column) -> Column:
-        rest = between(done["byte"], F.octet_length(content))
-        return F.concat(F.array_join(done["pieces"], ""), rest)
+    def piece(span: Column, covered: Column) -> Column:
+        text = F.concat(between(covered, span["byte"]), replacement(span))
+        return F.when(span["byte"] >= covered, text)
 
-    nothing_yet = F.struct(F.lit(0).alias("byte"), F.array().cast("array<string>").alias("pieces"))
-    return F.aggregate(spans, nothing_yet, advance, finish)
+    ends = F.transform(spans, lambda span: span["byte"] + F.octet_length(span["value"]))
+    pieces = F.zip_with(spans, combined_before(ends, lambda a, b: F.greatest(a, b)), piece)
+    rest = between(F.coalesce(F.array_max(ends), F.lit(0)), F.octet_length(content))
+    return F.concat(F.array_join(pieces, ""), rest)
 
 
-def _progress(end: Column, byte: Column, spans: Column) -> Column:
-    return F.struct(end.alias("end"), byte.alias("byte"), spans.alias("spans"))
+def _offsets(pieces: Column, size: Callable[[Column], Column]) -> Column:
+    sizes = F.transform(pieces, lambda piece: size(F.concat_ws("", piece["gap"], piece["value"])))
+    return combined_before(sizes, lambda a, b: a + b)

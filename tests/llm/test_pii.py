@@ -78,6 +78,12 @@ def test_endless_runs_neither_hang_nor_overflow(documents):
     assert found == [[("email", len(run) + 2, len(run) + 16)] for run in runs]
 
 
+def test_a_long_list_of_addresses_is_masked_to_its_end(documents):
+    listing = " ".join(f"é{i} member{i}@example.com" for i in range(5000))
+    (row,) = sanitize(documents([listing])).collect()
+    assert row.text == " ".join(f"é{i} [EMAIL]" for i in range(5000))
+
+
 def test_a_term_that_gives_an_entity_away_is_hidden_everywhere(documents, either_join):
     texts = [
         "Zé Quillfeather: write to quillfeather@example.com",
