@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clustally.arguments import require_integers, require_positive
+from clustally.llm.columns import once
 from clustally.llm.pii_spans import DETECTORS, Detector, detect, detect_all, no_spans, replace_spans
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.skew import join_side, lookup, lookup_stored
@@ -72,8 +73,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     keyed = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
-    found = keyed.join(_terms_by_row(keyed, revealing_terms(docs, policy)), "row_hash", "left")
-    found = found.select("*", *_detected(policy))
+    detected = detect_all(F.col("text"), policy.detectors)
+    replacements = _terms_by_row(keyed, _revealing_terms(docs, detected, policy))
+    found = keyed.join(replacements, "row_hash", "left").withColumn("detected", detected)
 
     def is_revealing(word: Column) -> Column:
         return F.map_contains_key("replacements", F.lower(word))
@@ -92,7 +94,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     return found.withColumn("spans", F.sort_array(F.concat("detected", terms))).select(
         "doc_id",
-        replace_spans(F.col("content"), F.col("spans"), replacement).alias("text"),
+        replace_spans(F.col("text").cast("binary"), F.col("spans"), replacement).alias("text"),
         F.expr("transform(spans, s -> struct(s.kind, s.start, s.end))").alias("spans"),
     )
 
@@ -103,8 +105,12 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     ``n_docs`` counts the documents that have it. An entity that all documents have carries no
     information, so nothing reveals it.
     """
+    return _revealing_terms(docs, detect_all(F.col("text"), policy.detectors), policy)
+
+
+def _revealing_terms(docs: DataFrame, detected: Column, policy: Policy) -> DataFrame:
     n_rows = docs.count()
-    mentions = materialize(_mentions(docs, policy))
+    mentions = materialize(_mentions(docs, detected, policy.reach))
     entities = summarize(mentions, "entity", n_entity="count(DISTINCT row)")
 
     # A generalization is measured like a term; `is_general` keeps the two kinds of form apart.
@@ -144,11 +150,6 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def _detected(policy: Policy) -> list[Column]:
-    detected = detect_all(F.col("text"), policy.detectors)
-    return [F.col("text").cast("binary").alias("content"), detected.alias("detected")]
-
-
 def _terms(text: Column, pattern: str = _TERM) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
@@ -163,23 +164,23 @@ def _forms(terms: DataFrame, policy: Policy) -> DataFrame:
     return forms.withColumn("is_general", F.col("is_general").cast("boolean"))
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
+def _mentions(docs: DataFrame, detected: Column, reach: int) -> DataFrame:
     """Each mention of an ``entity``: its ``row``, the ``terms`` around it and a hash of those."""
-    margin = F.lit(b" " * policy.reach)
-    detected = docs.select(F.monotonically_increasing_id().alias("row"), *_detected(policy))
-    padded = detected.withColumn("content", F.concat(margin, "content", margin))
-
-    def mention(span: Column) -> Column:
-        before = F.substring("content", span["byte"] + 1, policy.reach)
-        end_byte = span["byte"] + F.octet_length(span["value"]) + policy.reach
-        around = F.concat(before, F.lit(b" "), F.substring("content", end_byte + 1, policy.reach))
-        return F.struct(
-            F.xxhash64(span["kind"], F.lower(span["value"])).alias("entity"),
-            _terms(around.cast("string"), _UNCUT_TERM).alias("terms"),
-        )
 
-    mentions = padded.select("row", F.inline(F.transform("detected", mention)))
-    return mentions.withColumn("context", F.xxhash64("terms"))
+    def mention(padded: Column, span: Column) -> Column:
+        before = F.substring(padded, span["byte"] + 1, reach)
+        after = F.substring(padded, span["byte"] + F.octet_length(span["value"]) + reach + 1, reach)
+        around = F.concat(before, F.lit(b" "), after).cast("string")
+        entity = F.xxhash64(span["kind"], F.lower(span["value"]))
+        return F.struct(entity.alias("entity"), _terms(around, _UNCUT_TERM).alias("terms"))
+
+    margin = F.lit(b" " * reach)
+    mentions = once(
+        F.concat(margin, F.col("text").cast("binary"), margin),
+        lambda padded: F.transform(detected, lambda span: mention(padded, span)),
+    )
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "text")
+    return numbered.select("row", F.inline(mentions)).withColumn("context", F.xxhash64("terms"))
 
 
 def _terms_by_row(keyed: DataFrame, revealing: DataFrame) -> DataFrame:

@@ -88,15 +88,15 @@ def detect_all(text: Column, detectors: Sequence[Detector]) -> Column:
 def detect(text: Column, detector: Detector, precedence: int) -> Column:
     """The spans of one detector, located by adding up the matches and the gaps before them."""
     pattern, is_valid = F.lit(detector.pattern), detector.is_valid
+    matches = F.regexp_extract_all(text, pattern, 0)
     pieces = F.zip_with(
         F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
+        matches,
         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")),
     )
 
     def locate(pieces: Column) -> Column:
-        offsets = (_offsets(pieces, size) for size in (F.length, F.octet_length))
-        spans = F.zip_with(pieces, F.zip_with(*offsets, lambda a, b: F.array(a, b)), span_of)
+        spans = F.zip_with(pieces, _offsets(pieces), span_of)
         return F.filter(spans, lambda span: span["value"].isNotNull() & is_valid(span["value"]))
 
     def span_of(piece: Column, offsets: Column) -> Column:
@@ -112,7 +112,7 @@ def detect(text: Column, detector: Detector, precedence: int) -> Column:
         }
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    has_match = text.contains(detector.hint) & text.rlike(detector.pattern)
+    has_match = text.contains(detector.hint) & F.exists(matches, is_valid)
     return F.when(has_match, once(pieces, locate)).otherwise(no_spans())
 
 
@@ -123,7 +123,10 @@ def replace_spans(
 
     Spans that overlap are replaced together, by what stands for the first.
     """
+    return once(content, lambda content: _replaced(content, spans, replacement))
 
+
+def _replaced(content: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     def between(byte: Column, end_byte: Column) -> Column:
         return F.substring(content, byte + 1, end_byte - byte).cast("string")
 
@@ -137,6 +140,12 @@ def replace_spans(
     return F.concat(F.array_join(pieces, ""), rest)
 
 
-def _offsets(pieces: Column, size: Callable[[Column], Column]) -> Column:
-    sizes = F.transform(pieces, lambda piece: size(F.concat_ws("", piece["gap"], piece["value"])))
-    return combined_before(sizes, lambda a, b: a + b)
+def _offsets(pieces: Column) -> Column:
+    """For each piece, the code points and the bytes before it."""
+
+    def sizes(size: Callable[[Column], Column]) -> Column:
+        return F.transform(pieces, lambda each: size(F.concat_ws("", each["gap"], each["value"])))
+
+    both = F.array(sizes(F.length), sizes(F.octet_length))
+    sums = F.transform(both, lambda each: combined_before(each, lambda a, b: a + b))
+    return once(sums, lambda sums: F.zip_with(sums[0], sums[1], lambda a, b: F.array(a, b)))
