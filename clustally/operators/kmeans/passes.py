@@ -24,7 +24,7 @@ from clustally.workspace import cached
 
 # The partial results of up to this many tasks are collected without a merging stage.
 MAX_COLLECTED_PARTIALS = 32
-_PACKED = "arrow_batch"
+_PACKED, _SIZE = "arrow_batch", "n_rows"
 
 Key = TypeVar("Key", bound=Hashable)
 Measure = Callable[[Batch], np.ndarray | float]
@@ -44,7 +44,9 @@ class PointSet:
         self._merge_first = rows.rdd.getNumPartitions() > MAX_COLLECTED_PARTIALS
 
     def count(self) -> int:
-        """The number of rows."""
+        """The number of points, without their weights."""
+        if self._rows.columns == [_PACKED, _SIZE]:
+            return self._rows.selectExpr(f"coalesce(sum({_SIZE}), 0)").first()[0]
         return self._rows.count()
 
     def sum(
@@ -141,7 +143,7 @@ def cached_points(
 @contextmanager
 def cached_rows(rows: DataFrame, part_of: Divider | None = None) -> Iterator[PointSet]:
     """Cache ``rows`` as whole Arrow batches, so that no pass converts them one by one again."""
-    with cached(rows.mapInArrow(_pack, f"{_PACKED} binary")) as packed:
+    with cached(rows.mapInArrow(_pack, f"{_PACKED} binary, {_SIZE} bigint")) as packed:
         yield PointSet(packed, part_of)
 
 
@@ -150,12 +152,12 @@ def _pack(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content = pa.BufferOutputStream()
         with pa.ipc.new_stream(content, chunk.schema) as writer:
             writer.write(chunk)
-        yield pa.record_batch({_PACKED: [content.getvalue().to_pybytes()]})
+        yield pa.record_batch({_PACKED: [content.getvalue().to_pybytes()], _SIZE: [len(chunk)]})
 
 
 def _unpacked(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks:
-        if chunk.column_names == [_PACKED]:
+        if chunk.column_names == [_PACKED, _SIZE]:
             for content in chunk[_PACKED]:
                 yield from pa.ipc.open_stream(content.as_buffer())
         else:
