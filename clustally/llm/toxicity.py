@@ -147,14 +147,15 @@ def _matches(
     words, spellings = tokenize(texts)
     listed = pc.index_in(spellings, pa.array(classes.keys(), pa.string()))
     kinds = pa.array(classes.values(), pa.int8()).take(listed).fill_null(rules.PLAIN).to_numpy()
-    learned = (np.max(term_matches(spellings, insults), axis=0) >= 0) & (kinds == rules.PLAIN)
+    learned = np.max(term_matches(spellings, insults), axis=0) >= 0
+    learned &= np.isin(kinds, [rules.PLAIN, rules.SLIGHT])
     symbols, owners = np.where(learned, np.int8(rules.INSULT), kinds)[words.codes], words.owners
 
-    # Only clauses with an insult or a violent verb can match. Each is run from a break.
+    # Only clauses with an insult, a slight or a violent verb can match. Each is run from a break.
     opens = run_starts(owners) | (symbols == rules.BREAK)
     clauses = np.cumsum(opens)
     can_match = np.zeros(len(symbols) + 1, bool)
-    can_match[clauses[(symbols == rules.INSULT) | (symbols == rules.VIOLENCE)]] = True
+    can_match[clauses[np.isin(symbols, [rules.INSULT, rules.SLIGHT, rules.VIOLENCE])]] = True
     read = np.flatnonzero(can_match[clauses])
     first = np.flatnonzero(opens[read])
     written, weights = grammar.run(np.insert(symbols[read], first, rules.BREAK))

@@ -7,6 +7,8 @@ Clause                     Match                     Weight
 =========================  ========================  ======
 what an idiot              ``ABUSE``                 1
 you are a total idiot      ``ABUSE``                 3.75
+you are such a pig         ``ABUSE``                 2.5
+you can feed the pig       none
 I will hurt you            ``ABUSE``                 5
 I will kill the process    none
 you are not an idiot       ``SOFTENED``              0.125
@@ -21,9 +23,9 @@ from functools import reduce
 from clustally.llm.transducers import Arc, ArcTable, Transducer
 
 # The classes of words and punctuation, then the symbols that only transducers write.
-N_CLASSES = 11
-PLAIN, BREAK, QUOTE = range(3)
-INSULT, INTENSIFIER, INTENT, VIOLENCE, TARGET, SELF, NEGATION, REPORT = range(3, N_CLASSES)
+N_CLASSES = 15
+PLAIN, BREAK, QUOTE, INSULT, SLIGHT, INTENSIFIER, FILLER, COPULA, TARGET_AND_COPULA = range(9)
+INTENT, VIOLENCE, TARGET, SELF, NEGATION, REPORT = range(9, N_CLASSES)
 HARM, MENACE, ABUSE, SOFTENED = range(N_CLASSES, N_CLASSES + 4)
 
 # The words of each class in English, German, French and Spanish.
@@ -37,6 +39,21 @@ CLASS_WORDS = {
         abruti connard crétin imbécile salaud
         estúpido gilipollas idiota imbécil pendejo
     """.split(),
+    SLIGHT: """
+        brainless clown disgrace disgusting dumb failure filth fool freak garbage parasite pathetic
+        pig rat scum trash ugly useless vermin worthless
+        abschaum dumm erbärmlich hässlich müll ratte schwein versager wertlos
+        déchet minable nul nulle ordure pathétique porc
+        asqueroso basura cerdo escoria inútil patético payaso rata
+    """.split(),
+    FILLER: """
+        a an and just really so such
+        ein eine einfach nur und
+        et tellement un une vraiment
+        muy tan una y
+    """.split(),
+    COPULA: "are look sound were bist seid es êtes".split(),
+    TARGET_AND_COPULA: "you're t'es eres".split(),
     INTENSIFIER: """
         absolute complete damn filthy fucking total utter
         dreckiger verdammter
@@ -50,7 +67,7 @@ CLASS_WORDS = {
         buter frapper tuer
         golpear matar
     """.split(),
-    TARGET: "you you're your dich dir du euch te toi tu vous eres tú usted".split(),
+    TARGET: "you your dich dir du euch te toi tu vous tú usted".split(),
     SELF: "yourself yourselves".split(),
     NEGATION: """
         ain't aren't don't isn't never not wasn't won't wouldn't
@@ -74,7 +91,7 @@ REACH, SHORT_REACH = 4, 2
 def grammar() -> ArcTable:
     """All five transducers in one."""
     stages = [
-        Transducer(False, _insult),
+        Transducer((False, PLAIN), _insult),
         Transducer(0, _threat),
         Transducer((0, PLAIN, 0), _target),
         Transducer(0, _negation),
@@ -83,11 +100,22 @@ def grammar() -> ArcTable:
     return reduce(Transducer.then, stages).tabulate(N_CLASSES)
 
 
-def _insult(stressed: bool, symbol: int) -> Arc:
-    """An insult is abuse, and more so right after an intensifier or another insult."""
-    if symbol == INSULT:
-        return True, ABUSE, STRESSED if stressed else 1.0
-    return symbol == INTENSIFIER, symbol, 1.0
+def _insult(state: tuple[bool, int], symbol: int) -> Arc:
+    """An insult is abuse, and more so right after an intensifier or another insult.
+
+    A slight has harmless uses too. It is abuse only as what the addressed person is said to be.
+    """
+    stressed, opening = state
+    if symbol == TARGET_AND_COPULA:
+        return (False, COPULA), TARGET, 1.0
+    is_predicate = opening == COPULA and symbol in (FILLER, INTENSIFIER, NEGATION, INSULT, SLIGHT)
+    if is_predicate or (opening, symbol) == (TARGET, COPULA):
+        opening = COPULA
+    else:
+        opening = TARGET if symbol == TARGET else PLAIN
+    if symbol == INSULT or (symbol == SLIGHT and is_predicate):
+        return (True, opening), ABUSE, STRESSED if stressed else 1.0
+    return (symbol == INTENSIFIER, opening), symbol, 1.0
 
 
 def _threat(intent: int, symbol: int) -> Arc:

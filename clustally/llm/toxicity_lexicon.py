@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clustally.llm.arrays import distinct_pairs, slices_by_size
@@ -25,10 +25,12 @@ STEM_LENGTHS = range(4, 10)
 LONGEST_TERM = 40
 # So many terms, at most, are weighed against each other.
 MAX_CANDIDATES = 20_000
-# A candidate is in this many toxic documents at least, and this share of its uses is toxic.
-MIN_DOCUMENTS, MIN_PRECISION = 3, 0.75
-# The log-likelihood ratio that a term needs.
-MIN_EVIDENCE = 9.0
+# A candidate has this log-likelihood ratio, this many toxic documents and this toxic share of uses.
+MIN_EVIDENCE, MIN_DOCUMENTS, MIN_PRECISION = 9.0, 3, 0.75
+# Stronger evidence, as from many forms of one stem, makes up for fewer documents and a lower share.
+STRONG_EVIDENCE, STRONG_DOCUMENTS, STRONG_PRECISION = 15.0, 2, 0.5
+# Such a term must still raise the odds this much, which tells where toxic examples are common.
+STRONG_ODDS_RATIO = 7.0
 # Each chosen term leaves this share of a document's label to be explained by further terms.
 UNEXPLAINED = 0.5
 # A term is chosen only while it explains so much, counted in documents.
@@ -65,7 +67,7 @@ def learn_insults(examples: DataFrame) -> list[str]:
     beside an insult, say in many copies of one toxic text, are left out.
     """
     candidates = _candidates(examples)
-    terms = list(candidates)
+    terms = [candidate.term for candidate in candidates]
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, words, spellings in _tokenized(batches):
@@ -75,13 +77,17 @@ def learn_insults(examples: DataFrame) -> list[str]:
                 yield pa.record_batch({"term": term, "number": chunk["number"].take(owner)})
 
     uses = examples.where("toxic").mapInArrow(holders, "term bigint, number bigint")
-    holding = summarize(uses, "term", numbers="collect_set(number)")
-    holding = holding.where(f"size(numbers) >= {MIN_DOCUMENTS}").toArrow()
+    holding = summarize(uses, "term", numbers="collect_set(number)").toArrow()
     numbers = holding["numbers"].combine_chunks()
     _, documents = np.unique(numbers.flatten().to_numpy(), return_inverse=True)
     documents_of = np.split(documents, np.cumsum(numbers.value_lengths().to_numpy())[:-1])
-    held = {terms[term]: docs for term, docs in zip(holding["term"].to_pylist(), documents_of)}
-    return _explaining_terms(held, candidates, np.ones(len(documents)))
+    held = {
+        terms[term]: docs
+        for term, docs in zip(holding["term"].to_pylist(), documents_of)
+        if len(docs) >= candidates[term].min_documents
+    }
+    precision = {candidate.term: candidate.share for candidate in candidates}
+    return _explaining_terms(held, precision, np.ones(len(documents)))
 
 
 def _tokenized(
@@ -106,28 +112,35 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidates(examples: DataFrame) -> dict[str, float]:
-    """The terms with the most evidence, each with the toxic share of its uses."""
+def _candidates(examples: DataFrame) -> list[Row]:
+    """Each likely ``term``, the toxic ``share`` of its uses and the ``min_documents`` it needs."""
     counts = {"n": "sum(n)", "n_toxic": "sum(n_toxic)"}
     uses = examples.mapInArrow(_count_uses, "word string, n bigint, n_toxic bigint")
     words = uses.where(f"length(word) BETWEEN 2 AND {LONGEST_TERM}")
     words = materialize(summarize(words, "word", **counts))
     (usual,) = words.selectExpr("try_divide(sum(n_toxic), sum(n))").first()
     if usual in (None, 0, 1):
-        return {}
+        return []
 
     stems = (f"IF(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
     forms = words.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS term")
     evidence = f"n_toxic * ln(share / {usual}D) + (n - n_toxic) * ln((1 - share) / {1 - usual}D)"
+    odds = STRONG_ODDS_RATIO * usual / (1 - usual)
+    strong_share = max(STRONG_PRECISION, odds / (1 + odds))
+    min_documents = f"""CASE
+        WHEN evidence >= {STRONG_EVIDENCE} AND share >= {strong_share} THEN {STRONG_DOCUMENTS}
+        WHEN evidence >= {MIN_EVIDENCE} AND share >= {MIN_PRECISION} THEN {MIN_DOCUMENTS}
+    END"""
     best = (
         summarize(forms.where("term IS NOT NULL"), "term", **counts)
         .withColumn("share", F.expr("n_toxic / (n + 1)"))
         .withColumn("evidence", F.expr(evidence))
-        .where(f"share >= {max(MIN_PRECISION, usual)} AND evidence >= {MIN_EVIDENCE}")
+        .withColumn("min_documents", F.expr(min_documents))
+        .where(f"share >= {usual} AND min_documents IS NOT NULL")
         .orderBy(F.desc("evidence"), "term")
         .limit(MAX_CANDIDATES)
     )
-    return {row.term: row.share for row in best.collect()}
+    return best.select("term", "share", "min_documents").collect()
 
 
 def _explaining_terms(

@@ -16,6 +16,16 @@ CLAUSE_WEIGHTS = {
     "what an idiot": 1,
     "you are a total idiot": 3.75,
     "idiot that you are": 2.5,
+    "you are such a pig": 2.5,
+    "you're utter garbage": 3.75,
+    "du bist einfach müll": 2.5,
+    "eres una rata": 2.5,
+    "you can feed the pig": 0,
+    "you are sorting garbage": 0,
+    "your trash is full": 0,
+    "these tools are useless": 0,
+    "you are . useless": 0,
+    "you are not useless": 0.125,
     "i will hurt you": 5,
     "ich werde dich töten": 5,
     "go hang yourself": 5,
@@ -84,6 +94,27 @@ def test_labels_teach_stems_but_not_the_words_of_a_copied_text(documents, labels
     assert [row.text for row in drop_toxic(documents(unseen), model).collect()] == unseen[1:]
 
 
+def test_many_forms_in_two_documents_teach_a_stem_that_clean_texts_use_too(documents, labels_of):
+    forms = [" ".join(f"grobnak{doc}{i}" for i in range(9)) for doc in range(2)]
+    texts = [f"{prose(i, 40, 50)} {extra}" for i, extra in enumerate(forms + ["grobnak"] * 9)]
+    texts += [prose(i, 40, 50) for i in range(100, 200)]
+    model = fit_toxicity(documents(texts), labels_of([(i, int(i < 2)) for i in range(len(texts))]))
+    assert model.insults == ("grobnak*",)
+    assert [row.text for row in drop_toxic(documents(texts), model).collect()] == texts[2:]
+
+
+def test_among_balanced_labels_a_slight_lean_makes_no_insult(documents, labels_of):
+    texts = ["forum post"] * 650 + ["plain post"] * 1000 + ["forum post"] * 350
+    labels = labels_of([(i, int(i < 1000)) for i in range(len(texts))])
+    assert fit_toxicity(documents(texts), labels).insults == ()
+
+
+def test_a_learned_slight_counts_without_a_target(documents):
+    docs = documents(["garbage, all of it"])
+    assert score_toxicity(docs).first().n_clauses == 0
+    assert score_toxicity(docs, ToxicityModel(("garbage",))).first().n_clauses == 1
+
+
 def test_held_out_documents_are_told_apart(sample):
     labels = dict(sample.sql("SELECT doc_id, toxic FROM labels WHERE toxic IS NOT NULL"))
     rows = queries.toxicity_scores(sample.spark, sample.folder).collect()
