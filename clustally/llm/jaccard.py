@@ -7,12 +7,15 @@ threshold t. A set of size n must share at least t * n columns with its partner.
 column in common among the rarest n - ceil(t * n) + 1 of each. And the partner's size lies between
 t * n and n / t.
 
-Copies are multiplied once. A large group of different near copies takes time in the square of its
-size, since each link is counted, but it is spread over many tiles and its pairs are never emitted.
+Copies are multiplied once. Counting the links in a large group of different near copies takes time
+in the square of its size, but it is spread over many tiles and its pairs are never emitted. Where
+only the components are wanted, such a group first meets one of its own blocks. Tiles within what
+that connects can change nothing and are left out, so a close-knit group takes linear time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import pyarrow as pa
@@ -24,7 +27,7 @@ from clustally.llm.incidence import matrix_rows
 from clustally.llm.tiles import LINKS, tile_links
 from clustally.operators.relational.components import connected_components
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import join_side, lookup
+from clustally.operators.relational.skew import join_side, lookup, lookup_stored
 from clustally.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -33,6 +36,9 @@ THRESHOLD = 0.8
 BLOCK_ENTRIES = 1 << 19
 BLOCK_ROWS = 1024
 
+# From the matrix's rows, its distinct nodes and the threshold, to the links between the nodes.
+_LinkFinder = Callable[[DataFrame, DataFrame, Fraction], DataFrame]
+
 
 def similarity_classes(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
@@ -48,7 +54,7 @@ def similarity_classes(
     null id. A similarity equal to the threshold links. Texts count whole, however long, and other
     columns are ignored. An empty table gives no rows.
     """
-    return _classified(docs, shingle_words, threshold).drop("text_hash")
+    return _classified(docs, shingle_words, threshold, _all_links).drop("text_hash")
 
 
 def drop_near_copies(
@@ -59,7 +65,7 @@ def drop_near_copies(
     Rows keep all their columns, and those without words all stay. So do rows of one component that
     repeat its smallest id, as nothing tells them apart.
     """
-    classified = _classified(docs, shingle_words, threshold)
+    classified = _classified(docs, shingle_words, threshold, _spanning_links)
     surplus = classified.where("NOT doc_id <=> component_id")
     surplus = join_side(surplus.selectExpr("doc_id AS id", "text_hash"))
     is_same = docs["doc_id"].eqNullSafe(surplus["id"]) & (
@@ -68,24 +74,18 @@ def drop_near_copies(
     return docs.join(surplus, is_same, "left_anti")
 
 
-def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _classified(
+    docs: DataFrame, shingle_words: int, threshold: float, find_links: _LinkFinder
+) -> DataFrame:
     require_integers(1, shingle_words=shingle_words)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < ratio <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return tile_links(tile, ratio)
-
     rows = matrix_rows(docs, shingle_words, ratio)
     rows = materialize(rows.withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(_in_blocks(_distinct_rows(rows, ratio)))
-    tiles = (
-        rows.where("signature IS NOT NULL")
-        .join(join_side(_partner_blocks(nodes, ratio)), "node")
-        .select("node", "size", "columns", "copies", "block", "tile")
-    )
-    links = materialize(tiles.groupBy("tile").applyInArrow(multiply, LINKS))
+    links = find_links(rows, nodes, ratio)
 
     own = "doc_id", "text_hash", "size AS n_shingles"
     alone = rows.where("signature IS NULL").selectExpr(
@@ -118,40 +118,118 @@ def _distinct_rows(rows: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
-    """Give the nodes of one anchor the same ``block``, or as many blocks as they fill."""
+    """Give the ``n_peers`` nodes of one anchor the same ``block``, or as many as they fill."""
     loads = summarize(
         nodes,
         "anchor",
-        n="count(*)",
+        n_peers="count(*)",
         n_blocks=f"ceil(greatest(sum(size) / {BLOCK_ENTRIES}, count(*) / {BLOCK_ROWS}))",
     )
-    return lookup(nodes, loads, ["anchor"], weight="n").selectExpr(
-        *nodes.columns, "xxhash64(anchor, pmod(xxhash64(signature), n_blocks)) AS block"
+    return lookup(nodes, loads, ["anchor"], weight="n_peers").selectExpr(
+        *nodes.columns, "n_peers", "xxhash64(anchor, pmod(xxhash64(signature), n_blocks)) AS block"
     )
 
 
-def _partner_blocks(nodes: DataFrame, ratio: Fraction) -> DataFrame:
-    """A row for each node and each ``tile`` in which the bounds leave it a possible partner."""
-    least, whole = ratio.as_integer_ratio()
-    postings = summarize(
-        nodes.withColumn("column", F.explode("rarest")),
+def _all_links(rows: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Every link, each counted in exactly one tile."""
+    postings = _postings(_entries(nodes))
+    return _multiplied(rows, _meetings(postings, postings, ratio), ratio)
+
+
+def _spanning_links(rows: DataFrame, nodes: DataFrame, ratio: Fraction) -> DataFrame:
+    """Links that give the same components as all links do. Their counts mean nothing.
+
+    In a column that more than a block of similar rows have, blocks first meet only one of them, the
+    ``hub``. The other meetings are made up for afterwards, wherever they can still join anything.
+    """
+    crowded = summarize(
+        _entries(nodes.where(f"n_peers > {BLOCK_ROWS}")),
+        "column",
+        hub="max(struct(n_peers, block)).block",
+        n_rows="count(*)",
+    )
+    crowded = materialize(crowded.where(f"n_rows > {BLOCK_ROWS}"))
+    if crowded.isEmpty():
+        return _all_links(rows, nodes, ratio)
+
+    postings = lookup_stored(_postings(_entries(nodes)), crowded, ["column"], weight="n_rows")
+    to_hubs = _meetings(postings, postings.where("hub IS NULL OR hub = block"), ratio)
+    from_hubs = _meetings(postings.where("hub = block"), postings.where("hub != block"), ratio)
+    links = _multiplied(rows, to_hubs.union(from_hubs), ratio)
+
+    entries = lookup_stored(_entries(_by_core(nodes, links)), crowded, ["column"], weight="n_rows")
+    remaining = _meetings_across_cores(entries.where("hub IS NOT NULL"), ratio)
+    return links.union(_multiplied(rows, remaining, ratio))
+
+
+def _by_core(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """New blocks that set apart each ``core``: a component of ``links`` that overfills a block."""
+    labels = connected_components(links)
+    cores = summarize(labels, "label", n="count(*)").where(f"n > {BLOCK_ROWS}")
+    members = lookup(labels, cores, ["label"], weight="n").where("n IS NOT NULL")
+    placed = (
+        nodes.drop("block", "n_peers")
+        .join(members.selectExpr("node", "label AS core"), "node", "left")
+        .withColumn("anchor", F.coalesce("core", "anchor"))
+    )
+    return _in_blocks(materialize(placed))
+
+
+def _meetings_across_cores(entries: DataFrame, ratio: Fraction) -> DataFrame:
+    """All meetings but those within a core. Those of a column's largest core are never formed."""
+    postings = materialize(_postings(entries, "core"))
+    largest = summarize(postings, "column", main="mode(core, true)", n_blocks="count(*)")
+    postings = lookup(postings, largest, ["column"], weight="n_blocks")
+    inside, outside = postings.where("core = main"), postings.where("(core = main) IS NOT TRUE")
+    apart = "(core = partner.core) IS NOT TRUE"
+    return _meetings(postings, outside, ratio, apart).union(_meetings(outside, inside, ratio))
+
+
+def _entries(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumn("column", F.explode("rarest")).drop("rarest")
+
+
+def _postings(entries: DataFrame, *keys: str) -> DataFrame:
+    """For each column and block, the ``members`` that have the column among their rarest."""
+    return summarize(
+        entries,
         "column",
         "block",
+        *keys,
         members="collect_list(struct(node, copies))",
         smallest="min(size)",
         largest="max(size)",
     )
-    partners = postings.selectExpr(
-        "column", "block AS partner", "smallest AS partner_smallest", "largest AS partner_largest"
-    )
+
+
+def _meetings(
+    postings: DataFrame, partners: DataFrame, ratio: Fraction, condition: str = "true"
+) -> DataFrame:
+    """Each member of ``postings`` with each ``tile`` in which the bounds leave it a partner."""
+    least, whole = ratio.as_integer_ratio()
+    partners = partners.drop("members").selectExpr("column", "struct(* EXCEPT (column)) AS partner")
     return (
         postings.join(partners, "column")
-        .where("block != partner OR size(members) > 1")
-        .where(f"largest * {whole} >= partner_smallest * {least}")
-        .where(f"partner_largest * {whole} >= smallest * {least}")
-        .selectExpr("inline(members)", "block", "sort_array(array(block, partner)) AS tile")
-        .distinct()
+        .where(condition)
+        .where("block != partner.block OR size(members) > 1")
+        .where(f"largest * {whole} >= partner.smallest * {least}")
+        .where(f"partner.largest * {whole} >= smallest * {least}")
+        .selectExpr("inline(members)", "block", "sort_array(array(block, partner.block)) AS tile")
+    )
+
+
+def _multiplied(rows: DataFrame, meetings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The links that the tiles of ``meetings`` hold."""
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        return tile_links(tile, ratio)
+
+    tiles = (
+        rows.where("signature IS NOT NULL")
+        .join(join_side(meetings.distinct()), "node")
+        .select("node", "size", "columns", "copies", "block", "tile")
     )
+    return materialize(tiles.groupBy("tile").applyInArrow(multiply, LINKS))
 
 
 def _memberships(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -78,6 +78,29 @@ def test_small_shards_and_blocks_change_nothing(documents, either_join, monkeypa
     assert_same_rows(found.collect(), brute_force(docs, 4, 0.85))
 
 
+def test_leaving_out_settled_tiles_keeps_every_component(documents, either_join, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 6)
+    cousin = edited(prose("group", 90), "cousin", 2)
+    docs = crowded_corpus() + [(200 + seed, edited(cousin, seed, seed % 3)) for seed in range(60)]
+    expected = {component for _, _, component, _ in brute_force(docs, 4, 0.85)}
+    kept = drop_near_copies(documents(docs), 4, 0.85)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
+
+
+def test_a_close_knit_group_takes_a_few_tiles_for_each_row(documents, monkeypatch):
+    multiplied, placements = jaccard._multiplied, []
+
+    def counting(rows, meetings, ratio):
+        placements.append(meetings.distinct().count())
+        return multiplied(rows, meetings, ratio)
+
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(jaccard, "_multiplied", counting)
+    texts = [f"head{i // 20} {prose('group', 200)} tail{i % 20}" for i in range(400)]
+    assert [row.doc_id for row in drop_near_copies(documents(texts)).collect()] == [0]
+    assert sum(placements) <= 4 * len(texts)
+
+
 def test_a_similarity_right_at_the_threshold_links(documents):
     docs = documents(["a b c d e", "a b c d", "a b c", LONG_TEXT, edited(LONG_TEXT, 0, 500)])
     kept = drop_near_copies(docs, shingle_words=1, threshold=0.8)
