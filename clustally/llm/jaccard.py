@@ -98,12 +98,15 @@ def _classified(
 
 def _distinct_rows(rows: DataFrame, ratio: Fraction) -> DataFrame:
     """One ``node`` for each signature, with the rarest columns that any partner must touch."""
-    needed = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
+    least, whole = ratio.as_integer_ratio()
+    # Spark may compute the anchor of an empty row before it filters, and no slice starts at 0.
+    needed = f"greatest(int((size * {least} + {whole - 1}) DIV {whole}), 1)"
     candidates = rows.where("signature IS NOT NULL").selectExpr(
         "*",
-        f"slice(columns, 1, CAST(size(columns) - {needed} + 1 AS INT)) AS rarest",
-        # The least hash is the same for two rows about as often as they are similar.
-        "array_min(columns) AS anchor",
+        f"slice(columns, 1, size(columns) - {needed} + 1) AS rarest",
+        # The least hash is the same for two rows about as often as they are similar. Taken among
+        # the commonest columns, it is no small edit's, which would split a group into tiny blocks.
+        f"array_min(slice(columns, -{needed}, {needed})) AS anchor",
     )
     return summarize(
         candidates,

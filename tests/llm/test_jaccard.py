@@ -87,18 +87,30 @@ def test_leaving_out_settled_tiles_keeps_every_component(documents, either_join,
     assert sorted(row.doc_id for row in kept.collect()) == sorted(expected)
 
 
-def test_a_close_knit_group_takes_a_few_tiles_for_each_row(documents, monkeypatch):
-    multiplied, placements = jaccard._multiplied, []
+@pytest.fixture
+def placements(monkeypatch):
+    """Every row that is sent to a tile during the test."""
+    multiplied, sent = jaccard._multiplied, []
 
-    def counting(rows, meetings, ratio):
-        placements.append(meetings.distinct().count())
+    def recording(rows, meetings, ratio):
+        sent.extend(meetings.distinct().collect())
         return multiplied(rows, meetings, ratio)
 
+    monkeypatch.setattr(jaccard, "_multiplied", recording)
+    return sent
+
+
+def test_a_close_knit_group_takes_a_few_tiles_for_each_row(documents, placements, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 10)
-    monkeypatch.setattr(jaccard, "_multiplied", counting)
     texts = [f"head{i // 20} {prose('group', 200)} tail{i % 20}" for i in range(400)]
     assert [row.doc_id for row in drop_near_copies(documents(texts)).collect()] == [0]
-    assert sum(placements) <= 4 * len(texts)
+    assert len(placements) <= 4 * len(texts)
+
+
+def test_recurring_edits_do_not_split_a_group_into_many_blocks(documents, placements):
+    texts = [edited(prose("group", 100), seed, 2) for seed in range(800)]
+    similarity_classes(documents(texts))
+    assert len({row.block for row in placements}) <= 5
 
 
 def test_a_similarity_right_at_the_threshold_links(documents):
