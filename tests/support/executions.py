@@ -22,9 +22,18 @@ def executed_plans(spark):
             plans.append("\n".join(nodes.apply(i).desc() for i in range(nodes.size())))
 
 
-@contextmanager
 def rows_read(spark):
     """A list that, after the block, holds how many stored rows each of its stages read."""
+    return _stage_counts(spark, lambda stage: stage.inputRecords())
+
+
+def rows_shuffled(spark):
+    """A list that, after the block, holds how many rows each of its stages sent to a shuffle."""
+    return _stage_counts(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@contextmanager
+def _stage_counts(spark, count):
     context, counts = spark.sparkContext, []
     no_quantiles = context._gateway.new_array(spark._jvm.double, 0)
 
@@ -36,4 +45,4 @@ def rows_read(spark):
     before = next((stage.stageId() for stage in newest_first()), -1)
     yield counts
     new = takewhile(lambda stage: stage.stageId() > before, newest_first())
-    counts += [stage.inputRecords() for stage in new]
+    counts += map(count, new)
