@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from clustally.arguments import require_integers
 from clustally.functions.names import quoted
 from clustally.functions.numbers import double, is_finite
+from clustally.operators.relational.bipartite import RepeatedSums
 from clustally.operators.relational.grouping import summarize
-from clustally.operators.relational.skew import RepeatedJoin, lookup
+from clustally.operators.relational.skew import lookup
 from clustally.operators.reviews.normalization import usable_reviews
 from clustally.workspace import materialize
 
@@ -63,40 +65,27 @@ def fit_offsets(reviews: DataFrame, iterations: int = 10, damping: int = 5) -> O
     """
     require_integers(1, iterations=iterations)
     require_integers(0, damping=damping)
-    pairs = materialize(
-        summarize(
-            usable_reviews(reviews), "user_id", "product_id", n="count(*)", total="sum(rating)"
-        )
-    )
+    usable = usable_reviews(reviews)
     middle = double((LOWEST_RATING + HIGHEST_RATING) / 2)
-    mean, n_users, n_products = pairs.selectExpr(
-        f"coalesce(sum(total) / sum(n), {middle})",
-        "approx_count_distinct(user_id)",
-        "approx_count_distinct(product_id)",
-    ).first()
-
-    def solve(matched: DataFrame, key: str) -> DataFrame:
-        unexplained = f"total - n * ({double(mean)} + rating_offset)"
-        return summarize(
-            matched,
-            key,
-            n_reviews="sum(n)",
-            mean_rating="sum(total) / sum(n)",
-            rating_offset=f"sum({unexplained}) / (sum(n) + {damping})",
+    mean, n_reviews = usable.selectExpr(f"coalesce(avg(rating), {middle})", "count(*)").first()
+
+    def solve(n: np.ndarray, total: np.ndarray, explained: np.ndarray) -> np.ndarray:
+        return (total - n * mean - explained) / (n + damping)
+
+    with RepeatedSums(usable, ("user_id", "product_id"), "rating", n_reviews) as sums:
+        for_users = None
+        for remaining in reversed(range(iterations - 1)):
+            for_products = sums.pass_on("user_id", for_users, solve)
+            for_users = sums.pass_on("product_id", for_products, solve)
+            if remaining % ITERATIONS_PER_CHECKPOINT == 0:
+                for_users = materialize(for_users)
+        for_products = sums.pass_on("user_id", for_users, solve)
+        users, products = (
+            materialize(sums.table(side, explained, solve)).selectExpr(
+                side, "n AS n_reviews", "total / n AS mean_rating", "value AS rating_offset"
+            )
+            for side, explained in (("user_id", for_users), ("product_id", for_products))
         )
-
-    with (
-        RepeatedJoin(pairs, "user_id", n_users) as by_user,
-        RepeatedJoin(pairs, "product_id", n_products) as by_product,
-    ):
-        users = solve(pairs.selectExpr("*", "0D AS rating_offset"), "user_id")
-        for iteration in range(1, iterations):
-            products = solve(by_user.join(users, "rating_offset"), "product_id")
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0:
-                products = materialize(products)
-            users = solve(by_product.join(products, "rating_offset"), "user_id")
-        users = materialize(users)
-        products = materialize(solve(by_user.join(users, "rating_offset"), "product_id"))
     return OffsetModel(mean, users, products)
 
 

@@ -32,6 +32,11 @@ def rows_shuffled(spark):
     return _stage_counts(spark, lambda stage: stage.shuffleWriteRecords())
 
 
+def bytes_shuffled(spark):
+    """A list that, after the block, holds how many bytes each of its stages sent to a shuffle."""
+    return _stage_counts(spark, lambda stage: stage.shuffleWriteBytes())
+
+
 @contextmanager
 def _stage_counts(spark, count):
     context, counts = spark.sparkContext, []
