doc_keywords: shuffle only the rare words

Symptom: doc_keywords shuffled about twelve times the bytes that it read.
Evidence: On 20 MB of text, 5.7M word rows went to their counts (131 MB) and 4.4M came back to their documents (105 MB).
Fix: Send each text whole to the task that ranks it, broadcast the counts of the common words (32 MB at most for any corpus), and look up only the rare ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 496 s, shuffle 2.32 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.60 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 845 -> 80 MB; at 6 GB of input CPU 1845 -> 1853 s, shuffle 12.30 -> 3.30 GB, spill 3.14 -> 0.00 GB, read 2.39 -> 3.60 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 2654 -> 285 MB; with hot keys, at 1 GB of input CPU 433 -> 544 s, shuffle 2.32 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 845 -> 80 MB.

@@ -60,6 +60,18 @@ def join_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def split_by_use(table: DataFrame, key: str, weight: str) -> tuple[DataFrame, DataFrame]:
+    """The entries of a stored ``key, weight`` table that are worth a broadcast, and all others.
+
+    An entry is worth it if its share of the total weight is at least its share of the bytes that a
+    broadcast may take. The shares add up to one, so these entries fit however large the table is.
+    """
+    (total,) = table.selectExpr(f"coalesce(sum({weight}), 0)").first()
+    size = f"(octet_length({key}) + {_ROW_OVERHEAD_BYTES})"
+    is_worth = f"{weight} * {MAX_BROADCAST_BYTES}D >= {size} * {total}D"
+    return table.where(is_worth), table.where(f"NOT ({is_worth})")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

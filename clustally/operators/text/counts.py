@@ -7,13 +7,15 @@ Words are the pieces between single spaces, compared exactly. The empty word cou
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clustally.functions.names import quoted
 from clustally.functions.numbers import rounded_score
 from clustally.functions.text import run_ends, run_lengths, split_words
 from clustally.operators.relational.grouping import summarize, summarize_salted
 from clustally.operators.relational.ordering import top_per_group, totals_before
-from clustally.operators.relational.skew import lookup
+from clustally.operators.relational.skew import lookup, split_by_use, spread_by
+from clustally.workspace import materialize
 
 
 def doc_term_counts(docs: DataFrame, drop_empty: bool = False) -> DataFrame:
@@ -60,11 +62,28 @@ def word_length_distribution(counts: DataFrame) -> DataFrame:
 
 
 def doc_keywords(docs: DataFrame, top: int = 5) -> DataFrame:
-    """Each document's ``top`` non-empty words by ``n * ln(documents / those with the word)``."""
-    terms = doc_term_counts(docs.select("doc_id", "text"), drop_empty=True)
+    """Each document's ``top`` non-empty words by ``n * ln(documents / those with the word)``.
+
+    A text is much smaller than the rows of its words, so it goes whole to the task that ranks them.
+    The counts of a bounded number of common words are broadcast there. Only the rare words are
+    shuffled, to their counts and then to their document.
+    """
     different = f"explode(array_distinct({split_words('text', drop_empty=True)})) AS word"
-    spread = summarize(docs.selectExpr(different), "word", n_docs="count(*)")
+    spread = materialize(summarize(docs.selectExpr(different), "word", n_docs="count(*)"))
+    common, rare = split_by_use(spread, "word", "n_docs")
+
+    def terms_of(texts: DataFrame) -> DataFrame:
+        return doc_term_counts(texts, drop_empty=True).join(F.broadcast(common), "word", "left")
+
+    texts = docs.select("doc_id", "text")
+    missed = terms_of(texts).where("n_docs IS NULL").drop("n_docs")
+    missed = lookup(missed, rare, ["word"], weight="n_docs")
+    # Both parts are partitioned alike, so ranking their union takes no further shuffle.
+    terms = terms_of(spread_by(texts, "doc_id")).unionByName(spread_by(missed, "doc_id"))
+
     score = rounded_score(f"n * ln({docs.count()}D / n_docs)")
-    scored = lookup(terms, spread, ["word"], weight="n_docs").selectExpr("*", f"{score} AS score")
-    keywords = top_per_group(scored, "doc_id", ["-score", "word"], top)
+    scored = terms.selectExpr("*", f"{score} AS score")
+    # A rare word is there twice. Its row without a count ranks after all others, and is dropped.
+    keywords = top_per_group(scored, "doc_id", ["-score NULLS LAST", "word"], top)
+    keywords = keywords.where("n_docs IS NOT NULL")
     return keywords.select("doc_id", "place", "word", "n", "n_docs", "score")
