corpus_stats_by_group: make subtotals after the shuffle

Symptom: corpus_stats_by_group shuffled 3.78 times the bytes that it read.
Evidence: On 0.51 GB of documents, grouping sets turned 14.5M tallied words into 41.5M shuffled rows (1,108 MB), on top of the tally's 819 MB.
Fix: Shuffle the tally once by word, mark each word's first row in every subtotal, and only then copy rows to the levels.
Effect: at 1 GB of input CPU 542 -> 456 s, shuffle 2.95 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 1930 -> 1727 s, shuffle 13.11 -> 8.85 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.87 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 198 -> 179 s, shuffle 0.78 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clustally.functions.text import split_words
 from clustally.operators.relational.grouping import summarize, summarize_salted
@@ -58,15 +57,7 @@ def corpus_stats_rollup(docs: DataFrame, *groups: str, drop_empty: bool = False)
     ``grain`` names the finest group column of a row, or is ``all``. That tells a subtotal from a
     group whose value is null.
     """
-    by_level = (
-        word_tally(docs, *groups, drop_empty=drop_empty)
-        .groupingSets([["word", *groups[:n]] for n in range(len(groups) + 1)], "word", *groups)
-        .agg(
-            F.expr("bit_count(grouping_id()) AS n_omitted"),
-            F.expr("sum(n) AS n"),
-            F.expr("sum(n_openings) AS n_openings"),
-        )
-    )
+    by_level = _at_every_level(word_tally(docs, *groups, drop_empty=drop_empty), groups)
     # The total has a row even if there are no documents.
     total = small_table(docs.sparkSession, [(len(groups),)], "n_omitted int")
     by_level = by_level.unionByName(total, allowMissingColumns=True)
@@ -74,6 +65,23 @@ def corpus_stats_rollup(docs: DataFrame, *groups: str, drop_empty: bool = False)
     return tally_statistics(by_level, f"get(array({grains}), n_omitted) AS grain", *groups)
 
 
+def _at_every_level(tally: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Each row of a word tally once for every level, with the last ``n_omitted`` groups null.
+
+    Of a subtotal's rows for one word, only the first keeps the word, so it counts once. A single
+    shuffle by word settles that for all levels, and brings each word one row per group at most.
+    """
+    over = f"OVER (PARTITION BY word ORDER BY {', '.join(groups)})"
+    same = [f"lag({key}) {over} <=> {key}" for key in ("word", *groups)]
+    firsts = [f"IF({' AND '.join(same[:-n])}, NULL, word)" for n in range(1, len(same))]
+    kept = [f"IF(n_omitted < {len(groups) - i}, {g}, NULL) AS {g}" for i, g in enumerate(groups)]
+    return (
+        tally.selectExpr(*groups, *_AMOUNTS, f"array({', '.join(['word', *firsts])}) AS _words")
+        .selectExpr("*", "posexplode(_words) AS (n_omitted, word)")
+        .selectExpr("n_omitted", *kept, "word", *_AMOUNTS)
+    )
+
+
 def _words(docs: DataFrame, groups: tuple[str, ...], drop_empty: bool) -> DataFrame:
     words = f"posexplode_outer({split_words('text', drop_empty)}) AS (_position, word)"
     return docs.selectExpr(*groups, words)
