similar_products: send a user's list once to each task

Symptom: similar_products shuffled about eight times the bytes that it read, and the tasks that sum pairs were uneven.
Evidence: On 2.6M reviews, users' lists went out once for each product (1.5M rows, 113 MB), and one of twelve tasks read 25 MB of that.
Fix: Give each task exactly one block of products and send it a user's list once; the task finds its own products in that list.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 840 s, shuffle 4.49 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.78 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 287 MB; at 6 GB of input CPU 5698 -> 5364 s, shuffle 45.70 -> 26.08 GB, spill 16.71 -> 9.19 GB, read 5.34 -> 10.67 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 3574 -> 1179 MB; with hot keys, at 1 GB of input CPU 794 -> 825 s, shuffle 2.46 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 445 -> 295 MB.

@@ -110,8 +110,8 @@ def _sums_by_pair(
     partners = _partner_lanes(active, leads)
     n_tasks = _task_count(baskets, partners)
 
-    def lists(condition: str, block: str) -> DataFrame:
-        return _paired_lists(baskets, leads, partners, condition, block)
+    def lists(block: str) -> DataFrame:
+        return _paired_lists(baskets, leads, partners, block)
 
     def promising(found: DataFrame, held_users: DataFrame) -> DataFrame:
         found = found.select("block", *_PAIR, *_SUMS).join(held_users, "product", "left")
@@ -119,16 +119,18 @@ def _sums_by_pair(
 
     common_end = _broadcast_end(active)
     is_common = "true" if common_end is None else f"product < {common_end}"
-    common = lists(f"product >= {hot_end} AND {is_common}", f"pmod(hash(product), {4 * n_tasks})")
-    common = _multiply(common.repartition(n_tasks, "block"))
+    task = f"IF(product >= {hot_end} AND {is_common}, pmod(hash(product), {n_tasks}), NULL)"
+    common = _multiply(lists(task).repartitionById(n_tasks, "block"), task)
     common = _by_held_user(promising(common, F.broadcast(held.where(is_common))))
     common = common.join(F.broadcast(_theirs(active.where(is_common))), _HELD_KEY, "left")
 
-    rest = promising(_multiply(lists(f"product < {hot_end}", "0")), held)
+    together = f"IF(product < {hot_end}, 0, NULL)"
+    rest = promising(_multiply(lists(together), together), held)
     if common_end is not None:
-        rare = lists(f"product >= {max(hot_end, common_end)}", "product")
+        alone = f"IF(product >= {max(hot_end, common_end)}, product, NULL)"
+        rare = _multiply(lists(alone).repartition(n_tasks, "block"), alone)
         # Under this name, Spark sees that the sums already lie where the join needs them.
-        rare = _multiply(rare.repartition(n_tasks, "block")).withColumn("product", F.col("block"))
+        rare = rare.withColumn("product", F.col("block"))
         rest = rest.union(promising(rare, held.hint("shuffle_hash")))
     rest = lookup_stored(_by_held_user(materialize(rest)), _theirs(active), _HELD_KEY)
     return _add_held(common).union(_add_held(rest))
@@ -162,26 +164,37 @@ def _broadcast_end(active: DataFrame) -> int | None:
 
 
 def _paired_lists(
-    baskets: DataFrame, leads: DataFrame, partners: DataFrame, condition: str, block: str
+    baskets: DataFrame, leads: DataFrame, partners: DataFrame, block: str
 ) -> DataFrame:
-    """A user's ``products`` of one ``block`` that meet ``condition``, beside their ``partners``."""
-    ordinary = baskets.selectExpr("*", "posexplode(products) AS (position, product)")
-    ordinary = ordinary.where(f"position > 0 AND {condition}").selectExpr(
-        f"{block} AS block",
-        "array(product) AS products",
-        "array(values[position]) AS values",
-        "slice(products, 1, position) AS partners",
-        "slice(values, 1, position) AS others",
+    """A user's ``partners`` for their products of one block.
+
+    ``block`` is an expression of ``product``, and null for those to leave out. An ordinary user's
+    list is given once for each block, up to their last product in it, so their ``products`` are
+    among the partners. Only an active user's are listed apart.
+    """
+    blocks = f"reverse(transform(products, product -> {block})) AS blocks"
+    length = "int(size(blocks) + 1 - array_position(blocks, block)) AS n"
+    ordinary = (
+        baskets.selectExpr("*", blocks)
+        .selectExpr("*", "explode(array_distinct(blocks)) AS block")
+        .selectExpr("*", length)
+        .where("n > 1")
+        .selectExpr("block", "slice(products, 1, n) AS partners", "slice(values, 1, n) AS others")
     )
-    active = _lists(leads.where(condition).selectExpr("*", f"{block} AS block"), "user_id", "block")
-    return ordinary.unionByName(active.join(partners, "user_id").select(*ordinary.columns))
+    leads = leads.selectExpr("*", f"{block} AS block").where("block IS NOT NULL")
+    active = _lists(leads, "user_id", "block").join(partners, "user_id")
+    active = active.select(*ordinary.columns, "products", "values")
+    return ordinary.unionByName(active, allowMissingColumns=True)
 
 
-def _multiply(lists: DataFrame) -> DataFrame:
-    """The sums for each product with each commoner partner beside it."""
-    rows = lists.selectExpr("*", "posexplode(products) AS (i, product)")
+def _multiply(lists: DataFrame, block: str) -> DataFrame:
+    """The sums for each product of a row's ``block`` with each commoner partner beside it."""
+    rows = lists.selectExpr("*", "posexplode(coalesce(products, partners)) AS (i, product)")
+    rows = rows.where(f"block = {block}")
     rows = rows.selectExpr("*", "posexplode(partners) AS (j, partner)").where("partner < product")
-    pairs = rows.selectExpr("block", *_PAIR, "values[i] AS value", "others[j] AS other")
+    pairs = rows.selectExpr(
+        "block", *_PAIR, "coalesce(values, others)[i] AS value", "others[j] AS other"
+    )
     return summarize(pairs, "block", *_PAIR, **_SUMS)
 
 

@@ -41,3 +41,16 @@ def test_hot_common_and_rare_products_lose_no_user(
     expected = tables.sql(reviews_sql.SIMILAR_PRODUCTS)
     assert len(expected) > 300
     assert_same_rows(tables.run("similar_products"), expected)
+
+
+def test_a_users_list_goes_to_each_task_only_once(spark):
+    n_users, n_products = 200, 60
+    baskets = spark.range(n_users).selectExpr(
+        f"sequence(1L, {n_products}) AS products", f"array_repeat(0.5D, {n_products}) AS values"
+    )
+    nobody = spark.createDataFrame([], "user_id string, product long, n_rated long, value double")
+    with rows_shuffled(spark) as shuffled:
+        sums = similarity._sums_by_pair(baskets, nobody, hot_end=0, min_common=5).collect()
+    assert len(sums) == n_products * (n_products - 1) / 2
+    assert {(row.n_common, row.dot) for row in sums} == {(n_users, n_users / 4)}
+    assert sum(shuffled) < n_users * (skew.shuffle_width(spark) + 1)
