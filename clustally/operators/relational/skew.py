similar_products: shuffle the reviews by user only once

Symptom: similar_products spent two thirds of its shuffle on building each user's list of normalized ratings.
Evidence: On 2.6M reviews, four shuffles went by user: means (26 MB), ratings with text ids (89 MB), activity (9 MB) and lists (33 MB).
Fix: Number the products first, then take a user's mean, list and activity from one shuffle (55 MB); hot users still go through the lookup that spreads them over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 908 -> 840 s, shuffle 4.49 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.78 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 470 -> 287 MB; at 6 GB of input CPU 5698 -> 5364 s, shuffle 45.70 -> 26.08 GB, spill 16.71 -> 9.19 GB, read 5.34 -> 10.67 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 3574 -> 1179 MB; with hot keys, at 1 GB of input CPU 794 -> 825 s, shuffle 2.46 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 445 -> 295 MB.

@@ -61,7 +61,7 @@ def join_side(table: DataFrame) -> DataFrame:
 
 
 def split_by_use(table: DataFrame, key: str, weight: str) -> tuple[DataFrame, DataFrame]:
-    """The entries of a stored ``key, weight`` table that are worth a broadcast, and all others.
+    """The entries of a narrow, stored per-key table that are worth a broadcast, and all others.
 
     An entry is worth it if its share of the total weight is at least its share of the bytes that a
     broadcast may take. The shares add up to one, so these entries fit however large the table is.
@@ -118,6 +118,19 @@ def lookup_stored(
     return lookup(rows, table, keys, weight)
 
 
+def lookup_by_use(rows: DataFrame, table: DataFrame, key: str, weight: str) -> DataFrame:
+    """A :func:`lookup_stored` for ``rows`` that are cheap to read twice.
+
+    Of a table too large for a broadcast, the most used entries are still broadcast, so only the
+    rows of the other keys move.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, "left")
+    common, rare = split_by_use(table, key, weight)
+    missed = rows.join(F.broadcast(common), key, "left_anti")
+    return rows.join(F.broadcast(common), key).unionByName(lookup(missed, rare, [key], weight))
+
+
 class RepeatedJoin:
     """Joins the same distinct ``rows`` to one per-key table after another, moving only the tables.
 

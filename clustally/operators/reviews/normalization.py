@@ -52,9 +52,17 @@ def means_from_totals(totals: DataFrame) -> DataFrame:
     return totals.selectExpr("user_id", "n_reviews", "total / n_reviews AS mean_rating")
 
 
-def normalize_ratings(reviews: DataFrame, *within: str) -> DataFrame:
-    """Every usable review with ``norm_rating``: its rating minus its user's mean rating."""
-    return subtract_means(usable_reviews(reviews), user_mean_ratings(reviews, *within), *within)
+def normalize_ratings(reviews: DataFrame, *within: str, hot_users: bool = True) -> DataFrame:
+    """Every usable review with ``norm_rating``: its rating minus its user's mean rating.
+
+    Unset ``hot_users`` if no user has too many reviews for one task. The same result then takes a
+    single shuffle, and is left partitioned by user.
+    """
+    ratings = usable_reviews(reviews)
+    if hot_users:
+        return subtract_means(ratings, user_mean_ratings(reviews, *within), *within)
+    mean = f"avg(rating) OVER (PARTITION BY {', '.join([*within, 'user_id'])})"
+    return ratings.selectExpr("*", f"rating - {mean} AS norm_rating")
 
 
 def subtract_means(ratings: DataFrame, means: DataFrame, *within: str) -> DataFrame:

@@ -22,7 +22,12 @@ from clustally.functions.numbers import rounded_score
 from clustally.operators.relational import skew
 from clustally.operators.relational.grouping import summarize
 from clustally.operators.relational.ordering import top_per_group
-from clustally.operators.relational.skew import lookup_stored, shuffle_width
+from clustally.operators.relational.skew import (
+    lookup_by_use,
+    lookup_stored,
+    shuffle_width,
+    spot_hot_keys,
+)
 from clustally.operators.reviews.normalization import normalize_ratings, usable_reviews
 from clustally.workspace import materialize
 
@@ -35,6 +40,8 @@ PAIRS_PER_TASK = 2_000_000
 # A vector no longer than this is rounding noise, and has no direction.
 MIN_LENGTH = 1e-9
 
+# The number of every product with too few reviews, whose ratings only count in their users' means.
+_UNLISTED = -1
 _PAIR = ("product", "partner")
 _HELD_KEY = ["partner", "user_id"]
 _SUMS = {
@@ -69,22 +76,41 @@ def _catalogue(reviews: DataFrame, min_common: int) -> DataFrame:
 
 
 def _values(reviews: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The values of ordinary users, as one row of lists for each, and those of active users."""
-    ratings = normalize_ratings(reviews).select("product_id", "user_id", "norm_rating")
-    ratings = lookup_stored(ratings, catalogue, ["product_id"], "n_reviews")
-    ratings = materialize(ratings.where("product IS NOT NULL").drop("product_id", "n_reviews"))
-    activity = summarize(ratings, "user_id", n_rated="count(*)")
-    activity = materialize(activity.where(f"n_rated >= {ACTIVE_PRODUCTS}"))
-    ratings = lookup_stored(ratings, activity, ["user_id"], "n_rated")
-    ordinary, active = (
-        summarize(part, "user_id", "product", "n_rated", value="avg(norm_rating)")
-        for part in (
-            ratings.where("n_rated IS NULL").repartition("user_id"),
-            ratings.where("n_rated IS NOT NULL"),
-        )
+    """The values of ordinary users, as one row of lists for each, and those of active users.
+
+    One shuffle by user yields their mean, their list and its length. Hot users would overload a
+    task, and are kept out of it. Which users count as hot affects only speed, never the result.
+    """
+    ratings = usable_reviews(reviews).select("product_id", "user_id", "rating")
+    hot_users = F.broadcast(materialize(spot_hot_keys(ratings, ["user_id"])))
+
+    others = _numbered(ratings.join(hot_users, "user_id", "anti"), catalogue)
+    # Each task both sorts and groups its rows, so it is given half as many as usual.
+    others = others.repartition(2 * shuffle_width(reviews.sparkSession), "user_id")
+    lists = _lists(_by_product(normalize_ratings(others, hot_users=False)), "user_id")
+    lists = materialize(lists.withColumn("n_rated", F.size("products")).where("n_rated > 1"))
+    baskets = lists.where(f"n_rated < {ACTIVE_PRODUCTS}").select("products", "values")
+    active = lists.where(f"n_rated >= {ACTIVE_PRODUCTS}").selectExpr(
+        "user_id", "n_rated", "inline(arrays_zip(products, values)) AS (product, value)"
+    )
+
+    hot = materialize(_numbered(ratings.join(hot_users, "user_id", "semi"), catalogue))
+    activity = F.broadcast(summarize(hot, "user_id", n_rated="count(*)"))
+    hot = _by_product(normalize_ratings(hot)).join(activity, "user_id")
+    return baskets, materialize(active.unionByName(hot))
+
+
+def _numbered(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``ratings`` with the product's number as ``product_id``, which is cheaper to shuffle."""
+    return lookup_by_use(ratings, catalogue, "product_id", "n_reviews").selectExpr(
+        f"coalesce(product, {_UNLISTED}) AS product_id", "user_id", "rating"
     )
-    baskets = _lists(ordinary, "user_id").where("size(products) > 1").drop("user_id")
-    return materialize(baskets), materialize(active)
+
+
+def _by_product(normalized: DataFrame) -> DataFrame:
+    """Each user's ``value`` for every ``product`` of the catalogue that they rated."""
+    listed = normalized.where(f"product_id != {_UNLISTED}")
+    return summarize(listed, "user_id", "product_id AS product", value="avg(norm_rating)")
 
 
 def _lists(values: DataFrame, *keys: str) -> DataFrame:

@@ -8,7 +8,7 @@ from clustally.operators.reviews import similarity
 from clustally.plans import reviews_sql
 from tests.support.compare import assert_same_rows
 from tests.support.executions import rows_read, rows_shuffled
-from tests.support.tables import Tables, write_rows
+from tests.support.tables import INF, NAN, Tables, write_rows
 
 
 def review_tables(spark, folder, products, users):
@@ -54,3 +54,38 @@ def test_a_users_list_goes_to_each_task_only_once(spark):
     assert len(sums) == n_products * (n_products - 1) / 2
     assert {(row.n_common, row.dot) for row in sums} == {(n_users, n_users / 4)}
     assert sum(shuffled) < n_users * (skew.shuffle_width(spark) + 1)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [3000, 1 << 20])
+def test_reviews_are_shuffled_only_once(
+    spark, tmp_path, monkeypatch, session_setting, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Made up for the test: ten common and a hundred rare products, and three reviews by each user.
+    products = np.random.default_rng(1).permutation([*range(10)] * 850 + [*range(10, 110)] * 5)
+    rows = [(f"p{p}", f"u{i // 3}", 1.0 + p % 5, 0) for i, p in enumerate(products)]
+    write_rows(tmp_path / "reviews.parquet", "reviews", rows)
+    tables = Tables(spark, str(tmp_path))
+    with rows_shuffled(spark) as shuffled:
+        found = tables.run("similar_products")
+    assert_same_rows(found, tables.sql(reviews_sql.SIMILAR_PRODUCTS))
+    # Beside the reviews, each user's list is sent twice at most.
+    assert found and sum(shuffled) < 2 * len(rows)
+
+
+@pytest.mark.parametrize("hot_rows", [50, 50_000])
+def test_odd_reviews_count_alike_for_hot_and_other_users(spark, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    # Made up for the test: null and empty ids, repeats, unusable ratings, and for each user a
+    # product that nobody else rated, which counts only in their mean.
+    random, rows = np.random.default_rng(3), []
+    for user in [None, "", *"abcdef", *["guest"] * 12]:
+        for product in [None, "", "p", "P", "p ", "p", f"own{len(rows)}"]:
+            rows.append((product, user, 7 * random.random() - 1, None))
+        rows += [("p", user, rating, 0) for rating in (None, NAN, INF)]
+    write_rows(tmp_path / "reviews.parquet", "reviews", rows + rows[::3])
+    tables = Tables(spark, str(tmp_path))
+    expected = tables.sql(reviews_sql.SIMILAR_PRODUCTS)
+    assert expected
+    assert_same_rows(tables.run("similar_products"), expected)
